@@ -16,11 +16,14 @@ from feedledger.policy import FEED_ZONE
 EPOCH = datetime(1970, 1, 1)
 
 
+def without_zone(value: datetime) -> datetime:
+    """A value that carries a zone is converted to UTC; any other is taken as it is."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime | None) -> Column:
-    """A zone-less literal. A value that carries a zone is converted to UTC first."""
-    if value is not None and value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    """A zone-less literal."""
+    return F.lit(value and without_zone(value).isoformat()).cast("timestamp_ntz")
 
 
 def as_utc(instant: Column) -> Column:

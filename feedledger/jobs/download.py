@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from feedledger.functions.clock import moment
 from feedledger.jobs.ingest import load_archives
 from feedledger.operators.normalize import ALIASES
-from feedledger.operators.windows import high_water_mark, with_next_window
-from feedledger.schemas import FEED_ARCHIVES, FEED_RECORDS, PUBLICATIONS, Table
+from feedledger.operators.windows import backfill_windows, high_water_mark, with_next_window
+from feedledger.schemas import FEED_ARCHIVES, FEED_RECORDS, PUBLICATIONS, REPORT_XREF, Table
 from feedledger.sources import archives
 from feedledger.sources.fetch import FIXED_PARAMETERS, WINDOW, Source, download, save_responses
 from feedledger.sources.warehouse import Run
@@ -49,6 +49,14 @@ def fetch_windows(
     run.upsert(FETCH_LOG, receipts, requested=F.count("*"), saved=F.count("sha256"))
 
 
+def fetch_missing_days(
+    run: Run, source: Source, landing: str, parameters: Mapping[str, str] = FIXED_PARAMETERS
+) -> None:
+    """Download the days that are missing from the stored history of any feed."""
+    holes = backfill_windows(run.read(PUBLICATIONS), run.read(REPORT_XREF))
+    fetch_windows(run, holes, source, landing, parameters)
+
+
 def poll(
     run: Run,
     source: Source,

@@ -163,11 +163,11 @@ def ingest_with_quarantine(run: Run, records: DataFrame, aliases: Mapping[str, s
     run.replace(RECORD_RECEIPTS, receipts)
 
 
-def ingest_cycle(run: Run, source: DataFrame, as_of: datetime) -> None:
+def ingest_cycle(run: Run, rows: DataFrame, as_of: datetime) -> None:
     """One poll of a table of typed rows: load those in the next window as a batch stamped `as_of`."""
     window = windows.with_next_window(windows.high_water_mark(run.read(PUBLICATIONS), as_of), as_of).first()
     published = F.col("publication_date")
-    fetched = source.where((published >= moment(window.window_start)) & (published < moment(window.window_end)))
+    fetched = rows.where((published >= moment(window.window_start)) & (published < moment(window.window_end)))
     counts = fetched.agg(F.count("*").alias("fetched"), F.count_distinct(*STAGING_KEY).alias("staged"))
     run.metrics.update(counts.first().asDict())
     if run.metrics["fetched"]:

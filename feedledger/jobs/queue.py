@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedledger.functions.clock import without_zone
 from feedledger.functions.lifecycle import has_status, is_stranded
 from feedledger.jobs.ingest import ingest_rows
 from feedledger.operators import backlog, ledger, migration, replay
@@ -91,7 +92,7 @@ def drain_cycle(run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = S
     The started tasks become the work list. A cycle takes effect once per `as_of`, so repeating it
     spends no attempt twice, even without a run id.
     """
-    if run.mark("last_drain") == as_of:
+    if run.mark("last_drain") == without_zone(as_of):
         return
     run.advance("last_drain", as_of)
     started = ledger.start_ready(ledger.recover_stuck(run.read(TASK_LEDGER), as_of, minutes), as_of)

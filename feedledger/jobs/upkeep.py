@@ -1,15 +1,25 @@
-"""Jobs that people run by hand: configuring members, and tidying a table."""
+"""Jobs that people run by hand: starting a warehouse, configuring members, tidying a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions.lifecycle import is_known_priority
-from feedledger.schemas import NATURAL_KEY, REPORT_XREF, SchemaError, Table
+from feedledger.schemas import LEGACY_LEDGER, NATURAL_KEY, REPORT_XREF, STORED_TABLES, SchemaError, Table
+from feedledger.sources.files import Folder
+from feedledger.sources.tables import table_path
 from feedledger.sources.warehouse import Run
 
 MEMBER_SETTINGS = Table("member_settings", REPORT_XREF.pick("xref_id", "sys_string", "priority"))
 
 
+def adopt_export(run: Run, export: str) -> None:
+    """Start from the stored tables of an export, without copying them. Existing tables stay."""
+    folder = Folder(run.spark, export)
+    for table in (*STORED_TABLES, LEGACY_LEDGER):
+        if table.name not in run.tables and folder.exists(f"{table.name}.parquet"):
+            run.adopt(table, table_path(folder.url, table))
+
+
 def configure_members(run: Run, settings: DataFrame) -> None:
     """Set the command template and priority of members. Only later loads use them.
 
@@ -25,7 +35,8 @@ def configure_members(run: Run, settings: DataFrame) -> None:
         raise SchemaError(f"{unusable} settings repeat a member, name none, or have an unknown priority")
 
 
-def compact(run: Run, table: Table) -> None:
+def compact(run: Run, table: str) -> None:
     """Rewrite a table as one folder in key order, with its upserts folded in."""
-    rows = run.read(table)
-    run.replace(table, rows.orderBy(*table.key) if table.key else rows.hint("rebalance"))
+    declared = run.tables[table]
+    rows = run.read(declared)
+    run.replace(declared, rows.orderBy(*declared.key) if declared.key else rows.hint("rebalance"))

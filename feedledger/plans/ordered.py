@@ -86,6 +86,9 @@ class OrderedGroups:
             number = _count_not_above(F.sort_array(parsed), len(cuts), position)
             self.slice = F.when(skew.has_hash_in(by, hot), number) if by else number
 
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, self.slice)
+
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. The rows of cut groups are read twice."""
         sliced = rows.withColumn("_slice", self.slice)

@@ -8,7 +8,7 @@ from feedledger.plans.scratch import scratch_path
 from feedledger.schemas import FEED_ARCHIVES, Table
 from feedledger.sources.archives import land_archives
 from feedledger.sources.tables import read_table, stream_table, table_path
-from feedledger.sources.warehouse import Warehouse
+from feedledger.sources.warehouse import Run, Warehouse
 
 # The present, in UTC, for queries that are not given another `as_of`.
 EXPORT_TIME = datetime(2024, 1, 31)
@@ -28,8 +28,14 @@ def stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A warehouse in the shared scratch folder whose `tables` start as those of the export."""
-    adopted = {table.name: table_path(data_dir, table) for table in tables}
-    return Warehouse(spark, scratch_path(spark, "warehouse"), adopted)
+
+    def adopt_tables(run: Run) -> None:
+        for table in tables:
+            run.adopt(table, table_path(data_dir, table))
+
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.run(adopt_tables)
+    return warehouse
 
 
 def new_landing_folder(spark: SparkSession, data_dir: str) -> str:

@@ -11,11 +11,10 @@ Readers follow the newest commit, and never see what a stopped run left behind.
 
 from __future__ import annotations
 
-import copy
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -27,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedledger.functions.clock import without_zone
 from feedledger.plans.keys import last_per_key
 from feedledger.plans.scratch import write_measured
 from feedledger.schemas import SchemaError, Table
@@ -50,6 +50,7 @@ class Commit:
 
     version: int = 0
     run_id: str | None = None
+    tables: dict[str, dict] = field(default_factory=dict)
     rows: dict[str, list] = field(default_factory=dict)
     upserts: dict[str, list] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
@@ -65,6 +66,11 @@ class Snapshot:
         self.commit = commit
         self.metrics = commit.metrics
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The declarations of the tables that runs have written so far, by name."""
+        return {name: Table(**declared) for name, declared in self.commit.tables.items()}
+
     def read(self, table: Table) -> DataFrame:
         rows = self._scan(table, self.commit.rows.get(table.name))
         if folders := self.commit.upserts.get(table.name):
@@ -105,6 +111,7 @@ class Run(Snapshot):
     def __init__(self, spark: SparkSession, commit: Commit, root: str):
         super().__init__(spark, commit)
         self._root = root
+        self._changed = False
         self._stages = ExitStack()
         self._uncommitted = ExitStack()
 
@@ -116,7 +123,7 @@ class Run(Snapshot):
     def advance(self, name: str, time: datetime | None) -> datetime | None:
         """Move a mark forward to `time`, never back, and return where it stands."""
         if time is not None:
-            self.commit.marks[name] = max(time, self.mark(name) or time).isoformat()
+            self.commit.marks[name] = max(without_zone(time), self.mark(name) or datetime.min).isoformat()
         return self.mark(name)
 
     def stage(self, rows: DataFrame, **metrics: Column) -> DataFrame:
@@ -148,10 +155,19 @@ class Run(Snapshot):
     ) -> DataFrame:
         """Write the next version of the whole table."""
         scan = self._write(table, rows, notes, metrics)
-        self.commit.rows[table.name] = [(self.commit.outputs[table.name]["path"], None)]
-        self.commit.upserts.pop(table.name, None)
+        self.adopt(table, self.commit.outputs[table.name]["path"])
         return scan
 
+    def adopt(self, table: Table, path: str) -> None:
+        """Make existing Parquet data the table's content. It is read in place and never changed."""
+        self._declare(table)
+        self.commit.rows[table.name] = [(path, None)]
+        self.commit.upserts.pop(table.name, None)
+
+    def _declare(self, table: Table) -> None:
+        self.commit.tables[table.name] = asdict(table)
+        self._changed = True
+
     def _new_folder(self, table: Table) -> str:
         folder = WorkFolder(self.spark, f"{self._root}/{table.name}")
         self._uncommitted.callback(folder.discard)
@@ -168,6 +184,7 @@ class Run(Snapshot):
         if n := measured.pop("_incomplete"):
             raise SchemaError(f"{n} rows for {table.name} have a null in one of {required}")
         n_rows = measured.pop("_rows")
+        self._declare(table)
         self.metrics.update(measured)
         self.commit.outputs[table.name] = {
             "path": path,
@@ -193,23 +210,18 @@ class Run(Snapshot):
         with self._stages, self._uncommitted:
             job(self)
             written = self._uncommitted.pop_all()
-        if self.commit.outputs and not publish(self.commit):
+        if self._changed and not publish(self.commit):
             written.close()
             return False
         return True
 
 
 class Warehouse:
-    """The tables under `root`.
-
-    `adopt` maps table names to existing Parquet data that a new warehouse starts from. That data
-    is read in place and never changed.
-    """
+    """The tables under `root`. A table that no run has written yet is empty."""
 
-    def __init__(self, spark: SparkSession, root: str, adopt: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._adopted = {name: [(Folder(spark, at).url, None)] for name, at in (adopt or {}).items()}
         self.root = self._folder.url
 
     def read(self, table: Table) -> DataFrame:
@@ -219,7 +231,7 @@ class Warehouse:
         """The tables after the given commit, by default the newest."""
         version = self._newest_version() if version is None else version
         if version == 0:
-            return Snapshot(self.spark, Commit(rows=copy.deepcopy(self._adopted)))
+            return Snapshot(self.spark, Commit())
         content = self._folder.read_text(_commit_file(version))
         return Snapshot(self.spark, Commit(**json.loads(content)))
 
@@ -238,7 +250,7 @@ class Warehouse:
             if run_id and (earlier := self._find(run_id)):
                 log.info("%s: run %s was already committed", job.__name__, run_id)
                 return earlier
-            commit = Commit(base.version + 1, run_id, base.rows, base.upserts, base.marks)
+            commit = Commit(base.version + 1, run_id, base.tables, base.rows, base.upserts, base.marks)
             run = Run(self.spark, commit, self.root)
             if run._perform(lambda run: job(run, *args, **kwargs), self._publish):
                 log.info("%s: %s", job.__name__, commit.metrics)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedledger.functions import clock
+from feedledger.jobs.download import poll
 from feedledger.jobs.ingest import load_archives
 from feedledger.operators import staging
 from feedledger.operators.normalize import ALIASES
@@ -17,6 +18,7 @@ from feedledger.operators.windows import mark_behind, newest_per_feed
 from feedledger.policy import LOOKBACK_MINUTES, POLL_SECONDS
 from feedledger.schemas import FEED, FEED_ROWS, PUBLICATIONS, REPORT_XREF, Table
 from feedledger.sources.archives import stream_archives
+from feedledger.sources.fetch import FIXED_PARAMETERS, Source
 from feedledger.sources.warehouse import Run, Warehouse
 from feedledger.streaming.service import start_service
 
@@ -36,6 +38,22 @@ FEED_MARKS = Table(
 )
 
 
+def keep_polling(
+    source: Source,
+    warehouse: Warehouse,
+    every: int | None = POLL_SECONDS,
+    parameters: Mapping[str, str] = FIXED_PARAMETERS,
+    aliases: Mapping[str, str] = ALIASES,
+) -> StreamingQuery:
+    """Download and load the next window on every trigger. A failed download does not stop it."""
+
+    def poll_now(run: Run, _: DataFrame) -> None:
+        poll(run, source, datetime.now(timezone.utc), parameters, aliases)
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return start_service(ticks, warehouse, "poll", poll_now, every)
+
+
 def stream_ingest(
     folder: str,
     warehouse: Warehouse,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedledger.functions import clock
 from feedledger.operators import reports
 from feedledger.policy import DEFAULT_PRIORITY, RETRY_BUDGETS
+from feedledger.schemas import TASK_LEDGER
+from feedledger.sources.warehouse import Warehouse
 
 
 def as_view(report: DataFrame, name: str) -> DataFrame:
@@ -17,6 +19,15 @@ def as_view(report: DataFrame, name: str) -> DataFrame:
     return report
 
 
+def register_warehouse(warehouse: Warehouse, as_of: datetime | None = None) -> None:
+    """Offer every table under its name, with the reports and the function, as of the newest commit."""
+    snapshot = warehouse.snapshot()
+    for name, table in snapshot.tables.items():
+        as_view(snapshot.read(table), name)
+    register_views(snapshot.read(TASK_LEDGER), as_of)
+    register_functions(warehouse.spark)
+
+
 def register_views(ledger: DataFrame, as_of: datetime | None = None) -> None:
     """Offer `queue_health`, `stuck_report` and `failed_report` in the ledger's session.
 
