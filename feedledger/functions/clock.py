@@ -69,11 +69,13 @@ def seconds_behind_utc(local: Column, zone: str = FEED_ZONE) -> Column:
     Spark reads a skipped time as standard time but an ambiguous one as daylight time. One hour
     later the ambiguity is over, so the larger of the two offsets is the standard one.
     """
+    wall_clock = (local - moment(EPOCH)).cast("bigint")
 
-    def behind(time: Column) -> Column:
-        return (F.convert_timezone(F.lit(zone), F.lit("UTC"), time) - time).cast("bigint")
+    def behind(seconds: Column) -> Column:
+        # Unlike `convert_timezone`, this looks the zone up once and not for every row.
+        return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)) - seconds
 
-    return F.greatest(behind(local), behind(local + minutes(60)))
+    return F.greatest(behind(wall_clock), behind(wall_clock + 3600))
 
 
 def to_utc(local: Column, zone: str = FEED_ZONE) -> Column:

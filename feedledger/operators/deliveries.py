@@ -109,19 +109,25 @@ def lookback_tradeoff(rows: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES
     both = firsts.withColumn("is_first", F.lit(True)).union(dated.select(*firsts.columns, F.lit(False)))
     advances = both.withColumn("publication_date", F.when(is_first, F.col("publication_date")))
 
-    def outcome(minutes: int) -> Column:
-        outside = F.col("publication_date") < F.col("newest_before") - clock.minutes(minutes)
-        inside = ~F.coalesce(outside, F.lit(False))
-        caught = F.count_if(is_first & inside)
-        return F.struct(
-            F.lit(minutes).alias("lookback_minutes"),
-            caught.alias("caught"),
-            F.count_if(is_first & outside).alias("missed"),
-            (F.count_if(~is_first & inside) - caught).alias("repeats_fetched"),
+    # Rows are counted by the shortest look-back that reaches them, which is null if none does.
+    behind = clock.seconds_between(F.col("publication_date"), F.col("newest_before"))
+    reaching = [F.when(F.isnull("behind") | (F.col("behind") <= 60 * each), each) for each in sorted(choices)]
+    counts = (
+        lookup(both, _newest_before(advances), ["posted_at"])
+        .select(is_first, behind.alias("behind"))
+        .groupBy(F.coalesce(*reaching).alias("needed"))
+        .agg(F.count_if(is_first).alias("firsts"), F.sum(F.when(is_first, -1).otherwise(1)).alias("repeats"))
+    )
+    outcomes = [
+        F.expr(
+            f"""struct({minutes} AS lookback_minutes,
+                coalesce(sum(if(needed <= {minutes}, firsts, 0)), 0) AS caught,
+                coalesce(sum(if(needed <= {minutes}, 0, firsts)), 0) AS missed,
+                coalesce(sum(if(needed <= {minutes}, repeats, 0)), 0) AS repeats_fetched)"""
         )
-
-    marked = lookup(both, _newest_before(advances), ["posted_at"])
-    return marked.agg(F.array(*map(outcome, choices)).alias("all")).select(F.inline("all"))
+        for minutes in choices
+    ]
+    return counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _newest_before(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def canonicalize_columns(records: DataFrame, aliases: Mapping[str, str] = ALIASE
     Names match in any case, and the last of equal names counts. A column that has an alias falls
     back to it when its own cell is missing or empty.
     """
-    # Searching the reversed names finds the last match. A miss indexes just past the named cells.
+    spellings = [*FEED_COLUMNS, *[alias.lower() for alias in aliases.values()]]
     searchable = records.withColumns(
         {
             "_names": F.reverse(F.transform("header", lambda name: F.lower(name))),
@@ -32,15 +32,19 @@ def canonicalize_columns(records: DataFrame, aliases: Mapping[str, str] = ALIASE
         }
     )
 
-    def cell(name: str) -> Column:
-        return F.get("_named_cells", (F.size("_names") - F.array_position("_names", name)).cast("int"))
+    def cell_named(spelling: Column) -> Column:
+        # Searching the reversed names finds the last match. A miss indexes past the named cells.
+        return F.get("_named_cells", (F.size("_names") - F.array_position("_names", spelling)).cast("int"))
 
-    def pick(name: str) -> Column:
+    def pick(name: str) -> str:
+        own = f"_found[{spellings.index(name)}]"
         if name not in aliases:
-            return cell(name)
-        return F.coalesce(F.nullif(cell(name), F.lit("")), cell(aliases[name].lower()))
+            return f"{own} AS {name}"
+        return f"if({own} <> '', {own}, _found[{spellings.index(aliases[name].lower())}]) AS {name}"
 
-    return searchable.select(*records.columns, *[pick(name).alias(name) for name in FEED_COLUMNS])
+    # One search per spelling, written out, would make the generated method too long for the JIT.
+    found = searchable.withColumn("_found", F.transform(F.lit(spellings), cell_named))
+    return found.selectExpr(*records.columns, *map(pick, FEED_COLUMNS))
 
 
 def normalize_publications(records: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:

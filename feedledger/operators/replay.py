@@ -155,7 +155,7 @@ def _replay(events: DataFrame, view: View, output: Table, log_end: datetime | No
     tasks = OrderedGroups(events, ["queue_id"], EVENT_ORDER)
     details = [*EVENT_ORDER, "kind", "priority", "error"]
     distinct = events.select("queue_id", *details).distinct()
-    sliced = distinct.select("queue_id", tasks.slice.alias("slice"), *details)
+    sliced = tasks.with_slice(distinct, "slice").select("queue_id", "slice", *details)
     entries = {}
     if tasks.any_cut:
         sliced = materialize(sliced)

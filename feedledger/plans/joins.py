@@ -36,7 +36,7 @@ def lookup(
     if planned_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(on), how)
 
-    hot = skew.hot_hashes(value for (value,) in skew.draw_sample(rows, skew.key_hash(on)))
+    hot = skew.hot_hashes(value for (value,) in skew.draw_sample(rows.select(skew.key_hash(on))))
     if not hot:
         return rows.join(table, list(on), how)
     salts = F.when(skew.has_hash_in(on, hot), max(hot.values())).otherwise(1)

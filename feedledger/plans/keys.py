@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,19 +44,14 @@ def _pick(
 
 
 def with_fresh_ids(rows: DataFrame, key: Sequence[str], column: str, used: DataFrame) -> DataFrame:
-    """Add `column`: consecutive ids above every value that it has in `used`.
+    """Add `column`: unique ids above every value that it has in `used`.
 
     The ids depend only on the set of keys, so retried tasks and repeated runs hand out the same
-    ones. Rows are numbered within hash buckets, each starting where the one before ends. That
-    reads `rows` twice.
+    ones. Each hash bucket takes every `ID_BUCKETS`-th id, which needs neither a global order nor a
+    counting pass, and leaves only small gaps because the buckets fill evenly.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS)).cast("int"))
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    if not sizes:
-        return rows.limit(0).withColumn(column, F.lit(None).cast("bigint"))
-    starts = list(accumulate((sizes.get(bucket, 0) for bucket in range(ID_BUCKETS)), initial=0))
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col("_bucket"))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS)))
+    placed = bucketed.withColumn("_place", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)))
     highest = F.greatest(used.agg(F.max(column)).scalar(), F.lit(0))
-    numbered = bucketed.withColumn("_place", place)
-    return numbered.withColumn(column, highest + start + F.col("_place")).drop("_bucket", "_place")
+    offset = F.expr(f"(_place - 1L) * {ID_BUCKETS} + _bucket + 1")
+    return placed.select(*rows.columns, (highest + offset).alias(column))

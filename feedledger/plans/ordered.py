@@ -13,7 +13,6 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from feedledger.plans import skew
 
@@ -68,30 +67,38 @@ class OrderedGroups:
     `like` is sampled to place the cuts. It can be any frame that is distributed like the rows to
     be scanned, such as their source before a costly step. Rows that tie in `order` stay in one
     slice, so `order` should end in an id.
-
-    `slice` numbers the slices of a cut group in order, and is null in groups that stay whole.
     """
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]):
         self.by, self.order = list(by), list(order)
         position = F.struct(skew.key_hash(by).alias("_group"), *order)
-        sample = set(skew.draw_sample(like, skew.key_hash(by), F.to_json(position, _JSON_OPTIONS)))
+        positions = like.select(position.alias("at"))
+        ((_, position_type),) = positions.dtypes
+        self._position, self._cuts_type = position.cast(position_type), f"array<{position_type}>"
+        drawn = skew.draw_sample(positions, F.col("at._group"), F.to_json("at", _JSON_OPTIONS))
+        sample = list(dict.fromkeys(drawn))
         hot = skew.hot_hashes(group for group, _ in sample)
         self.any_cut = bool(hot) or not by
-        self.slice = F.lit(None).cast("int")
-        if self.any_cut:
-            cuts = [cut for group, cut in sample if group in hot or not by]
-            cut_type = ArrayType(like.select(position).schema[0].dataType)
-            parsed = F.from_json(F.lit(f"[{','.join(sorted(cuts))}]"), cut_type, _JSON_OPTIONS)
-            number = _count_not_above(F.sort_array(parsed), len(cuts), position)
-            self.slice = F.when(skew.has_hash_in(by, hot), number) if by else number
+        self._is_cut = skew.has_hash_in(by, hot) if by and hot else F.lit(self.any_cut)
+        self._cuts = [cut for group, cut in sample if group in hot or not by]
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, self.slice)
+        """Number the slices of each cut group in order. Groups that stay whole get null."""
+        if not self.any_cut:
+            return rows.withColumn(name, F.lit(None).cast("int"))
+        # A binary search over the cuts, unrolled so that it stays in generated code. Each step
+        # holds one level of the search tree and appends one bit to the number.
+        number = F.col(name)
+        searched = rows.withColumns({"_position": self._position, name: F.lit(0)})
+        for bit in reversed(range(max(len(self._cuts), 1).bit_length())):
+            level = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), self._cuts_type, _JSON_OPTIONS), number)
+            searched = searched.withColumn(name, number * 2 + F.when(cut <= F.col("_position"), 1).otherwise(0))
+        return searched.select(*rows.columns, F.when(self._is_cut, number).alias(name))
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. The rows of cut groups are read twice."""
-        sliced = rows.withColumn("_slice", self.slice)
+        sliced = self.with_slice(rows, "_slice")
         carried = dict.fromkeys(measures, F.lit(None))
         if self.any_cut:
             same_slice = F.struct(*self.by, "_slice") == F.col("_carried_to")
@@ -108,7 +115,7 @@ class OrderedGroups:
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         per_slice = (
-            sliced.where(F.isnotnull("_slice"))
+            sliced.where(self._is_cut)
             .groupBy(*self.by, "_slice")
             .agg(*[each.aggregate(each.value).alias(name) for name, each in measures.items()])
         )
@@ -119,16 +126,6 @@ class OrderedGroups:
         return per_slice.select(F.struct(*self.by, "_slice").alias("_carried_to"), *from_others)
 
 
-def _count_not_above(ascending: Column, size: int, value: Column) -> Column:
-    """A binary search in a literal array."""
-    steps = F.lit([2**bit for bit in range(size.bit_length(), -1, -1)])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """`OrderedGroups.scan` for rows that are cheap to read and can serve as their own sample."""
     return OrderedGroups(rows, by, order).scan(rows, **measures)

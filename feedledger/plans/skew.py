@@ -17,12 +17,15 @@ MAX_SAMPLES = 20_000
 HOT_SAMPLES = SAMPLES_PER_PARTITION // 2
 
 
-def draw_sample(rows: DataFrame, *columns: Column) -> list[Row]:
-    """`columns` of a uniform sample whose size follows the parallelism, not the data."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)
-    fraction = wanted / max(rows.count(), wanted)
-    return rows.sample(fraction, seed=0).select(*columns).collect()
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def draw_sample(values: DataFrame, *shown: Column) -> list[Row]:
+    """A uniform sample in ascending order. Its size follows the parallelism, not the data."""
+    wanted = min(SAMPLES_PER_PARTITION * shuffle_partitions(values), MAX_SAMPLES)
+    sample = values.sample(wanted / max(values.count(), wanted), seed=0)
+    return sample.orderBy(*values.columns).limit(2 * wanted).select(*shown or values.columns).collect()
 
 
 def key_hash(key: Sequence[str]) -> Column:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedledger.functions import clock
+from feedledger.plans.joins import planned_bytes
+from feedledger.plans.skew import shuffle_partitions
 from feedledger.sources.files import Folder, TaskFolder
 from feedledger.sources.tables import file_stream
 
@@ -42,7 +44,9 @@ _RECORDS = pa.schema(
     }
 )
 _RECORDS_PER_BATCH = 10_000
-_READ_SIZE = 1 << 20
+_READ_SIZE = 1024 * 1024
+_MIN_ZIPPED_BYTES_PER_TASK = 128 * 1024
+_LONGEST_CELL = 2**31 - 1
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -113,7 +117,10 @@ def scan_archives(archives: DataFrame) -> DataFrame:
         .alias("problem")
     )
     schema = from_arrow_schema(_RECORDS, prefer_timestamp_ntz=True)
-    return archives.select("archive_id", "posted_at", problem, "content").mapInArrow(_scan, schema)
+    # Decoding costs far more than shuffling the zipped bytes, so the work is spread evenly first.
+    n_tasks = min(planned_bytes(archives) // _MIN_ZIPPED_BYTES_PER_TASK + 1, shuffle_partitions(archives))
+    spread = archives.select("archive_id", "posted_at", problem, "content").repartition(n_tasks, "archive_id")
+    return spread.mapInArrow(_scan, schema)
 
 
 def csv_records(scanned: DataFrame) -> DataFrame:
@@ -128,7 +135,7 @@ def unreadable_archives(scanned: DataFrame) -> DataFrame:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
+    csv.field_size_limit(_LONGEST_CELL)
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
