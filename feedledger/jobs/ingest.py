@@ -164,16 +164,20 @@ def ingest_with_quarantine(run: Run, records: DataFrame, aliases: Mapping[str, s
 
 
 def ingest_cycle(run: Run, rows: DataFrame, as_of: datetime) -> None:
-    """One poll of a table of typed rows: load those in the next window as a batch stamped `as_of`."""
-    window = windows.with_next_window(windows.high_water_mark(run.read(PUBLICATIONS), as_of), as_of).first()
+    """Poll a table of typed rows: load those in the next window as one batch stamped `as_of`."""
+    mark = windows.high_water_mark(run.read(PUBLICATIONS), as_of)
+    window = windows.with_next_window(mark, as_of).select("window_start", "window_end")
+    start, end = map(moment, window.first())
     published = F.col("publication_date")
-    fetched = rows.where((published >= moment(window.window_start)) & (published < moment(window.window_end)))
-    counts = fetched.agg(F.count("*").alias("fetched"), F.count_distinct(*STAGING_KEY).alias("staged"))
-    run.metrics.update(counts.first().asDict())
-    if run.metrics["fetched"]:
-        load.set_aside_invalid(run, fetched)
-        stamped = fetched.withColumns({"delivered_at": F.col("posted_at"), "posted_at": moment(as_of)})
-        load.load_rows(run, stamped, arrival=("delivered_at", "seq"))
+    in_window = rows.where((published >= start) & (published < end))
+    if in_window.isEmpty():
+        run.metrics.update(fetched=0, staged=0)
+        return
+    fetched = run.stage(in_window, fetched=F.count("*"))
+    run.metrics["staged"] = staging.valid_rows(fetched).select(*STAGING_KEY).distinct().count()
+    load.set_aside_invalid(run, fetched)
+    stamped = fetched.withColumns({"delivered_at": F.col("posted_at"), "posted_at": moment(as_of)})
+    load.load_rows(run, stamped, arrival=("delivered_at", "seq"))
 
 
 def ingest_rows(run: Run, rows: DataFrame) -> load.Load:
@@ -195,7 +199,7 @@ def legacy_ingest(run: Run, rows: DataFrame) -> None:
     unranked = run.read(REPORT_XREF).withColumn("priority", F.lit(DEFAULT_PRIORITY))
     candidates = tasks.candidate_tasks(facts, unranked, key_time="publication_date", keep=twin_order)
     unqueued = tasks.unqueued_tasks(load.screen_tasks(run, candidates), run.read(LEGACY_LEDGER), twin_order)
-    load.append_pending(run, unqueued, F.col("posted_at"), LEGACY_LEDGER)
+    load.append_pending(run, unqueued, facts, F.col("posted_at"), LEGACY_LEDGER)
 
 
 def audit_batches(run: Run, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from feedledger.functions.lifecycle import has_status, is_stranded
 from feedledger.jobs.ingest import ingest_rows
 from feedledger.operators import backlog, ledger, migration, replay
 from feedledger.policy import STUCK_MINUTES
-from feedledger.schemas import TASK_LEDGER, TASK_REQUESTS, TWIN_KEY, Table
+from feedledger.schemas import RUN_COLUMNS, TASK_LEDGER, TASK_REQUESTS, TWIN_KEY, Table
 from feedledger.sources.tables import read_table
 from feedledger.sources.warehouse import Run
 
@@ -29,7 +29,7 @@ REQUEUE_RECEIPTS = Table(
     {
         "queue_id": "bigint",
         **dict.fromkeys(("receipt", "message", "previous_status"), "string"),
-        **TASK_LEDGER.pick(*ledger.RUN_COLUMNS),
+        **TASK_LEDGER.pick(*RUN_COLUMNS),
     },
 )
 REFUSED_REQUESTS = Table("refused_requests", {**TASK_REQUESTS.types, "refusal": "string"}, key=("request_id",))
@@ -99,7 +99,7 @@ def drain_cycle(run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = S
     counts = {flag: F.count_if(flag) for flag in ("recovered", "started", "processed")}
     cycled = _write_ledger(run, ledger.record_first_outcomes(started, outcomes), **counts)
     work = backlog.with_claim_order(cycled.where("started"))
-    run.replace(WORK_LIST, work.select(*WORK_LIST.columns).orderBy("claim_order"))
+    run.replace(WORK_LIST, work.select(*WORK_LIST.columns))
 
 
 def legacy_drain_cycle(run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES) -> None:
@@ -115,7 +115,7 @@ def ingest_to_work_list(run: Run, rows: DataFrame, as_of: datetime, minutes: int
     ingest_rows(run, rows)
     ready = backlog.ready_tasks(recover_stuck(run, as_of, minutes), as_of)
     work = backlog.work_list(ready, is_new=F.col("queue_id") > last_old_id)
-    run.replace(WORK_LIST, work.select(*WORK_LIST.columns, "origin").orderBy("claim_order"), ["origin"])
+    run.replace(WORK_LIST, work.select(*WORK_LIST.columns, "origin"), ["origin"])
 
 
 def rebuild_history(run: Run, events: DataFrame) -> None:

@@ -13,7 +13,7 @@ from feedledger.operators import staging
 from feedledger.operators.tasks import derive_tasks
 from feedledger.plans.joins import lookup, lookup_dimension
 from feedledger.plans.keys import first_per_key
-from feedledger.plans.ordered import OrderedGroups, max_before
+from feedledger.plans.ordered import max_before, scan
 from feedledger.plans.scratch import materialize
 from feedledger.policy import LOOKBACK_MINUTES
 from feedledger.schemas import ARRIVAL_ORDER, FEED, NATURAL_KEY, PUBLISHED_VALUES, SLOT, STAGING_KEY, TWIN_KEY
@@ -74,16 +74,18 @@ def ignored_revisions(rows: DataFrame) -> DataFrame:
     valid = staging.valid_rows(rows).select(
         "publication_id", *ARRIVAL_ORDER, F.struct(*compared).alias("content")
     )
-    revised = (
-        first_per_key(valid, ["publication_id"], ARRIVAL_ORDER, varies=F.min("content") != F.max("content"))
+    varies = F.min("content") != F.max("content")
+    revised = materialize(
+        first_per_key(valid, ["publication_id"], ARRIVAL_ORDER, varies=varies)
         .where("varies")
         .selectExpr("publication_id", "seq AS first_seq", "content AS original")
     )
-    changed = [F.when(F.expr(f"NOT content.{name} <=> original.{name}"), name) for name in compared]
+    names = ", ".join(f"if(content.{name} <=> original.{name}, NULL, '{name}')" for name in compared)
+    changed = f"concat_ws(',', {names}) AS changed_columns"
     return (
-        lookup(valid, revised, ["publication_id"])
+        lookup(valid, revised, ["publication_id"], like=rows)
         .where("content <> original")
-        .select("seq", "publication_id", "first_seq", "posted_at", F.concat_ws(",", *changed).alias("changed_columns"))
+        .selectExpr("seq", "publication_id", "first_seq", "posted_at", changed)
     )
 
 
@@ -93,47 +95,45 @@ def late_publications(rows: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES)
     firsts = materialize(staging.first_deliveries(staging.valid_rows(rows).select(*columns, "seq")))
     published, newest = F.col("publication_date"), F.col("newest_before")
     return (
-        lookup(firsts, _newest_before(firsts), ["posted_at"])
+        lookup(firsts, _newest_before(firsts, published), ["posted_at"])
         .where(published < newest - clock.minutes(lookback_minutes))
         .select(*columns, newest, clock.minutes_between(published, newest).alias("minutes_behind"))
     )
 
 
 def lookback_tradeoff(rows: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
-    """For each look-back in minutes: the publications it catches and misses, and the repeats it costs."""
+    """For each look-back in minutes: the publications caught and missed, and the repeats."""
     dated = staging.valid_rows(rows).where(F.isnotnull("publication_date"))
     deliveries = dated.select("publication_id", "publication_date", *ARRIVAL_ORDER)
-    firsts = materialize(staging.first_deliveries(deliveries).select("posted_at", "publication_date"))
+    firsts = staging.first_deliveries(deliveries)
     # Repeats are all deliveries less the first ones, so the two sets need no join.
-    is_first = F.col("is_first")
-    both = firsts.withColumn("is_first", F.lit(True)).union(dated.select(*firsts.columns, F.lit(False)))
-    advances = both.withColumn("publication_date", F.when(is_first, F.col("publication_date")))
-
-    # Rows are counted by the shortest look-back that reaches them, which is null if none does.
-    behind = clock.seconds_between(F.col("publication_date"), F.col("newest_before"))
-    reaching = [F.when(F.isnull("behind") | (F.col("behind") <= 60 * each), each) for each in sorted(choices)]
-    counts = (
-        lookup(both, _newest_before(advances), ["posted_at"])
-        .select(is_first, behind.alias("behind"))
-        .groupBy(F.coalesce(*reaching).alias("needed"))
-        .agg(F.count_if(is_first).alias("firsts"), F.sum(F.when(is_first, -1).otherwise(1)).alias("repeats"))
+    sightings = materialize(
+        firsts.selectExpr("posted_at", "publication_date", "1 AS first", "-1 AS repeat")
+        .union(deliveries.selectExpr("posted_at", "publication_date", "0", "1"))
+        .groupBy("posted_at", "publication_date")
+        .agg(F.sum("first").alias("firsts"), F.sum("repeat").alias("repeats"))
     )
-    outcomes = [
-        F.expr(
-            f"""struct({minutes} AS lookback_minutes,
-                coalesce(sum(if(needed <= {minutes}, firsts, 0)), 0) AS caught,
-                coalesce(sum(if(needed <= {minutes}, 0, firsts)), 0) AS missed,
-                coalesce(sum(if(needed <= {minutes}, repeats, 0)), 0) AS repeats_fetched)"""
-        )
+    marks = _newest_before(sightings, F.expr("if(firsts > 0, publication_date, NULL)"))
+    behind = clock.seconds_between(F.col("publication_date"), F.col("newest_before"))
+    outcomes = ", ".join(
+        f"""struct({minutes} AS lookback_minutes,
+            coalesce(sum(if(behind > {60 * minutes}, 0, firsts)), 0) AS caught,
+            coalesce(sum(if(behind > {60 * minutes}, firsts, 0)), 0) AS missed,
+            coalesce(sum(if(behind > {60 * minutes}, 0, repeats)), 0) AS repeats_fetched)"""
         for minutes in choices
-    ]
-    return counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    )
+    return (
+        lookup(sightings, marks, ["posted_at"])
+        .withColumn("behind", behind.cast("double"))
+        .selectExpr(f"array({outcomes}) AS outcomes")
+        .select(F.inline("outcomes"))
+    )
 
 
-def _newest_before(rows: DataFrame) -> DataFrame:
-    """For each batch, the greatest `publication_date` of the batches before it."""
-    batches = rows.groupBy("posted_at").agg(F.max("publication_date").alias("newest"))
-    marks = OrderedGroups(rows, [], ["posted_at"]).scan(batches, newest_before=max_before(F.col("newest")))
+def _newest_before(rows: DataFrame, published: Column) -> DataFrame:
+    """For each batch, the greatest `published` of the batches before it."""
+    batches = rows.groupBy("posted_at").agg(F.max(published).alias("newest"))
+    marks = scan(batches, [], ["posted_at"], newest_before=max_before(F.col("newest")))
     return materialize(marks.drop("newest"))
 
 

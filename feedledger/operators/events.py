@@ -31,7 +31,8 @@ def is_kind(*kinds: str) -> Column:
 def _per_task(events: DataFrame, *columns: str) -> tuple[OrderedGroups, DataFrame]:
     """Each task's event order, and the events to scan in it, with resent rows counted once."""
     narrow = events.select("queue_id", *EVENT_ORDER, "kind", *columns)
-    return OrderedGroups(narrow, ["queue_id"], EVENT_ORDER), narrow.distinct()
+    tasks = OrderedGroups(narrow, ["queue_id"], EVENT_ORDER)
+    return tasks, tasks.distinct(narrow)
 
 
 def _attempts(events: DataFrame, of_start: list[str], of_result: list[str]) -> DataFrame:

@@ -19,17 +19,7 @@ from feedledger.plans.joins import lookup
 from feedledger.plans.keys import first_per_key, last_per_key
 from feedledger.plans.ordered import OrderedGroups, count_before
 from feedledger.policy import STUCK_MINUTES
-from feedledger.schemas import OUTCOME_ORDER, TWIN_KEY
-
-# The columns that a task's runs change.
-RUN_COLUMNS = (
-    "status",
-    "attempt_count",
-    "started_at",
-    "completed_at",
-    "last_error",
-    "rescrape_target_time",
-)
+from feedledger.schemas import OUTCOME_ORDER, RUN_COLUMNS, TWIN_KEY
 
 
 def _apply(tasks: DataFrame, flag: str, condition: Column, change: lifecycle.Transition) -> DataFrame:

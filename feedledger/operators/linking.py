@@ -25,7 +25,8 @@ def linked_natural_keys(rows: DataFrame, dimension: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("hub"), F.count("*").alias("n_keys"))
         .where("n_keys > 1")
     )
-    components = connected_components(lookup(uses, shared_ids, ["publication_id"]).select("node", "hub"))
+    links = lookup(uses, shared_ids, ["publication_id"], like=rows)
+    components = connected_components(links.select("node", "hub"))
 
     templates = dimension.select(*NATURAL_KEY, "sys_string")
     grouped = materialize(

@@ -27,7 +27,8 @@ def screen_rows_and_ids(legacy: DataFrame, ledger: DataFrame) -> DataFrame:
     claims = rows.where(F.isnull("refusal")).select("queue_id").union(ledger.select("queue_id"))
     contested = claims.groupBy("queue_id").count().where("count > 1")
     refusal = F.coalesce("refusal", F.when(F.isnotnull("count"), "repeated_id"))
-    return lookup(rows, contested, ["queue_id"], "left").select(*legacy.columns, refusal.alias("refusal"))
+    compared = lookup(rows, contested, ["queue_id"], "left", like=legacy)
+    return compared.select(*legacy.columns, refusal.alias("refusal"))
 
 
 def screen_active_twins(screened: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions.parsing import parse
@@ -24,27 +24,25 @@ def canonicalize_columns(records: DataFrame, aliases: Mapping[str, str] = ALIASE
     Names match in any case, and the last of equal names counts. A column that has an alias falls
     back to it when its own cell is missing or empty.
     """
-    spellings = [*FEED_COLUMNS, *[alias.lower() for alias in aliases.values()]]
-    searchable = records.withColumns(
-        {
-            "_names": F.reverse(F.transform("header", lambda name: F.lower(name))),
-            "_named_cells": F.slice("cells", 1, F.size("header")),
-        }
+    # One comma-separated text is much faster to search than an array. Reversed, its first match
+    # is the last name, and a miss indexes just past the named cells.
+    searchable = records.selectExpr(
+        "*",
+        "lower(concat_ws(',', reverse(transform(header, n -> replace(n, ',', '%2c'))))) AS _names",
+        "slice(cells, 1, size(header)) AS _named_cells",
+        "size(header) AS _width",
     )
 
-    def cell_named(spelling: Column) -> Column:
-        # Searching the reversed names finds the last match. A miss indexes past the named cells.
-        return F.get("_named_cells", (F.size("_names") - F.array_position("_names", spelling)).cast("int"))
+    def cell(spelling: str) -> str:
+        wanted = spelling.lower().replace(",", "%2c")
+        return f"get(_named_cells, _width - find_in_set({_sql_text(wanted)}, _names))"
 
     def pick(name: str) -> str:
-        own = f"_found[{spellings.index(name)}]"
         if name not in aliases:
-            return f"{own} AS {name}"
-        return f"if({own} <> '', {own}, _found[{spellings.index(aliases[name].lower())}]) AS {name}"
+            return f"{cell(name)} AS {name}"
+        return f"coalesce(nullif({cell(name)}, ''), {cell(aliases[name])}) AS {name}"
 
-    # One search per spelling, written out, would make the generated method too long for the JIT.
-    found = searchable.withColumn("_found", F.transform(F.lit(spellings), cell_named))
-    return found.selectExpr(*records.columns, *map(pick, FEED_COLUMNS))
+    return searchable.selectExpr(*records.columns, *map(pick, FEED_COLUMNS))
 
 
 def normalize_publications(records: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
@@ -57,3 +55,8 @@ def validate_records(records: DataFrame, aliases: Mapping[str, str] = ALIASES) -
     """Normalize, and add `broken_rules`, which is empty if the record can be loaded."""
     rules = {"surplus_cells": F.size("cells") > F.size("header"), **null_rules(STAGING_KEY)}
     return normalize_publications(records, aliases).withColumn("broken_rules", broken_rules(rules))
+
+
+def _sql_text(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

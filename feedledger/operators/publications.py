@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedledger.functions import clock
 from feedledger.operators.staging import with_members
 from feedledger.plans.keys import last_per_key
-from feedledger.plans.ordered import OrderedGroups, exact_percentile, max_before, with_ranks
+from feedledger.plans.ordered import OrderedGroups, exact_percentile, max_before, scan, with_ranks
 from feedledger.plans.scratch import materialize
 from feedledger.schemas import FEED, SLOT
 
@@ -42,29 +42,30 @@ def ingest_lag(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def overdue_feeds(facts: DataFrame, dimension: DataFrame, as_of: datetime) -> DataFrame:
-    """Each feed's usual time between publications, and whether it has now been silent for longer."""
-    published = F.col("publication_date")
-    times = with_members(facts.where(published.isNotNull()), dimension, *FEED).select(*FEED, published)
-    spaced = OrderedGroups(times, FEED, ["publication_date"]).scan(
-        times.distinct(), previous=max_before(published)
+    """Each feed's usual time between publications, and whether it has been silent for longer."""
+    published, previous = F.col("publication_date"), F.col("previous")
+    order = ["publication_date", "publication_id"]
+    times = with_members(facts.where(published.isNotNull()), dimension, *FEED)
+    gaps = materialize(
+        scan(times.select(*FEED, *order), FEED, order, previous=max_before(published))
+        .where(~previous.eqNullSafe(published))
+        .select(*FEED, published, clock.seconds_between(previous, published).alias("gap"))
     )
-    gap = clock.seconds_between(F.col("previous"), published)
-    gaps = materialize(spaced.select(*FEED, published, gap.alias("gap")))
-
-    activity = gaps.groupBy(*FEED).agg(F.count("*").alias("n_times"), F.max(published).alias("last_published"))
     rhythm = (
-        with_ranks(gaps.where(F.isnotnull("gap")), FEED, "gap", "publication_date")
+        with_ranks(gaps, FEED, "gap", "publication_date")
         .groupBy(*FEED)
         .agg(
+            F.count("*").alias("n_times"),
+            F.max(published).alias("last_published"),
             _percentile_secs("gap", 50).alias("median_gap_secs"),
             _percentile_secs("gap", 95).alias("p95_gap_secs"),
         )
     )
-    silence = clock.seconds_between(F.col("last_published"), clock.to_feed_time(clock.moment(as_of)))
+    now = clock.to_feed_time(clock.moment(as_of))
+    silence = clock.seconds_between(F.col("last_published"), now)
     return (
         dimension.select(*FEED)
         .distinct()
-        .join(activity, list(FEED), "left")
         .join(rhythm, list(FEED), "left")
         .withColumn("silent_secs", silence.cast("double"))
         .withColumn("overdue", F.col("silent_secs") > F.col("p95_gap_secs"))

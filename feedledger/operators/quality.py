@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions import lifecycle
@@ -13,7 +11,7 @@ from feedledger.functions.rules import all_present, broken_rules, null_rules
 from feedledger.operators.normalize import ALIASES, FEED_COLUMNS, TYPED_COLUMNS, canonicalize_columns
 from feedledger.operators.staging import invalid_rows, valid_rows
 from feedledger.plans.joins import lookup
-from feedledger.plans.keys import first_per_key
+from feedledger.plans.ordered import group_min, max_before, scan
 from feedledger.plans.scratch import materialize
 from feedledger.policy import STATUSES
 from feedledger.schemas import NATURAL_KEY, TASK_LEDGER, TWIN_KEY
@@ -25,24 +23,24 @@ def check_feed_constraints(rows: DataFrame) -> DataFrame:
     Beside the null rules, `repeated_key` marks a repeat within a batch, and `id_under_second_key`
     a row whose id came first in that batch under another natural key.
     """
-    in_batch = ["posted_at", "publication_id"]
+    in_batch, key = ["publication_id", "posted_at"], F.col("key")
+    # Few ids occur twice in a batch. Finding them first keeps most text out of the shuffles.
+    counts = rows.dropna(subset="publication_id").groupBy(*in_batch).count()
+    repeated_ids = materialize(counts.where("count > 1").drop("count"))
     valid = valid_rows(rows).select("seq", *in_batch, F.struct(*NATURAL_KEY).alias("key"))
-    # Few ids occur twice in a batch. Finding them first keeps the keys' text out of the shuffle.
-    repeated_ids = valid.groupBy(*in_batch).count().where("count > 1").drop("count")
-    suspects = materialize(lookup(valid, repeated_ids, in_batch, "left_semi"))
-
-    first_of_key = suspects.groupBy(*in_batch, "key").agg(F.min("seq").alias("first_seq"))
-    first_of_id = first_per_key(first_of_key, in_batch, ["first_seq"])
-    repeats = lookup(suspects, first_of_key, [*in_batch, "key"]).where("seq > first_seq")
-    rekeyed = lookup(suspects, first_of_id.withColumnRenamed("key", "first_key"), in_batch)
-
-    findings = [
-        (invalid_rows(rows), F.explode("broken_rules")),
-        (repeats, F.lit("repeated_key")),
-        (rekeyed.where("key <> first_key"), F.lit("id_under_second_key")),
-    ]
-    parts = [found.select("seq", rule.alias("rule"), "posted_at") for found, rule in findings]
-    return reduce(DataFrame.union, parts)
+    suspects = materialize(lookup(valid, repeated_ids, in_batch, "left_semi", like=rows))
+
+    neighbours = {"previous_key": max_before(key), "first": group_min(F.struct("seq", key))}
+    rules = {
+        "repeated_key": key == F.col("previous_key"),
+        "id_under_second_key": key != F.col("first.key"),
+    }
+    compared = scan(suspects, in_batch, ["key", "seq"], **neighbours)
+    return (
+        compared.withColumn("broken_rules", broken_rules(rules))
+        .unionByName(invalid_rows(rows), allowMissingColumns=True)
+        .select("seq", F.explode("broken_rules").alias("rule"), "posted_at")
+    )
 
 
 def check_ledger_constraints(ledger: DataFrame) -> DataFrame:
@@ -59,14 +57,11 @@ def check_ledger_constraints(ledger: DataFrame) -> DataFrame:
         .where("rule <> 'repeated_id' OR n_rows > 1")
     )
 
-    active = (
-        ledger.where(lifecycle.is_active() & all_present(TWIN_KEY))
-        .groupBy(*TWIN_KEY, "queue_id")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    contested = active.groupBy(*TWIN_KEY).agg(F.sum("n_rows").alias("n_active")).where("n_active > 1")
+    active = ledger.where(lifecycle.is_active() & all_present(TWIN_KEY))
+    claims = active.groupBy(*TWIN_KEY, "queue_id").agg(F.count("*").alias("n_rows"))
+    contested = claims.groupBy(*TWIN_KEY).agg(F.sum("n_rows").alias("total")).where("total > 1")
     twins = (
-        lookup(active, contested, TWIN_KEY, "left_semi")
+        lookup(claims, contested, TWIN_KEY, "left_semi", like=active)
         .groupBy("queue_id")
         .agg(F.lit("active_twin").alias("rule"), F.sum("n_rows").alias("n_rows"))
     )
@@ -98,13 +93,13 @@ def header_drift(records: DataFrame) -> DataFrame:
 def coercion_profile(records: DataFrame) -> DataFrame:
     """Per day and typed column: the texts that are missing, that parse, and that typing loses."""
 
-    def verdict(name: str, kind: str):
+    def verdict(name: str, kind: str) -> Column:
         text = F.col(name)
         missing = text.isNull() | text.isin("", "NULL")
         lost = F.when(~missing & parse(text, kind).isNull(), text)
         return F.struct(missing.alias("missing"), lost.alias("lost")).alias(name)
 
-    def count(condition):
+    def count(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     missing, lost = F.col("verdict.missing"), F.col("verdict.lost")

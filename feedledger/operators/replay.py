@@ -13,9 +13,9 @@ overwrite the values that they depend on.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,19 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedledger.functions import clock
-from feedledger.functions.clock import EPOCH
+from feedledger.functions import clock, lifecycle
+from feedledger.operators.task_rules import Step, walk
 from feedledger.plans.ordered import OrderedGroups, scan, sum_before
 from feedledger.plans.scratch import materialize
-from feedledger.policy import (
-    DEFAULT_PRIORITY,
-    ERROR_CHARS,
-    FIRST_BACKOFF_MINUTES,
-    RECOVERY_NOTE,
-    RETRY_BUDGETS,
-    STUCK_MINUTES,
-)
-from feedledger.schemas import EVENT_ORDER, TASK_EVENTS, TASK_LEDGER, Table
+from feedledger.policy import ERROR_CHARS
+from feedledger.schemas import EVENT_ORDER, RUN_COLUMNS, TASK_EVENTS, TASK_LEDGER, Table
 
 TASK_HISTORY = Table(
     "task_history",
@@ -50,57 +43,41 @@ TASK_HISTORY = Table(
     },
     key=("queue_id", "version"),
 )
-
 TASK_STATES = Table(
     "task_states",
-    TASK_LEDGER.pick(
-        "queue_id",
-        "priority",
-        "max_attempts",
-        "queued_at",
-        "status",
-        "attempt_count",
-        "started_at",
-        "completed_at",
-        "last_error",
-        "rescrape_target_time",
-    ),
+    TASK_LEDGER.pick("queue_id", "priority", "max_attempts", "queued_at", *RUN_COLUMNS),
     key=("queue_id",),
 )
-
 _REFUSALS = Table(
     "illegal_events",
     {**TASK_EVENTS.pick("event_seq", "queue_id", "event_time", "kind"), "reason": "string"},
 )
 _SLICE_EFFECTS = Table(
-    "slice_effects", {"queue_id": "bigint", "slice": "int", "n_applied": "bigint", "changes": "string"}
+    "slice_effects",
+    {"queue_id": "bigint", "slice": "int", "n_applied": "bigint", "changes": "string"},
 )
 
-_KINDS = ("enqueue", "start", "succeed", "fail", "requeue", "reprioritize")
-_MINUTE = 60_000_000
+_NO_TASK = {**dict.fromkeys(TASK_STATES.columns), "version": 0, "last_slice": True}
 _ROWS_PER_BATCH = 10_000
 
-# Inside the fold a task is a dict, and times are microseconds since the epoch.
-_NO_TASK = {**dict.fromkeys(TASK_STATES.columns), "version": 0}
-_FRESH = {"status": "pending", "attempt_count": 0, "started_at": None, "completed_at": None, "last_error": None}
-
-# A step is an event with why it is refused, or else with the changes it is about to make.
-Step = tuple[int | None, int, str, str | None, dict | None]
+# The state in which each (queue_id, slice) of a hot task begins.
+Entries = dict[tuple[int, int], dict]
+# Turns a task and the steps that change it into output rows.
 View = Callable[[dict, Iterator[Step]], Iterator[tuple]]
 
 
 def task_state_history(events: DataFrame) -> DataFrame:
     """Every version of every task, with the transition that made it and when it was valid."""
+    identity = itemgetter("queue_id", "version", "transition", "valid_from")
+    values = itemgetter("status", "attempt_count", "priority", "max_attempts")
 
     def versions(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
-        for _, at, _, refusal, _ in steps:
+        for at, _, _, refusal, _ in steps:
             if not refusal and task["version"]:
                 yield *identity(task), at, *values(task)
         if task["last_slice"] and task["version"]:
             yield *identity(task), None, *values(task)
 
-    identity = itemgetter("queue_id", "version", "transition", "valid_from")
-    values = itemgetter("status", "attempt_count", "priority", "max_attempts")
     return _replay(_without_errors(events), versions, TASK_HISTORY)
 
 
@@ -108,7 +85,7 @@ def illegal_task_events(events: DataFrame) -> DataFrame:
     """The events that the rules refuse, each with the first `reason` that fits."""
 
     def refusals(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
-        for seq, at, kind, refusal, _ in steps:
+        for at, seq, kind, refusal, _ in steps:
             if refusal:
                 yield seq, task["queue_id"], at, kind, refusal
 
@@ -117,6 +94,7 @@ def illegal_task_events(events: DataFrame) -> DataFrame:
 
 def task_states(events: DataFrame, log_end: datetime | None = None) -> DataFrame:
     """Each task's values at `log_end`, by default the time of the last of `events`."""
+    values = itemgetter(*TASK_STATES.columns)
 
     def final_state(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
         for _ in steps:
@@ -124,7 +102,6 @@ def task_states(events: DataFrame, log_end: datetime | None = None) -> DataFrame
         if task["last_slice"] and task["version"]:
             yield values(task)
 
-    values = itemgetter(*TASK_STATES.columns)
     kept_error = F.when(F.col("kind") == "fail", F.col("error").substr(1, ERROR_CHARS))
     return _replay(events.withColumn("error", kept_error), final_state, TASK_STATES, log_end)
 
@@ -133,160 +110,109 @@ def queue_depth_timeline(history: DataFrame) -> DataFrame:
     """From a task history, how many tasks were in each state at the end of every active hour."""
     statuses = ["pending", "running", "done", "failed"]
     bounds = history.unpivot("status", ["valid_from", "valid_to"], "bound", "at").dropna()
-    enters = F.col("bound") == "valid_from"
-    change = F.when(enters, 1).otherwise(-1)
+    changes = bounds.withColumn("change", F.expr("if(bound = 'valid_from', 1, -1)"))
     hours = materialize(
-        bounds.groupBy(clock.hour_start(F.col("at")).alias("hour_start")).agg(
-            F.count_if(enters).alias("n_transitions"),
-            *[F.sum(F.when(F.col("status") == name, change).otherwise(0)).alias(name) for name in statuses],
+        changes.groupBy(clock.hour_start(F.col("at")).alias("hour_start")).agg(
+            F.expr("count_if(change > 0) AS n_transitions"),
+            *[F.expr(f"sum(if(status = '{name}', change, 0)) AS {name}") for name in statuses],
         )
     )
-    running = scan(hours, [], ["hour_start"], **{f"_{name}": sum_before(F.col(name)) for name in statuses})
-    return running.selectExpr("hour_start", "n_transitions", *[f"_{name} + {name} AS {name}" for name in statuses])
+    earlier = {f"earlier_{name}": sum_before(F.col(name)) for name in statuses}
+    return scan(hours, [], ["hour_start"], **earlier).selectExpr(
+        "hour_start", "n_transitions", *[f"earlier_{name} + {name} AS {name}" for name in statuses]
+    )
 
 
 def _without_errors(events: DataFrame) -> DataFrame:
     return events.withColumn("error", F.lit(None).cast("string"))
 
 
-def _replay(events: DataFrame, view: View, output: Table, log_end: datetime | None = None) -> DataFrame:
-    log_end = log_end or events.agg(F.max("event_time")).first()[0] or EPOCH
-    end = (log_end - EPOCH) // timedelta(microseconds=1)
+def _replay(
+    events: DataFrame, view: View, output: Table, log_end: datetime | None = None
+) -> DataFrame:
+    log_end = log_end or events.agg(F.max("event_time")).first()[0] or clock.EPOCH
+    end = (log_end - clock.EPOCH) // timedelta(microseconds=1)
+    details = [*EVENT_ORDER, "kind", lifecycle.effective_priority().alias("priority"), "error"]
     tasks = OrderedGroups(events, ["queue_id"], EVENT_ORDER)
-    details = [*EVENT_ORDER, "kind", "priority", "error"]
-    distinct = events.select("queue_id", *details).distinct()
-    sliced = tasks.with_slice(distinct, "slice").select("queue_id", "slice", *details)
+    narrow = events.select("queue_id", *details)
+    # The fold skips resent rows, but masses of them must be dropped before they meet in one task.
+    sliced = tasks.with_slice(narrow if tasks.is_even else narrow.distinct(), "slice")
+    sliced = sliced.fillna({"slice": 0})
     entries = {}
     if tasks.any_cut:
-        sliced = materialize(sliced)
-        entries = _entry_states(sliced.where(F.isnotnull("slice")), end)
+        entries = _entry_states(materialize(sliced.where(tasks.is_cut())), end)
     return _fold(sliced, entries, end, view, output)
 
 
-def _entry_states(hot: DataFrame, log_end: int) -> dict[tuple[int, int], dict]:
-    """The state in which each (task, slice) begins. The sample size bounds their number."""
+def _entry_states(hot: DataFrame, log_end: int) -> Entries:
+    """Fold slices again until their guesses hold. The sample size bounds the number of slices."""
 
     def effect(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
         first_version, net = task["version"], {}
-        for _, _, _, _, changes in steps:
+        for *_, changes in steps:
             net.update(changes or {})
         yield task["queue_id"], task["slice"], task["version"] - first_version, json.dumps(net)
 
-    slices = sorted(map(tuple, hot.select("queue_id", "slice").distinct().collect()))
-    assumed, effects = {}, dict.fromkeys(slices, (0, {}))
+    stale, entries, effects = hot, {}, {}
     while True:
-        entries = {}
-        for _, of_task in groupby(slices, itemgetter(0)):
-            task = _NO_TASK
-            for key in of_task:
-                entries[key] = {**task, "last_slice": False}
-                n_applied, changes = effects[key]
-                task = {**task, **changes, "version": task["version"] + n_applied}
-            entries[key]["last_slice"] = True
+        for row in _fold(stale, entries, log_end, effect, _SLICE_EFFECTS).collect():
+            effects[row.queue_id, row.slice] = row.n_applied, json.loads(row.changes)
+        guesses, entries = entries, _chain_effects(effects)
         # The version only numbers the rows; it has no say in what a slice does.
-        guesses = {key: {**entry, "version": None} for key, entry in entries.items()}
-        stale = {key[1] for key, guess in guesses.items() if assumed.get(key) != guess}
-        if not stale:
+        wrong = {
+            key[1]
+            for key, entry in entries.items()
+            if {**guesses.get(key, _NO_TASK), "version": entry["version"]} != entry
+        }
+        if not wrong:
             return entries
-        assumed = guesses
-        again = hot.where(f"slice IN ({', '.join(map(str, stale))})")
-        for queue_id, number, n_applied, changes in _fold(again, entries, log_end, effect, _SLICE_EFFECTS).collect():
-            effects[queue_id, number] = n_applied, json.loads(changes)
+        stale = hot.where(f"slice IN ({', '.join(map(str, wrong))})")
 
 
-def _fold(sliced: DataFrame, entries: dict, log_end: int, view: View, output: Table) -> DataFrame:
+def _chain_effects(effects: dict[tuple[int, int], tuple[int, dict]]) -> Entries:
+    """Begin each slice with the values that the slices before it wrote last."""
+    entries = {}
+    for _, slices in groupby(sorted(effects), itemgetter(0)):
+        task = {**_NO_TASK, "last_slice": False}
+        for key in slices:
+            entries[key] = task
+            n_applied, changes = effects[key]
+            task = {**task, **changes, "version": task["version"] + n_applied}
+        entries[key]["last_slice"] = True
+    return entries
+
+
+def _fold(
+    sliced: DataFrame, entries: Entries, log_end: int, view: View, output: Table
+) -> DataFrame:
     schema = StructType.fromDDL(output.ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (queue_id, number), events in groupby(_tuples(batches), itemgetter(0, 1)):
-            entry = entries.get((queue_id, number), _NO_TASK)
-            task = {"last_slice": True, **entry, "queue_id": queue_id, "slice": number}
-            yield from view(task, _walk(task, events, log_end))
+        for key, pairs in groupby(chain.from_iterable(map(_keyed_events, batches)), itemgetter(0)):
+            task = {**entries.get(key, _NO_TASK), "queue_id": key[0], "slice": key[1]}
+            distinct = (event for event, _ in groupby(pairs, itemgetter(1)))
+            yield from view(task, walk(task, distinct, log_end if task["last_slice"] else None))
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = rows(batches)
         while chunk := list(islice(remaining, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
-
-    grouped = sliced.repartition("queue_id", "slice")
-    return grouped.sortWithinPartitions("queue_id", "slice", *EVENT_ORDER).mapInArrow(fold, schema)
-
-
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        columns = [each.cast(pa.int64()) if pa.types.is_timestamp(each.type) else each for each in batch.columns]
-        yield from zip(*[column.to_pylist() for column in columns])
-
-
-def _walk(task: dict, events: Iterable[tuple], log_end: int) -> Iterator[Step]:
-    """Apply sorted events to `task` in place. Each step is yielded before it takes effect."""
-    for at, seq, kind, priority, error in _with_recoveries(task, events, log_end):
-        priority = DEFAULT_PRIORITY if priority is None else priority
-        if seq is not None and (refusal := _refusal(task, at, kind, priority)):
-            yield seq, at, kind, refusal, None
-            continue
-        changes = {**_changes(task, at, kind, priority, error), "transition": kind, "valid_from": at}
-        yield seq, at, kind, None, changes
-        task.update(changes, version=task["version"] + 1)
-
-
-def _with_recoveries(task: dict, events: Iterable[tuple], log_end: int) -> Iterator[tuple]:
-    """The events, and between them the sweep's recoveries, which have no sequence number."""
-
-    def recovery_before(at: int) -> tuple:
-        if task["status"] != "running":
-            return ()
-        deadline = task["started_at"] + STUCK_MINUTES * _MINUTE
-        return ((deadline, None, "recover", None, None),) if deadline < at else ()
-
-    for event in events:
-        yield from recovery_before(event[2])
-        yield event[2:]
-    if task["last_slice"]:
-        yield from recovery_before(log_end)
-
-
-def _refusal(task: dict, at: int, kind: str, priority: int) -> str | None:
-    if kind not in _KINDS:
-        return "unknown_kind"
-    if kind in ("enqueue", "reprioritize") and priority not in RETRY_BUDGETS:
-        return "bad_priority"
-    if kind == "enqueue":
-        return "already_enqueued" if task["status"] else None
-    if not task["status"]:
-        return "no_task"
-    if kind == "start":
-        if task["status"] != "pending":
-            return "not_pending"
-        if task["attempt_count"] >= task["max_attempts"]:
-            return "exhausted"
-        if task["rescrape_target_time"] is not None and at <= task["rescrape_target_time"]:
-            return "in_backoff"
-    return None
-
-
-def _changes(task: dict, at: int, kind: str, priority: int, error: str | None) -> dict:
-    """The transitions of `functions.lifecycle`, for one task."""
-    attempts = task["attempt_count"]
-    if kind == "start":
-        return {"status": "running", "attempt_count": attempts + 1, "started_at": at}
-    if kind == "succeed":
-        return {"status": "done", "completed_at": at}
-    if kind == "requeue":
-        return _FRESH
-    if kind in ("enqueue", "reprioritize"):
-        budget = {"priority": priority, "max_attempts": RETRY_BUDGETS[priority]}
-        return {**_FRESH, **budget, "queued_at": at} if kind == "enqueue" else budget
-
-    given_back = {"status": "failed" if attempts >= task["max_attempts"] else "pending", "started_at": None}
-    if kind == "fail":
-        delay = FIRST_BACKOFF_MINUTES * 2**attempts // 2
-        return {**given_back, "last_error": error, "rescrape_target_time": at + delay * _MINUTE}
-    prior = "none" if task["last_error"] is None else task["last_error"]
-    facts = _text(at), STUCK_MINUTES, _text(task["started_at"]), attempts, task["max_attempts"], prior
-    return {**given_back, "last_error": RECOVERY_NOTE % facts}
-
-
-def _text(at: int) -> str:
-    return (EPOCH + timedelta(microseconds=at)).isoformat(" ", "seconds")
+            yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
+
+    return (
+        sliced.repartition("queue_id", "slice")
+        .sortWithinPartitions("queue_id", "slice", *EVENT_ORDER)
+        .mapInArrow(fold, schema)
+    )
+
+
+def _keyed_events(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Pairs of (queue_id, slice) and event. Going through NumPy is much faster than `to_pylist`."""
+
+    def values(name: str) -> list:
+        column = batch[name].cast(pa.int64()) if name == "event_time" else batch[name]
+        return column.to_numpy(zero_copy_only=False).tolist()
+
+    keys = zip(values("queue_id"), values("slice"), strict=True)
+    events = zip(*map(values, [*EVENT_ORDER, "kind", "priority", "error"]), strict=True)
+    return zip(keys, events, strict=True)

@@ -28,7 +28,14 @@ def invalid_rows(rows: DataFrame) -> DataFrame:
 
 def dedup_staging(rows: DataFrame) -> DataFrame:
     """The first valid row per natural key and publication id within each batch."""
-    return first_per_key(valid_rows(rows), ["publication_id", "posted_at", *NATURAL_KEY], ["seq"])
+    return _first_in_batch(valid_rows(rows), NATURAL_KEY)
+
+
+def _first_in_batch(rows: DataFrame, member: Sequence[str]) -> DataFrame:
+    """The other columns have a fixed width, so this is a hash aggregation and needs no sort."""
+    key = ["publication_id", "posted_at", *member]
+    firsts = [F.min_by(name, "seq").alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*firsts).select(*rows.columns)
 
 
 def first_deliveries(rows: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -61,10 +68,11 @@ def unknown_keys(
     return first_per_key(sightings, NATURAL_KEY, arrival)
 
 
-def as_members(keys: DataFrame, used_ids: DataFrame) -> DataFrame:
+def as_members(keys: DataFrame, used_ids: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Turn distinct natural keys into members that nobody has configured yet."""
-    unset = {name: F.lit(None).cast(REPORT_XREF.types[name]) for name in ("sys_string", "priority")}
-    return with_fresh_ids(keys, NATURAL_KEY, "xref_id", used_ids).withColumns(unset)
+    settings = REPORT_XREF.pick("sys_string", "priority")
+    unset = {name: F.lit(None).cast(kind) for name, kind in settings.items()}
+    return with_fresh_ids(keys, NATURAL_KEY, "xref_id", used_ids, max_rows).withColumns(unset)
 
 
 def resolve_dimension_keys(rows: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -74,22 +82,28 @@ def resolve_dimension_keys(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def staged_facts(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """`dedup_staging` with resolved keys. Resolving first gives the same rows and shuffles no text."""
-    resolved = resolve_dimension_keys(valid_rows(rows), dimension)
-    return first_per_key(resolved, ["publication_id", "posted_at", "xref_id"], ["seq"])
+    """`dedup_staging` with resolved keys. They are resolved first, so no text is shuffled."""
+    return _first_in_batch(resolve_dimension_keys(valid_rows(rows), dimension), ["xref_id"])
 
 
-def unstored(rows: DataFrame, stored: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def unstored(
+    rows: DataFrame, stored: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
     """The first of `rows` for each publication id that `stored` lacks, however old that is."""
-    stored_ids = within_range_of(stored.select("publication_id"), rows, "publication_id")
-    return first_deliveries(rows, arrival).join(stored_ids, "publication_id", "left_anti")
+    firsts = first_deliveries(rows, arrival)
+    return firsts.join(_ids_near(stored, rows), "publication_id", "left_anti")
 
 
 def new_facts(
     rows: DataFrame, dimension: DataFrame, facts: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
     """The rows that the fact table has to gain. Keys are resolved first, so no text is shuffled."""
-    return unstored(resolve_dimension_keys(valid_rows(rows), dimension), facts, arrival)
+    firsts = first_deliveries(resolve_dimension_keys(valid_rows(rows), dimension), arrival)
+    return firsts.join(_ids_near(facts, rows), "publication_id", "left_anti")
+
+
+def _ids_near(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return within_range_of(stored.select("publication_id"), rows, "publication_id")
 
 
 def with_members(facts: DataFrame, dimension: DataFrame, *columns: str | Column) -> DataFrame:

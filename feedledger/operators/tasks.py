@@ -81,7 +81,9 @@ def never_queued_commands(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
     return firsts.join(ledger.select("sys_string").distinct(), "sys_string", "left_anti")
 
 
-def as_pending(tasks: DataFrame, ledger: DataFrame, queued_at: Column) -> DataFrame:
+def as_pending(
+    tasks: DataFrame, ledger: DataFrame, queued_at: Column, max_rows: int | None = None
+) -> DataFrame:
     """Turn tasks with distinct twin keys into rows for `ledger`, under ids it has not used."""
-    numbered = with_fresh_ids(tasks, TWIN_KEY, "queue_id", ledger)
+    numbered = with_fresh_ids(tasks, ["publication_id"], "queue_id", ledger, max_rows)
     return numbered.withColumns(lifecycle.enqueue(queued_at))

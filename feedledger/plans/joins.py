@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedledger.plans import skew
 
 # The most stored bytes at which a table of dimension members or feeds is still broadcast.
-DIMENSION_BROADCAST_BYTES = 32 * 1024 * 1024
+DIMENSION_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def planned_bytes(table: DataFrame) -> int:
@@ -23,20 +23,22 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key: inner, left, left_semi or left_anti.
 
-    The table is broadcast if it is within `broadcast_bytes`, by default the session's threshold.
-    Otherwise both sides are shuffled, and the rows of hot keys are salted over many tasks.
+    The table is broadcast if it is within the session's threshold. Otherwise both sides are
+    shuffled, and the rows of hot keys are salted over many tasks. The salt is a hash of the row,
+    so that a retried task repeats it; `rows` should therefore not hold masses of exact copies.
+
+    `like` is sampled for hot keys in place of `rows`, if those are costly to compute.
     """
-    if broadcast_bytes is None:
-        settings = rows.sparkSession._jsparkSession.sessionState().conf()
-        broadcast_bytes = settings.autoBroadcastJoinThreshold()
-    if planned_bytes(table) <= broadcast_bytes:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if planned_bytes(table) <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), list(on), how)
 
-    hot = skew.hot_hashes(value for (value,) in skew.draw_sample(rows.select(skew.key_hash(on))))
+    hashes = (rows if like is None else like).select(skew.key_hash(on))
+    hot = skew.hot_hashes(value for (value,) in skew.draw_sample(hashes))
     if not hot:
         return rows.join(table, list(on), how)
     salts = F.when(skew.has_hash_in(on, hot), max(hot.values())).otherwise(1)
@@ -49,7 +51,9 @@ def lookup_dimension(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A `lookup` in a table that does not grow with the rows, and is worth a larger broadcast."""
-    return lookup(rows, dimension, on, how, DIMENSION_BROADCAST_BYTES)
+    if planned_bytes(dimension) <= DIMENSION_BROADCAST_BYTES:
+        return rows.join(F.broadcast(dimension), list(on), how)
+    return lookup(rows, dimension, on, how)
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ID_BUCKETS = 4096
+ROWS_PER_ID_BUCKET = 20_000
 
 
 def first_per_key(
@@ -15,22 +15,32 @@ def first_per_key(
 ) -> DataFrame:
     """The row with the least `order` of each key, plus `aggregates` over all the key's rows.
 
-    It is an aggregation, so a hot key shrinks to one row per input partition before the shuffle.
+    A hot key shrinks to one row per input partition before the shuffle.
     """
-    return _pick(F.min_by, rows, key, order, aggregates)
+    if aggregates:
+        return _aggregate_with_row(rows, key, F.min_by, order, aggregates)
+    return _top_row(rows, key, [F.asc(name) for name in order])
 
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Like `first_per_key`, for the greatest `order`. Nulls in `order` count as least."""
-    return _pick(F.max_by, rows, key, order, aggregates)
+    if aggregates:
+        return _aggregate_with_row(rows, key, F.max_by, order, aggregates)
+    return _top_row(rows, key, [F.desc(name) for name in order])
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column],
+def _top_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Spark plans this filter as a `WindowGroupLimit` on both sides of the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def _aggregate_with_row(
     rows: DataFrame,
     key: Sequence[str],
+    choose: Callable[[Column, Column], Column],
     order: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
@@ -43,15 +53,26 @@ def _pick(
     return chosen.select(*columns, *aggregates)
 
 
-def with_fresh_ids(rows: DataFrame, key: Sequence[str], column: str, used: DataFrame) -> DataFrame:
+def with_fresh_ids(
+    rows: DataFrame,
+    key: Sequence[str],
+    column: str,
+    used: DataFrame,
+    max_rows: int | None = None,
+) -> DataFrame:
     """Add `column`: unique ids above every value that it has in `used`.
 
-    The ids depend only on the set of keys, so retried tasks and repeated runs hand out the same
-    ones. Each hash bucket takes every `ID_BUCKETS`-th id, which needs neither a global order nor a
-    counting pass, and leaves only small gaps because the buckets fill evenly.
+    Rows are numbered by key within n hash buckets, each of which takes every n-th id. So retried
+    tasks and repeated runs hand out the same ids, without a global order. A small load gets
+    consecutive ids; a large one leaves a few gaps at the end. `max_rows` is any upper bound on
+    the number of rows, and saves counting them.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS)))
-    placed = bucketed.withColumn("_place", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)))
+    n_buckets = (rows.count() if max_rows is None else max_rows) // ROWS_PER_ID_BUCKET + 1
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
     highest = F.greatest(used.agg(F.max(column)).scalar(), F.lit(0))
-    offset = F.expr(f"(_place - 1L) * {ID_BUCKETS} + _bucket + 1")
-    return placed.select(*rows.columns, (highest + offset).alias(column))
+    return (
+        rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)))
+        .withColumn("_place", place)
+        .withColumn(column, highest + F.expr(f"(_place - 1L) * {n_buckets} + _bucket + 1"))
+        .drop("_bucket", "_place")
+    )

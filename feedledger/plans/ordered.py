@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedledger.plans import skew
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_SAMPLES_PER_SHARED_SLICE = 2
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,10 @@ def group_sum(value: Column) -> Measure:
     return Measure(value, F.sum, lambda own, carried: F.coalesce(carried, own), "all")
 
 
+def group_min(value: Column) -> Measure:
+    return Measure(value, F.min, F.least, "all")
+
+
 def max_before(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest, "before")
 
@@ -75,35 +80,46 @@ class OrderedGroups:
         positions = like.select(position.alias("at"))
         ((_, position_type),) = positions.dtypes
         self._position, self._cuts_type = position.cast(position_type), f"array<{position_type}>"
-        drawn = skew.draw_sample(positions, F.col("at._group"), F.to_json("at", _JSON_OPTIONS))
+
+        drawn = skew.draw_sample(positions, F.expr("at._group"), F.to_json("at", _JSON_OPTIONS))
+        self.is_even = not skew.hot_hashes(group for group, _ in drawn)
         sample = list(dict.fromkeys(drawn))
-        hot = skew.hot_hashes(group for group, _ in sample)
-        self.any_cut = bool(hot) or not by
-        self._is_cut = skew.has_hash_in(by, hot) if by and hot else F.lit(self.any_cut)
-        self._cuts = [cut for group, cut in sample if group in hot or not by]
+        self._hot = skew.hot_hashes(group for group, _ in sample)
+        # The slices of hot groups share their tasks with other groups, so they are kept smaller.
+        step = _SAMPLES_PER_SHARED_SLICE if by else skew.SAMPLES_PER_TASK
+        self._cuts = [cut for group, cut in sample if group in self._hot][step::step]
+        self.any_cut = bool(self._cuts)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop copies. Unless a group is hot, that takes no shuffle beyond the scan's own."""
+        return (rows.repartition(*self.by) if self.by and self.is_even else rows).distinct()
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the slices of each cut group in order. Groups that stay whole get null."""
-        if not self.any_cut:
-            return rows.withColumn(name, F.lit(None).cast("int"))
+        if self.by and not self.any_cut:
+            return rows.withColumn(name, F.expr("int(NULL)"))
         # A binary search over the cuts, unrolled so that it stays in generated code. Each step
         # holds one level of the search tree and appends one bit to the number.
-        number = F.col(name)
         searched = rows.withColumns({"_position": self._position, name: F.lit(0)})
+        descend = F.expr(f"{name} * 2 + if(get(_level, {name}) <= _position, 1, 0)")
         for bit in reversed(range(max(len(self._cuts), 1).bit_length())):
-            level = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            cut = F.get(F.from_json(F.lit(f"[{level}]"), self._cuts_type, _JSON_OPTIONS), number)
-            searched = searched.withColumn(name, number * 2 + F.when(cut <= F.col("_position"), 1).otherwise(0))
-        return searched.select(*rows.columns, F.when(self._is_cut, number).alias(name))
+            cuts = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            level = F.from_json(F.lit(f"[{cuts}]"), self._cuts_type, _JSON_OPTIONS)
+            searched = searched.withColumn("_level", level).withColumn(name, descend)
+        return searched.select(*rows.columns, F.when(self.is_cut(), F.col(name)).alias(name))
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure. The rows of cut groups are read twice."""
+        """Add one column per measure. The rows of cut groups are read twice.
+
+        A whole table comes out with one slice per partition, so it is written in order.
+        """
         sliced = self.with_slice(rows, "_slice")
+        placed = sliced if self.by else sliced.repartitionById(len(self._cuts) + 1, "_slice")
         carried = dict.fromkeys(measures, F.lit(None))
         if self.any_cut:
             same_slice = F.struct(*self.by, "_slice") == F.col("_carried_to")
             # At most two rows per sampled cut, however large the input is.
-            sliced = sliced.join(F.broadcast(self._carries(sliced, measures)), same_slice, "left")
+            placed = placed.join(F.broadcast(self._carries(sliced, measures)), same_slice, "left")
             carried = {name: F.col(f"_carried_{name}") for name in measures}
 
         def total(name: str, measure: Measure) -> Column:
@@ -111,19 +127,25 @@ class OrderedGroups:
             return measure.merge(measure.aggregate(measure.value).over(frame), carried[name])
 
         totals = [total(name, measure).alias(name) for name, measure in measures.items()]
-        return sliced.select(*rows.columns, *totals)
+        return placed.select(*rows.columns, *totals)
+
+    def is_cut(self) -> Column:
+        """True for the rows of cut groups, if there are any."""
+        return skew.has_hash_in(self.by, self._hot) if self.by else F.lit(True)
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """For each slice, what the other slices of its group add to each measure."""
         per_slice = (
-            sliced.where(self._is_cut)
+            sliced.where(self.is_cut())
             .groupBy(*self.by, "_slice")
             .agg(*[each.aggregate(each.value).alias(name) for name, each in measures.items()])
         )
-        from_others = [
-            each.aggregate(F.col(name)).over(each.frame(self.by, ["_slice"])).alias(f"_carried_{name}")
+        from_others = {
+            f"_carried_{name}": each.aggregate(F.col(name)).over(each.frame(self.by, ["_slice"]))
             for name, each in measures.items()
-        ]
-        return per_slice.select(F.struct(*self.by, "_slice").alias("_carried_to"), *from_others)
+        }
+        slice_key = F.struct(*self.by, "_slice").alias("_carried_to")
+        return per_slice.withColumns(from_others).select(slice_key, *from_others)
 
 
 def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
@@ -132,8 +154,9 @@ def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: M
 
 
 def with_ranks(rows: DataFrame, by: Sequence[str], value: str, tie_break: str) -> DataFrame:
-    """Prepare `rows` for the `exact_percentile` of `value` within each group."""
-    return scan(rows, by, [value, tie_break], _smaller=count_before(), _size=group_sum(F.lit(1)))
+    """Prepare `rows` for the `exact_percentile` of `value` in each group. Nulls do not count."""
+    counts = F.isnotnull(value).cast("int")
+    return scan(rows, by, [value, tie_break], _smaller=sum_before(counts), _size=group_sum(counts))
 
 
 def exact_percentile(value: str, percent: int) -> Column:

@@ -8,24 +8,36 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLES_PER_PARTITION = 16
-MAX_SAMPLES = 20_000
-# A key that is sampled this often fills about half a shuffle partition, or more, by itself.
-HOT_SAMPLES = SAMPLES_PER_PARTITION // 2
+# A session setting: fewer rows than this are not worth dividing between tasks.
+MIN_ROWS_PER_TASK = "spark.feedledger.minRowsPerTask"
+DEFAULT_MIN_ROWS_PER_TASK = 100_000
 
+SAMPLES_PER_TASK = 16
+MAX_SAMPLES = 100_000
+# A key that is sampled this often is about half a task's share, or more, by itself.
+HOT_SAMPLES = SAMPLES_PER_TASK // 2
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def draw_sample(values: DataFrame, *shown: Column) -> list[Row]:
-    """A uniform sample in ascending order. Its size follows the parallelism, not the data."""
-    wanted = min(SAMPLES_PER_PARTITION * shuffle_partitions(values), MAX_SAMPLES)
-    sample = values.sample(wanted / max(values.count(), wanted), seed=0)
-    return sample.orderBy(*values.columns).limit(2 * wanted).select(*shown or values.columns).collect()
+    """A uniform sample in ascending order, or nothing if the rows are too few to divide.
+
+    Its size follows the number of tasks, not the number of rows.
+    """
+    spark, n_rows = values.sparkSession, values.count()
+    min_rows = int(spark.conf.get(MIN_ROWS_PER_TASK, str(DEFAULT_MIN_ROWS_PER_TASK)))
+    if n_rows < min_rows:
+        return []
+    wanted = min(SAMPLES_PER_TASK * shuffle_partitions(spark), MAX_SAMPLES)
+    sample = values.sample(wanted / max(n_rows, wanted), seed=0)
+    ordered = sample.orderBy(*values.columns).limit(2 * wanted)
+    return ordered.select(*shown or values.columns).collect()
 
 
 def key_hash(key: Sequence[str]) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.jobs.load import Load
-from feedledger.operators.ledger import RUN_COLUMNS
 from feedledger.operators.replay import TASK_STATES
 from feedledger.queries import shared_sql as sql
 from feedledger.queries.events import REPLAY_STEPS_SQL
@@ -15,18 +14,22 @@ from feedledger.schemas import (
     FEED_ROWS,
     PUBLICATIONS,
     REPORT_XREF,
+    RUN_COLUMNS,
     RUN_OUTCOMES,
     STORED_TABLES,
     TASK_EVENTS,
     TASK_LEDGER,
 )
+from feedledger.session import BULK_LISTING, overridden
 from feedledger.streaming import feed, monitors, tasks
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader as a service over the downloaded archives. Returns the new facts."""
     warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
-    feed.stream_ingest(new_landing_folder(spark, data_dir), warehouse, every=None).awaitTermination()
+    folder = new_landing_folder(spark, data_dir)
+    with overridden(spark, BULK_LISTING):
+        feed.stream_ingest(folder, warehouse, every=None).awaitTermination()
     return Load.made_by(*warehouse.history()).describe(warehouse.read(REPORT_XREF))
 
 

@@ -13,6 +13,15 @@ FEED = ("report_name", "market_run_id")
 SLOT = ("opr_dt", "opr_hr", "opr_interval")
 PUBLISHED_VALUES = ("publication_date", *SLOT)
 TWIN_KEY = ("sys_string", "source_posted_at")
+# The columns that a task's runs change.
+RUN_COLUMNS = (
+    "status",
+    "attempt_count",
+    "started_at",
+    "completed_at",
+    "last_error",
+    "rescrape_target_time",
+)
 
 ARRIVAL_ORDER = ("posted_at", "seq")
 EVENT_ORDER = ("event_time", "event_seq")
@@ -57,7 +66,7 @@ class Table:
                 f"rows do not fit {self.name}: "
                 f"missing {sorted(declared - given)}, unexpected {sorted(given - declared)}"
             )
-        return rows.select(*self.columns, *notes)
+        return rows.selectExpr(*self.columns, *notes)
 
 
 FEED_ARCHIVES = Table(

@@ -2,18 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# A file stream looks up each new file in a task of its own, which is slow for many small files.
+BULK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column costs more than planning a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for the generated code of a whole load, so that a service compiles it only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    **BULK_LISTING,
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master comes from `settings` or from `spark-submit`."""
     builder = SparkSession.builder.appName("feedledger")
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 
@@ -31,22 +34,34 @@ _FILE_NAME = r"/(\d{4}-\d\d-\d\dT\d{6}(?:\.\d+)?)_(-?\d+)_(-?\d+|none)\.zip\z"
 # Spark does not list empty files, and a download without a body must still be reported.
 _NO_BODY = b"no body"
 
-_RECORDS = pa.schema(
+_CHUNKS = pa.schema(
     {
         "archive_id": pa.int64(),
         "posted_at": pa.timestamp("us"),
         "problem": pa.string(),
         "entry_index": pa.int32(),
-        "record_index": pa.int64(),
         "entry_name": pa.string(),
         "header": pa.list_(pa.string()),
-        "cells": pa.list_(pa.string()),
+        "first_index": pa.int64(),
+        "records": pa.list_(pa.list_(pa.string())),
     }
 )
 _RECORDS_PER_BATCH = 10_000
 _READ_SIZE = 1024 * 1024
 _MIN_ZIPPED_BYTES_PER_TASK = 128 * 1024
 _LONGEST_CELL = 2**31 - 1
+# How reading a ZIP from memory fails if it is broken, cut short, encrypted or wrongly encoded.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -116,11 +131,17 @@ def scan_archives(archives: DataFrame) -> DataFrame:
         .when(status.isNull() | F.isnull("content"), "no response")
         .alias("problem")
     )
-    schema = from_arrow_schema(_RECORDS, prefer_timestamp_ntz=True)
+    schema = from_arrow_schema(_CHUNKS, prefer_timestamp_ntz=True)
     # Decoding costs far more than shuffling the zipped bytes, so the work is spread evenly first.
-    n_tasks = min(planned_bytes(archives) // _MIN_ZIPPED_BYTES_PER_TASK + 1, shuffle_partitions(archives))
-    spread = archives.select("archive_id", "posted_at", problem, "content").repartition(n_tasks, "archive_id")
-    return spread.mapInArrow(_scan, schema)
+    worthwhile = planned_bytes(archives) // _MIN_ZIPPED_BYTES_PER_TASK + 1
+    return (
+        archives.select("archive_id", "posted_at", problem, "content")
+        .repartition(min(worthwhile, shuffle_partitions(archives.sparkSession)), "archive_id")
+        .mapInArrow(_scan, schema)
+        .select("*", F.posexplode_outer("records").alias("offset", "cells"))
+        .withColumn("record_index", F.col("first_index") + F.col("offset"))
+        .drop("first_index", "records", "offset")
+    )
 
 
 def csv_records(scanned: DataFrame) -> DataFrame:
@@ -136,48 +157,56 @@ def unreadable_archives(scanned: DataFrame) -> DataFrame:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(_LONGEST_CELL)
+    for batch in batches:
+        chunks, n_records = [], 0
+        archives = batch.drop_columns("content").to_pylist()
+        for archive, content in zip(archives, batch["content"], strict=True):
+            for chunk in [{}] if archive["problem"] else _chunks(content.as_py()):
+                chunks.append({**archive, **chunk})
+                n_records += len(chunk.get("records", ()))
+                if n_records >= _RECORDS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
+                    chunks, n_records = [], 0
+        yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
+
+
+def _chunks(content: bytes) -> Iterator[dict]:
+    """An archive's records in bounded pieces, or one piece without records if it has none."""
+    try:
+        archive = _open_verified(content)
+    except _DAMAGE as error:
+        yield {"problem": f"{type(error).__name__}: {error}"}
+        return
+    with archive:
+        chunks = _csv_chunks(archive)
+        yield next(chunks, {})
+        yield from chunks
 
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            ids, stamps, problems, contents = batch.columns
-            for archive in zip(ids, stamps.cast(pa.int64()), problems, contents):
-                yield from _archive_rows(*[value.as_py() for value in archive])
-
-    remaining = rows()
-    while chunk := list(islice(remaining, _RECORDS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_RECORDS)
-
-
-def _archive_rows(archive_id: int, posted_at: int, problem: str | None, content: bytes) -> Iterator[tuple]:
-    problem = problem or _find_damage(content)
-    empty = True
-    if not problem:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for index, entry in enumerate(filter(_is_csv, archive.infolist())):
-                with _open_entry(archive, entry) as text:
-                    records = filter(None, csv.reader(text))
-                    header = next(records, None)
-                    for number, cells in enumerate(records):
-                        empty = False
-                        yield archive_id, posted_at, None, index, number, entry.filename, header, cells
-    if empty:
-        yield archive_id, posted_at, problem, None, None, None, None, None
-
-
-def _find_damage(content: bytes) -> str | None:
+
+def _open_verified(content: bytes) -> zipfile.ZipFile:
     """Check every checksum and encoding first, so that a bad archive yields no record at all."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for entry in archive.infolist():
-                with _open_entry(archive, entry) as stream:
-                    while stream.read(_READ_SIZE):
-                        pass
-    except MemoryError:
-        raise
-    except Exception as error:
-        # The bytes are in memory, so every other failure is a fault of the archive itself.
-        return f"{type(error).__name__}: {error}"
-    return None
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    for entry in archive.infolist():
+        with _open_entry(archive, entry) as stream:
+            while stream.read(_READ_SIZE):
+                pass
+    return archive
+
+
+def _csv_chunks(archive: zipfile.ZipFile) -> Iterator[dict]:
+    for index, entry in enumerate(filter(_is_csv, archive.infolist())):
+        with _open_entry(archive, entry) as text:
+            lines = filter(None, csv.reader(text))
+            header, first_index = next(lines, None), 0
+            while records := list(islice(lines, _RECORDS_PER_BATCH)):
+                yield {
+                    "entry_index": index,
+                    "entry_name": entry.filename,
+                    "header": header,
+                    "first_index": first_index,
+                    "records": records,
+                }
+                first_index += len(records)
 
 
 def _is_csv(entry: zipfile.ZipInfo) -> bool:

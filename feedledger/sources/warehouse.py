@@ -247,7 +247,7 @@ class Warehouse:
         """
         for _ in range(COMMIT_TRIES):
             base = self.snapshot().commit
-            if run_id and (earlier := self._find(run_id)):
+            if run_id and (earlier := self.find(run_id)):
                 log.info("%s: run %s was already committed", job.__name__, run_id)
                 return earlier
             commit = Commit(base.version + 1, run_id, base.tables, base.rows, base.upserts, base.marks)
@@ -257,12 +257,8 @@ class Warehouse:
                 return Snapshot(self.spark, commit)
         raise CommitConflict(f"{job.__name__} lost {COMMIT_TRIES} races to commit in {self.root}")
 
-    def _publish(self, commit: Commit) -> bool:
-        if commit.run_id:
-            self._folder.make(f"{_run_folder(commit.run_id)}/{commit.version}")
-        return self._folder.publish(_commit_file(commit.version), json.dumps(asdict(commit)))
-
-    def _find(self, run_id: str) -> Snapshot | None:
+    def find(self, run_id: str) -> Snapshot | None:
+        """The tables after the run of this name, if it was committed."""
         for version in map(int, self._folder.children(_run_folder(run_id))):
             if self._folder.exists(_commit_file(version)):
                 snapshot = self.snapshot(version)
@@ -270,6 +266,11 @@ class Warehouse:
                     return snapshot
         return None
 
+    def _publish(self, commit: Commit) -> bool:
+        if commit.run_id:
+            self._folder.make(f"{_run_folder(commit.run_id)}/{commit.version}")
+        return self._folder.publish(_commit_file(commit.version), json.dumps(asdict(commit)))
+
     def _newest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes replace a long listing."""
 

@@ -103,7 +103,7 @@ def stream_dedup(
         remembered = run.read(RECENT_IDS)
         unseen = recent(run, staging.first_deliveries(batch)).join(remembered, "publication_id", "left_anti")
         emitted = run.append(DEDUPED_ROWS, unseen, emitted=F.count("*"))
-        run.advance("dedup_newest", batch.agg(F.max(published)).first()[0])
+        run.advance("dedup_newest", emitted.agg(F.max(published)).first()[0])
         known = remembered.union(emitted.select(*RECENT_IDS.columns))
         run.replace(RECENT_IDS, recent(run, known), remembered=F.count("*"))
 
@@ -116,7 +116,8 @@ def stream_high_water_marks(
 ) -> StreamingQuery:
     """Keep each feed's high-water mark current, starting from the stored facts.
 
-    A feed without any dated publication gets the midnight that begins the day before `as_of`.
+    The stream's state is one row per feed. A feed without any dated publication gets the midnight
+    that begins the day before `as_of`.
     """
 
     def merge_marks(run: Run, news: DataFrame) -> None:
@@ -127,14 +128,21 @@ def stream_high_water_marks(
             .agg(
                 F.max("newest").alias("newest"),
                 mark_behind(F.max("newest"), as_of).alias("mark"),
-                F.coalesce(F.sum("n_streamed"), F.lit(0)).alias("n_streamed"),
+                F.coalesce(F.max("n_streamed"), F.lit(0)).alias("n_streamed"),
                 F.max("last_posted_at").alias("last_posted_at"),
             )
         )
         run.replace(FEED_MARKS, marks, feeds=F.count("*"))
 
-    warehouse.run(merge_marks, newest_per_feed(warehouse.read(PUBLICATIONS), warehouse.read(REPORT_XREF)))
-    news = staging.valid_rows(rows).selectExpr(
-        *FEED, "publication_date AS newest", "1L AS n_streamed", "posted_at AS last_posted_at"
+    stored = newest_per_feed(warehouse.read(PUBLICATIONS), warehouse.read(REPORT_XREF))
+    warehouse.run(merge_marks, stored)
+    streamed = (
+        staging.valid_rows(rows)
+        .groupBy(*FEED)
+        .agg(
+            F.max("publication_date").alias("newest"),
+            F.count("*").alias("n_streamed"),
+            F.max("posted_at").alias("last_posted_at"),
+        )
     )
-    return start_service(news, warehouse, "high_water_marks", merge_marks, every)
+    return start_service(streamed, warehouse, "high_water_marks", merge_marks, every, "update")

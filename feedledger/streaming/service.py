@@ -28,7 +28,12 @@ def start_service(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        warehouse.run(job, batch, run_id=f"{name}-{query_id}-{batch_id}")
+        run_id = f"{name}-{query_id}-{batch_id}"
+        if warehouse.find(run_id):
+            # Spark saves the state of an aggregation only while the batch is being computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            warehouse.run(job, batch, run_id=run_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     return (

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedledger import schemas
+from feedledger.plans.skew import MIN_ROWS_PER_TASK
 from feedledger.session import build_session
 from feedledger.sources.warehouse import Run
 
@@ -51,6 +52,9 @@ def start_spark():
             # A zone with clock changes, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+            # Hot keys are split however small a table is, as they would be in a large one.
+            MIN_ROWS_PER_TASK: "1",
         }
     )
     spark.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedledger.queries.catalog import QUERIES, sql_of
@@ -14,10 +16,27 @@ GENERATED_IDS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, exports):
+    """The future rows of each selected case. Small queries leave cores idle, so they overlap."""
+
+    def run(kind, name):
+        return rows_of(QUERIES[name](spark, exports[kind]))
+
+    cases = [
+        (item.callspec.params["kind"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 @pytest.mark.parametrize("kind", ["ordinary", "awkward", "empty"])
-def test_query_matches_its_sql(spark, exports, kind, name):
-    rows = rows_of(QUERIES[name](spark, exports[kind]))
+def test_query_matches_its_sql(results, exports, kind, name):
+    rows = results[kind, name].result()
     if name in GENERATED_IDS:
         column, table = GENERATED_IDS[name]
         highest = max((row[column] for row in exported(exports[kind], table)), default=0)
@@ -30,6 +49,7 @@ def test_query_matches_its_sql(spark, exports, kind, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
-def test_other_queries_accept_empty_tables(spark, exports, name):
+@pytest.mark.parametrize("kind", ["empty"])
+def test_other_queries_accept_empty_tables(results, kind, name):
     totals = [{"period": "all", "n_tasks": 0, "approx_commands": 0, "approx_task_keys": 0}]
-    assert rows_of(QUERIES[name](spark, exports["empty"])) == (totals if name == "approx_distinct_commands" else [])
+    assert results[kind, name].result() == (totals if name == "approx_distinct_commands" else [])
