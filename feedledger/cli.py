@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
@@ -28,12 +28,14 @@ from feedledger.streaming import feed, monitors, tasks
 
 JOBS = (
     upkeep.adopt_export,
+    upkeep.adopt_tables,
     download.poll,
     download.fetch_windows,
     download.fetch_missing_days,
     download.unpack_archives,
     ingest.ingest_archives,
     ingest.ingest_batch,
+    ingest.ingest_whole_batches,
     ingest.ingest_with_quarantine,
     ingest.ingest_rows,
     ingest.ingest_cycle,
@@ -87,6 +89,15 @@ def query(name: str, export: str, as_of: datetime | None = None, out: str | None
     _deliver(function(SparkSession.active(), export, **timed), out)
 
 
+def superseded_folders(warehouse: Warehouse) -> None:
+    """List the folders that only older versions of the tables need, and that may be deleted."""
+    for path in warehouse.superseded_folders():
+        print(path)
+
+
+TOOLS = (sql, query, superseded_folders)
+
+
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(out)
@@ -107,7 +118,7 @@ class Option:
 
 
 def _time(_: SparkSession, text: str) -> datetime:
-    return without_zone(datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text))
+    return without_zone(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
 
 
 def _number(_: SparkSession, text: str) -> int | None:
@@ -135,6 +146,9 @@ def _database(spark: SparkSession, path: str) -> Database:
 OPTIONS = {
     "warehouse": Option("the warehouse's folder", Warehouse),
     "export": Option("a folder with one <table>.parquet per table"),
+    "dimension": Option("Parquet path of the dimension table"),
+    "facts": Option("Parquet path of the fact table"),
+    "ledger": Option("Parquet path of the task table"),
     "folder": Option("a landing folder of ZIP files"),
     "landing": Option("the landing folder to fill"),
     "dump": Option("Parquet path of a task table of either schema"),
@@ -148,10 +162,14 @@ OPTIONS = {
     "settings": Option("Parquet path with xref_id, sys_string and priority", _parquet),
     "ids": Option("task ids, or a Parquet path with queue_id", _ids, nargs="+"),
     "source": Option("URL of the publication log", lambda _, url: http_source(url)),
-    "parameters": Option("request parameters as NAME=VALUE", _pairs_over(FIXED_PARAMETERS), nargs="+"),
+    "parameters": Option(
+        "request parameters as NAME=VALUE", _pairs_over(FIXED_PARAMETERS), nargs="+"
+    ),
     "aliases": Option("second header names as COLUMN=NAME", _pairs_over(ALIASES), nargs="+"),
     "database": Option("a JSON file with url and, optionally, properties and names", _database),
-    "as_of": Option("the present as an ISO time, UTC unless it has an offset", _time, default="now"),
+    "as_of": Option(
+        "the present as an ISO time, UTC unless it has an offset", _time, default="now"
+    ),
     "posted_at": Option("the batch's stamp as an ISO time", _time, default="now"),
     "minutes": Option("how long a task may run before it counts as stuck", _number),
     "delay_minutes": Option("how far behind the newest row another may be", _number),
@@ -169,44 +187,55 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, service and tool, described by its docstring."""
     parser = argparse.ArgumentParser(prog="feedledger")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*JOBS, *SERVICES, sql, query):
-        text = inspect.getdoc(command)
-        sub = commands.add_parser(command.__name__.replace("_", "-"), help=text.split("\n")[0], description=text)
-        sub.set_defaults(command=command)
-        if command in JOBS:
-            sub.add_argument("--warehouse", required=True, help=OPTIONS["warehouse"].help)
-            sub.add_argument("--run-id", help="a name under which the run takes effect only once")
-        for parameter in _parameters(command):
-            option, needed = OPTIONS[parameter.name], parameter.default is parameter.empty
-            sub.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=needed and option.default is None,
-                default=option.default if needed else None,
-                nargs=option.nargs,
-                choices=option.choices,
-                help=option.help,
-            )
+    for command in (*JOBS, *SERVICES, *TOOLS):
+        name, text = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        _add_options(commands.add_parser(name, help=text.split("\n")[0], description=text), command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("feedledger").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
+    parser.set_defaults(command=command)
+    if command in JOBS:
+        parser.add_argument("--warehouse", required=True, help=OPTIONS["warehouse"].help)
+        parser.add_argument("--run-id", help="a name under which the run takes effect only once")
+    for parameter in _parameters(command):
+        option, needed = OPTIONS[parameter.name], parameter.default is parameter.empty
+        parser.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            required=needed and option.default is None,
+            default=option.default if needed else None,
+            nargs=option.nargs,
+            choices=option.choices,
+            help=option.help,
+        )
+
+
+def _arguments(spark: SparkSession, given: argparse.Namespace) -> dict[str, Any]:
+    """The command's arguments from its options. A service gets its table as a stream."""
     read = stream_table if given.command in SERVICES else read_table
-
     arguments = {}
     for parameter in _parameters(given.command):
         option, text = OPTIONS[parameter.name], getattr(given, parameter.name)
-        if text is not None:
-            arguments[parameter.name] = read(spark, option.table, text) if option.table else option.convert(spark, text)
+        if text is None:
+            continue
+        value = read(spark, option.table, text) if option.table else option.convert(spark, text)
+        arguments[parameter.name] = value
+    return arguments
 
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A job prints its counts as JSON; a service runs until it is stopped."""
+    given = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feedledger").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    arguments = _arguments(spark, given)
     if given.command in JOBS:
-        done = Warehouse(spark, given.warehouse).run(given.command, run_id=given.run_id, **arguments)
-        print(json.dumps(done.metrics))
+        warehouse = Warehouse(spark, given.warehouse)
+        print(json.dumps(warehouse.run(given.command, run_id=given.run_id, **arguments).metrics))
     elif given.command in SERVICES:
         given.command(**arguments).awaitTermination()
     else:

@@ -6,7 +6,7 @@ Nothing here depends on the session's time zone. Spark's `date_format`, `date_tr
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ EPOCH = datetime(1970, 1, 1)
 
 def without_zone(value: datetime) -> datetime:
     """A value that carries a zone is converted to UTC; any other is taken as it is."""
-    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
 def moment(value: datetime | None) -> Column:
@@ -32,6 +32,7 @@ def as_utc(instant: Column) -> Column:
 
 
 def minutes(count: Column | int) -> Column:
+    """An interval of this many minutes."""
     return F.expr("INTERVAL 1 MINUTE") * count
 
 
@@ -41,6 +42,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
+    """Minutes with their fraction, as a double."""
     return (seconds_between(start, end) * 1_000_000).cast("double") / 60_000_000
 
 
@@ -50,6 +52,7 @@ def mean_seconds(seconds: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
+    """The beginning of the clock hour that `time` lies in."""
     return time.cast("date").cast("timestamp_ntz") + minutes(F.hour(time) * 60)
 
 
@@ -79,10 +82,12 @@ def seconds_behind_utc(local: Column, zone: str = FEED_ZONE) -> Column:
 
 
 def to_utc(local: Column, zone: str = FEED_ZONE) -> Column:
+    """A wall-clock time of the zone in UTC, read as in `seconds_behind_utc`."""
     return local + F.expr("INTERVAL 1 SECOND") * seconds_behind_utc(local, zone)
 
 
 def to_feed_time(utc: Column, zone: str = FEED_ZONE) -> Column:
+    """What the zone's wall clock shows at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
@@ -92,6 +97,13 @@ def hours_in_day(day: Column, zone: str = FEED_ZONE) -> Column:
     return F.round((ends - begins).cast("bigint") / 3600).cast("int")
 
 
+def window_bound_utc(text: Column) -> Column:
+    """The UTC time of a bound like `20240115T22:00-0800`, or null if the text is none."""
+    shape = r"\A(\d{4})(\d\d)(\d\d)T(\d\d:\d\d)([+-]\d\d)(\d\d)\z"
+    iso = F.when(text.rlike(shape), F.regexp_replace(text, shape, "$1-$2-$3T$4:00$5:$6"))
+    return as_utc(iso.try_cast("timestamp_ltz"))
+
+
 def window_bound_text(local: Column, zone: str = FEED_ZONE) -> Column:
     """A wall-clock time as the source expects it, like `20240115T22:00-0800`."""
     behind = seconds_behind_utc(local, zone)

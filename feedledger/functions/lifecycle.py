@@ -16,10 +16,12 @@ Transition = dict[str, Column]
 
 
 def effective_priority() -> Column:
+    """The column `priority`, with the default where it is not set."""
     return F.coalesce("priority", F.lit(policy.DEFAULT_PRIORITY))
 
 
 def is_known_priority(priority: Column) -> Column:
+    """True for the priorities that the task table admits."""
     return priority.isin(*policy.RETRY_BUDGETS)
 
 
@@ -30,14 +32,17 @@ def retry_budget(priority: Column) -> Column:
 
 
 def has_status(*statuses: str) -> Column:
+    """True if the task is in one of these states."""
     return F.col("status").isin(*statuses)
 
 
 def is_active() -> Column:
+    """Pending or running, and so in the way of any twin."""
     return has_status(*policy.ACTIVE_STATUSES)
 
 
 def is_exhausted() -> Column:
+    """All attempts of the budget are spent."""
     return F.col("attempt_count") >= F.col("max_attempts")
 
 
@@ -52,17 +57,20 @@ def is_stranded() -> Column:
 
 
 def is_ready(at: Column) -> Column:
+    """Pending with budget left, and strictly past any retry time."""
     retry_time = F.col("rescrape_target_time")
     return has_attempts_waiting() & (retry_time.isNull() | (retry_time < at))
 
 
 def is_stuck(at: Column, minutes: int = policy.STUCK_MINUTES) -> Column:
+    """Running for strictly more than `minutes`. A task without a start time never is."""
     started_at = F.col("started_at")
     overdue = started_at.isNotNull() & (started_at < at - clock.minutes(minutes))
     return has_status("running") & overdue
 
 
 def runtime() -> Column:
+    """Seconds from the last start to completion. Negative if the clocks disagree."""
     return clock.seconds_between(F.col("started_at"), F.col("completed_at"))
 
 
@@ -72,10 +80,12 @@ def known_runtime() -> Column:
 
 
 def only_if(condition: Column, transition: Transition) -> Transition:
+    """The transition for the rows that meet `condition`; the others keep their values."""
     return {name: F.when(condition, new).otherwise(F.col(name)) for name, new in transition.items()}
 
 
 def enqueue(at: Column) -> Transition:
+    """A new pending task, with the budget of its priority."""
     return {
         **requeue(),
         **reprioritize(effective_priority()),
@@ -85,10 +95,16 @@ def enqueue(at: Column) -> Transition:
 
 
 def start(at: Column) -> Transition:
-    return {"status": F.lit("running"), "attempt_count": F.col("attempt_count") + 1, "started_at": at}
+    """A worker claims the task, which spends one attempt."""
+    return {
+        "status": F.lit("running"),
+        "attempt_count": F.col("attempt_count") + 1,
+        "started_at": at,
+    }
 
 
 def succeed(at: Column) -> Transition:
+    """The task is done. An earlier error stays on record."""
     return {"status": F.lit("done"), "completed_at": at}
 
 
@@ -102,6 +118,7 @@ def fail(at: Column, error: Column, backoff: bool = True) -> Transition:
 
 
 def recover(at: Column, minutes: int = policy.STUCK_MINUTES) -> Transition:
+    """The sweep takes the task back at once, with a note of what it found."""
     note = F.format_string(
         policy.RECOVERY_NOTE,
         clock.second_text(at),
@@ -115,6 +132,7 @@ def recover(at: Column, minutes: int = policy.STUCK_MINUTES) -> Transition:
 
 
 def requeue() -> Transition:
+    """A fresh start with no attempts spent. Any retry time still holds."""
     return {
         "status": F.lit("pending"),
         "attempt_count": F.lit(0),
@@ -125,6 +143,7 @@ def requeue() -> Transition:
 
 
 def reprioritize(priority: Column) -> Transition:
+    """A new priority, and the budget that goes with it."""
     return {"priority": priority, "max_attempts": retry_budget(priority)}
 
 

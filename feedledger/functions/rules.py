@@ -14,6 +14,7 @@ def all_present(columns: Sequence[str]) -> Column:
 
 
 def null_rules(columns: Sequence[str]) -> Rules:
+    """A rule `null_<column>` for each required column."""
     return {f"null_{name}": F.isnull(name) for name in columns}
 
 

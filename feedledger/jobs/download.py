@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions.clock import moment
-from feedledger.jobs.ingest import load_archives
+from feedledger.jobs.ingest import load_archives, next_window
 from feedledger.operators.normalize import ALIASES
-from feedledger.operators.windows import backfill_windows, high_water_mark, with_next_window
-from feedledger.schemas import FEED_ARCHIVES, FEED_RECORDS, PUBLICATIONS, REPORT_XREF, Table
+from feedledger.operators.windows import backfill_windows
+from feedledger.schemas import FEED_ARCHIVES, FEED_RECORDS, PUBLICATIONS, REPORT_XREF, WINDOW, Table
 from feedledger.sources import archives
-from feedledger.sources.fetch import FIXED_PARAMETERS, WINDOW, Source, download, save_responses
+from feedledger.sources.fetch import FIXED_PARAMETERS, Source, download, save_responses
 from feedledger.sources.warehouse import Run
 
 FETCH_LOG = Table(
     "fetch_log",
-    {**FEED_ARCHIVES.pick(*WINDOW, "http_status"), "outcome": "string", "n_bytes": "bigint", "sha256": "string"},
+    {
+        **FEED_ARCHIVES.pick(*WINDOW, "http_status"),
+        "outcome": "string",
+        "n_bytes": "bigint",
+        "sha256": "string",
+    },
     key=WINDOW,
 )
 ARCHIVE_RECORDS = Table(
@@ -68,13 +73,13 @@ def poll(
 
     A failed download is logged and leaves the mark where it was, so the next poll covers it.
     """
-    window = with_next_window(high_water_mark(run.read(PUBLICATIONS), as_of), as_of)
+    window = next_window(run, as_of)
     stamp = {"archive_id": F.xxhash64(moment(as_of)), "posted_at": moment(as_of)}
     load_archives(run, download(window, source, parameters).withColumns(stamp), aliases)
 
 
 def unpack_archives(run: Run, folder: str) -> None:
-    """Open a landing folder once, into a table of its records and one of its unreadable archives."""
+    """Open a landing folder into a table of its records and one of its unreadable archives."""
     scanned = run.stage(archives.scan_archives(archives.read_archives(run.spark, folder)))
     run.replace(UNREADABLE_ARCHIVES, archives.unreadable_archives(scanned), unreadable=F.count("*"))
     run.replace(ARCHIVE_RECORDS, archives.csv_records(scanned), records=F.count("*"))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions.clock import moment
+from feedledger.functions.counts import count_each, each_as, tally
 from feedledger.jobs import load
-from feedledger.operators import deliveries, staging, tasks, windows
-from feedledger.operators.deliveries import each_as, tally
-from feedledger.operators.normalize import ALIASES, FEED_COLUMNS, validate_records
+from feedledger.operators import deliveries, screening, staging, tasks, windows
+from feedledger.operators.normalize import ALIASES, validate_records
 from feedledger.plans.joins import lookup, lookup_dimension
 from feedledger.policy import DEFAULT_PRIORITY
 from feedledger.schemas import (
@@ -21,26 +21,29 @@ from feedledger.schemas import (
     FEED_ROWS,
     LEGACY_LEDGER,
     PUBLICATIONS,
+    RECORD_ORDER,
     REPORT_XREF,
     STAGING_KEY,
     TASK_LEDGER,
     Table,
 )
-from feedledger.sources.archives import RECORD_ORDER, read_archives, scan_archives
+from feedledger.sources.archives import read_archives, scan_archives
 from feedledger.sources.warehouse import Run
 
-ARCHIVE_LOG = Table(
-    "archive_log",
+BATCH_LOG = Table(
+    "batch_log",
     {
-        "archive_id": "bigint",
         "posted_at": "timestamp_ntz",
         "outcome": "string",
         "reason": "string",
         **dict.fromkeys(("fetched", "staged", "new_members", "new_facts", "enqueued"), "bigint"),
     },
 )
+ARCHIVE_LOG = Table("archive_log", {"archive_id": "bigint", **BATCH_LOG.types})
 QUARANTINED_RECORDS = Table(
-    "quarantined_records", {**FEED_RECORDS.types, "broken_rules": "array<string>"}, key=ARRIVAL_ORDER
+    "quarantined_records",
+    {**FEED_RECORDS.types, "broken_rules": "array<string>"},
+    key=ARRIVAL_ORDER,
 )
 RECORD_RECEIPTS = Table(
     "record_receipts",
@@ -57,7 +60,8 @@ BATCH_AUDIT = Table(
     {
         "posted_at": "timestamp_ntz",
         **dict.fromkeys(
-            ("fetched", "invalid", "staged", "new_members", "new_facts", "derived", "enqueued"), "bigint"
+            ("fetched", "invalid", "staged", "new_members", "new_facts", "derived", "enqueued"),
+            "bigint",
         ),
     },
     key=("posted_at",),
@@ -81,46 +85,44 @@ def load_archives(
     twin_order: Sequence[str] = ("publication_id",),
 ) -> None:
     """Load each archive whole or not at all, and log what it added or why it was skipped."""
-    is_record = F.isnotnull("record_index")
-    fault = F.format_string(
-        "record %d of %s: %s", "record_index", "entry_name", F.array_join("broken_rules", ", ")
-    )
-    reason = F.when(is_record & (F.size("broken_rules") > 0), fault).otherwise(F.col("problem"))
-    checked = validate_records(scan_archives(archives), aliases)
-    records = run.stage(checked.select(*RECORD_ORDER, *FEED_COLUMNS, reason.alias("reason")))
+    screened = screening.screen_archives(scan_archives(archives), aliases)
+    log = _load_sound_units(run, screened, "archive_id", RECORD_ORDER, twin_order)
+    run.append(ARCHIVE_LOG, log)
 
-    skipped = {name: F.count_if(F.col("outcome") == name) for name in ("unreadable", "empty", "rejected")}
-    verdicts = run.stage(_archive_outcomes(records), fetched=F.sum("fetched"), **skipped)
-    rejected = verdicts.where("outcome = 'rejected'").select("archive_id")
-    accepted = lookup(records.drop("reason"), rejected, ["archive_id"], "left_anti")
-    added = load.load_rows(run, accepted, RECORD_ORDER, list(dict.fromkeys([*twin_order, "archive_id"])))
 
+def ingest_whole_batches(
+    run: Run, records: DataFrame, aliases: Mapping[str, str] = ALIASES
+) -> None:
+    """Load text records under their own stamps, each batch whole or not at all, and log each."""
+    screened = screening.screen_records(records, aliases)
+    log = _load_sound_units(run, screened, "posted_at", ARRIVAL_ORDER, ["publication_id"])
+    run.append(BATCH_LOG, log)
+
+
+def _load_sound_units(
+    run: Run, screened: DataFrame, unit: str, arrival: Sequence[str], twin_order: Sequence[str]
+) -> DataFrame:
+    """Load the units that no record spoils. Returns every unit's verdict and what it added."""
+    records = run.stage(screened, fetched=F.count(arrival[-1]))
+    skipped = count_each("outcome", "unreadable", "empty", "rejected")
+    verdicts = run.stage(screening.verdicts(records, unit, arrival), **skipped)
+    rejected = verdicts.where("outcome = 'rejected'").select(unit)
+    accepted = staging.valid_rows(lookup(records.drop("reason"), rejected, [unit], "left_anti"))
+    added = load.load_rows(run, accepted, arrival, list(dict.fromkeys([*twin_order, unit])))
     counts = tally(
-        "archive_id",
-        each_as(staging.valid_rows(accepted).select("archive_id", *STAGING_KEY).distinct(), "archive_id", "staged"),
-        each_as(added.members, "archive_id", "new_members"),
-        each_as(added.facts, "archive_id", "new_facts"),
-        each_as(added.tasks, "archive_id", "enqueued"),
+        unit,
+        each_as(accepted.select(unit, *STAGING_KEY).distinct(), unit, "staged"),
+        each_as(added.members, unit, "new_members"),
+        each_as(added.facts, unit, "new_facts"),
+        each_as(added.tasks, unit, "enqueued"),
     )
-    run.append(ARCHIVE_LOG, verdicts.join(counts, "archive_id", "left").fillna(0))
-
-
-def _archive_outcomes(records: DataFrame) -> DataFrame:
-    sizes = records.groupBy("archive_id", "posted_at").agg(F.count("record_index").alias("fetched"))
-    faults = (
-        records.where(F.isnotnull("reason"))
-        .groupBy("archive_id")
-        .agg(F.min_by("reason", F.struct(*RECORD_ORDER)).alias("reason"))
-    )
-    faulty, empty = F.isnotnull("reason"), F.col("fetched") == 0
-    outcome = F.when(faulty & empty, "unreadable").when(empty, "empty").when(faulty, "rejected")
-    return sizes.join(faults, "archive_id", "left").withColumn("outcome", outcome.otherwise("loaded"))
+    return verdicts.join(counts, unit, "left").fillna(0)
 
 
 def ingest_batch(
     run: Run, records: DataFrame, posted_at: datetime, aliases: Mapping[str, str] = ALIASES
 ) -> None:
-    """Load text records as one batch. A single invalid record rejects it before anything is written."""
+    """Load text records as one batch. A single invalid record rejects it before any write."""
     checked = validate_records(records, aliases).withColumn("posted_at", moment(posted_at))
     rows = run.stage(
         checked.select(*FEED_ROWS.columns, "broken_rules"),
@@ -128,23 +130,32 @@ def ingest_batch(
         invalid=F.count_if(F.size("broken_rules") > 0),
     )
     if run.metrics["invalid"]:
-        raise RejectedBatch(f"{run.metrics['invalid']} of {run.metrics['fetched']} records are invalid")
+        raise RejectedBatch("{invalid} of {fetched} records are invalid".format_map(run.metrics))
     load.load_rows(run, rows.drop("broken_rules"))
 
 
-def ingest_with_quarantine(run: Run, records: DataFrame, aliases: Mapping[str, str] = ALIASES) -> None:
+def ingest_with_quarantine(
+    run: Run, records: DataFrame, aliases: Mapping[str, str] = ALIASES
+) -> None:
     """Load text records, set the invalid ones aside, and write a receipt for every record."""
     invalid = F.size("broken_rules") > 0
     raw = {name: F.when(invalid, F.col(name)) for name in ("header", "cells")}
-    checked = run.stage(validate_records(records, aliases).withColumns(raw), fetched=F.count("*"))
-    quarantined = checked.where(invalid).select(*QUARANTINED_RECORDS.columns)
+    checked = run.stage(
+        validate_records(records, aliases).withColumns({**raw, "invalid": invalid}),
+        fetched=F.count("*"),
+    )
+    quarantined = checked.where("invalid").select(*QUARANTINED_RECORDS.columns)
     run.upsert(QUARANTINED_RECORDS, quarantined, quarantined=F.count("*"))
-    added = load.load_rows(run, checked.where(~invalid).select(*FEED_ROWS.columns))
+    added = load.load_rows(run, checked.where("NOT invalid").select(*FEED_ROWS.columns))
+    receipts = _receipts(checked.select("seq", "publication_id", "invalid"), added)
+    run.replace(RECORD_RECEIPTS, receipts)
 
-    stored = added.facts.selectExpr("publication_id", "seq AS stored_seq").join(
-        added.tasks.select("publication_id", "sys_string"), "publication_id", "left"
-    )
-    founders = added.members.select("seq", F.lit(True).alias("new_member"))
+
+def _receipts(records: DataFrame, added: load.Load) -> DataFrame:
+    commands = added.tasks.select("publication_id", "sys_string")
+    stored = added.facts.selectExpr("publication_id", "seq AS stored_seq")
+    effects = stored.join(commands, "publication_id", "left")
+    founders = added.members.selectExpr("seq", "true AS new_member")
     loaded = F.col("seq") == F.col("stored_seq")
     disposition = (
         F.when(F.col("invalid"), "quarantined")
@@ -152,22 +163,26 @@ def ingest_with_quarantine(run: Run, records: DataFrame, aliases: Mapping[str, s
         .when(F.isnotnull("stored_seq"), "repeat")
         .otherwise("already_stored")
     )
-    traced = lookup(checked.select("seq", "publication_id", invalid.alias("invalid")), stored, ["publication_id"], "left")
-    receipts = lookup_dimension(traced, founders, ["seq"], "left").select(
+    traced = lookup(records, effects, ["publication_id"], "left")
+    return lookup_dimension(traced, founders, ["seq"], "left").select(
         "seq",
         "publication_id",
         disposition.alias("disposition"),
         F.isnotnull("new_member").alias("new_member"),
         F.when(loaded, F.col("sys_string")).alias("sys_string"),
     )
-    run.replace(RECORD_RECEIPTS, receipts)
+
+
+def next_window(run: Run, as_of: datetime) -> DataFrame:
+    """The window that follows the fact table's high-water mark, as one row."""
+    mark = windows.mark_behind(run.greatest(PUBLICATIONS, "publication_date"), as_of)
+    marks = run.spark.range(0, 1, numPartitions=1).select(mark.alias("mark"))
+    return windows.with_next_window(marks, as_of)
 
 
 def ingest_cycle(run: Run, rows: DataFrame, as_of: datetime) -> None:
     """Poll a table of typed rows: load those in the next window as one batch stamped `as_of`."""
-    mark = windows.high_water_mark(run.read(PUBLICATIONS), as_of)
-    window = windows.with_next_window(mark, as_of).select("window_start", "window_end")
-    start, end = map(moment, window.first())
+    start, end = map(moment, next_window(run, as_of).select("window_start", "window_end").first())
     published = F.col("publication_date")
     in_window = rows.where((published >= start) & (published < end))
     if in_window.isEmpty():
@@ -197,8 +212,9 @@ def legacy_ingest(run: Run, rows: DataFrame) -> None:
     facts = load.add_facts(run, rows)
     twin_order = ("posted_at", "publication_id")
     unranked = run.read(REPORT_XREF).withColumn("priority", F.lit(DEFAULT_PRIORITY))
-    candidates = tasks.candidate_tasks(facts, unranked, key_time="publication_date", keep=twin_order)
-    unqueued = tasks.unqueued_tasks(load.screen_tasks(run, candidates), run.read(LEGACY_LEDGER), twin_order)
+    candidates = tasks.candidate_tasks(facts, unranked, "publication_date", keep=twin_order)
+    sound = load.screen_tasks(run, candidates)
+    unqueued = tasks.unqueued_tasks(sound, run.read(LEGACY_LEDGER), twin_order)
     load.append_pending(run, unqueued, facts, F.col("posted_at"), LEGACY_LEDGER)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions.clock import without_zone
-from feedledger.functions.lifecycle import has_status, is_stranded
+from feedledger.functions.counts import count_each
+from feedledger.functions.lifecycle import is_stranded
 from feedledger.jobs.ingest import ingest_rows
 from feedledger.operators import backlog, ledger, migration, replay
 from feedledger.policy import STUCK_MINUTES
@@ -20,7 +21,8 @@ WORK_LIST = Table(
     "work_list",
     {
         "claim_order": "bigint",
-        **TASK_LEDGER.pick("queue_id", *TWIN_KEY, "priority", "queued_at", "attempt_count", "max_attempts"),
+        **TASK_LEDGER.pick("queue_id", *TWIN_KEY, "priority", "queued_at"),
+        **TASK_LEDGER.pick("attempt_count", "max_attempts"),
     },
     key=("claim_order",),
 )
@@ -32,14 +34,16 @@ REQUEUE_RECEIPTS = Table(
         **TASK_LEDGER.pick(*RUN_COLUMNS),
     },
 )
-REFUSED_REQUESTS = Table("refused_requests", {**TASK_REQUESTS.types, "refusal": "string"}, key=("request_id",))
+REFUSED_REQUESTS = Table(
+    "refused_requests", {**TASK_REQUESTS.types, "refusal": "string"}, key=("request_id",)
+)
 QUARANTINED_TASKS = Table("quarantined_tasks", {**TASK_LEDGER.types, "refusal": "string"})
 
 
 def _write_ledger(run: Run, tasks: DataFrame, **metrics: Column) -> DataFrame:
     """Columns beyond the table's are kept as notes on what this run did to each task."""
     notes = [name for name in tasks.columns if name not in TASK_LEDGER.columns]
-    depths = {status: F.count_if(has_status(status)) for status in ("pending", "running", "failed")}
+    depths = count_each("status", "pending", "running", "failed")
     return run.replace(TASK_LEDGER, tasks, notes, **metrics, **depths)
 
 
@@ -51,12 +55,14 @@ def recover_stuck(run: Run, as_of: datetime, minutes: int = STUCK_MINUTES) -> Da
 
 def mark_running(run: Run, ids: DataFrame, as_of: datetime) -> None:
     """Record a start for each listed task that is ready."""
-    _write_ledger(run, ledger.mark_running(run.read(TASK_LEDGER), ids, as_of), started=F.count_if("started"))
+    tasks = ledger.mark_running(run.read(TASK_LEDGER), ids, as_of)
+    _write_ledger(run, tasks, started=F.count_if("started"))
 
 
 def mark_done(run: Run, outcomes: DataFrame) -> None:
     """Record the reported successes."""
-    _write_ledger(run, ledger.mark_done(run.read(TASK_LEDGER), outcomes), updated=F.count_if("updated"))
+    tasks = ledger.mark_done(run.read(TASK_LEDGER), outcomes)
+    _write_ledger(run, tasks, updated=F.count_if("updated"))
 
 
 def mark_failed_or_retry(run: Run, outcomes: DataFrame) -> None:
@@ -68,25 +74,28 @@ def mark_failed_or_retry(run: Run, outcomes: DataFrame) -> None:
 def requeue_tasks(run: Run, ids: DataFrame) -> None:
     """Give the listed tasks a fresh start, and log a receipt for each id."""
     requeued = _write_ledger(run, ledger.requeue(run.read(TASK_LEDGER), ids))
-    counts = {name: F.count_if(F.col("receipt") == name) for name in ("ok", "conflict", "not_found")}
+    counts = count_each("receipt", "ok", "conflict", "not_found")
     run.append(REQUEUE_RECEIPTS, ledger.requeue_receipts(requeued, ids), **counts)
 
 
 def reprioritize_tasks(run: Run, requests: DataFrame) -> None:
     """Change priorities and budgets as requested, and log the requests that are refused."""
     tasks = run.read(TASK_LEDGER)
-    run.upsert(REFUSED_REQUESTS, ledger.refused_priority_requests(tasks, requests), refused=F.count("*"))
+    refused = ledger.refused_priority_requests(tasks, requests)
+    run.upsert(REFUSED_REQUESTS, refused, refused=F.count("*"))
     changed = ledger.reprioritize(tasks, requests).withColumn("stranded", is_stranded())
     _write_ledger(run, changed, updated=F.count_if("updated"), stranded=F.count_if("stranded"))
 
 
 def apply_retry_budget(run: Run) -> None:
     """Bring every budget back in line with its priority."""
-    effects = {name: F.count_if(F.col("effect") == name) for name in ("freed", "stranded", "changed")}
+    effects = count_each("effect", "freed", "stranded", "changed")
     _write_ledger(run, ledger.apply_retry_budget(run.read(TASK_LEDGER)), **effects)
 
 
-def drain_cycle(run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES) -> None:
+def drain_cycle(
+    run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES
+) -> None:
     """One worker cycle: sweep, start everything that is ready, then record the reported results.
 
     The started tasks become the work list. A cycle takes effect once per `as_of`, so repeating it
@@ -102,14 +111,19 @@ def drain_cycle(run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = S
     run.replace(WORK_LIST, work.select(*WORK_LIST.columns))
 
 
-def legacy_drain_cycle(run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES) -> None:
+def legacy_drain_cycle(
+    run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES
+) -> None:
     """The older worker's cycle: sweep, then retry each task at once until it ends."""
-    drained = ledger.retry_at_once(ledger.recover_stuck(run.read(TASK_LEDGER), as_of, minutes), outcomes)
+    swept = ledger.recover_stuck(run.read(TASK_LEDGER), as_of, minutes)
+    drained = ledger.retry_at_once(swept, outcomes)
     processed = F.coalesce(F.sum("runs"), F.lit(0))
     _write_ledger(run, drained, recovered=F.count_if("recovered"), processed=processed)
 
 
-def ingest_to_work_list(run: Run, rows: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES) -> None:
+def ingest_to_work_list(
+    run: Run, rows: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES
+) -> None:
     """Load `rows`, sweep, and hand workers everything that is then ready, in claim order."""
     last_old_id = run.read(TASK_LEDGER).agg(F.max("queue_id")).first()[0] or 0
     ingest_rows(run, rows)
@@ -129,7 +143,8 @@ def migrate_ledger(run: Run, dump: str) -> None:
     Rows that would break a rule of the current table go to a quarantine with the reason.
     """
     current = run.read(TASK_LEDGER)
-    sound = run.stage(migration.screen_rows_and_ids(read_table(run.spark, TASK_LEDGER, dump), current))
+    dumped = read_table(run.spark, TASK_LEDGER, dump)
+    sound = run.stage(migration.screen_rows_and_ids(dumped, current))
     screened = run.stage(migration.screen_active_twins(sound, current))
     run.replace(QUARANTINED_TASKS, screened.where(F.isnotnull("refusal")), set_aside=F.count("*"))
     kept = screened.where(F.isnull("refusal")).drop("refusal")

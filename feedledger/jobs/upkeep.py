@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedledger.functions.lifecycle import is_known_priority
-from feedledger.schemas import LEGACY_LEDGER, NATURAL_KEY, REPORT_XREF, STORED_TABLES, SchemaError, Table
+from feedledger.functions.lifecycle import effective_priority, is_known_priority
+from feedledger.schemas import (
+    LEGACY_LEDGER,
+    NATURAL_KEY,
+    REPORT_XREF,
+    STORED_TABLES,
+    SchemaError,
+    Table,
+)
 from feedledger.sources.files import Folder
 from feedledger.sources.tables import table_path
 from feedledger.sources.warehouse import Run
@@ -20,19 +27,33 @@ def adopt_export(run: Run, export: str) -> None:
             run.adopt(table, table_path(folder.url, table))
 
 
+def adopt_tables(run: Run, dimension: str, facts: str, ledger: str) -> None:
+    """Start from Parquet tables at these three locations, without copying them."""
+    for table, path in zip(STORED_TABLES, (dimension, facts, ledger), strict=True):
+        if table.name in run.tables:
+            raise ValueError(f"the warehouse already has the table {table.name}")
+        table.conform(run.spark.read.parquet(path))
+        run.adopt(table, Folder(run.spark, path).url)
+
+
 def configure_members(run: Run, settings: DataFrame) -> None:
     """Set the command template and priority of members. Only later loads use them.
 
     Nothing changes unless every row names a different existing member and a known priority.
     """
-    usable = settings.where(F.isnull("priority") | is_known_priority(F.col("priority")))
-    members = run.read(REPORT_XREF).select("xref_id", *NATURAL_KEY)
-    configured = members.join(MEMBER_SETTINGS.conform(usable).dropDuplicates(["xref_id"]), "xref_id")
-    untouched = run.read(REPORT_XREF).join(settings, "xref_id", "left_anti")
-    dimension = configured.withColumn("configured", F.lit(True)).unionByName(untouched, allowMissingColumns=True)
+    members = run.read(REPORT_XREF)
+    configured = (
+        MEMBER_SETTINGS.conform(settings)
+        .where(is_known_priority(effective_priority()))
+        .dropDuplicates(["xref_id"])
+        .join(members.select("xref_id", *NATURAL_KEY), "xref_id")
+        .withColumn("configured", F.lit(True))
+    )
+    untouched = members.join(settings, "xref_id", "left_anti")
+    dimension = configured.unionByName(untouched, allowMissingColumns=True)
     run.replace(REPORT_XREF, dimension, ["configured"], configured=F.count("configured"))
     if unusable := settings.count() - run.metrics["configured"]:
-        raise SchemaError(f"{unusable} settings repeat a member, name none, or have an unknown priority")
+        raise SchemaError(f"{unusable} settings repeat a member, name none, or have a bad priority")
 
 
 def compact(run: Run, table: str) -> None:

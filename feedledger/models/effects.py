@@ -21,6 +21,8 @@ def exact_sum(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class EffectsModel:
+    """The base level, and for each factor a table of its levels with their `effect`."""
+
     base: float
     effects: tuple[tuple[Factor, DataFrame], ...] = ()
 
@@ -28,13 +30,20 @@ class EffectsModel:
         """Add `prediction`. A level that training never saw has no effect."""
         scored = rows.withColumn("prediction", F.lit(self.base))
         for factor, effects in self.effects:
-            scored = lookup_dimension(scored, effects, factor, "left")
-            scored = scored.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
+            scored = (
+                lookup_dimension(scored, effects, factor, "left")
+                .withColumn("prediction", F.expr("prediction + coalesce(effect, 0)"))
+                .drop("effect")
+            )
         return scored
 
 
 def fit_effects(
-    rows: DataFrame, target: Column, factors: Sequence[Factor], prior_rows: float, default: float = 0.0
+    rows: DataFrame,
+    target: Column,
+    factors: Sequence[Factor],
+    prior_rows: float,
+    default: float = 0.0,
 ) -> EffectsModel:
     """Fit each factor in turn to what the ones before leave unexplained.
 
@@ -43,14 +52,16 @@ def fit_effects(
     Listing a factor again refines it. Without any target the model predicts `default`.
     """
     columns = list(dict.fromkeys(name for factor in factors for name in factor))
+    totals = F.count("*").alias("n"), exact_sum(target).alias("total")
     cells, overall = write_measured(
-        rows.where(target.isNotNull()).groupBy(*columns).agg(F.count("*").alias("n"), exact_sum(target).alias("total")),
+        rows.where(target.isNotNull()).groupBy(*columns).agg(*totals),
         scratch_path(rows.sparkSession, "cells"),
         {"mean": F.try_divide(F.sum("total").cast("double"), F.sum("n"))},
     )
     model = EffectsModel(default if overall["mean"] is None else overall["mean"])
     unexplained = exact_sum(F.col("total") - F.col("n") * F.col("prediction")).cast("double")
+    shrunken = unexplained / (F.sum("n") + prior_rows)
     for factor in factors:
-        effects = model.predict(cells).groupBy(*factor).agg((unexplained / (F.sum("n") + prior_rows)).alias("effect"))
+        effects = model.predict(cells).groupBy(*factor).agg(shrunken.alias("effect"))
         model = replace(model, effects=(*model.effects, (factor, materialize(effects))))
     return model

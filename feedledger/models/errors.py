@@ -87,7 +87,8 @@ def _links(wordings: DataFrame) -> DataFrame:
             F.collect_set("core").alias("cores"),
         )
     )
-    nominations = profiles.selectExpr("node", "words", "explode(cores) AS core").where("core <> node")
+    nominated = "explode(array_remove(cores, node)) AS core"
+    nominations = profiles.selectExpr("node", "words", nominated)
     cores = profiles.selectExpr("node AS core", "words AS core_words", "standing")
 
     def weight(words: Column) -> Column:

@@ -20,16 +20,20 @@ FAILURE_PRIOR_ROWS = 20
 RUNTIME_PRIOR_ROWS = 2
 
 
-def _predict_later(tasks: DataFrame, target: Column, cutoff: datetime, prior_rows: float) -> DataFrame:
+def _predict_later(
+    tasks: DataFrame, target: Column, cutoff: datetime, prior_rows: float
+) -> DataFrame:
     tasks = tasks.withColumn("queued_hour", F.hour("queued_at"))
     is_past = F.col("queued_at") < moment(cutoff)
-    return fit_effects(tasks.where(is_past), target, FACTORS, prior_rows).predict(tasks.where(~is_past))
+    model = fit_effects(tasks.where(is_past), target, FACTORS, prior_rows)
+    return model.predict(tasks.where(~is_past))
 
 
 def predict_task_failure(ledger: DataFrame, cutoff: datetime) -> DataFrame:
     """The `risk` that a task fails or needs a retry, beside its `label` if it has finished."""
     troubled = has_status("failed") | (F.col("attempt_count") > 1)
-    labelled = ledger.withColumn("label", F.when(has_status("done", "failed"), troubled.cast("int")))
+    label = F.when(has_status("done", "failed"), troubled.cast("int"))
+    labelled = ledger.withColumn("label", label)
     scored = _predict_later(labelled, F.col("label"), cutoff, FAILURE_PRIOR_ROWS)
     return scored.selectExpr("queue_id", "label", "least(greatest(prediction, 0D), 1D) AS risk")
 
@@ -42,4 +46,6 @@ def predict_task_runtime(ledger: DataFrame, cutoff: datetime) -> DataFrame:
     """
     timed = ledger.withColumn("runtime_secs", known_runtime().cast("double"))
     scored = _predict_later(timed, F.log1p("runtime_secs"), cutoff, RUNTIME_PRIOR_ROWS)
-    return scored.selectExpr("queue_id", "runtime_secs", "greatest(expm1(prediction), 0D) AS predicted_secs")
+    return scored.selectExpr(
+        "queue_id", "runtime_secs", "greatest(expm1(prediction), 0D) AS predicted_secs"
+    )

@@ -25,8 +25,9 @@ def forecast_publication_volume(
     """
     day, count = F.col("day"), F.col("count")
     dated = facts.select("xref_id", F.col("publication_date").cast("date").alias("day"))
+    last_day = first_day + timedelta(days=n_days - 1)
     daily = (
-        with_members(dated.where(day < first_day + timedelta(days=n_days)), dimension, "market_run_id")
+        with_members(dated.where(day <= last_day), dimension, "market_run_id")
         .groupBy("market_run_id", "day")
         .count()
     )
@@ -38,14 +39,16 @@ def forecast_publication_volume(
 
     weight_of_history = (1 - F.pow(LEVEL_DECAY, F.max(weeks_ago) + 1)) / (1 - LEVEL_DECAY)
     shares = [
-        (weighted(SHAPE_DECAY, F.weekday(day) == weekday) + SHAPE_PRIOR / 7) / (weighted(SHAPE_DECAY) + SHAPE_PRIOR)
+        (weighted(SHAPE_DECAY, F.weekday(day) == weekday) + SHAPE_PRIOR / 7)
+        / (weighted(SHAPE_DECAY) + SHAPE_PRIOR)
         for weekday in range(7)
     ]
-    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=n_days - 1)))
+    weekly = weighted(LEVEL_DECAY) / weight_of_history
+    horizon = F.sequence(F.lit(first_day), F.lit(last_day))
     return (
         daily.where(day < first_day)
         .groupBy("market_run_id")
-        .agg((weighted(LEVEL_DECAY) / weight_of_history).alias("weekly"), F.array(*shares).alias("shares"))
+        .agg(weekly.alias("weekly"), F.array(*shares).alias("shares"))
         .withColumn("day", F.explode(horizon))
         .join(daily.where(day >= first_day), ["market_run_id", "day"], "left")
         .select(

@@ -20,6 +20,7 @@ AGE_BAND_HOURS = {"under_1h": 1, "under_1d": 24, "under_7d": 7 * 24, "under_30d"
 
 
 def ready_tasks(ledger: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows of the ledger that a worker may claim at `as_of`."""
     return ledger.where(lifecycle.is_ready(clock.moment(as_of)))
 
 
@@ -78,7 +79,9 @@ def work_list(tasks: DataFrame, is_new: Column) -> DataFrame:
     return with_claim_order(placed, ["priority", "queued_at", "tie_break"]).drop("tie_break")
 
 
-def backlog_positions(ledger: DataFrame, as_of: datetime, workers: int = policy.WORKERS) -> DataFrame:
+def backlog_positions(
+    ledger: DataFrame, as_of: datetime, workers: int = policy.WORKERS
+) -> DataFrame:
     """Each ready task's place in the claim order, and the wait that the work ahead of it means.
 
     A task is expected to run as long as its feed's tasks did on average, or else all tasks.
@@ -128,7 +131,7 @@ def backlog_aging(ledger: DataFrame, as_of: datetime) -> DataFrame:
         .agg(
             F.count("*").alias("n_tasks"),
             F.min("queued_at").alias("oldest_queued_at"),
-            F.min(F.when(F.col("state") == "backoff", F.col("rescrape_target_time"))).alias("next_retry_at"),
+            F.expr("min(rescrape_target_time) FILTER (WHERE state = 'backoff') AS next_retry_at"),
         )
     )
 
@@ -179,6 +182,7 @@ def priority_inversions(ledger: DataFrame) -> DataFrame:
         for level in urgent
     }
     overtaken = {level: F.expr(f"if(priority > {level}, waiting_{level}, 0)") for level in urgent}
+    most_urgent = F.coalesce(*[F.when(n > 0, level) for level, n in overtaken.items()])
     return (
         scan(timeline, [], ["at", "change", "queue_id"], **waiting)
         .where("change = 0")
@@ -187,7 +191,7 @@ def priority_inversions(ledger: DataFrame) -> DataFrame:
             "priority",
             F.col("at").alias("started_at"),
             sum(overtaken.values()).alias("n_overtaken"),
-            F.coalesce(*[F.when(n > 0, level) for level, n in overtaken.items()]).alias("best_overtaken"),
+            most_urgent.alias("best_overtaken"),
         )
         .where("n_overtaken > 0")
     )

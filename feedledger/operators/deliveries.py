@@ -1,14 +1,14 @@
-"""What the overlapping polls delivered: repeats, revisions, late rows and their effect on a load."""
+"""What the overlapping polls delivered: repeats, revisions, late rows, and what a load keeps."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions import clock, lifecycle
+from feedledger.functions.counts import each_as, tally
 from feedledger.operators import staging
 from feedledger.operators.tasks import derive_tasks
 from feedledger.plans.joins import lookup, lookup_dimension
@@ -16,24 +16,22 @@ from feedledger.plans.keys import first_per_key
 from feedledger.plans.ordered import max_before, scan
 from feedledger.plans.scratch import materialize
 from feedledger.policy import LOOKBACK_MINUTES
-from feedledger.schemas import ARRIVAL_ORDER, FEED, NATURAL_KEY, PUBLISHED_VALUES, SLOT, STAGING_KEY, TWIN_KEY
+from feedledger.schemas import (
+    ARRIVAL_ORDER,
+    FEED,
+    NATURAL_KEY,
+    PUBLISHED_VALUES,
+    SLOT,
+    STAGING_KEY,
+    TWIN_KEY,
+)
 
 LOOKBACK_CHOICES = (0, 30, 60, 120, 240, 720, 1440)
 
 
-def tally(by: str, *parts: DataFrame) -> DataFrame:
-    """Sum every other column of `parts` per `by`. A column that no row supplies sums to 0."""
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name != by]
-    return rows.groupBy(by).agg(*sums)
-
-
-def each_as(rows: DataFrame, by: str, name: str) -> DataFrame:
-    """A part for `tally` that counts `rows` under `name`."""
-    return rows.select(by, F.lit(1).alias(name))
-
-
-def batch_metrics(rows: DataFrame, dimension: DataFrame, facts: DataFrame, ledger: DataFrame) -> DataFrame:
+def batch_metrics(
+    rows: DataFrame, dimension: DataFrame, facts: DataFrame, ledger: DataFrame
+) -> DataFrame:
     """The rows that each batch would pass through each stage if all were loaded, oldest first."""
     valid, count = staging.is_valid(), F.col("count")
     delivered = rows.groupBy("posted_at", *STAGING_KEY).count()
@@ -48,7 +46,8 @@ def batch_metrics(rows: DataFrame, dimension: DataFrame, facts: DataFrame, ledge
 
     keys = dimension.select(*NATURAL_KEY, "xref_id")
     resolved = lookup_dimension(staging.valid_rows(rows), keys, NATURAL_KEY, "left")
-    firsts = staging.first_deliveries(resolved.select("publication_id", "xref_id", *SLOT, *ARRIVAL_ORDER))
+    narrow = resolved.select("publication_id", "xref_id", *SLOT, *ARRIVAL_ORDER)
+    firsts = staging.first_deliveries(narrow)
     new_facts = materialize(firsts.join(facts, "publication_id", "left_anti"))
 
     active = ledger.where(lifecycle.is_active()).select(*TWIN_KEY, F.lit(0).alias("enqueued"))
@@ -80,8 +79,8 @@ def ignored_revisions(rows: DataFrame) -> DataFrame:
         .where("varies")
         .selectExpr("publication_id", "seq AS first_seq", "content AS original")
     )
-    names = ", ".join(f"if(content.{name} <=> original.{name}, NULL, '{name}')" for name in compared)
-    changed = f"concat_ws(',', {names}) AS changed_columns"
+    names = [f"if(content.{name} <=> original.{name}, NULL, '{name}')" for name in compared]
+    changed = f"concat_ws(',', {', '.join(names)}) AS changed_columns"
     return (
         lookup(valid, revised, ["publication_id"], like=rows)
         .where("content <> original")
@@ -141,7 +140,10 @@ def reconcile_feed_with_store(rows: DataFrame, facts: DataFrame, dimension: Data
     """Per feed, how the first deliveries compare with what the fact table holds for their ids."""
 
     def packed(prefix: str) -> list[Column]:
-        return [F.struct(*NATURAL_KEY).alias(f"{prefix}_key"), F.struct(*PUBLISHED_VALUES).alias(f"{prefix}_values")]
+        return [
+            F.struct(*NATURAL_KEY).alias(f"{prefix}_key"),
+            F.struct(*PUBLISHED_VALUES).alias(f"{prefix}_values"),
+        ]
 
     stored_key, stored_values = packed("stored")
     firsts = staging.first_deliveries(staging.valid_rows(rows))

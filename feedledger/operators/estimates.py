@@ -29,12 +29,13 @@ def _distinct_per_period(
         *[F.hll_union_agg(name).alias(name) for name in values],
     )
     estimates = {name: F.least(F.hll_sketch_estimate(name), count) for name in values}
-    return sketches.unionByName(overall).withColumns(estimates)
+    periods = sketches.withColumn("period", F.col("period").cast("string"))
+    return periods.unionByName(overall).withColumns(estimates)
 
 
 def approx_distinct_publications(rows: DataFrame) -> DataFrame:
     """How many different publications the polls deliver, per market and day. Error about 0.8%."""
-    daily = valid_rows(rows).withColumn("period", F.col("posted_at").cast("date").cast("string"))
+    daily = valid_rows(rows).withColumn("period", F.col("posted_at").cast("date"))
     return _distinct_per_period(
         daily,
         ["market_run_id"],

@@ -20,11 +20,17 @@ from feedledger.policy import STUCK_MINUTES
 from feedledger.schemas import EVENT_ORDER, FEED
 
 RESULTS = ("succeed", "fail")
-THROUGHPUT_COUNTS = {"enqueued": "enqueue", "started": "start", "succeeded": "succeed", "failed": "fail"}
+THROUGHPUT_COUNTS = {
+    "enqueued": "enqueue",
+    "started": "start",
+    "succeeded": "succeed",
+    "failed": "fail",
+}
 BURST_GAP_MINUTES = 10
 
 
 def is_kind(*kinds: str) -> Column:
+    """True for events of one of these kinds."""
     return F.col("kind").isin(*kinds)
 
 
@@ -36,8 +42,9 @@ def _per_task(events: DataFrame, *columns: str) -> tuple[OrderedGroups, DataFram
 
 
 def _attempts(events: DataFrame, of_start: list[str], of_result: list[str]) -> DataFrame:
-    """The starts, each with its `attempt_no` and with the `result` event that answers it, if any."""
-    tasks, relevant = _per_task(events.where(is_kind("start", "requeue", *RESULTS)), *of_start, *of_result)
+    """The starts, each with its `attempt_no` and the `result` event that answers it, if any."""
+    of_attempts = events.where(is_kind("start", "requeue", *RESULTS))
+    tasks, relevant = _per_task(of_attempts, *of_start, *of_result)
     counted = tasks.scan(
         relevant,
         earlier_starts=count_before(is_kind("start")),
@@ -56,7 +63,7 @@ def _attempts(events: DataFrame, of_start: list[str], of_result: list[str]) -> D
 
 
 def task_attempts(events: DataFrame) -> DataFrame:
-    """Every start with its result, including the earlier attempts that the task table overwrites."""
+    """Every start with its result, including the attempts that the task table overwrites."""
     started_at, ended_at = F.col("event_time"), F.col("result.event_time")
     return _attempts(events, [], ["error"]).select(
         F.col("event_seq").alias("start_seq"),
@@ -84,7 +91,11 @@ def retry_success_by_attempt(events: DataFrame) -> DataFrame:
     )
     successes = F.col("n_succeeded")
     return scan(
-        counts, ["market_run_id"], ["attempt_no"], sooner=sum_before(successes), total=group_sum(successes)
+        counts,
+        ["market_run_id"],
+        ["attempt_no"],
+        sooner=sum_before(successes),
+        total=group_sum(successes),
     ).selectExpr(
         *counts.columns,
         "n_succeeded / n_starts AS success_rate",
@@ -96,10 +107,11 @@ def logged_runs(events: DataFrame, minutes: int = STUCK_MINUTES) -> DataFrame:
     """When each run `began` and `ended`: at the task's next start or result, or after `minutes`."""
     began = F.col("event_time")
     tasks, relevant = _per_task(events.where(is_kind("start", *RESULTS)))
+    ended = F.least("next", began + clock.minutes(minutes))
     return (
         tasks.scan(relevant, next=min_after(began))
         .where(is_kind("start"))
-        .select(began.alias("began"), F.least("next", began + clock.minutes(minutes)).alias("ended"))
+        .select(began.alias("began"), ended.alias("ended"))
         .where("ended > began")
     )
 
@@ -130,13 +142,16 @@ def peak_concurrency(events: DataFrame, minutes: int = STUCK_MINUTES) -> DataFra
     )
 
 
-def unanswered_starts(events: DataFrame, log_end: Column, minutes: int = STUCK_MINUTES) -> DataFrame:
+def unanswered_starts(
+    events: DataFrame, log_end: Column, minutes: int = STUCK_MINUTES
+) -> DataFrame:
     """The starts whose deadline passed before `log_end` without a result for their task."""
     tasks, relevant = _per_task(events.where(is_kind("start", *RESULTS)), *FEED)
     deadline, answered_at = F.col("event_time") + clock.minutes(minutes), F.col("answered_at")
     return (
         tasks.scan(relevant, answered_at=min_after(F.when(is_kind(*RESULTS), F.col("event_time"))))
-        .where(is_kind("start") & (deadline < log_end) & (answered_at.isNull() | (answered_at > deadline)))
+        .where(is_kind("start") & (deadline < log_end))
+        .where(answered_at.isNull() | (answered_at > deadline))
         .select(
             F.col("event_seq").alias("start_seq"),
             "queue_id",
@@ -148,13 +163,14 @@ def unanswered_starts(events: DataFrame, log_end: Column, minutes: int = STUCK_M
 
 
 def failure_bursts(failures: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
-    """Chain each feed's distinct `failures` into bursts, as long as they are `gap_minutes` apart at most."""
+    """Chain each feed's distinct `failures` into bursts with gaps of `gap_minutes` at most."""
     time = F.col("event_time")
     failures = failures.select(*FEED, *EVENT_ORDER, "queue_id")
     feeds = OrderedGroups(failures, FEED, EVENT_ORDER)
     continues = time <= F.col("previous") + clock.minutes(gap_minutes)
     opened_at = F.when(continues, None).otherwise(time)
-    chained = feeds.scan(feeds.scan(failures, previous=max_before(time)), opened_before=max_before(opened_at))
+    spaced = feeds.scan(failures, previous=max_before(time))
+    chained = feeds.scan(spaced, opened_before=max_before(opened_at))
     return chained.groupBy(*FEED, F.coalesce(opened_at, "opened_before").alias("first_at")).agg(
         F.max(time).alias("last_at"),
         F.count("*").alias("n_failures"),
@@ -162,10 +178,13 @@ def failure_bursts(failures: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) ->
     )
 
 
-def sliding_counts(events: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
+def sliding_counts(
+    events: DataFrame, length: str = "15 minutes", slide: str = "5 minutes"
+) -> DataFrame:
     """Per market and sliding window, how many of the distinct `events` are of each counted kind."""
+    window_start = F.window("event_time", length, slide)["start"]
     return (
         events.where(is_kind(*THROUGHPUT_COUNTS.values()))
-        .groupBy(F.window("event_time", length, slide)["start"].alias("window_start"), "market_run_id")
+        .groupBy(window_start.alias("window_start"), "market_run_id")
         .agg(*[F.count_if(is_kind(kind)).alias(name) for name, kind in THROUGHPUT_COUNTS.items()])
     )

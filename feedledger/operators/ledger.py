@@ -22,7 +22,9 @@ from feedledger.policy import STUCK_MINUTES
 from feedledger.schemas import OUTCOME_ORDER, RUN_COLUMNS, TWIN_KEY
 
 
-def _apply(tasks: DataFrame, flag: str, condition: Column, change: lifecycle.Transition) -> DataFrame:
+def _apply(
+    tasks: DataFrame, flag: str, condition: Column, change: lifecycle.Transition
+) -> DataFrame:
     return tasks.withColumn(flag, condition).withColumns(only_if(F.col(flag), change))
 
 
@@ -32,13 +34,15 @@ def _with_listed(ledger: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
+    """The requests to `requeue`, to `reprioritize` or to `start`."""
     return requests.where(F.col("kind") == kind)
 
 
 def recover_stuck(ledger: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES) -> DataFrame:
     """Take back the tasks that a dead worker left running. Adds `recovered`."""
     now = moment(as_of)
-    return _apply(ledger, "recovered", lifecycle.is_stuck(now, minutes), lifecycle.recover(now, minutes))
+    stuck = lifecycle.is_stuck(now, minutes)
+    return _apply(ledger, "recovered", stuck, lifecycle.recover(now, minutes))
 
 
 def start_ready(ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -66,21 +70,24 @@ def mark_done(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def mark_failed_or_retry(ledger: DataFrame, outcomes: DataFrame, backoff: bool = True) -> DataFrame:
     """Record each task's latest failure, whatever its state. Adds `updated`."""
-    latest = last_per_key(label_outcomes(outcomes).where(~is_success()), ["queue_id"], OUTCOME_ORDER)
+    failures = label_outcomes(outcomes).where(~is_success())
+    latest = last_per_key(failures, ["queue_id"], OUTCOME_ORDER)
     failure = lifecycle.fail(F.col("finished_at"), F.col("error"), backoff)
     tasks = ledger.join(latest, "queue_id", "left")
-    return _apply(tasks, "updated", F.isnotnull("outcome"), failure).select(*ledger.columns, "updated")
+    updated = _apply(tasks, "updated", F.isnotnull("outcome"), failure)
+    return updated.select(*ledger.columns, "updated")
 
 
 def record_first_outcomes(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     """End each running task with its earliest outcome, if it has one. Adds `processed`."""
     earliest = first_per_key(label_outcomes(outcomes), ["queue_id"], OUTCOME_ORDER)
     processed, finished_at = F.col("processed"), F.col("finished_at")
+    success, failure = lifecycle.succeed(finished_at), lifecycle.fail(finished_at, F.col("error"))
     return (
         ledger.join(earliest, "queue_id", "left")
         .withColumn("processed", lifecycle.has_status("running") & F.isnotnull("outcome"))
-        .withColumns(only_if(processed & is_success(), lifecycle.succeed(finished_at)))
-        .withColumns(only_if(processed & ~is_success(), lifecycle.fail(finished_at, F.col("error"))))
+        .withColumns(only_if(processed & is_success(), success))
+        .withColumns(only_if(processed & ~is_success(), failure))
         .select(*ledger.columns, "processed")
     )
 
@@ -184,14 +191,17 @@ def requeue(ledger: DataFrame, ids: DataFrame) -> DataFrame:
 def requeue_receipts(requeued: DataFrame, ids: DataFrame) -> DataFrame:
     """One receipt per listed id, from the result of `requeue`. An unknown id is `not_found`."""
     receipt = F.coalesce("receipt", F.lit("not_found"))
-    reset = F.format_string("OK: queue_id %d reset from %s → pending", "queue_id", "previous_status")
+    reset = F.format_string(
+        "OK: queue_id %d reset from %s → pending", "queue_id", "previous_status"
+    )
     unknown = F.format_string("ERROR: queue_id %d not found", "queue_id")
     message = F.when(receipt == "ok", reset).when(receipt == "not_found", unknown)
     return (
         ids.select("queue_id")
         .distinct()
         .join(requeued.where(F.isnotnull("receipt")), "queue_id", "left")
-        .select("queue_id", receipt.alias("receipt"), message.alias("message"), "previous_status", *RUN_COLUMNS)
+        .withColumns({"receipt": receipt, "message": message})
+        .select("queue_id", "receipt", "message", "previous_status", *RUN_COLUMNS)
     )
 
 
@@ -211,9 +221,8 @@ def reprioritize(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 def refused_priority_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that `reprioritize` cannot follow, with a `refusal`."""
     known = ledger.select("queue_id", F.lit(True).alias("known"))
-    refusal = F.when(~lifecycle.is_known_priority(lifecycle.effective_priority()), "bad_priority").when(
-        F.isnull("known"), "not_found"
-    )
+    usable = lifecycle.is_known_priority(lifecycle.effective_priority())
+    refusal = F.when(~usable, "bad_priority").when(F.isnull("known"), "not_found")
     checked = lookup(requests, known, ["queue_id"], "left")
     return checked.select(*requests.columns, refusal.alias("refusal")).where(F.isnotnull("refusal"))
 
@@ -228,5 +237,6 @@ def apply_retry_budget(ledger: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     before = {"old_max_attempts": F.col("max_attempts"), "was_stranded": stranded}
-    budgeted = ledger.withColumns({**before, **lifecycle.reprioritize(lifecycle.effective_priority())})
+    budgets = lifecycle.reprioritize(lifecycle.effective_priority())
+    budgeted = ledger.withColumns({**before, **budgets})
     return budgeted.withColumn("effect", effect).drop("was_stranded")

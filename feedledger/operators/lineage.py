@@ -56,25 +56,26 @@ def task_coverage(facts: DataFrame, dimension: DataFrame, ledger: DataFrame) ->
     )
     queued = ledger.groupBy(*TWIN_KEY).agg(progress.alias("progress"))
     verdict = F.coalesce("obstacle", "progress", F.lit("never_queued"))
+    counts = [F.expr(f"sum(if(verdict = '{name}', count, 0)) AS {name}") for name in COVERAGE]
     return (
         wanted.join(queued, list(TWIN_KEY), "left")
+        .withColumn("verdict", verdict)
         .groupBy(*FEED)
-        .agg(
-            F.sum("count").alias("n_publications"),
-            *[F.sum(F.when(verdict == name, F.col("count")).otherwise(0)).alias(name) for name in COVERAGE],
-        )
+        .agg(F.sum("count").alias("n_publications"), *counts)
     )
 
 
-def publication_to_done_latency(facts: DataFrame, dimension: DataFrame, ledger: DataFrame) -> DataFrame:
+def publication_to_done_latency(
+    facts: DataFrame, dimension: DataFrame, ledger: DataFrame
+) -> DataFrame:
     """The time from a publication to its first finished task, split into loading and queueing."""
     by = ["market_run_id", "priority"]
     done = ledger.where(lifecycle.has_status("done") & F.isnotnull("completed_at"))
-    first_done = first_per_key(
-        done.select(*TWIN_KEY, *by, "completed_at", "queue_id"), TWIN_KEY, ["completed_at", "queue_id"]
-    )
+    finish_order = ["completed_at", "queue_id"]
+    first_done = first_per_key(done.select(*TWIN_KEY, *by, *finish_order), TWIN_KEY, finish_order)
     dated = _with_twin_keys(facts.where(F.isnotnull("publication_date")), dimension)
-    paired = lookup(dated.select("publication_id", "publication_date", *TWIN_KEY), first_done, TWIN_KEY)
+    sources = dated.select("publication_id", "publication_date", *TWIN_KEY)
+    paired = lookup(sources, first_done, TWIN_KEY)
 
     published = clock.to_utc(F.col("publication_date"))
     stored, completed = F.col("source_posted_at"), F.col("completed_at")

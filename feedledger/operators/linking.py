@@ -7,7 +7,7 @@ from feedledger.operators.staging import valid_rows
 from feedledger.plans.components import connected_components
 from feedledger.plans.joins import lookup, lookup_dimension
 from feedledger.plans.scratch import materialize
-from feedledger.schemas import NATURAL_KEY, STAGING_KEY
+from feedledger.schemas import NATURAL_KEY
 
 
 def linked_natural_keys(rows: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def linked_natural_keys(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """
     valid = valid_rows(rows)
     keys = materialize(valid.groupBy(*NATURAL_KEY).agg(F.min("seq").alias("node")))
-    uses = lookup_dimension(valid.select(*STAGING_KEY), keys, NATURAL_KEY).drop(*NATURAL_KEY).distinct()
+    uses = lookup_dimension(valid, keys, NATURAL_KEY).select("seq", "publication_id", "node")
     # Linking each key of an id to the id's least key connects them without listing their pairs.
-    shared_ids = (
+    shared_ids = materialize(
         uses.groupBy("publication_id")
-        .agg(F.min("node").alias("hub"), F.count("*").alias("n_keys"))
-        .where("n_keys > 1")
+        .agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+        .where("hub < last")
     )
     links = lookup(uses, shared_ids, ["publication_id"], like=rows)
     components = connected_components(links.select("node", "hub"))

@@ -44,4 +44,5 @@ def screen_active_twins(screened: DataFrame, ledger: DataFrame) -> DataFrame:
         .drop(*TWIN_KEY)
     )
     refusal = F.when(contends & F.isnull("wins"), "active_twin").otherwise(F.col("refusal"))
-    return lookup(screened, winners, ["queue_id"], "left").withColumn("refusal", refusal).drop("wins")
+    compared = lookup(screened, winners, ["queue_id"], "left")
+    return compared.withColumn("refusal", refusal).drop("wins")

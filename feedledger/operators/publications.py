@@ -23,11 +23,12 @@ def ingest_lag(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """How long publications took to be stored, per market and day, with exact percentiles."""
     by = ["market_run_id", "load_day"]
     timed = facts.dropna(subset=["publication_date", "posted_at"])
+    published = clock.to_utc(F.col("publication_date"))
     lags = with_members(timed, dimension, "market_run_id").select(
         "publication_id",
         "market_run_id",
         F.col("posted_at").cast("date").alias("load_day"),
-        clock.seconds_between(clock.to_utc(F.col("publication_date")), F.col("posted_at")).alias("lag"),
+        clock.seconds_between(published, F.col("posted_at")).alias("lag"),
     )
     return (
         with_ranks(lags, by, "lag", "publication_id")
@@ -165,7 +166,9 @@ def publication_id_gaps(facts: DataFrame, rows: DataFrame) -> DataFrame:
         .scan(ids, stored_before=max_before(stored_id))
         .where("stored_before IS NOT NULL AND (NOT stored OR publication_id > stored_before + 1)")
         .groupBy((F.col("stored_before") + 1).alias("first_id"))
-        .agg((F.max(stored_id) - 1).alias("last_id"), F.count_if(~F.col("stored")).alias("n_in_feed"))
+        .agg(
+            (F.max(stored_id) - 1).alias("last_id"), F.count_if(~F.col("stored")).alias("n_in_feed")
+        )
         .where(F.isnotnull("last_id"))
         .selectExpr("first_id", "last_id", "last_id - first_id + 1 AS n_missing", "n_in_feed")
     )

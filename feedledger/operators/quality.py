@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from feedledger.functions import lifecycle
 from feedledger.functions.parsing import parse
 from feedledger.functions.rules import all_present, broken_rules, null_rules
-from feedledger.operators.normalize import ALIASES, FEED_COLUMNS, TYPED_COLUMNS, canonicalize_columns
+from feedledger.operators.normalize import (
+    ALIASES,
+    FEED_COLUMNS,
+    TYPED_COLUMNS,
+    canonicalize_columns,
+)
 from feedledger.operators.staging import invalid_rows, valid_rows
-from feedledger.plans.joins import lookup
+from feedledger.plans.joins import lookup, lookup_dimension
 from feedledger.plans.ordered import group_min, max_before, scan
 from feedledger.plans.scratch import materialize
 from feedledger.policy import STATUSES
-from feedledger.schemas import NATURAL_KEY, TASK_LEDGER, TWIN_KEY
+from feedledger.schemas import FEED, NATURAL_KEY, TASK_LEDGER, TWIN_KEY
 
 
 def check_feed_constraints(rows: DataFrame) -> DataFrame:
@@ -47,7 +52,8 @@ def check_ledger_constraints(ledger: DataFrame) -> DataFrame:
     """One row per task id and broken rule, with how many rows break it. Takes either schema."""
     rules = {**null_rules(TASK_LEDGER.required), "bad_status": ~lifecycle.has_status(*STATUSES)}
     if "priority" in ledger.columns:
-        rules["bad_priority"] = F.isnull("priority") | ~lifecycle.is_known_priority(F.col("priority"))
+        priority = F.col("priority")
+        rules["bad_priority"] = priority.isNull() | ~lifecycle.is_known_priority(priority)
     # Every row counts towards `repeated_id`, which is only broken from the second row on.
     counted = broken_rules({**rules, "repeated_id": F.lit(True)})
     by_id = (
@@ -68,15 +74,44 @@ def check_ledger_constraints(ledger: DataFrame) -> DataFrame:
     return by_id.unionByName(twins)
 
 
+def check_member_settings(dimension: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per member and doubtful setting, with the number of publications that it affects.
+
+    `bad_priority` makes a load set the member's tasks aside. `blank_template` gives commands that
+    name no program. `no_template` marks a member that queues nothing, although it has a priority
+    or its feed has templates. With a `shared_command`, another report renders the same commands,
+    so that each can displace the other's tasks as twins.
+    """
+    command = ["sys_string", "market_run_id", "pubversion"]
+    configured = dimension.where(F.isnotnull("sys_string"))
+    feeds = configured.groupBy(*FEED).agg(F.count("*").alias("n_templates"))
+    commands = configured.groupBy(*command).agg(F.count_distinct("report_name").alias("n_reports"))
+    wants_template = F.isnotnull("priority") | F.isnotnull("n_templates")
+    rules = {
+        "bad_priority": ~lifecycle.is_known_priority(F.col("priority")),
+        "blank_template": F.trim("sys_string") == "",
+        "no_template": F.isnull("sys_string") & wants_template,
+        "shared_command": F.col("n_reports") > 1,
+    }
+    compared = lookup_dimension(dimension, feeds, FEED, "left")
+    return (
+        lookup_dimension(compared, commands, command, "left")
+        .select("xref_id", *FEED, F.explode(broken_rules(rules)).alias("rule"))
+        .join(facts.groupBy("xref_id").agg(F.count("*").alias("n_publications")), "xref_id", "left")
+        .fillna({"n_publications": 0})
+    )
+
+
 def header_drift(records: DataFrame) -> DataFrame:
     """Every header spelling seen, the column it maps to, and how often it collides with another."""
     lowered = F.lower("name")
-    spellings = {**{name: name for name in FEED_COLUMNS}, **{b: a for a, b in ALIASES.items()}}
-    column_of = F.create_map(*[F.lit(text) for pair in spellings.items() for text in pair])
-    collides = F.size(F.filter("header", lambda other: F.lower(other) == lowered)) > 1
+    spellings = [(text, name) for name in FEED_COLUMNS for text in {name, ALIASES.get(name, name)}]
+    column_of = F.create_map(*[F.lit(text) for pair in sorted(spellings) for text in pair])
+    collides = F.size("all_lowered") - F.size(F.array_remove("all_lowered", lowered)) > 1
     return (
         records.groupBy("header", "posted_at")
         .count()
+        .withColumn("all_lowered", F.expr("transform(header, name -> lower(name))"))
         .withColumn("name", F.explode(F.array_distinct("header")))
         .groupBy("name")
         .agg(

@@ -118,7 +118,9 @@ def report_reliability(ledger: DataFrame) -> DataFrame:
             F.count_if(F.col("attempt_count") > 1).alias("n_retried"),
             clock.mean_seconds(lifecycle.known_runtime()).alias("avg_runtime_secs"),
         )
-        .withColumn("rate_4w", F.sum("n_failed").over(four_weeks) / F.sum("n_finished").over(four_weeks))
+        .withColumn(
+            "rate_4w", F.sum("n_failed").over(four_weeks) / F.sum("n_finished").over(four_weeks)
+        )
     )
 
 

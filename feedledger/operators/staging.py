@@ -19,10 +19,12 @@ def is_valid() -> Column:
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
+    """The rows that can be loaded."""
     return rows.where(is_valid())
 
 
 def invalid_rows(rows: DataFrame) -> DataFrame:
+    """The rows that cannot be loaded, with their `broken_rules`."""
     return rows.where(~is_valid()).withColumn("broken_rules", broken_rules(null_rules(STAGING_KEY)))
 
 
@@ -44,12 +46,13 @@ def first_deliveries(rows: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER) ->
 
 
 def rows_of_unknown_keys(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The valid rows whose natural key has no member."""
     known = dimension.select(*NATURAL_KEY)
     return lookup_dimension(valid_rows(rows), known, NATURAL_KEY, "left_anti")
 
 
 def new_dimension_members(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The natural keys that the dimension lacks, with when they appeared and how much they bring."""
+    """The natural keys that the dimension lacks, when they appeared and how much they bring."""
     return (
         rows_of_unknown_keys(rows, dimension)
         .groupBy(*NATURAL_KEY)
@@ -72,7 +75,9 @@ def as_members(keys: DataFrame, used_ids: DataFrame, max_rows: int | None = None
     """Turn distinct natural keys into members that nobody has configured yet."""
     settings = REPORT_XREF.pick("sys_string", "priority")
     unset = {name: F.lit(None).cast(kind) for name, kind in settings.items()}
-    return with_fresh_ids(keys, NATURAL_KEY, "xref_id", used_ids, max_rows).withColumns(unset)
+    # A subquery is only run if there are new keys, which few loads bring.
+    last_id = used_ids.agg(F.max("xref_id")).scalar()
+    return with_fresh_ids(keys, NATURAL_KEY, "xref_id", last_id, max_rows).withColumns(unset)
 
 
 def resolve_dimension_keys(rows: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -55,10 +55,12 @@ def candidate_tasks(
 
 
 def accepted(candidates: DataFrame) -> DataFrame:
+    """The `candidate_tasks` that can be queued."""
     return candidates.where(F.isnull("refusal")).drop("refusal")
 
 
 def refused(candidates: DataFrame) -> DataFrame:
+    """The `candidate_tasks` that cannot be queued, with their `refusal`."""
     return candidates.where(F.isnotnull("refusal")).select(*TASK_COLUMNS, "refusal")
 
 
@@ -82,8 +84,8 @@ def never_queued_commands(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def as_pending(
-    tasks: DataFrame, ledger: DataFrame, queued_at: Column, max_rows: int | None = None
+    tasks: DataFrame, last_id: Column, queued_at: Column, max_rows: int | None = None
 ) -> DataFrame:
-    """Turn tasks with distinct twin keys into rows for `ledger`, under ids it has not used."""
-    numbered = with_fresh_ids(tasks, ["publication_id"], "queue_id", ledger, max_rows)
+    """Turn tasks of different publications into rows of the ledger, with ids above `last_id`."""
+    numbered = with_fresh_ids(tasks, ["publication_id"], "queue_id", last_id, max_rows)
     return numbered.withColumns(lifecycle.enqueue(queued_at))

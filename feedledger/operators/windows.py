@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedledger import policy
 from feedledger.functions import clock
 from feedledger.operators.staging import with_members
-from feedledger.schemas import FEED
+from feedledger.schemas import FEED, WINDOW
 
 
 def mark_behind(newest: Column, as_of: datetime) -> Column:
@@ -51,11 +51,14 @@ def request_windows(
     facts: DataFrame, dimension: DataFrame, as_of: datetime, zone: str = policy.FEED_ZONE
 ) -> DataFrame:
     """Each feed's own high-water mark, and the window to ask for next."""
-    marks = newest_per_feed(facts, dimension).withColumn("mark", mark_behind(F.col("newest"), as_of))
-    return with_next_window(marks, as_of, zone).select(*FEED, "mark", "startdatetime", "enddatetime")
+    newest = newest_per_feed(facts, dimension)
+    marks = newest.withColumn("mark", mark_behind(F.col("newest"), as_of))
+    return with_next_window(marks, as_of, zone).select(*FEED, "mark", *WINDOW)
 
 
-def backfill_windows(facts: DataFrame, dimension: DataFrame, zone: str = policy.FEED_ZONE) -> DataFrame:
+def backfill_windows(
+    facts: DataFrame, dimension: DataFrame, zone: str = policy.FEED_ZONE
+) -> DataFrame:
     """One window for each run of days that is missing inside a feed's history."""
     dated = facts.select("xref_id", F.col("publication_date").cast("date").alias("day")).dropna()
     # One row per feed and day, so the calendar bounds each window partition.

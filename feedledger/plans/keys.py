@@ -54,13 +54,9 @@ def _aggregate_with_row(
 
 
 def with_fresh_ids(
-    rows: DataFrame,
-    key: Sequence[str],
-    column: str,
-    used: DataFrame,
-    max_rows: int | None = None,
+    rows: DataFrame, key: Sequence[str], column: str, above: Column, max_rows: int | None = None
 ) -> DataFrame:
-    """Add `column`: unique ids above every value that it has in `used`.
+    """Add `column`: unique, positive ids greater than `above`, which may be null.
 
     Rows are numbered by key within n hash buckets, each of which takes every n-th id. So retried
     tasks and repeated runs hand out the same ids, without a global order. A small load gets
@@ -69,7 +65,7 @@ def with_fresh_ids(
     """
     n_buckets = (rows.count() if max_rows is None else max_rows) // ROWS_PER_ID_BUCKET + 1
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
-    highest = F.greatest(used.agg(F.max(column)).scalar(), F.lit(0))
+    highest = F.greatest(above, F.lit(0))
     return (
         rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)))
         .withColumn("_place", place)

@@ -30,6 +30,7 @@ class Measure:
     scope: Literal["before", "after", "all"]
 
     def frame(self, by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """The window that holds the rows in scope."""
         # Spark computes growing frames in one pass, so "after" is "before" in reverse order.
         direction = F.desc if self.scope == "after" else F.asc
         end = Window.unboundedFollowing if self.scope == "all" else -1
@@ -42,10 +43,12 @@ def _add(left: Column, right: Column) -> Column:
 
 
 def sum_before(value: Column) -> Measure:
+    """The sum over the earlier rows of the group; 0 if there are none."""
     return Measure(value, F.sum, _add, "before")
 
 
 def count_before(condition: Column | None = None) -> Measure:
+    """How many earlier rows the group has, or how many of them meet `condition`."""
     return sum_before(F.lit(1) if condition is None else condition.cast("int"))
 
 
@@ -55,14 +58,17 @@ def group_sum(value: Column) -> Measure:
 
 
 def group_min(value: Column) -> Measure:
+    """The least value in the whole group."""
     return Measure(value, F.min, F.least, "all")
 
 
 def max_before(value: Column) -> Measure:
+    """The greatest value in the earlier rows of the group."""
     return Measure(value, F.max, F.greatest, "before")
 
 
 def min_after(value: Column) -> Measure:
+    """The least value in the later rows of the group."""
     return Measure(value, F.min, F.least, "after")
 
 
@@ -148,7 +154,9 @@ class OrderedGroups:
         return per_slice.withColumns(from_others).select(slice_key, *from_others)
 
 
-def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
     """`OrderedGroups.scan` for rows that are cheap to read and can serve as their own sample."""
     return OrderedGroups(rows, by, order).scan(rows, **measures)
 

@@ -22,6 +22,7 @@ HOT_SAMPLES = SAMPLES_PER_TASK // 2
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share a shuffle's rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -41,6 +42,7 @@ def draw_sample(values: DataFrame, *shown: Column) -> list[Row]:
 
 
 def key_hash(key: Sequence[str]) -> Column:
+    """A short stand-in for a key. Keys that collide are merely split together."""
     return F.expr(_hash_sql(key))
 
 
@@ -50,6 +52,7 @@ def hot_hashes(sampled: Iterable[int]) -> dict[int, int]:
 
 
 def has_hash_in(key: Sequence[str], hashes: Iterable[int]) -> Column:
+    """True for the rows whose `key_hash` is one of `hashes`."""
     return F.expr(f"{_hash_sql(key)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 

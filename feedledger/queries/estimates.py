@@ -29,19 +29,26 @@ def approx_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_runtime_quantiles(read(spark, data_dir, TASK_LEDGER))
 
 
-def predict_task_failure(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def predict_task_failure(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """How likely each later task is to need a retry or to fail."""
     return tasks.predict_task_failure(read(spark, data_dir, TASK_LEDGER), cutoff)
 
 
-def predict_task_runtime(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def predict_task_runtime(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """How long each later task is likely to run."""
     return tasks.predict_task_runtime(read(spark, data_dir, TASK_LEDGER), cutoff)
 
 
-def forecast_publication_volume(spark: SparkSession, data_dir: str, first_day: date = FORECAST_START) -> DataFrame:
+def forecast_publication_volume(
+    spark: SparkSession, data_dir: str, first_day: date = FORECAST_START
+) -> DataFrame:
     """Each market's daily number of publications, four weeks ahead."""
-    return volume.forecast_publication_volume(*read_all(spark, data_dir, PUBLICATIONS, REPORT_XREF), first_day)
+    facts, dimension = read_all(spark, data_dir, PUBLICATIONS, REPORT_XREF)
+    return volume.forecast_publication_volume(facts, dimension, first_day)
 
 
 def cluster_task_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,33 +21,41 @@ REPLAY_STEPS_SQL = f"""
         SELECT DISTINCT queue_id, 1 AS n, NULL::BIGINT AS event_seq, NULL::TEXT AS transition,
             NULL::TIMESTAMP AS valid_from, 'before the log' AS reason, 0 AS version,
             NULL::TEXT AS status, 0 AS attempt_count, 0 AS priority, NULL::TIMESTAMP AS queued_at,
-            NULL::TIMESTAMP AS started_at, NULL::TIMESTAMP AS completed_at, NULL::TEXT AS last_error,
+            NULL::TIMESTAMP AS started_at, NULL::TIMESTAMP AS completed_at,
+            NULL::TEXT AS last_error,
             NULL::TIMESTAMP AS rescrape_target_time
         FROM task_events
         UNION ALL
         SELECT queue_id, n + (NOT stuck)::INT, seq, coalesce(move, kind), time, refusal,
             version + (move IS NOT NULL)::INT,
-            CASE WHEN move IN ('enqueue', 'requeue') THEN 'pending' WHEN move = 'start' THEN 'running'
-                WHEN move = 'succeed' THEN 'done' WHEN move IN ('fail', 'recover') THEN {sql.GIVEN_BACK}
+            CASE WHEN move IN ('enqueue', 'requeue') THEN 'pending'
+                WHEN move = 'start' THEN 'running'
+                WHEN move = 'succeed' THEN 'done'
+                WHEN move IN ('fail', 'recover') THEN {sql.GIVEN_BACK}
                 ELSE status END,
-            CASE move WHEN 'start' THEN attempt_count + 1 WHEN 'requeue' THEN 0 ELSE attempt_count END,
+            CASE move WHEN 'start' THEN attempt_count + 1
+                WHEN 'requeue' THEN 0 ELSE attempt_count END,
             if(move IN ('enqueue', 'reprioritize'), asked, priority),
             if(move = 'enqueue', time, queued_at),
             CASE WHEN move = 'start' THEN time WHEN move IN ('fail', 'recover', 'requeue') THEN NULL
                 ELSE started_at END,
             CASE move WHEN 'succeed' THEN time WHEN 'requeue' THEN NULL ELSE completed_at END,
-            CASE move WHEN 'fail' THEN left(error, 2000) WHEN 'recover' THEN {sql.recovery_note("time")}
+            CASE move WHEN 'fail' THEN left(error, 2000)
+                WHEN 'recover' THEN {sql.recovery_note("time")}
                 WHEN 'requeue' THEN NULL ELSE last_error END,
             if(move = 'fail', time + {sql.BACKOFF}, rescrape_target_time)
         FROM (
             SELECT *, {sql.BUDGET} AS max_attempts,
-                coalesce(status = 'running' AND started_at + INTERVAL 10 MINUTE < event_time, false) AS stuck,
+                coalesce(status = 'running' AND started_at + INTERVAL 10 MINUTE < event_time, false)
+                    AS stuck,
                 if(stuck, started_at + INTERVAL 10 MINUTE, event_time) AS time,
                 CASE WHEN stuck THEN NULL
                     WHEN kind IS NULL THEN 'after the log'
-                    WHEN kind NOT IN ('enqueue', 'start', 'succeed', 'fail', 'requeue', 'reprioritize')
+                    WHEN kind NOT IN ('enqueue', 'start', 'succeed', 'fail', 'requeue',
+                    'reprioritize')
                         THEN 'unknown_kind'
-                    WHEN kind IN ('enqueue', 'reprioritize') AND asked NOT IN (1, 2, 3) THEN 'bad_priority'
+                    WHEN kind IN ('enqueue', 'reprioritize') AND asked NOT IN (1, 2, 3)
+                        THEN 'bad_priority'
                     WHEN kind = 'enqueue' THEN if(status IS NULL, NULL, 'already_enqueued')
                     WHEN status IS NULL THEN 'no_task'
                     WHEN kind <> 'start' THEN NULL
@@ -62,7 +70,8 @@ REPLAY_STEPS_SQL = f"""
 
 def task_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full history of every task, as versions with validity times."""
-    rebuilt = new_warehouse(spark, data_dir).run(queue.rebuild_history, read(spark, data_dir, TASK_EVENTS))
+    log = read(spark, data_dir, TASK_EVENTS)
+    rebuilt = new_warehouse(spark, data_dir).run(queue.rebuild_history, log)
     return rebuilt.written(replay.TASK_HISTORY)
 
 
@@ -87,14 +96,18 @@ ILLEGAL_TASK_EVENTS_SQL = f"""
 
 def queue_depth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tasks were pending, running, done and failed, hour by hour."""
-    return replay.queue_depth_timeline(replay.task_state_history(read(spark, data_dir, TASK_EVENTS)))
+    history = replay.task_state_history(read(spark, data_dir, TASK_EVENTS))
+    return replay.queue_depth_timeline(history)
 
 
 QUEUE_DEPTH_TIMELINE_SQL = f"""
     WITH history AS MATERIALIZED ({TASK_STATE_HISTORY_SQL}),
-    hours AS (SELECT date_trunc('hour', valid_from) AS hour_start, count(*) AS n_transitions FROM history GROUP BY 1)
+    hours AS (
+        SELECT date_trunc('hour', valid_from) AS hour_start, count(*) AS n_transitions
+        FROM history GROUP BY 1)
     SELECT hour_start, n_transitions,
-        count(*) FILTER (status = 'pending') AS pending, count(*) FILTER (status = 'running') AS running,
+        count(*) FILTER (status = 'pending') AS pending,
+        count(*) FILTER (status = 'running') AS running,
         count(*) FILTER (status = 'done') AS done, count(*) FILTER (status = 'failed') AS failed
     FROM hours JOIN history ON valid_from < hour_start + INTERVAL 1 HOUR
         AND coalesce(valid_to, 'infinity') >= hour_start + INTERVAL 1 HOUR
@@ -117,7 +130,8 @@ TASK_ATTEMPTS_SQL = f"""
                 OVER (PARTITION BY queue_id ORDER BY event_time, event_seq) AS next
         FROM lives WHERE kind IN ('start', 'succeed', 'fail'))
     SELECT event_seq AS start_seq, queue_id,
-        row_number() OVER (PARTITION BY queue_id, life ORDER BY event_time, event_seq)::INT AS attempt_no,
+        row_number()
+            OVER (PARTITION BY queue_id, life ORDER BY event_time, event_seq)::INT AS attempt_no,
         event_time AS started_at, if(next.kind <> 'start', next.kind, 'none') AS result,
         if(result <> 'none', next.time, NULL) AS ended_at,
         (epoch_us(ended_at) - epoch_us(event_time)) / 1e6 AS runtime_secs,
@@ -133,7 +147,8 @@ def retry_success_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETRY_SUCCESS_BY_ATTEMPT_SQL = f"""
     SELECT market_run_id, attempt_no, count(*) AS n_starts,
-        count(*) FILTER (result = 'succeed') AS n_succeeded, count(*) FILTER (result = 'fail') AS n_failed,
+        count(*) FILTER (result = 'succeed') AS n_succeeded,
+        count(*) FILTER (result = 'fail') AS n_failed,
         count(*) FILTER (result = 'none') AS n_unanswered, n_succeeded / n_starts AS success_rate,
         sum(n_succeeded) OVER (PARTITION BY market_run_id ORDER BY attempt_no)
             / nullif(sum(n_succeeded) OVER (PARTITION BY market_run_id), 0) AS cumulative_share
@@ -150,7 +165,8 @@ PEAK_CONCURRENCY_SQL = f"""
     WITH runs AS (
         SELECT event_seq, event_time AS began, least(event_time + INTERVAL 10 MINUTE,
             lead(event_time) OVER (PARTITION BY queue_id ORDER BY event_time, event_seq)) AS ended
-        FROM {sql.EVENTS} WHERE kind IN ('start', 'succeed', 'fail') QUALIFY kind = 'start' AND ended > began),
+        FROM {sql.EVENTS}
+        WHERE kind IN ('start', 'succeed', 'fail') QUALIFY kind = 'start' AND ended > began),
     counted AS (
         SELECT a.*, count(*) AS running
         FROM runs a JOIN runs b ON b.began <= a.began AND b.ended > a.began GROUP BY ALL)

@@ -15,14 +15,17 @@ EXPORT_TIME = datetime(2024, 1, 31)
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of the export, with its declared schema."""
     return read_table(spark, table, table_path(data_dir, table))
 
 
 def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Several tables of the export, in the order given."""
     return [read(spark, data_dir, table) for table in tables]
 
 
 def stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of the export as a stream of its files."""
     return stream_table(spark, table, table_path(data_dir, table))
 
 

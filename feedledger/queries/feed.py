@@ -14,12 +14,15 @@ def canonicalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("seq", *normalize.FEED_COLUMNS)
 
 
-CANONICALIZE_COLUMNS_SQL = f"SELECT seq, {sql.KEY}, publication_id, {sql.VALUES} FROM {sql.TEXT_RECORDS}"
+CANONICALIZE_COLUMNS_SQL = f"""
+    SELECT seq, {sql.KEY}, publication_id, {sql.VALUES} FROM {sql.TEXT_RECORDS}
+"""
 
 
 def normalize_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text records as typed rows, with null for whatever does not fit."""
-    return normalize.normalize_publications(read(spark, data_dir, FEED_RECORDS)).select(*FEED_ROWS.columns)
+    records = normalize.normalize_publications(read(spark, data_dir, FEED_RECORDS))
+    return records.select(*FEED_ROWS.columns)
 
 
 NORMALIZE_PUBLICATIONS_SQL = f"SELECT * EXCLUDE (header, cells) FROM {sql.TYPED_RECORDS}"
@@ -52,7 +55,9 @@ COERCION_PROFILE_SQL = " UNION ALL ".join(
         count(*) FILTER (missing) AS n_missing, count(typed) AS n_parsed,
         count(*) FILTER (NOT missing AND typed IS NULL) AS n_unparsed,
         min({name}) FILTER (NOT missing AND typed IS NULL) AS example
-    FROM (SELECT *, coalesce({name}, '') IN ('', 'NULL') AS missing, {typed} AS typed FROM {sql.TEXT_RECORDS})
+    FROM (
+        SELECT *, coalesce({name}, '') IN ('', 'NULL') AS missing, {typed} AS typed
+        FROM {sql.TEXT_RECORDS})
     GROUP BY load_day
     """
     for name, typed in sql.TYPED.items()
@@ -74,7 +79,8 @@ CHECK_FEED_CONSTRAINTS_SQL = f"""
     QUALIFY seq > min(seq) OVER (PARTITION BY posted_at, publication_id, {sql.KEY})
     UNION ALL
     SELECT seq, 'id_under_second_key', posted_at FROM {sql.VALID_ROWS}
-    QUALIFY [{sql.KEY}] <> first([{sql.KEY}]) OVER (PARTITION BY posted_at, publication_id ORDER BY seq)
+    QUALIFY [{sql.KEY}] <> first([{sql.KEY}])
+        OVER (PARTITION BY posted_at, publication_id ORDER BY seq)
 """
 
 
@@ -94,7 +100,8 @@ def new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEW_DIMENSION_MEMBERS_SQL = f"""
-    SELECT {sql.KEY}, min(posted_at) AS first_posted_at, count(DISTINCT publication_id) AS n_publications
+    SELECT {sql.KEY}, min(posted_at) AS first_posted_at,
+        count(DISTINCT publication_id) AS n_publications
     FROM {sql.VALID_ROWS} ANTI JOIN report_xref USING ({sql.KEY}) GROUP BY ALL
 """
 
@@ -138,7 +145,8 @@ LATE_PUBLICATIONS_SQL = f"""
     WITH firsts AS {sql.FIRST_DELIVERIES},
     marked AS (
         SELECT publication_id, report_name, market_run_id, posted_at, publication_date,
-            (SELECT max(publication_date) FROM firsts WHERE posted_at < f.posted_at) AS newest_before
+            (SELECT max(publication_date) FROM firsts WHERE posted_at < f.posted_at)
+                AS newest_before
         FROM firsts f)
     SELECT *, (epoch_us(newest_before) - epoch_us(publication_date)) / 6e7 AS minutes_behind
     FROM marked WHERE minutes_behind > 120
@@ -152,15 +160,19 @@ def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOOKBACK_TRADEOFF_SQL = f"""
     WITH dated AS (
-        SELECT *, row_number() OVER (PARTITION BY publication_id ORDER BY posted_at, seq) = 1 AS is_first
+        SELECT *, row_number()
+            OVER (PARTITION BY publication_id ORDER BY posted_at, seq) = 1 AS is_first
         FROM {sql.VALID_ROWS} WHERE publication_date IS NOT NULL),
     marked AS (
         SELECT *,
-            (SELECT max(publication_date) FROM dated WHERE is_first AND posted_at < d.posted_at) AS newest
+            (SELECT max(publication_date) FROM dated WHERE is_first AND posted_at < d.posted_at)
+                AS newest
         FROM dated d),
     tried AS (
-        SELECT *, coalesce(publication_date >= newest - to_minutes(lookback_minutes), true) AS inside
-        FROM unnest([0, 30, 60, 120, 240, 720, 1440]) choices(lookback_minutes) LEFT JOIN marked ON true)
+        SELECT *, coalesce(publication_date >= newest - to_minutes(lookback_minutes), true)
+            AS inside
+        FROM unnest([0, 30, 60, 120, 240, 720, 1440]) choices(lookback_minutes)
+            LEFT JOIN marked ON true)
     SELECT lookback_minutes, count(*) FILTER (is_first AND inside) AS caught,
         count(*) FILTER (is_first AND NOT inside) AS missed,
         count(*) FILTER (NOT is_first AND inside) AS repeats_fetched
@@ -170,11 +182,13 @@ LOOKBACK_TRADEOFF_SQL = f"""
 
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how what was delivered compares with what is stored."""
-    return deliveries.reconcile_feed_with_store(*read_all(spark, data_dir, FEED_ROWS, PUBLICATIONS, REPORT_XREF))
+    rows, facts, dimension = read_all(spark, data_dir, FEED_ROWS, PUBLICATIONS, REPORT_XREF)
+    return deliveries.reconcile_feed_with_store(rows, facts, dimension)
 
 
 RECONCILE_FEED_WITH_STORE_SQL = f"""
-    WITH sent AS (SELECT *, [{sql.KEY}] AS key, row({sql.VALUES}) AS content FROM {sql.FIRST_DELIVERIES}),
+    WITH sent AS (
+        SELECT *, [{sql.KEY}] AS key, row({sql.VALUES}) AS content FROM {sql.FIRST_DELIVERIES}),
     kept AS (
         SELECT publication_id, xref_id, [{sql.KEY}] AS key, row({sql.VALUES}) AS content
         FROM publications LEFT JOIN report_xref USING (xref_id)),
@@ -197,12 +211,16 @@ def linked_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINKED_NATURAL_KEYS_SQL = f"""
     WITH RECURSIVE keys AS (SELECT {sql.KEY}, min(seq) AS node FROM {sql.VALID_ROWS} GROUP BY ALL),
-    uses AS (SELECT DISTINCT publication_id, node FROM {sql.VALID_ROWS} JOIN keys USING ({sql.KEY})),
-    links AS (SELECT DISTINCT a.node AS reached, b.node AS next FROM uses a JOIN uses b USING (publication_id)),
+    uses AS (
+        SELECT DISTINCT publication_id, node FROM {sql.VALID_ROWS} JOIN keys USING ({sql.KEY})),
+    links AS (
+        SELECT DISTINCT a.node AS reached, b.node AS next
+        FROM uses a JOIN uses b USING (publication_id)),
     reach AS (
         SELECT node, node AS reached FROM keys
         UNION SELECT node, next FROM reach JOIN links USING (reached))
-    SELECT {sql.KEY}, group_seq, count(*) OVER linked AS group_size, sys_string IS NOT NULL AS has_template,
+    SELECT {sql.KEY}, group_seq, count(*) OVER linked AS group_size,
+        sys_string IS NOT NULL AS has_template,
         count(sys_string) OVER linked > 0 AS group_has_template
     FROM keys JOIN (SELECT node, min(reached) AS group_seq FROM reach GROUP BY node) USING (node)
         LEFT JOIN report_xref USING ({sql.KEY})

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.jobs import download, ingest, load, queue
-from feedledger.operators import tasks
-from feedledger.plans.scratch import scratch_path
+from feedledger.operators import screening, tasks
+from feedledger.plans.scratch import materialize, scratch_path
 from feedledger.queries import shared_sql as sql
 from feedledger.queries.export import EXPORT_TIME, new_landing_folder, new_warehouse, read, read_all
 from feedledger.schemas import (
@@ -17,30 +17,41 @@ from feedledger.schemas import (
     FEED_ROWS,
     LEGACY_LEDGER,
     PUBLICATIONS,
+    RECORD_ORDER,
     REPORT_XREF,
     SLOT,
     STORED_TABLES,
     TASK_LEDGER,
     TWIN_KEY,
 )
+from feedledger.sources.archives import scan_archives
 from feedledger.sources.fetch import recorded_source
 
-_NEW_TASK = ("queue_id", *TWIN_KEY, *FEED, *SLOT, "status", "attempt_count", "max_attempts", "queued_at")
+_NEW_TASK = (
+    "queue_id",
+    *TWIN_KEY,
+    *FEED,
+    *SLOT,
+    "status",
+    "attempt_count",
+    "max_attempts",
+    "queued_at",
+)
 
 
 def fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded window again, from the recording, into a landing folder."""
     recording = read(spark, data_dir, FEED_ARCHIVES)
-    fetched = new_warehouse(spark, data_dir).run(
-        download.fetch_windows, recording, recorded_source(recording), scratch_path(spark, "landing")
-    )
+    source, landing = recorded_source(recording), scratch_path(spark, "landing")
+    fetched = new_warehouse(spark, data_dir).run(download.fetch_windows, recording, source, landing)
     return fetched.written(download.FETCH_LOG)
 
 
 FETCH_WINDOWS_SQL = """
     SELECT DISTINCT ON (startdatetime, enddatetime) startdatetime, enddatetime, http_status,
         CASE WHEN http_status >= 400 THEN 'http_error'
-            WHEN http_status IS NULL OR content IS NULL THEN 'no_response' ELSE 'saved' END AS outcome,
+            WHEN http_status IS NULL OR content IS NULL
+                THEN 'no_response' ELSE 'saved' END AS outcome,
         if(outcome = 'saved', octet_length(content), NULL) AS n_bytes,
         if(outcome = 'saved', sha256(content), NULL) AS sha256
     FROM feed_archives ORDER BY posted_at DESC, archive_id DESC
@@ -49,7 +60,8 @@ FETCH_WINDOWS_SQL = """
 
 def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records of all readable archives, with their headers and their order."""
-    unpacked = new_warehouse(spark, data_dir).run(download.unpack_archives, new_landing_folder(spark, data_dir))
+    folder = new_landing_folder(spark, data_dir)
+    unpacked = new_warehouse(spark, data_dir).run(download.unpack_archives, folder)
     return unpacked.written(download.ARCHIVE_RECORDS).drop("posted_at")
 
 
@@ -60,6 +72,14 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.written(ingest.ARCHIVE_LOG).drop("posted_at", "reason")
 
 
+def skipped_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that a load skips, why, and how much of their window no other one covers."""
+    downloads = read(spark, data_dir, FEED_ARCHIVES)
+    screened = screening.screen_archives(scan_archives(downloads)).select(*RECORD_ORDER, "reason")
+    log = screening.verdicts(materialize(screened), "archive_id", RECORD_ORDER)
+    return screening.skipped_downloads(downloads, log)
+
+
 def ingest_cycle(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Poll the delivered rows once from the stored high-water mark. Returns the new facts."""
     warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
@@ -72,7 +92,8 @@ INGEST_CYCLE_SQL = f"""
         SELECT DISTINCT ON (publication_id) r.* REPLACE ({sql.NOW} AS posted_at)
         FROM {sql.VALID_ROWS} r ANTI JOIN publications USING (publication_id)
         WHERE publication_date < TIMESTAMP '2024-01-31' AND publication_date >= coalesce(
-            (SELECT date_trunc('minute', max(publication_date)) - INTERVAL 2 HOUR FROM publications),
+            (SELECT date_trunc('minute', max(publication_date)) - INTERVAL 2 HOUR
+            FROM publications),
             TIMESTAMP '2024-01-29 23:00')
         ORDER BY r.posted_at, seq)
     SELECT publication_id, {sql.KEY}, {sql.VALUES}, new_member, t.sys_string, t.priority
@@ -90,16 +111,20 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_WITH_QUARANTINE_SQL = f"""
-    WITH checked AS (SELECT *, {sql.IS_VALID} AND len(cells) <= len(header) AS valid FROM {sql.TYPED_RECORDS}),
+    WITH checked AS (
+        SELECT *, {sql.IS_VALID} AND len(cells) <= len(header) AS valid FROM {sql.TYPED_RECORDS}),
     sorted AS (
         SELECT checked.*,
             CASE WHEN NOT valid THEN 'quarantined'
-                WHEN publication_id IN (SELECT publication_id FROM publications) THEN 'already_stored'
-                WHEN row_number() OVER (PARTITION BY valid, publication_id ORDER BY posted_at, seq) > 1
+                WHEN publication_id IN (SELECT publication_id FROM publications)
+                    THEN 'already_stored'
+                WHEN row_number()
+                    OVER (PARTITION BY valid, publication_id ORDER BY posted_at, seq) > 1
                     THEN 'repeat'
                 ELSE 'loaded' END AS disposition,
             valid AND xref_id IS NULL
-                AND row_number() OVER (PARTITION BY valid, {sql.KEY} ORDER BY posted_at, seq) = 1 AS founder
+                AND row_number()
+                    OVER (PARTITION BY valid, {sql.KEY} ORDER BY posted_at, seq) = 1 AS founder
         FROM checked LEFT JOIN report_xref USING ({sql.KEY})),
     facts AS (FROM sorted WHERE disposition = 'loaded')
     SELECT seq, sorted.publication_id, sorted.disposition, sorted.founder AS new_member, sys_string
@@ -107,6 +132,36 @@ INGEST_WITH_QUARANTINE_SQL = f"""
 """
 
 
+def ingest_whole_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the text records, each batch whole or not at all, and report what each batch added."""
+    warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
+    loaded = warehouse.run(ingest.ingest_whole_batches, read(spark, data_dir, FEED_RECORDS))
+    return loaded.written(ingest.BATCH_LOG).drop("reason")
+
+
+INGEST_WHOLE_BATCHES_SQL = f"""
+    WITH records AS (
+        SELECT *, bool_and({sql.IS_VALID} AND len(cells) <= len(header))
+            OVER (PARTITION BY posted_at) AS sound
+        FROM {sql.TYPED_RECORDS}),
+    staged AS (SELECT DISTINCT posted_at, {sql.KEY}, publication_id FROM records WHERE sound),
+    members AS (
+        SELECT min(posted_at) AS posted_at
+        FROM staged ANTI JOIN report_xref USING ({sql.KEY}) GROUP BY {sql.KEY}),
+    facts AS (
+        SELECT DISTINCT ON (publication_id) *
+        FROM records ANTI JOIN publications USING (publication_id)
+        WHERE sound ORDER BY posted_at, seq),
+    tasks AS {sql.enqueued_for("facts")}
+    SELECT posted_at, if(sound, 'loaded', 'rejected') AS outcome, count(*) AS fetched,
+        (SELECT count(*) FROM staged WHERE posted_at = r.posted_at) AS staged,
+        (SELECT count(*) FROM members WHERE posted_at = r.posted_at) AS new_members,
+        (SELECT count(*) FROM facts WHERE posted_at = r.posted_at) AS new_facts,
+        (SELECT count(*) FROM tasks WHERE posted_at = r.posted_at) AS enqueued
+    FROM records r GROUP BY posted_at, sound
+"""
+
+
 def legacy_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load as the older loader does, keying tasks by publication time. Returns the new tasks."""
     warehouse = new_warehouse(spark, data_dir, REPORT_XREF, PUBLICATIONS, LEGACY_LEDGER)
@@ -129,12 +184,17 @@ LEGACY_INGEST_SQL = f"""
 """
 
 
-def ingest_to_work_list(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def ingest_to_work_list(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Load the feed, sweep, and list everything that is then ready, in claim order."""
     warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
     listed = warehouse.run(queue.ingest_to_work_list, read(spark, data_dir, FEED_ROWS), as_of)
     return listed.written(queue.WORK_LIST).selectExpr(
-        "claim_order", "origin", "if(origin = 'new', NULL, queue_id) AS existing_id", *queue.WORK_LIST.columns[2:]
+        "claim_order",
+        "origin",
+        "if(origin = 'new', NULL, queue_id) AS existing_id",
+        *queue.WORK_LIST.columns[2:],
     )
 
 
@@ -146,14 +206,16 @@ INGEST_TO_WORK_LIST_SQL = f"""
         UNION ALL
         SELECT 'new', NULL, sys_string, source_posted_at, priority, posted_at, 0, {sql.BUDGET}
         FROM {sql.enqueued_for(sql.UNSTORED_DELIVERIES)})
-    SELECT row_number() OVER (ORDER BY priority, queued_at, existing_id NULLS LAST, sys_string) AS claim_order, *
+    SELECT row_number()
+        OVER (ORDER BY priority, queued_at, existing_id NULLS LAST, sys_string) AS claim_order, *
     FROM ready
 """
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unknown natural keys to the dimension. Returns all members, old and new."""
-    upserted = new_warehouse(spark, data_dir, REPORT_XREF).run(load.add_members, read(spark, data_dir, FEED_ROWS))
+    warehouse = new_warehouse(spark, data_dir, REPORT_XREF)
+    upserted = warehouse.run(load.add_members, read(spark, data_dir, FEED_ROWS))
     old = read(spark, data_dir, REPORT_XREF).withColumn("existing_id", F.col("xref_id"))
     members = old.unionByName(upserted.written(REPORT_XREF), allowMissingColumns=True)
     return members.select("xref_id", "existing_id", *REPORT_XREF.columns[1:])
@@ -178,7 +240,8 @@ INSERT_NEW_FACTS_SQL = f"""
     SELECT *, false AS is_new FROM publications
     UNION ALL (
         SELECT DISTINCT ON (publication_id) publication_id, xref_id, {sql.VALUES}, posted_at, true
-        FROM {sql.VALID_ROWS} JOIN report_xref USING ({sql.KEY}) ANTI JOIN publications USING (publication_id)
+        FROM {sql.VALID_ROWS} JOIN report_xref USING ({sql.KEY})
+            ANTI JOIN publications USING (publication_id)
         ORDER BY posted_at, seq)
 """
 
@@ -186,7 +249,8 @@ INSERT_NEW_FACTS_SQL = f"""
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit table: per batch, the rows fetched, refused, staged, added and enqueued."""
     warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
-    return warehouse.run(ingest.audit_batches, read(spark, data_dir, FEED_ROWS)).written(ingest.BATCH_AUDIT)
+    audited = warehouse.run(ingest.audit_batches, read(spark, data_dir, FEED_ROWS))
+    return audited.written(ingest.BATCH_AUDIT)
 
 
 BATCH_METRICS_SQL = f"""
@@ -219,7 +283,7 @@ DERIVE_TASKS_SQL = f"""
 
 
 def enqueue_tasks(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
-    """Queue the tasks of all stored publications that have no active twin. Returns the new tasks."""
+    """Queue the tasks of all stored publications, but for active twins. Returns the new tasks."""
     enqueued = new_warehouse(spark, data_dir, *STORED_TABLES).run(load.enqueue_tasks, as_of)
     return enqueued.written(TASK_LEDGER).select(*_NEW_TASK, "priority")
 
@@ -227,16 +291,25 @@ def enqueue_tasks(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_T
 # Without `queue_id`, which may be any value above the old ones.
 ENQUEUE_TASKS_SQL = f"""
     SELECT sys_string, source_posted_at, report_name, market_run_id, opr_dt, opr_hr, opr_interval,
-        'pending' AS status, 0 AS attempt_count, {sql.BUDGET} AS max_attempts, {sql.NOW} AS queued_at, priority
+        'pending' AS status, 0 AS attempt_count, {sql.BUDGET} AS max_attempts,
+        {sql.NOW} AS queued_at, priority
     FROM {sql.enqueued_for(sql.STORED)}
 """
 
 
-def backfill_missing_tasks(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def backfill_missing_tasks(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Queue the work that publications never got because their template came later."""
-    backfilled = new_warehouse(spark, data_dir, *STORED_TABLES).run(load.backfill_missing_tasks, as_of)
+    warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
+    backfilled = warehouse.run(load.backfill_missing_tasks, as_of)
     return backfilled.written(TASK_LEDGER).select(
-        "sys_string", "publication_id", "n_publications", "source_posted_at", "priority", "max_attempts"
+        "sys_string",
+        "publication_id",
+        "n_publications",
+        "source_posted_at",
+        "priority",
+        "max_attempts",
     )
 
 

@@ -32,7 +32,9 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_counts(read(spark, data_dir, TASK_LEDGER))
 
 
-STATUS_COUNTS_SQL = "SELECT status, count(*) AS n FROM task_ledger WHERE status <> 'done' GROUP BY ALL"
+STATUS_COUNTS_SQL = """
+    SELECT status, count(*) AS n FROM task_ledger WHERE status <> 'done' GROUP BY ALL
+"""
 
 
 def stuck_report(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
@@ -99,7 +101,9 @@ NEXT_TASKS_MARKET_FIRST_SQL = """
 """
 
 
-def backlog_positions(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def backlog_positions(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Every ready task's place in the claim order, and the wait to expect."""
     return backlog.backlog_positions(read(spark, data_dir, TASK_LEDGER), as_of)
 
@@ -251,6 +255,7 @@ CHECK_LEDGER_CONSTRAINTS_SQL = f"""
                 OVER (PARTITION BY source_table, sys_string, source_posted_at) > 1 AS active_twin
         FROM tasks)
     SELECT source_table, queue_id, rule, count(*) AS n_rows
-    FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (source_table, queue_id)) INTO NAME rule VALUE broken)
+    FROM (
+        UNPIVOT checked ON COLUMNS(* EXCLUDE (source_table, queue_id)) INTO NAME rule VALUE broken)
     WHERE broken GROUP BY ALL
 """

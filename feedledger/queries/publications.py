@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedledger.operators import lineage, publications, windows
+from feedledger.operators import lineage, publications, quality, windows
 from feedledger.queries import shared_sql as sql
 from feedledger.queries.export import EXPORT_TIME, read, read_all
 from feedledger.schemas import FEED_ROWS, PUBLICATIONS, REPORT_XREF, TASK_LEDGER
@@ -43,12 +43,15 @@ def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKFILL_WINDOWS_SQL = f"""
-    WITH days AS (SELECT DISTINCT report_name, market_run_id, publication_date::DATE AS day FROM {sql.STORED}),
+    WITH days AS (
+        SELECT DISTINCT report_name, market_run_id, publication_date::DATE AS day
+        FROM {sql.STORED}),
     holes AS (
         SELECT report_name, market_run_id, a.day + 1 AS first_day, min(b.day) AS resumes
         FROM days a JOIN days b USING (report_name, market_run_id) WHERE b.day > a.day GROUP BY ALL)
     SELECT report_name, market_run_id, first_day, (resumes - first_day)::INT AS n_days,
-        {sql.window_bound("first_day")} AS startdatetime, {sql.window_bound("resumes")} AS enddatetime
+        {sql.window_bound("first_day")} AS startdatetime,
+        {sql.window_bound("resumes")} AS enddatetime
     FROM holes WHERE n_days > 0
 """
 
@@ -60,8 +63,11 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_LAG_SQL = f"""
     SELECT market_run_id, posted_at::DATE AS load_day, count(*) AS n,
-        {sql.at_rank("secs", 50)} AS p50_secs, {sql.at_rank("secs", 95)} AS p95_secs, max(secs) AS max_secs
-    FROM (SELECT *, (epoch_us(posted_at) - epoch_us({sql.PUBLISHED_UTC})) / 1e6 AS secs FROM {sql.STORED})
+        {sql.at_rank("secs", 50)} AS p50_secs, {sql.at_rank("secs", 95)} AS p95_secs,
+        max(secs) AS max_secs
+    FROM (
+        SELECT *, (epoch_us(posted_at) - epoch_us({sql.PUBLISHED_UTC})) / 1e6 AS secs
+        FROM {sql.STORED})
     WHERE secs IS NOT NULL GROUP BY 1, 2
 """
 
@@ -94,7 +100,8 @@ def missing_operating_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_OPERATING_HOURS_SQL = f"""
     WITH present AS (
         SELECT report_name, market_run_id, opr_dt, opr_hr,
-            24 + {sql.hours_behind_utc("(opr_dt + 1)")} - {sql.hours_behind_utc("opr_dt")} AS hours_in_day
+            24 + {sql.hours_behind_utc("(opr_dt + 1)")} - {sql.hours_behind_utc("opr_dt")}
+                AS hours_in_day
         FROM {sql.STORED} WHERE opr_dt IS NOT NULL AND opr_hr BETWEEN 1 AND hours_in_day),
     absent AS (
         SELECT * REPLACE (unnest(generate_series(1, hours_in_day))::INT AS opr_hr) FROM present
@@ -102,7 +109,8 @@ MISSING_OPERATING_HOURS_SQL = f"""
     runs AS (
         SELECT *, opr_hr - row_number() OVER day AS run
         FROM absent WINDOW day AS (PARTITION BY report_name, market_run_id, opr_dt ORDER BY opr_hr))
-    SELECT report_name, market_run_id, opr_dt, min(opr_hr) AS first_hr, max(opr_hr) AS last_hr, hours_in_day
+    SELECT report_name, market_run_id, opr_dt, min(opr_hr) AS first_hr, max(opr_hr) AS last_hr,
+        hours_in_day
     FROM runs GROUP BY report_name, market_run_id, opr_dt, hours_in_day, run
 """
 
@@ -118,7 +126,8 @@ LATEST_PUBLICATION_PER_SLOT_SQL = f"""
         count(*) OVER slot AS n_publications, count(DISTINCT pubversion) OVER slot AS n_versions
     FROM {sql.STORED} WHERE opr_dt IS NOT NULL
     WINDOW slot AS (PARTITION BY report_name, market_run_id, opr_dt, opr_hr, opr_interval)
-    QUALIFY row_number() OVER (slot ORDER BY publication_date DESC NULLS LAST, publication_id DESC) = 1
+    QUALIFY row_number()
+        OVER (slot ORDER BY publication_date DESC NULLS LAST, publication_id DESC) = 1
 """
 
 
@@ -153,6 +162,32 @@ PUBLICATION_ID_GAPS_SQL = """
 """
 
 
+def check_member_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-set templates and priorities that lose work, and how much they affect."""
+    return quality.check_member_settings(*read_all(spark, data_dir, REPORT_XREF, PUBLICATIONS))
+
+
+CHECK_MEMBER_SETTINGS_SQL = """
+    WITH checked AS (
+        SELECT xref_id, report_name, market_run_id,
+            (SELECT count(*) FROM publications WHERE xref_id = m.xref_id) AS n_publications,
+            priority NOT BETWEEN 1 AND 3 AS bad_priority,
+            trim(sys_string, ' ') = '' AS blank_template,
+            sys_string IS NULL AND (priority IS NOT NULL OR EXISTS (
+                FROM report_xref WHERE sys_string IS NOT NULL
+                    AND report_name = m.report_name AND market_run_id = m.market_run_id))
+                AS no_template,
+            EXISTS (
+                FROM report_xref WHERE report_name <> m.report_name AND sys_string = m.sys_string
+                    AND market_run_id = m.market_run_id AND pubversion = m.pubversion)
+                AS shared_command
+        FROM report_xref m)
+    SELECT * EXCLUDE (broken) FROM checked
+        UNPIVOT (broken FOR rule IN (bad_priority, blank_template, no_template, shared_command))
+    WHERE broken
+"""
+
+
 def task_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how many publications led to finished work, and why the others did not."""
     return lineage.task_coverage(*read_all(spark, data_dir, *_FACTS, TASK_LEDGER))
@@ -168,11 +203,13 @@ TASK_COVERAGE_SQL = f"""
             WHEN list_contains(states, 'done') THEN 5
             WHEN list_has_any(states, ['pending', 'running']) THEN 6 ELSE 7 END AS verdict
         FROM {sql.with_commands(sql.STORED)} LEFT JOIN (
-            SELECT sys_string, source_posted_at, list(status) AS states FROM task_ledger GROUP BY ALL)
+            SELECT sys_string, source_posted_at, list(status) AS states
+            FROM task_ledger GROUP BY ALL)
             USING (sys_string, source_posted_at))
     SELECT report_name, market_run_id, count(*) AS n_publications,
         count(*) FILTER (verdict = 1) AS no_template, count(*) FILTER (verdict = 2) AS incomplete,
-        count(*) FILTER (verdict = 3) AS bad_priority, count(*) FILTER (verdict = 4) AS never_queued,
+        count(*) FILTER (verdict = 3) AS bad_priority,
+        count(*) FILTER (verdict = 4) AS never_queued,
         count(*) FILTER (verdict = 5) AS done, count(*) FILTER (verdict = 6) AS active,
         count(*) FILTER (verdict = 7) AS failed
     FROM sorted GROUP BY ALL
@@ -188,7 +225,8 @@ TASK_LINEAGE_SQL = f"""
     SELECT DISTINCT ON (queue_id) queue_id, t.status,
         count(publication_id) OVER (PARTITION BY queue_id) AS n_sources,
         publication_id, xref_id, publication_date
-    FROM task_ledger t LEFT JOIN {sql.with_commands(sql.STORED)} USING (sys_string, source_posted_at)
+    FROM task_ledger t
+        LEFT JOIN {sql.with_commands(sql.STORED)} USING (sys_string, source_posted_at)
     ORDER BY publication_id
 """
 

@@ -5,7 +5,9 @@ KEY = "report_name, status, feed_section, market_run_id, pubversion"
 VALUES = "publication_date, opr_dt, opr_hr, opr_interval"
 RUN_COLUMNS = "status, attempt_count, started_at, completed_at, last_error, rescrape_target_time"
 
-IS_VALID = "(report_name || status || feed_section || market_run_id || pubversion || publication_id IS NOT NULL)"
+IS_VALID = """(
+    report_name || status || feed_section || market_run_id || pubversion || publication_id
+    IS NOT NULL)"""
 IS_ACTIVE = "status IN ('pending', 'running')"
 IS_READY = f"""(status = 'pending' AND attempt_count < max_attempts
     AND coalesce(rescrape_target_time < {NOW}, true))"""
@@ -17,7 +19,8 @@ RUNTIME = "((epoch_us(completed_at) - epoch_us(started_at)) / 1e6)"
 KNOWN_RUNTIME = f"if(status = 'done' AND completed_at >= started_at, {RUNTIME}, NULL)"
 
 VALID_ROWS = f"(FROM feed_rows WHERE {IS_VALID})"
-FIRST_DELIVERIES = f"(SELECT DISTINCT ON (publication_id) * FROM {VALID_ROWS} ORDER BY posted_at, seq)"
+FIRST_DELIVERIES = f"""(
+    SELECT DISTINCT ON (publication_id) * FROM {VALID_ROWS} ORDER BY posted_at, seq)"""
 UNSTORED_DELIVERIES = f"(FROM {FIRST_DELIVERIES} ANTI JOIN publications USING (publication_id))"
 STORED = f"(SELECT p.*, {KEY} FROM publications p JOIN report_xref USING (xref_id))"
 ACTIVE_TASKS = f"(FROM task_ledger WHERE {IS_ACTIVE})"
@@ -29,14 +32,17 @@ OUTCOMES = r"""(
             WHEN exit_code = 0 THEN 'success' ELSE 'exit' END AS outcome,
         CASE outcome WHEN 'timeout' THEN 'Timed out after 300s' WHEN 'exception' THEN exception_text
             WHEN 'exit' THEN 'exit=' || coalesce(exit_code::TEXT, 'None') || ' | stderr=' || left(
-                regexp_replace(coalesce(stderr, ''), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 500)
+                regexp_replace(
+                    coalesce(stderr, ''), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 500)
         END AS error
     FROM run_outcomes)"""
 
 
 def recovery_note(at: str) -> str:
+    """The audit text of a task that is recovered `at` a time."""
     return f"""'Recovered by stuck-job sweep at ' || strftime({at}, '%Y-%m-%d %H:%M:%S')
-        || ' after 10 min threshold (was running since ' || strftime(started_at, '%Y-%m-%d %H:%M:%S')
+        || ' after 10 min threshold (was running since '
+        || strftime(started_at, '%Y-%m-%d %H:%M:%S')
         || ', attempt ' || attempt_count || '/' || max_attempts || '). Prior error: '
         || coalesce(last_error, 'none')"""
 
@@ -52,11 +58,13 @@ SWEPT_LEDGER = f"""(
 def with_commands(facts: str) -> str:
     """`facts`, which have their natural key, with their command and whether they yield a task."""
     return f"""(
-        SELECT *, coalesce(sys_string || posted_at IS NOT NULL AND priority BETWEEN 1 AND 3, false) AS yields
+        SELECT *, coalesce(sys_string || posted_at IS NOT NULL AND priority BETWEEN 1 AND 3, false)
+            AS yields
         FROM (
             SELECT f.*, x.xref_id IS NULL AS new_member, x.sys_string AS template,
                 x.sys_string || ' -m ' || market_run_id || ' -d ' || strftime(opr_dt, '%Y-%m-%d')
-                    || ' -r ' || opr_hr || ' -i ' || opr_interval || ' -v ' || pubversion AS sys_string,
+                    || ' -r ' || opr_hr || ' -i ' || opr_interval || ' -v ' || pubversion
+                        AS sys_string,
                 posted_at AS source_posted_at, coalesce(x.priority, 3) AS priority
             FROM {facts} f LEFT JOIN report_xref x USING ({KEY})))"""
 
@@ -81,11 +89,14 @@ def hours_behind_utc(local: str) -> str:
 
 
 def window_bound(local: str) -> str:
+    """A wall-clock time of the feed as a request bound."""
     return f"strftime({local}, '%Y%m%dT%H:%M') || '-0' || {hours_behind_utc(local)} || '00'"
 
 
 def at_rank(value: str, percent: int) -> str:
-    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[(count({value}) * {percent} + 99) // 100]"
+    """An aggregate: the value at ascending rank ceil(percent / 100 * n)."""
+    rank = f"(count({value}) * {percent} + 99) // 100"
+    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[{rank}]"
 
 
 PUBLISHED_UTC = f"(publication_date + to_hours({hours_behind_utc('publication_date')}))"
@@ -109,6 +120,7 @@ def _time(name: str, shape: str, formats: list[str]) -> str:
     return f"if(regexp_full_match({name}, '{shape}') AND year({parsed}) > 0, {parsed}, NULL)"
 
 
+_OPERATING_DAY = _time("opr_dt", r"\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4}", ["%Y-%m-%d", "%m/%d/%Y"])
 TYPED = {
     "publication_id": _integer("publication_id", "BIGINT"),
     "publication_date": _time(
@@ -116,11 +128,12 @@ TYPED = {
         r"\d{4}-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?|\d\d?/\d\d?/\d{4} \d\d?:\d\d?",
         ["%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y %H:%M"],
     ),
-    "opr_dt": _time("opr_dt", r"\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4}", ["%Y-%m-%d", "%m/%d/%Y"]) + "::DATE",
+    "opr_dt": f"{_OPERATING_DAY}::DATE",
     "opr_hr": _integer("opr_hr", "INT"),
     "opr_interval": _integer("opr_interval", "INT"),
 }
-TEXT_RECORDS = f"(SELECT *, {', '.join(map(_picked, [*KEY.split(', '), *TYPED]))} FROM feed_records)"
+TEXT_RECORDS = f"""(
+    SELECT *, {", ".join(map(_picked, [*KEY.split(", "), *TYPED]))} FROM feed_records)"""
 TYPED_RECORDS = f"""(
     SELECT * REPLACE ({", ".join(f"{value} AS {name}" for name, value in TYPED.items())})
     FROM {TEXT_RECORDS})"""

@@ -1,6 +1,8 @@
 """The streaming services, run until they have worked off the export. Each returns its table."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,22 @@ from feedledger.schemas import (
     STORED_TABLES,
     TASK_EVENTS,
     TASK_LEDGER,
+    Table,
 )
 from feedledger.session import BULK_LISTING, overridden
+from feedledger.sources.warehouse import Warehouse
 from feedledger.streaming import feed, monitors, tasks
 
 
+def _serve(
+    spark: SparkSession, data_dir: str, service: Callable, source: Table, *stored: Table
+) -> Warehouse:
+    """A new warehouse that starts with `stored`, after `service` has worked off `source`."""
+    warehouse = new_warehouse(spark, data_dir, *stored)
+    service(stream(spark, data_dir, source), warehouse, every=None).awaitTermination()
+    return warehouse
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader as a service over the downloaded archives. Returns the new facts."""
     warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
@@ -35,8 +48,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publication exactly once, however late or undated it is."""
-    warehouse = new_warehouse(spark, data_dir)
-    feed.stream_first_deliveries(stream(spark, data_dir, FEED_ROWS), warehouse, every=None).awaitTermination()
+    warehouse = _serve(spark, data_dir, feed.stream_first_deliveries, FEED_ROWS)
     return warehouse.read(feed.FIRST_DELIVERIES)
 
 
@@ -47,16 +59,16 @@ STREAM_FIRST_DELIVERIES_SQL = f"""
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated deliveries without their repeats, remembering only recent ids."""
-    warehouse = new_warehouse(spark, data_dir)
-    feed.stream_dedup(stream(spark, data_dir, FEED_ROWS), warehouse, every=None).awaitTermination()
+    warehouse = _serve(spark, data_dir, feed.stream_dedup, FEED_ROWS)
     return warehouse.read(feed.DEDUPED_ROWS)
 
 
-def stream_high_water_marks(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def stream_high_water_marks(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Each feed's high-water mark, from the stored facts and the stream of deliveries."""
-    warehouse = new_warehouse(spark, data_dir, REPORT_XREF, PUBLICATIONS)
-    rows = stream(spark, data_dir, FEED_ROWS)
-    feed.stream_high_water_marks(rows, warehouse, as_of, every=None).awaitTermination()
+    service = partial(feed.stream_high_water_marks, as_of=as_of)
+    warehouse = _serve(spark, data_dir, service, FEED_ROWS, REPORT_XREF, PUBLICATIONS)
     return warehouse.read(feed.FEED_MARKS)
 
 
@@ -64,15 +76,16 @@ STREAM_HIGH_WATER_MARKS_SQL = f"""
     SELECT report_name, market_run_id, max(publication_date) AS newest,
         coalesce(newest - INTERVAL 1 HOUR, TIMESTAMP '2024-01-30') AS mark,
         count(seq) AS n_streamed, max(posted_at) FILTER (seq IS NOT NULL) AS last_posted_at
-    FROM (FROM {sql.VALID_ROWS} UNION ALL BY NAME FROM report_xref LEFT JOIN publications USING (xref_id))
+    FROM (
+        FROM {sql.VALID_ROWS} UNION ALL BY NAME
+        FROM report_xref LEFT JOIN publications USING (xref_id))
     GROUP BY 1, 2
 """
 
 
 def stream_task_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's current state, from the stream of its events."""
-    warehouse = new_warehouse(spark, data_dir)
-    tasks.stream_task_state(stream(spark, data_dir, TASK_EVENTS), warehouse, every=None).awaitTermination()
+    warehouse = _serve(spark, data_dir, tasks.stream_task_state, TASK_EVENTS)
     return warehouse.read(TASK_STATES)
 
 
@@ -84,8 +97,7 @@ STREAM_TASK_STATE_SQL = f"""
 
 def stream_apply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task table after the stream of worker results, with each task's number of results."""
-    warehouse = new_warehouse(spark, data_dir, TASK_LEDGER)
-    tasks.stream_apply_outcomes(stream(spark, data_dir, RUN_OUTCOMES), warehouse, every=None).awaitTermination()
+    warehouse = _serve(spark, data_dir, tasks.stream_apply_outcomes, RUN_OUTCOMES, TASK_LEDGER)
     counts = warehouse.read(tasks.OUTCOME_JOURNAL).groupBy("queue_id").count()
     return (
         warehouse.read(TASK_LEDGER)
@@ -102,7 +114,8 @@ STREAM_APPLY_OUTCOMES_SQL = f"""
     steps AS (
         SELECT queue_id, 0::BIGINT AS n_outcomes, {sql.RUN_COLUMNS}, max_attempts FROM task_ledger
         UNION ALL
-        SELECT queue_id, n, if(ok, 'done', {sql.GIVEN_BACK}), attempt_count, if(ok, started_at, NULL),
+        SELECT queue_id, n, if(ok, 'done', {sql.GIVEN_BACK}), attempt_count,
+            if(ok, started_at, NULL),
             if(ok, finished_at, completed_at), if(ok, last_error, left(error, 2000)),
             if(ok, rescrape_target_time, finished_at + {sql.BACKOFF}), max_attempts
         FROM steps JOIN numbered USING (queue_id) WHERE n = n_outcomes + 1)
@@ -112,8 +125,7 @@ STREAM_APPLY_OUTCOMES_SQL = f"""
 
 def stream_stuck_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every start that gets no result within ten minutes."""
-    warehouse = new_warehouse(spark, data_dir)
-    monitors.stream_stuck_alerts(stream(spark, data_dir, TASK_EVENTS), warehouse, every=None).awaitTermination()
+    warehouse = _serve(spark, data_dir, monitors.stream_stuck_alerts, TASK_EVENTS)
     return monitors.standing_alerts(warehouse)
 
 
@@ -131,13 +143,13 @@ STREAM_STUCK_ALERTS_SQL = f"""
 
 def stream_queue_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's arrivals, completions and failure rate per sliding quarter hour."""
-    warehouse = new_warehouse(spark, data_dir)
-    monitors.stream_queue_throughput(stream(spark, data_dir, TASK_EVENTS), warehouse, every=None).awaitTermination()
+    warehouse = _serve(spark, data_dir, monitors.stream_queue_throughput, TASK_EVENTS)
     return warehouse.read(monitors.QUEUE_THROUGHPUT)
 
 
 STREAM_QUEUE_THROUGHPUT_SQL = f"""
-    SELECT time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(back) AS window_start, market_run_id,
+    SELECT time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(back) AS window_start,
+        market_run_id,
         count(*) FILTER (kind = 'enqueue') AS enqueued, count(*) FILTER (kind = 'start') AS started,
         count(*) FILTER (kind = 'succeed') AS succeeded, count(*) FILTER (kind = 'fail') AS failed,
         failed / nullif(succeeded + failed, 0) AS failure_rate
@@ -148,8 +160,7 @@ STREAM_QUEUE_THROUGHPUT_SQL = f"""
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents in which a feed failed at least three times in close succession."""
-    warehouse = new_warehouse(spark, data_dir)
-    monitors.stream_failure_bursts(stream(spark, data_dir, TASK_EVENTS), warehouse, every=None).awaitTermination()
+    warehouse = _serve(spark, data_dir, monitors.stream_failure_bursts, TASK_EVENTS)
     return monitors.incidents(warehouse)
 
 
@@ -159,7 +170,8 @@ STREAM_FAILURE_BURSTS_SQL = f"""
         FROM {sql.EVENTS} WHERE kind = 'fail'
         WINDOW feed AS (PARTITION BY report_name, market_run_id ORDER BY event_time)),
     chained AS (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY report_name, market_run_id ORDER BY event_time) AS burst
+        SELECT *, count(*) FILTER (opens)
+            OVER (PARTITION BY report_name, market_run_id ORDER BY event_time) AS burst
         FROM failures)
     SELECT report_name, market_run_id, min(event_time) AS first_at, max(event_time) AS last_at,
         count(*) AS n_failures, count(DISTINCT queue_id) AS n_tasks

@@ -43,12 +43,14 @@ RECOVER_STUCK_SQL = f"SELECT queue_id, recovered, {sql.RUN_COLUMNS} FROM {sql.SW
 
 def mark_running(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Start the requested tasks that are ready."""
-    tasks = _next_ledger(spark, data_dir, queue.mark_running, _requests(spark, data_dir, "start"), as_of)
+    requests = _requests(spark, data_dir, "start")
+    tasks = _next_ledger(spark, data_dir, queue.mark_running, requests, as_of)
     return tasks.select("queue_id", "started", *RUN_COLUMNS)
 
 
 _STARTED = f"""* REPLACE (if(started, 'running', status) AS status,
-    attempt_count + started::INT AS attempt_count, if(started, {sql.NOW}, started_at) AS started_at)"""
+    attempt_count + started::INT AS attempt_count,
+    if(started, {sql.NOW}, started_at) AS started_at)"""
 
 MARK_RUNNING_SQL = f"""
     SELECT {_STARTED} FROM (
@@ -86,7 +88,8 @@ MARK_DONE_SQL = f"""
 
 def mark_failed_or_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the reported failures, with backoff for the tasks that have attempts left."""
-    tasks = _next_ledger(spark, data_dir, queue.mark_failed_or_retry, read(spark, data_dir, RUN_OUTCOMES))
+    reported = read(spark, data_dir, RUN_OUTCOMES)
+    tasks = _next_ledger(spark, data_dir, queue.mark_failed_or_retry, reported)
     return tasks.select("queue_id", "updated", *RUN_COLUMNS)
 
 
@@ -119,7 +122,8 @@ REQUEUE_TASKS_SQL = f"""
             ELSE 'ok' END AS receipt
         FROM listed LEFT JOIN task_ledger t USING (queue_id))
     SELECT queue_id, receipt,
-        CASE receipt WHEN 'ok' THEN 'OK: queue_id ' || queue_id || ' reset from ' || status || ' → pending'
+        CASE receipt
+            WHEN 'ok' THEN 'OK: queue_id ' || queue_id || ' reset from ' || status || ' → pending'
             WHEN 'not_found' THEN 'ERROR: queue_id ' || queue_id || ' not found' END AS message,
         status AS previous_status, if(receipt = 'ok', 'pending', status) AS status,
         if(receipt = 'ok', 0, attempt_count) AS attempt_count,
@@ -140,7 +144,8 @@ def reprioritize_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPRIORITIZE_TASKS_SQL = f"""
     WITH winners AS (
-        SELECT DISTINCT ON (queue_id) queue_id, coalesce(priority, 3) AS wanted, {sql.BUDGET} AS budget
+        SELECT DISTINCT ON (queue_id) queue_id, coalesce(priority, 3) AS wanted,
+            {sql.BUDGET} AS budget
         FROM task_requests WHERE kind = 'reprioritize' AND wanted BETWEEN 1 AND 3
         ORDER BY requested_at DESC, request_id DESC)
     SELECT queue_id, wanted IS NOT NULL AS updated, coalesce(wanted, priority) AS priority,
@@ -151,7 +156,7 @@ REPRIORITIZE_TASKS_SQL = f"""
 
 
 def apply_retry_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring every budget in line with its priority. Also offers the rule as SQL's `retry_budget`."""
+    """Bring every budget in line with its priority. SQL users get the rule as `retry_budget`."""
     register_functions(spark)
     tasks = _next_ledger(spark, data_dir, queue.apply_retry_budget)
     return tasks.select("queue_id", "priority", "old_max_attempts", "max_attempts", "effect")
@@ -159,8 +164,10 @@ def apply_retry_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPLY_RETRY_BUDGET_SQL = f"""
     SELECT queue_id, priority, old AS old_max_attempts, budget AS max_attempts,
-        CASE WHEN status = 'pending' AND attempt_count >= old AND attempt_count < budget THEN 'freed'
-            WHEN status = 'pending' AND attempt_count < old AND attempt_count >= budget THEN 'stranded'
+        CASE WHEN status = 'pending' AND attempt_count >= old AND attempt_count < budget
+            THEN 'freed'
+            WHEN status = 'pending' AND attempt_count < old AND attempt_count >= budget
+                THEN 'stranded'
             WHEN old <> budget THEN 'changed' ELSE 'same' END AS effect
     FROM (SELECT *, max_attempts AS old, {sql.BUDGET} AS budget FROM task_ledger)
 """
@@ -168,20 +175,25 @@ APPLY_RETRY_BUDGET_SQL = f"""
 
 def drain_cycle(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """One worker cycle: sweep, start the ready tasks, and record the reported results."""
-    tasks = _next_ledger(spark, data_dir, queue.drain_cycle, read(spark, data_dir, RUN_OUTCOMES), as_of)
+    reported = read(spark, data_dir, RUN_OUTCOMES)
+    tasks = _next_ledger(spark, data_dir, queue.drain_cycle, reported, as_of)
     return tasks.select("queue_id", "recovered", "started", *RUN_COLUMNS)
 
 
 DRAIN_CYCLE_SQL = f"""
-    WITH tasks AS (SELECT {_STARTED} FROM (SELECT *, {sql.IS_READY} AS started FROM {sql.SWEPT_LEDGER}))
+    WITH tasks AS (
+        SELECT {_STARTED} FROM (SELECT *, {sql.IS_READY} AS started FROM {sql.SWEPT_LEDGER}))
     SELECT tasks.queue_id, recovered, started, {_AFTER_OUTCOME}
     FROM tasks LEFT JOIN (
-        SELECT DISTINCT ON (queue_id) * FROM {sql.OUTCOMES} ORDER BY finished_at, outcome_id) earliest
+        SELECT DISTINCT ON (queue_id) *
+        FROM {sql.OUTCOMES} ORDER BY finished_at, outcome_id) earliest
         ON earliest.queue_id = if(status = 'running', tasks.queue_id, NULL)
 """
 
 
-def legacy_drain_cycle(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+def legacy_drain_cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
     """Drain the queue without backoff, as the older worker does. Returns the tasks that waited."""
     reported = read(spark, data_dir, RUN_OUTCOMES)
     return (

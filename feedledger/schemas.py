@@ -12,6 +12,8 @@ STAGING_KEY = (*NATURAL_KEY, "publication_id")
 FEED = ("report_name", "market_run_id")
 SLOT = ("opr_dt", "opr_hr", "opr_interval")
 PUBLISHED_VALUES = ("publication_date", *SLOT)
+WINDOW = ("startdatetime", "enddatetime")
+# Tasks that are equal in these columns are twins, of which only one may be active.
 TWIN_KEY = ("sys_string", "source_posted_at")
 # The columns that a task's runs change.
 RUN_COLUMNS = (
@@ -24,6 +26,7 @@ RUN_COLUMNS = (
 )
 
 ARRIVAL_ORDER = ("posted_at", "seq")
+RECORD_ORDER = ("posted_at", "archive_id", "entry_index", "record_index")
 EVENT_ORDER = ("event_time", "event_seq")
 OUTCOME_ORDER = ("finished_at", "outcome_id")
 
@@ -43,10 +46,12 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the columns, in order."""
         return list(self.types)
 
     @property
     def ddl(self) -> str:
+        """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
     def pick(self, *names: str) -> dict[str, str]:
@@ -54,6 +59,7 @@ class Table:
         return {name: self.types[name] for name in names}
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """A frame without rows, which the optimizer removes from joins and unions."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
 
@@ -110,7 +116,12 @@ FEED_ROWS = Table(
 
 REPORT_XREF = Table(
     "report_xref",
-    {"xref_id": "bigint", **FEED_ROWS.pick(*NATURAL_KEY), "sys_string": "string", "priority": "int"},
+    {
+        "xref_id": "bigint",
+        **FEED_ROWS.pick(*NATURAL_KEY),
+        "sys_string": "string",
+        "priority": "int",
+    },
     key=("xref_id",),
     required=NATURAL_KEY,
 )

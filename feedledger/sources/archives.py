@@ -22,12 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedledger.functions import clock
 from feedledger.plans.joins import planned_bytes
-from feedledger.plans.skew import shuffle_partitions
 from feedledger.sources.files import Folder, TaskFolder
 from feedledger.sources.tables import file_stream
 
 FIRST_HTTP_ERROR = 400
-RECORD_ORDER = ("posted_at", "archive_id", "entry_index", "record_index")
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"/(\d{4}-\d\d-\d\dT\d{6}(?:\.\d+)?)_(-?\d+)_(-?\d+|none)\.zip\z"
@@ -49,7 +47,7 @@ _CHUNKS = pa.schema(
 _RECORDS_PER_BATCH = 10_000
 _READ_SIZE = 1024 * 1024
 _MIN_ZIPPED_BYTES_PER_TASK = 128 * 1024
-_LONGEST_CELL = 2**31 - 1
+_MAX_INT = 2**31 - 1
 # How reading a ZIP from memory fails if it is broken, cut short, encrypted or wrongly encoded.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -76,7 +74,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         destination = TaskFolder(url)
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
                 if name is not None:
                     destination.put(name, content.as_py())
             yield batch.select(rest.names)
@@ -98,10 +96,14 @@ def land_archives(archives: DataFrame, folder: str) -> None:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives in a landing folder and its subfolders."""
     return _as_archives(spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True))
 
 
-def stream_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_archives(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The archives of a landing folder as they appear, oldest first."""
     reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
     return _as_archives(reader.load(str(folder), recursiveFileLookup=True))
 
@@ -110,8 +112,9 @@ def _as_archives(files: DataFrame) -> DataFrame:
     """A file that is named in another way counts as a good download made when it was written."""
     stamp, number, status = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2, 3))
     posted_at = F.regexp_replace(stamp, r"T(\d\d)(\d\d)", " $1:$2:").try_cast("timestamp_ntz")
+    stand_in_id = F.xxhash64("path", "modificationTime")
     return files.select(
-        F.coalesce(number.try_cast("bigint"), F.xxhash64("path", "modificationTime")).alias("archive_id"),
+        F.coalesce(number.try_cast("bigint"), stand_in_id).alias("archive_id"),
         F.coalesce(posted_at, clock.as_utc(F.col("modificationTime"))).alias("posted_at"),
         F.when(status == "", 200).otherwise(status.try_cast("int")).alias("http_status"),
         "content",
@@ -122,8 +125,8 @@ def scan_archives(archives: DataFrame) -> DataFrame:
     """One row per CSV record, with its `header`, its `cells` and its place in `RECORD_ORDER`.
 
     An archive without records has one row with a null `record_index`, and if it is unreadable,
-    `problem` says why. A ZIP cannot be split, so tasks share out whole archives and stream each
-    one in bounded batches.
+    `problem` says why. A ZIP cannot be split, so one task inflates it, in bounded chunks. The
+    chunks are then spread out, which keeps a huge archive from holding up the work that follows.
     """
     status = F.col("http_status")
     problem = (
@@ -131,19 +134,22 @@ def scan_archives(archives: DataFrame) -> DataFrame:
         .when(status.isNull() | F.isnull("content"), "no response")
         .alias("problem")
     )
-    schema = from_arrow_schema(_CHUNKS, prefer_timestamp_ntz=True)
-    # Decoding costs far more than shuffling the zipped bytes, so the work is spread evenly first.
-    worthwhile = planned_bytes(archives) // _MIN_ZIPPED_BYTES_PER_TASK + 1
     return (
-        archives.select("archive_id", "posted_at", problem, "content")
-        .repartition(min(worthwhile, shuffle_partitions(archives.sparkSession)), "archive_id")
-        .mapInArrow(_scan, schema)
+        _in_larger_tasks(archives)
+        .select("archive_id", "posted_at", problem, "content")
+        .mapInArrow(_scan, from_arrow_schema(_CHUNKS, prefer_timestamp_ntz=True))
+        .repartition("archive_id", "entry_index", "first_index")
         .select("*", F.posexplode_outer("records").alias("offset", "cells"))
         .withColumn("record_index", F.col("first_index") + F.col("offset"))
         .drop("first_index", "records", "offset")
     )
 
 
+def _in_larger_tasks(files: DataFrame) -> DataFrame:
+    """Spark gives a task a few dozen files at most, which is too little work if they are tiny."""
+    return files.coalesce(min(planned_bytes(files) // _MIN_ZIPPED_BYTES_PER_TASK + 1, _MAX_INT))
+
+
 def csv_records(scanned: DataFrame) -> DataFrame:
     """The records of a scan, each padded with nulls to the length of its header."""
     padding = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size("cells"))
@@ -152,11 +158,12 @@ def csv_records(scanned: DataFrame) -> DataFrame:
 
 
 def unreadable_archives(scanned: DataFrame) -> DataFrame:
+    """The archives of a scan that could not be opened, with the `problem`."""
     return scanned.where(F.isnotnull("problem")).select("archive_id", "posted_at", "problem")
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(_LONGEST_CELL)
+    csv.field_size_limit(_MAX_INT)
     for batch in batches:
         chunks, n_records = [], 0
         archives = batch.drop_columns("content").to_pylist()

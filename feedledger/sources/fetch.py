@@ -19,12 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedledger.plans.keys import last_per_key
 from feedledger.policy import REQUEST_TIMEOUT_SECONDS
+from feedledger.schemas import WINDOW
 from feedledger.sources.archives import FIRST_HTTP_ERROR, write_files
 
 Source = Callable[[DataFrame], DataFrame]
 
-WINDOW = ("startdatetime", "enddatetime")
-
 # Sent with every request: zipped CSV, API version 1, and no filter on the log.
 FIXED_PARAMETERS = {
     "resultformat": "6",

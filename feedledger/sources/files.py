@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -18,21 +19,25 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.url = self._fs.makeQualified(root).toString()
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._path_class(f"{self.url}/{name}")
 
     def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._path(name))
 
     def make(self, name: str = "") -> None:
+        """Create a subfolder, or the folder itself, with any missing parents."""
         self._fs.mkdirs(self._path(name))
 
     def children(self, name: str) -> list[str]:
+        """The names in a subfolder; none if it does not exist."""
         if not self.exists(name):
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(name))]
 
     def read_text(self, name: str) -> str:
+        """The content of a small text file."""
         stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -60,6 +65,7 @@ class WorkFolder(Folder):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
+        """Remove the folder and what was written to it."""
         self._fs.delete(self._path(""), True)
 
 
@@ -72,10 +78,11 @@ class TaskFolder:
             self._fs, self._root = arrow_fs.LocalFileSystem(), url.removeprefix("file:")
         else:
             scheme = "s3" if parts.scheme == "s3a" else parts.scheme
-            self._fs, self._root = arrow_fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
+            location = parts._replace(scheme=scheme).geturl()
+            self._fs, self._root = arrow_fs.FileSystem.from_uri(location)
 
     def put(self, name: str, content: bytes) -> None:
-        """Make a file appear whole. Spark's readers skip the draft, whose name starts with a dot."""
+        """Make a file appear whole. Spark's readers skip the draft, which is a dot file."""
         draft = f"{self._root}/.{uuid.uuid4().hex}"
         with self._fs.open_output_stream(draft, compression=None) as stream:
             stream.write(content)

@@ -16,7 +16,7 @@ import logging
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -53,10 +53,17 @@ class Commit:
     tables: dict[str, dict] = field(default_factory=dict)
     rows: dict[str, list] = field(default_factory=dict)
     upserts: dict[str, list] = field(default_factory=dict)
-    marks: dict[str, str] = field(default_factory=dict)
+    marks: dict[str, str | None] = field(default_factory=dict)
     outputs: dict[str, dict] = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> set[str]:
+        """Every folder that a reader of this commit may open."""
+        listings = [*self.rows.values(), *self.upserts.values()]
+        listed = {path for listing in listings for path, _ in listing}
+        return listed | {output["path"] for output in self.outputs.values()}
+
 
 class Snapshot:
     """The tables as one run left them, with that run's `metrics` and outputs."""
@@ -72,6 +79,7 @@ class Snapshot:
         return {name: Table(**declared) for name, declared in self.commit.tables.items()}
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows, with its declared schema."""
         rows = self._scan(table, self.commit.rows.get(table.name))
         if folders := self.commit.upserts.get(table.name):
             changed = self._scan_latest(table, folders)
@@ -97,7 +105,8 @@ class Snapshot:
             self._scan(table, [folder]).withColumn("_version", F.lit(version))
             for version, folder in enumerate(folders)
         ]
-        return last_per_key(reduce(DataFrame.union, versions), table.key, ["_version"]).drop("_version")
+        changes = reduce(DataFrame.union, versions)
+        return last_per_key(changes, table.key, ["_version"]).drop("_version")
 
 
 class Run(Snapshot):
@@ -123,9 +132,25 @@ class Run(Snapshot):
     def advance(self, name: str, time: datetime | None) -> datetime | None:
         """Move a mark forward to `time`, never back, and return where it stands."""
         if time is not None:
-            self.commit.marks[name] = max(without_zone(time), self.mark(name) or datetime.min).isoformat()
+            furthest = max(without_zone(time), self.mark(name) or datetime.min)
+            self.commit.marks[name] = furthest.isoformat()
         return self.mark(name)
 
+    def greatest(self, table: Table, column: str) -> Column:
+        """The greatest value of a column, as a literal.
+
+        It is kept as a mark, so that next time Parquet's statistics rule out the older files.
+        """
+        name, kind, rows = f"{table.name}.{column}", table.types[column], self.read(table)
+
+        def search(part: DataFrame) -> str | None:
+            return part.selectExpr(f"string(max({column}))").first()[0]
+
+        known = self.commit.marks.get(name)
+        recent = known and search(rows.where(F.col(column) >= F.lit(known).cast(kind)))
+        self.commit.marks[name] = recent or search(rows)
+        return F.lit(self.commit.marks[name]).cast(kind)
+
     def stage(self, rows: DataFrame, **metrics: Column) -> DataFrame:
         """Compute `rows` once, for use until the run ends."""
         folder = WorkFolder(self.spark, f"{self._root}/_stages")
@@ -225,6 +250,7 @@ class Warehouse:
         self.root = self._folder.url
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows, with its declared schema."""
         return self.snapshot().read(table)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -250,13 +276,19 @@ class Warehouse:
             if run_id and (earlier := self.find(run_id)):
                 log.info("%s: run %s was already committed", job.__name__, run_id)
                 return earlier
-            commit = Commit(base.version + 1, run_id, base.tables, base.rows, base.upserts, base.marks)
+            commit = replace(base, version=base.version + 1, run_id=run_id, outputs={}, metrics={})
             run = Run(self.spark, commit, self.root)
             if run._perform(lambda run: job(run, *args, **kwargs), self._publish):
                 log.info("%s: %s", job.__name__, commit.metrics)
                 return Snapshot(self.spark, commit)
         raise CommitConflict(f"{job.__name__} lost {COMMIT_TRIES} races to commit in {self.root}")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that runs wrote and only older commits list. Nothing here removes them."""
+        *older, newest = (snapshot.commit.folders for snapshot in self.history())
+        unlisted = set().union(*older) - newest
+        return sorted(path for path in unlisted if path.startswith(f"{self.root}/"))
+
     def find(self, run_id: str) -> Snapshot | None:
         """The tables after the run of this name, if it was committed."""
         for version in map(int, self._folder.children(_run_folder(run_id))):

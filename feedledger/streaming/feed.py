@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,14 @@ from feedledger.sources.fetch import FIXED_PARAMETERS, Source
 from feedledger.sources.warehouse import Run, Warehouse
 from feedledger.streaming.service import start_service
 
-FIRST_DELIVERIES = Table("first_deliveries", {**FEED_ROWS.pick("publication_id"), **FEED_ROWS.types}, key=("publication_id",))
-DEDUPED_ROWS = Table("deduped_rows", {**FEED_ROWS.pick("seq", "publication_id"), **FEED_ROWS.types}, key=("seq",))
+FIRST_DELIVERIES = Table(
+    "first_deliveries",
+    {**FEED_ROWS.pick("publication_id"), **FEED_ROWS.types},
+    key=("publication_id",),
+)
+DEDUPED_ROWS = Table(
+    "deduped_rows", {**FEED_ROWS.pick("seq", "publication_id"), **FEED_ROWS.types}, key=("seq",)
+)
 RECENT_IDS = Table("recent_ids", FEED_ROWS.pick("publication_id", "publication_date"))
 FEED_MARKS = Table(
     "feed_marks",
@@ -48,7 +54,7 @@ def keep_polling(
     """Download and load the next window on every trigger. A failed download does not stop it."""
 
     def poll_now(run: Run, _: DataFrame) -> None:
-        poll(run, source, datetime.now(timezone.utc), parameters, aliases)
+        poll(run, source, datetime.now(UTC), parameters, aliases)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
     return start_service(ticks, warehouse, "poll", poll_now, every)
@@ -79,7 +85,8 @@ def stream_first_deliveries(
         firsts = staging.unstored(batch, run.read(FIRST_DELIVERIES))
         run.append(FIRST_DELIVERIES, firsts, emitted=F.count("*"))
 
-    return start_service(staging.valid_rows(rows), warehouse, "first_deliveries", emit_first_deliveries, every)
+    valid = staging.valid_rows(rows)
+    return start_service(valid, warehouse, "first_deliveries", emit_first_deliveries, every)
 
 
 def stream_dedup(
@@ -88,7 +95,7 @@ def stream_dedup(
     every: int | None = POLL_SECONDS,
     delay_minutes: int = LOOKBACK_MINUTES,
 ) -> StreamingQuery:
-    """Drop the repeats of overlapping polls, remembering only ids within `delay_minutes` of the newest.
+    """Drop the repeats of overlapping polls, remembering only the ids of the last `delay_minutes`.
 
     Rows further behind than that are dropped. This is `dropDuplicatesWithinWatermark`, except that
     it keeps the first row of an id in a micro-batch, where Spark's operator keeps any.
@@ -97,11 +104,14 @@ def stream_dedup(
 
     def recent(run: Run, dated: DataFrame) -> DataFrame:
         newest = run.mark("dedup_newest")
-        return dated.where(published >= clock.moment(newest) - clock.minutes(delay_minutes)) if newest else dated
+        if newest is None:
+            return dated
+        return dated.where(published >= clock.moment(newest) - clock.minutes(delay_minutes))
 
     def emit_unseen(run: Run, batch: DataFrame) -> None:
         remembered = run.read(RECENT_IDS)
-        unseen = recent(run, staging.first_deliveries(batch)).join(remembered, "publication_id", "left_anti")
+        firsts = recent(run, staging.first_deliveries(batch))
+        unseen = firsts.join(remembered, "publication_id", "left_anti")
         emitted = run.append(DEDUPED_ROWS, unseen, emitted=F.count("*"))
         run.advance("dedup_newest", emitted.agg(F.max(published)).first()[0])
         known = remembered.union(emitted.select(*RECENT_IDS.columns))

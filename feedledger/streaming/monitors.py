@@ -54,7 +54,9 @@ FAILURE_BURSTS = Table(
 )
 
 _ALERT_JOURNAL = journal_of(TASK_EVENTS, "stuck_alerts", *EVENT_ORDER, "kind", "queue_id", *FEED)
-_THROUGHPUT_JOURNAL = journal_of(TASK_EVENTS, "queue_throughput", *EVENT_ORDER, "kind", "market_run_id")
+_THROUGHPUT_JOURNAL = journal_of(
+    TASK_EVENTS, "queue_throughput", *EVENT_ORDER, "kind", "market_run_id"
+)
 _BURST_JOURNAL = journal_of(TASK_EVENTS, "failure_bursts", *EVENT_ORDER, "queue_id", *FEED)
 
 
@@ -66,7 +68,7 @@ def stream_stuck_alerts(
 
 
 def raise_alerts(run: Run, events: DataFrame) -> None:
-    """Alerts are only appended. If a timely result is merely delivered late, that is noted apart."""
+    """Alerts are only appended. A timely result that is merely delivered late is noted apart."""
     fresh = take_in(run, _ALERT_JOURNAL, events, "event_time")
     earliest, latest = fresh.agg(F.min("event_time"), F.max("event_time")).first()
     if earliest is None:
@@ -96,7 +98,8 @@ def add_throughput(run: Run, events: DataFrame) -> None:
     """Add the unseen events to the counts of the windows that they fall in."""
     key = list(QUEUE_THROUGHPUT.key)
     added = log.sliding_counts(take_in(run, _THROUGHPUT_JOURNAL, events, "event_time"))
-    before = within_range_of(run.read(QUEUE_THROUGHPUT), added, "window_start").join(added, key, "left_semi")
+    nearby = within_range_of(run.read(QUEUE_THROUGHPUT), added, "window_start")
+    before = nearby.join(added, key, "left_semi")
     totals = (
         added.unionByName(before.drop("failure_rate"))
         .groupBy(*key)
@@ -110,7 +113,8 @@ def stream_failure_bursts(
     events: DataFrame, warehouse: Warehouse, every: int | None = WORKER_POLL_SECONDS
 ) -> StreamingQuery:
     """Keep each feed's chains of closely spaced failures. See `incidents`."""
-    return start_service(events.where(log.is_kind("fail")), warehouse, "failure_bursts", extend_bursts, every)
+    failures = events.where(log.is_kind("fail"))
+    return start_service(failures, warehouse, "failure_bursts", extend_bursts, every)
 
 
 def extend_bursts(run: Run, failures: DataFrame) -> None:
@@ -126,9 +130,12 @@ def extend_bursts(run: Run, failures: DataFrame) -> None:
     starts = earliest.union(reopened.select(*FEED, "first_at"))
     horizons = run.stage(starts.groupBy(*FEED).agg(F.min("since").alias("since")))
 
-    recent = run.read(_BURST_JOURNAL).where(F.col("event_time") >= horizons.agg(F.min("since")).scalar())
-    bursts = run.stage(log.failure_bursts(lookup_dimension(recent, horizons, FEED).where("event_time >= since")))
-    absorbed = reopened.join(bursts, list(FAILURE_BURSTS.key), "left_anti").select(*FAILURE_BURSTS.key)
+    furthest_back = horizons.agg(F.min("since")).scalar()
+    recent = run.read(_BURST_JOURNAL).where(F.col("event_time") >= furthest_back)
+    affected = lookup_dimension(recent, horizons, FEED).where("event_time >= since")
+    bursts = run.stage(log.failure_bursts(affected))
+    key = list(FAILURE_BURSTS.key)
+    absorbed = reopened.join(bursts, key, "left_anti").select(*key)
     run.upsert(FAILURE_BURSTS, bursts.unionByName(absorbed, allowMissingColumns=True).fillna(0))
 
 

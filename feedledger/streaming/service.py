@@ -46,7 +46,7 @@ def start_service(
 
 
 def journal_of(table: Table, service: str, *columns: str) -> Table:
-    """The table in which a service keeps the distinct rows it has taken in, or some of their columns."""
+    """The table in which a service keeps the distinct rows it took in, or some columns of them."""
     return Table(f"{service}_journal", table.pick(*columns) or table.types, table.key)
 
 

@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedledger.functions.clock import moment
-from feedledger.functions.lifecycle import is_stuck
+from feedledger.functions.clock import minutes, moment
+from feedledger.operators.events import is_kind
 from feedledger.operators.ledger import merge_outcomes
 from feedledger.operators.replay import TASK_STATES, task_states
 from feedledger.plans.joins import lookup, within_range_of
-from feedledger.policy import WORKER_POLL_SECONDS
-from feedledger.schemas import RUN_OUTCOMES, TASK_EVENTS, TASK_LEDGER
+from feedledger.policy import STUCK_MINUTES, WORKER_POLL_SECONDS
+from feedledger.schemas import EVENT_ORDER, RUN_OUTCOMES, TASK_EVENTS, TASK_LEDGER
 from feedledger.sources.warehouse import Run, Warehouse
 from feedledger.streaming.service import journal_of, start_service, take_in
 
-EVENT_JOURNAL = journal_of(TASK_EVENTS, "task_state")
+EVENT_JOURNAL = journal_of(
+    TASK_EVENTS, "task_state", "queue_id", *EVENT_ORDER, "kind", "priority", "error"
+)
 OUTCOME_JOURNAL = journal_of(RUN_OUTCOMES, "outcome")
 
+_LOG_END = "task_state_log_end"
+
 
 def stream_task_state(
     events: DataFrame, warehouse: Warehouse, every: int | None = WORKER_POLL_SECONDS
@@ -28,17 +32,18 @@ def stream_task_state(
 
 
 def update_task_states(run: Run, events: DataFrame) -> None:
-    """Replay the tasks that have new events, and those whose run has timed out by now.
+    """Replay the tasks that have new events, and those with a start whose deadline just passed.
 
     A late event can change everything after it, so such a task is replayed from its first event.
     """
-    earlier = run.read(EVENT_JOURNAL)
+    earlier, earlier_end = run.read(EVENT_JOURNAL), run.mark(_LOG_END)
     fresh = take_in(run, EVENT_JOURNAL, events, "event_time", new_events=F.count("*"))
-    log_end = run.advance("task_state_log_end", fresh.agg(F.max("event_time")).first()[0])
-    timed_out = run.read(TASK_STATES).where(is_stuck(moment(log_end)))
-    touched = fresh.select("queue_id").union(timed_out.select("queue_id"))
-    replayed = task_states(fresh.union(_of_tasks(earlier, touched)), log_end)
-    run.upsert(TASK_STATES, replayed, replayed=F.count("*"))
+    log_end = run.advance(_LOG_END, fresh.agg(F.max("event_time")).first()[0])
+    if earlier_end:
+        since, until = (moment(end) - minutes(STUCK_MINUTES) for end in (earlier_end, log_end))
+        due = earlier.where(is_kind("start") & F.col("event_time").between(since, until))
+        fresh = fresh.union(_of_tasks(earlier, fresh.union(due)))
+    run.upsert(TASK_STATES, task_states(fresh, log_end), replayed=F.count("*"))
 
 
 def stream_apply_outcomes(
@@ -53,7 +58,8 @@ def apply_outcomes(run: Run, outcomes: DataFrame) -> None:
     earlier = run.read(OUTCOME_JOURNAL)
     fresh = take_in(run, OUTCOME_JOURNAL, outcomes, "finished_at", new_outcomes=F.count("*"))
     tasks = within_range_of(run.read(TASK_LEDGER), fresh, "queue_id")
-    run.upsert(TASK_LEDGER, merge_outcomes(tasks, fresh, _of_tasks(earlier, fresh)), updated=F.count("*"))
+    updated = merge_outcomes(tasks, fresh, _of_tasks(earlier, fresh))
+    run.upsert(TASK_LEDGER, updated, updated=F.count("*"))
 
 
 def _of_tasks(journal: DataFrame, tasks: DataFrame) -> DataFrame:

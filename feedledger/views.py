@@ -15,12 +15,13 @@ from feedledger.sources.warehouse import Warehouse
 
 
 def as_view(report: DataFrame, name: str) -> DataFrame:
+    """Offer a frame to SQL under `name`, and return it."""
     report.createOrReplaceTempView(name)
     return report
 
 
 def register_warehouse(warehouse: Warehouse, as_of: datetime | None = None) -> None:
-    """Offer every table under its name, with the reports and the function, as of the newest commit."""
+    """Offer every table as of the newest commit, with the reports and the budget function."""
     snapshot = warehouse.snapshot()
     for name, table in snapshot.tables.items():
         as_view(snapshot.read(table), name)

@@ -14,26 +14,52 @@ from random import Random
 from feedledger.schemas import NATURAL_KEY
 from tests.support import HEADER, MINUTE, NOW, TICK, zipped
 
-REPORTS = ["A", "a", "A ", "", "NULL", "caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
+REPORTS = [
+    "A",
+    "a",
+    "A ",
+    "",
+    "NULL",
+    "caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+]
 KEYS = [
-    dict(zip(NATURAL_KEY, key))
+    dict(zip(NATURAL_KEY, key, strict=True))
     for key in product(REPORTS, ["ok", ""], ["*", 'x,"y"\n'], ["DAM", "dam", "RTM"], ["1", ""])
 ]
-STAMPS = [NOW - n * MINUTE for n in (0, 1, 61, 1440, 1500, 10080, 43200)] + [datetime(2023, 3, 12, 2, 30, 0, 5)]
+STAMPS = [
+    *[NOW - n * MINUTE for n in (0, 1, 61, 1440, 1500, 10080, 43200)],
+    datetime(2023, 3, 12, 2, 30, 0, 5),
+]
 FEED_TIMES = [
     start + step * 30 * MINUTE
     for start in (datetime(2023, 3, 12), datetime(2023, 11, 5), datetime(2024, 1, 30, 10))
     for step in range(10)
 ]
 DAYS = [date(2023, 3, 12), date(2023, 11, 5), date(2024, 1, 30), None]
-ERRORS = [None, "", " 7\t8\n", "\N{NO-BREAK SPACE}disk 100%s full\N{EM SPACE}\n", "\N{ELECTRIC PLUG}" * 2100]
+ERRORS = [
+    None,
+    "",
+    " 7\t8\n",
+    "\N{NO-BREAK SPACE}disk 100%s full\N{EM SPACE}\n",
+    "\N{ELECTRIC PLUG}" * 2100,
+]
 ODD_CELLS = [
     *["", " ", "NULL", "null", " +7\t", "-0", "007", "7\n", "7.0", "1e3", "1_0", "2147483648"],
     *["9223372036854775808", "\N{ARABIC-INDIC DIGIT SEVEN}", "2023-3-12T2:30:0", "3/12/2023 2:30"],
     *["2024-02-30", "0000-01-01", "0001-1-1", "2/29/2024", "2024-01-05\n", "2024-01-05 24:00:00"],
     *["2024-01-05T08:00:00.5", "2024-01-05T08:00:00Z", "2024-01-05  08:00:00", "1/5/2024 8:00:00"],
 ]
-KINDS = ["enqueue"] * 2 + ["start"] * 7 + ["fail"] * 3 + ["succeed", "requeue", "reprioritize", "recover", "START"]
+KINDS = [
+    *["enqueue"] * 2,
+    *["start"] * 7,
+    *["fail"] * 3,
+    *["succeed", "requeue", "reprioritize", "recover", "START"],
+]
+COMMAND = (
+    "{sys_string} -m {market_run_id} -d {opr_dt} -r {opr_hr} -i {opr_interval} -v {pubversion}"
+)
+LOG_START = datetime(2023, 3, 11, 20)
 
 
 def awkward_tables(seed):
@@ -43,7 +69,9 @@ def awkward_tables(seed):
         {
             "xref_id": 2 * number,
             **key,
-            "sys_string": random.choice([None, "", "run", "run", "run \N{ELECTRIC PLUG}", "run \N{FULLWIDTH TILDE}"]),
+            "sys_string": random.choice(
+                [None, "", "run", "run", "run \N{ELECTRIC PLUG}", "run \N{FULLWIDTH TILDE}"]
+            ),
             "priority": random.choice([None, 0, 1, 1, 2, 2, 3, 9]),
         }
         for number, key in enumerate(keys[:28])
@@ -63,7 +91,13 @@ def awkward_tables(seed):
         publication_id = 77 if random.random() < 0.3 else random.choice(ids)
         key = random.choice(keys) if random.random() < 0.04 else keys[publication_id % len(keys)]
         content = _values(random if random.random() < 0.3 else Random(publication_id))
-        made = {"seq": seq, "posted_at": random.choice(STAMPS), **key, "publication_id": publication_id, **content}
+        made = {
+            "seq": seq,
+            "posted_at": random.choice(STAMPS),
+            **key,
+            "publication_id": publication_id,
+            **content,
+        }
         return {**made, random.choice(HEADER): None} if random.random() < 0.05 else made
 
     rows = [row(seq) for seq in random.sample(range(-100, 5000), 900)]
@@ -74,10 +108,14 @@ def awkward_tables(seed):
         "publications": facts,
         "feed_rows": rows,
         "feed_records": [{**each, **_as_text(random, _header(random), each, 0.1)} for each in rows],
-        "feed_archives": [_archive(random, number, rows) for number in random.sample(range(-5, 500), 70)],
+        "feed_archives": [
+            _archive(random, number, rows) for number in random.sample(range(-5, 500), 70)
+        ],
         "task_ledger": ledger,
         "legacy_ledger": _legacy(random, ledger),
-        "run_outcomes": _resent(random, [_outcome(random, number, task_ids) for number in range(700)]),
+        "run_outcomes": _resent(
+            random, [_outcome(random, number, task_ids) for number in range(700)]
+        ),
         "task_requests": [
             {
                 "request_id": number,
@@ -98,7 +136,7 @@ def awkward_events(random, count, task_ids, kinds=KINDS, steps=120):
         {
             "event_seq": seq,
             "queue_id": random.choice(task_ids),
-            "event_time": datetime(2023, 3, 11, 20) + 5 * MINUTE * random.randrange(steps) + TICK * (seq % 7 == 0),
+            "event_time": LOG_START + 5 * MINUTE * random.randrange(steps) + TICK * (seq % 7 == 0),
             "kind": random.choice(kinds),
             "report_name": random.choice(["A", "A", "a"]),
             "market_run_id": random.choice(["DAM", "DAM", "RTM"]),
@@ -117,7 +155,9 @@ def _resent(random, rows):
 
 def _values(random):
     return {
-        "publication_date": random.choice([*FEED_TIMES, FEED_TIMES[-1] + timedelta(seconds=59), None, None]),
+        "publication_date": random.choice(
+            [*FEED_TIMES, FEED_TIMES[-1] + timedelta(seconds=59), None, None]
+        ),
         "opr_dt": random.choice(DAYS),
         "opr_hr": random.choice([None, -1, 1, 1, 1, 2, 23, 24, 25, 40]),
         "opr_interval": random.choice([None, 0, 0, 0, 0, 1]),
@@ -129,17 +169,28 @@ def _ledger(random, members, facts, rows):
     by_id = {each["xref_id"]: each for each in members}
     by_key = {tuple(each[name] for name in NATURAL_KEY): each for each in members}
     sources = [(each, by_id.get(each["xref_id"])) for each in facts]
-    sources += [(each, by_key.get(tuple(each[name] for name in NATURAL_KEY))) for each in rows[:200]]
+    sources += [
+        (each, by_key.get(tuple(each[name] for name in NATURAL_KEY))) for each in rows[:200]
+    ]
     ledger, active = [], set()
     for queue_id in random.sample(range(1, 1000), 400):
         source, owner = random.choice([pair for pair in sources if pair[1]])
-        command = "{sys_string} -m {market_run_id} -d {opr_dt} -r {opr_hr} -i {opr_interval} -v {pubversion}"
         key_time = source[random.choice(["posted_at", "posted_at", "publication_date"])] or NOW
-        twin = command.format(**{**source, **owner}), key_time
-        status = random.choice(["done", "done", "failed"] + ["pending", "pending", "running"] * (twin not in active))
+        twin = COMMAND.format(**{**source, **owner}), key_time
+        status = random.choice(
+            ["done", "done", "failed"] + ["pending", "pending", "running"] * (twin not in active)
+        )
         if status in ("pending", "running"):
             active.add(twin)
-        recent = [None, NOW, NOW - TICK, NOW - 10 * MINUTE, NOW - 10 * MINUTE - TICK, NOW + MINUTE, STAMPS[-1]]
+        recent = [
+            None,
+            NOW,
+            NOW - TICK,
+            NOW - 10 * MINUTE,
+            NOW - 10 * MINUTE - TICK,
+            NOW + MINUTE,
+            STAMPS[-1],
+        ]
         ledger.append(
             {
                 **source,
@@ -150,7 +201,9 @@ def _ledger(random, members, facts, rows):
                 "status": status,
                 "attempt_count": random.choice([0, 1, 1, 1, 2, 3, 5, 10, 20]),
                 "max_attempts": random.choice([0, 3, 3, 5, 10, 50]),
-                "queued_at": random.choice([*STAMPS, NOW - 60 * MINUTE, NOW - 10 * MINUTE, NOW + MINUTE]),
+                "queued_at": random.choice(
+                    [*STAMPS, NOW - 60 * MINUTE, NOW - 10 * MINUTE, NOW + MINUTE]
+                ),
                 "started_at": random.choice(recent),
                 "completed_at": random.choice(recent),
                 "last_error": random.choice(ERRORS),
@@ -185,7 +238,9 @@ def _outcome(random, number, task_ids):
 
 def _header(random):
     spell = random.choice([str.upper, str.title, lambda name: name.replace("_", "")])
-    extras = random.sample(["OprHr", "STATUS", " opr_dt", "pub_version", "reportname", "note"], random.randrange(3))
+    extras = random.sample(
+        ["OprHr", "STATUS", " opr_dt", "pub_version", "reportname", "note"], random.randrange(3)
+    )
     names = [*map(spell, HEADER), *extras]
     return random.sample(names, len(names))
 
@@ -193,7 +248,9 @@ def _header(random):
 def _as_text(random, header, row, odd_share):
     by_spelling = {name.replace("_", ""): value for name, value in row.items() if value is not None}
     cells = [
-        random.choice(ODD_CELLS) if random.random() < odd_share else str(by_spelling.get(name.lower().replace("_", ""), ""))
+        random.choice(ODD_CELLS)
+        if random.random() < odd_share
+        else str(by_spelling.get(name.lower().replace("_", ""), ""))
         for name in header
     ]
     if random.random() < odd_share:
@@ -204,15 +261,23 @@ def _as_text(random, header, row, odd_share):
 def _archive(random, number, rows):
     def entry(name):
         header, text = _header(random), io.StringIO()
-        records = [_as_text(random, header, row, 0.01)["cells"] for row in random.sample(rows, random.randrange(4))]
-        csv.writer(text, lineterminator=random.choice(["\n", "\r\n"])).writerows([header, [], *records])
+        records = [
+            _as_text(random, header, row, 0.01)["cells"]
+            for row in random.sample(rows, random.randrange(4))
+        ]
+        writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]))
+        writer.writerows([header, [], *records])
         return name, text.getvalue().encode(random.choice(["utf-8", "utf-8-sig"] * 8 + ["utf-16"]))
 
-    content = zipped(*map(entry, random.sample(["z.csv", "in/a.CSV", "note.txt"], random.randint(1, 3))))
+    content = zipped(
+        *map(entry, random.sample(["z.csv", "in/a.CSV", "note.txt"], random.randint(1, 3)))
+    )
     return {
         "archive_id": number,
         "posted_at": random.choice(STAMPS),
-        "startdatetime": random.choice([f"202401{day:02d}T00:00-0800" for day in range(1, 20)] + ["../a b", ""]),
+        "startdatetime": random.choice(
+            [f"202401{day:02d}T00:00-0800" for day in range(1, 20)] + ["../a b", ""]
+        ),
         "enddatetime": random.choice(["20240131T00:00-0800", "20240131t00:00-0800"]),
         "http_status": random.choice([200] * 12 + [None, 399, 400]),
         "content": random.choice([content] * 12 + [None, b"", content[:-30]]),

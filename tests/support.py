@@ -13,7 +13,7 @@ import pytest
 
 from feedledger import schemas
 from feedledger.plans.skew import MIN_ROWS_PER_TASK
-from feedledger.session import build_session
+from feedledger.session import build_session, overridden
 from feedledger.sources.warehouse import Run
 
 NOW = datetime(2024, 1, 31)
@@ -40,7 +40,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
-KEY = dict(zip(schemas.NATURAL_KEY, ["PRICES", "Published", "ENERGY", "DAM", "1"]))
+KEY = dict(zip(schemas.NATURAL_KEY, ["PRICES", "Published", "ENERGY", "DAM", "1"], strict=True))
 HEADER = [*schemas.STAGING_KEY, *schemas.PUBLISHED_VALUES]
 
 
@@ -61,14 +61,8 @@ def start_spark():
     return spark
 
 
-@contextmanager
 def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return overridden(spark, {name: value})
 
 
 def to_arrow(table, rows):
@@ -112,11 +106,13 @@ def run_sql(export, statement):
         for table in EXPORTED:
             connection.sql(f"CREATE VIEW {table.name} AS FROM '{export}/{table.name}.parquet'")
         result = connection.sql(statement)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
 def _sort_key(row):
-    return [(value is not None, round(value, 4) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is not None, round(value, 4) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def assert_same_rows(actual, expected):
@@ -126,8 +122,12 @@ def assert_same_rows(actual, expected):
         sorted(rows, key=lambda row: _sort_key([row[name] for name in sorted(row)]))
         for rows in (actual, expected)
     ]
-    for got, wanted in zip(*ordered):
-        close = {name: pytest.approx(v, rel=1e-9, abs=1e-9) for name, v in wanted.items() if isinstance(v, float)}
+    for got, wanted in zip(*ordered, strict=True):
+        close = {
+            name: pytest.approx(v, rel=1e-9, abs=1e-9)
+            for name, v in wanted.items()
+            if isinstance(v, float)
+        }
         assert got == {**wanted, **close}
 
 
@@ -179,7 +179,12 @@ def delivery(seq, publication_id, **changes):
 
 
 def event(event_seq, kind, minute, queue_id=1, **changes):
-    given = {"event_seq": event_seq, "queue_id": queue_id, "kind": kind, "event_time": NOW + minute * MINUTE}
+    given = {
+        "event_seq": event_seq,
+        "queue_id": queue_id,
+        "kind": kind,
+        "event_time": NOW + minute * MINUTE,
+    }
     return {**given, "report_name": "PRICES", "market_run_id": "DAM", **changes}
 
 
@@ -202,8 +207,18 @@ def zipped(*entries):
 
 
 def archive(archive_id, content, **changes):
-    window = {"startdatetime": f"20240130T{archive_id:02d}:00-0800", "enddatetime": "20240131T00:00-0800"}
-    return {"archive_id": archive_id, "posted_at": NOW, **window, "http_status": 200, "content": content, **changes}
+    window = {
+        "startdatetime": f"20240130T{archive_id:02d}:00-0800",
+        "enddatetime": "20240131T00:00-0800",
+    }
+    return {
+        "archive_id": archive_id,
+        "posted_at": NOW,
+        **window,
+        "http_status": 200,
+        "content": content,
+        **changes,
+    }
 
 
 class Stopped(Exception):

@@ -4,13 +4,23 @@ import csv
 import io
 import re
 import zipfile
-from datetime import datetime
+from datetime import UTC, datetime
+from itertools import pairwise, zip_longest
+from operator import itemgetter, sub
 
 import pytest
 
 from feedledger.jobs import download, ingest
 from feedledger.queries import ingestion, streams
-from feedledger.schemas import FEED_ARCHIVES, NATURAL_KEY, PUBLICATIONS, REPORT_XREF, STAGING_KEY, TASK_LEDGER
+from feedledger.schemas import (
+    FEED_ARCHIVES,
+    NATURAL_KEY,
+    PUBLICATIONS,
+    REPORT_XREF,
+    STAGING_KEY,
+    TASK_LEDGER,
+    WINDOW,
+)
 from feedledger.sources.archives import csv_records, land_archives, read_archives, scan_archives
 from tests.support import (
     HEADER,
@@ -25,12 +35,13 @@ from tests.support import (
     rows_of,
     store,
     values,
+    write_export,
     zipped,
 )
 
 
 def plain_records(download_row):
-    """(entry index, entry name, record index, header, cells) of an archive, or None if unreadable."""
+    """An archive's (entry index, name, record index, header, cells), or None if unreadable."""
     if download_row["http_status"] is None or download_row["http_status"] >= 400:
         return None
     try:
@@ -39,7 +50,9 @@ def plain_records(download_row):
         texts = [opened.read(name).decode("utf-8-sig") for name in names]
     except (zipfile.BadZipFile, UnicodeDecodeError):
         return None
-    tables = [[line for line in csv.reader(io.StringIO(text, newline="")) if line] for text in texts]
+    tables = [
+        [line for line in csv.reader(io.StringIO(text, newline="")) if line] for text in texts
+    ]
     return [
         (index, names[index], number, lines[0], cells)
         for index, lines in enumerate(tables)
@@ -67,9 +80,19 @@ def plain_value(name, text):
 
 def plain_row(header, cells):
     """The typed row, or None if the record is invalid."""
-    by_name = dict(zip([name.lower() for name in header], cells + [None] * len(header)))
-    row = {name: plain_value(name, by_name.get(name) or by_name.get(name.replace("_", ""))) for name in HEADER}
-    return row if len(cells) <= len(header) and all(row[name] is not None for name in STAGING_KEY) else None
+    by_name = dict(zip_longest([name.lower() for name in header], cells))
+    row = {
+        name: plain_value(name, by_name.get(name) or by_name.get(name.replace("_", "")))
+        for name in HEADER
+    }
+    complete = all(row[name] is not None for name in STAGING_KEY)
+    return row if complete and len(cells) <= len(header) else None
+
+
+def outcome_of(rows):
+    if not rows:
+        return "empty"
+    return "loaded" if all(rows) else "rejected"
 
 
 def key_of(row):
@@ -80,13 +103,15 @@ def load_one_by_one(export):
     """The log of a load, and its new facts with the task that each would yield."""
     configured = {key_of(each): each for each in exported(export, REPORT_XREF)}
     keys, ids = set(configured), {each["publication_id"] for each in exported(export, PUBLICATIONS)}
-    unfinished = [each for each in exported(export, TASK_LEDGER) if each["status"] in ("pending", "running")]
+    unfinished = [
+        each for each in exported(export, TASK_LEDGER) if each["status"] in ("pending", "running")
+    ]
     active = {(each["sys_string"], each["source_posted_at"]) for each in unfinished}
     log, facts, queued = [], [], set()
-    for each in sorted(exported(export, FEED_ARCHIVES), key=lambda a: (a["posted_at"], a["archive_id"])):
+    for each in sorted(exported(export, FEED_ARCHIVES), key=itemgetter("posted_at", "archive_id")):
         records = plain_records(each)
         rows = [plain_row(header, cells) for *_, header, cells in records or []]
-        outcome = "unreadable" if records is None else "empty" if not rows else "loaded" if all(rows) else "rejected"
+        outcome = "unreadable" if records is None else outcome_of(rows)
         accepted = rows if outcome == "loaded" else []
         before = len(keys), len(ids), len(queued)
         for row in accepted:
@@ -95,14 +120,20 @@ def load_one_by_one(export):
                 continue
             ids.add(row["publication_id"])
             owner = configured.get(key_of(row), {})
-            pieces = [owner.get("sys_string"), *[row[n] for n in ("market_run_id", *HEADER[-3:], "pubversion")]]
+            pieces = [
+                owner.get("sys_string"),
+                *[row[n] for n in ("market_run_id", *HEADER[-3:], "pubversion")],
+            ]
             priority = 3 if owner.get("priority") is None else owner["priority"]
             twin = "{} -m {} -d {} -r {} -i {} -v {}".format(*pieces), each["posted_at"]
             yields = None not in pieces and priority in (1, 2, 3) and twin not in active
             queued.update([twin] * yields)
-            task = {"sys_string": twin[0] if yields else None, "priority": priority if yields else None}
+            task = {
+                "sys_string": twin[0] if yields else None,
+                "priority": priority if yields else None,
+            }
             facts.append({**row, "posted_at": each["posted_at"], "new_member": not owner, **task})
-        gained = [after - earlier for after, earlier in zip((len(keys), len(ids), len(queued)), before)]
+        gained = map(sub, (len(keys), len(ids), len(queued)), before)
         staged = len({(key_of(row), row["publication_id"]) for row in accepted})
         log.append((each["archive_id"], outcome, len(rows), staged, *gained))
     return sorted(log), facts
@@ -121,7 +152,14 @@ def expected_stream_facts(export):
 @pytest.mark.parametrize("kind", ["ordinary", "awkward"])
 def test_records_match_a_plain_reader(spark, exports, kind):
     expected = [
-        (each["archive_id"], index, number, name, header, cells + [None] * (len(header) - len(cells)))
+        (
+            each["archive_id"],
+            index,
+            number,
+            name,
+            header,
+            cells + [None] * (len(header) - len(cells)),
+        )
         for each in exported(exports[kind], FEED_ARCHIVES)
         for index, name, number, header, cells in plain_records(each) or []
     ]
@@ -137,14 +175,78 @@ def test_one_pass_equals_loading_one_by_one(spark, exports, kind):
 
 @pytest.mark.parametrize("kind", ["ordinary", "awkward"])
 def test_service_equals_loading_one_by_one(spark, exports, kind):
-    assert_same_rows(rows_of(streams.stream_ingest(spark, exports[kind])), expected_stream_facts(exports[kind]))
+    assert_same_rows(
+        rows_of(streams.stream_ingest(spark, exports[kind])), expected_stream_facts(exports[kind])
+    )
+
+
+def plain_span(download_row):
+    """The UTC times between which a download can hold publications, or None."""
+    try:
+        bounds = [datetime.strptime(download_row[name], "%Y%m%dT%H:%M%z") for name in WINDOW]
+    except ValueError:
+        return None
+    # `strptime` ignores case.
+    if not all(download_row[name].isupper() for name in WINDOW):
+        return None
+    start, end = (bound.astimezone(UTC).replace(tzinfo=None) for bound in bounds)
+    return start, max(start, min(end, download_row["posted_at"]))
+
+
+def plain_uncovered_secs(span, good_spans):
+    times = {time for each in [span, *good_spans] for time in each if span[0] <= time <= span[1]}
+    return sum(
+        (until - since).total_seconds()
+        for since, until in pairwise(sorted(times))
+        if not any(start <= since < end for start, end in good_spans)
+    )
+
+
+@pytest.mark.parametrize("kind", ["ordinary", "awkward"])
+def test_skipped_downloads_equal_a_comparison_of_all_spans(spark, exports, kind):
+    outcomes = {line[0]: line[1] for line in load_one_by_one(exports[kind])[0]}
+    spans = {row["archive_id"]: plain_span(row) for row in exported(exports[kind], FEED_ARCHIVES)}
+    skipped = sorted(n for n in spans if outcomes[n] in ("unreadable", "rejected"))
+    good = [span for n, span in spans.items() if span and n not in skipped]
+    found = ingestion.skipped_downloads(spark, exports[kind])
+    assert values(found, "archive_id", "outcome", "uncovered_secs") == [
+        (n, outcomes[n], spans[n] and pytest.approx(plain_uncovered_secs(spans[n], good)))
+        for n in skipped
+    ]
+
+
+def test_a_later_poll_makes_up_for_a_skipped_one_only_where_they_overlap(spark, tmp_path):
+    downloads = [archive(9, None), archive(11, zipped()), archive(12, None)]
+    found = ingestion.skipped_downloads(spark, write_export(tmp_path, {"feed_archives": downloads}))
+    assert values(found, "archive_id", "uncovered_secs") == [(9, 7200), (12, 0)]
+
+
+def test_no_damaged_byte_stops_the_scan(spark):
+    # Each byte of each archive is damaged on purpose for this test.
+    damaged = []
+    for method in (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", method) as packed:
+            packed.writestr("a.csv", "a\n1")
+        good = buffer.getvalue()
+        for flip in (0x01, 0x80, 0xFF):
+            damaged += [good[:n] + bytes([b ^ flip]) + good[n + 1 :] for n, b in enumerate(good)]
+    downloads = [archive(number, content) for number, content in enumerate(damaged)]
+    scanned = rows_of(scan_archives(frame(spark, FEED_ARCHIVES, *downloads)))
+    assert len(scanned) == len(damaged)
+    assert all(row["cells"] in (None, ["1"]) for row in scanned)
 
 
 def test_quoting_padding_and_long_cells(spark):
     note = "x" * 300_000
     text = f'\N{ZERO WIDTH NO-BREAK SPACE}a,b\r\n\r\n"1,\r\n""2""", 3 \n4\n,\n5,6,{note}'
-    archives = frame(spark, FEED_ARCHIVES, archive(1, zipped(("n.xml", "<a/>"), ("h.csv", "a,b"), ("d.CSV", text))))
-    assert values(csv_records(scan_archives(archives)), "entry_index", "record_index", "header", "cells") == [
+    archives = frame(
+        spark,
+        FEED_ARCHIVES,
+        archive(1, zipped(("n.xml", "<a/>"), ("h.csv", "a,b"), ("d.CSV", text))),
+    )
+    records = csv_records(scan_archives(archives))
+    assert values(records, "entry_index", "record_index", "header", "cells") == [
         (1, 0, ["a", "b"], ['1,\r\n"2"', " 3 "]),
         (1, 1, ["a", "b"], ["4", None]),
         (1, 2, ["a", "b"], ["", ""]),
@@ -154,7 +256,9 @@ def test_quoting_padding_and_long_cells(spark):
 
 def test_an_entry_larger_than_a_batch_keeps_its_order(spark):
     text = "\n".join(["n", *map(str, range(25_000))])
-    records = csv_records(scan_archives(frame(spark, FEED_ARCHIVES, archive(1, zipped(("big.csv", text))))))
+    records = csv_records(
+        scan_archives(frame(spark, FEED_ARCHIVES, archive(1, zipped(("big.csv", text)))))
+    )
     assert values(records, "record_index", "cells") == [(n, [str(n)]) for n in range(25_000)]
 
 
@@ -195,7 +299,8 @@ def test_files_with_other_names_are_loaded_too(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "by hand.zip").write_bytes(zipped(("a.csv", csv_of(record(1, 10)))))
     warehouse.run(ingest.ingest_archives, str(tmp_path / "landing"))
-    ((publication_id, posted_at),) = values(warehouse.read(PUBLICATIONS), "publication_id", "posted_at")
+    facts = warehouse.read(PUBLICATIONS)
+    ((publication_id, posted_at),) = values(facts, "publication_id", "posted_at")
     assert publication_id == 10 and posted_at > NOW
 
 
@@ -206,8 +311,11 @@ def test_the_log_explains_rejections_and_credits_a_twin_to_the_earlier_archive(s
         archive(2, zipped(("a.csv", csv_of(record(1, 10))))),
         archive(3, zipped(("a.csv", csv_of(record(1, 30), record(2, "x"))))),
     ]
-    warehouse.run(ingest.load_archives, frame(spark, FEED_ARCHIVES, *downloads), twin_order=["archive_id"])
-    assert values(warehouse.read(ingest.ARCHIVE_LOG), "archive_id", "new_facts", "enqueued", "reason") == [
+    warehouse.run(
+        ingest.load_archives, frame(spark, FEED_ARCHIVES, *downloads), twin_order=["archive_id"]
+    )
+    log = warehouse.read(ingest.ARCHIVE_LOG)
+    assert values(log, "archive_id", "new_facts", "enqueued", "reason") == [
         (1, 1, 1, None),
         (2, 1, 0, None),
         (3, 0, 0, "record 1 of a.csv: null_publication_id"),

@@ -1,12 +1,26 @@
 """A working day on the command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from feedledger.cli import main
+from feedledger.queries.catalog import QUERIES
 from feedledger.schemas import RUN_OUTCOMES
-from tests.support import NOW, csv_of, member, outcome, record, task, values, write_export, write_rows, zipped
+from tests.support import (
+    NOW,
+    csv_of,
+    member,
+    outcome,
+    record,
+    task,
+    values,
+    write_export,
+    write_rows,
+    zipped,
+)
 
 
 def test_load_start_report_and_requeue(spark, tmp_path, capsys):
@@ -14,19 +28,27 @@ def test_load_start_report_and_requeue(spark, tmp_path, capsys):
         main([command, "--warehouse", str(tmp_path / "warehouse"), *map(str, options)])
         return capsys.readouterr().out
 
-    export = write_export(tmp_path / "export", {"report_xref": [member(1)], "task_ledger": [task(1, status="failed")]})
+    export = write_export(
+        tmp_path / "export", {"report_xref": [member(1)], "task_ledger": [task(1, status="failed")]}
+    )
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.zip").write_bytes(zipped(("a.csv", csv_of(record(1, 10)))))
     write_rows(tmp_path / "results" / "a.parquet", RUN_OUTCOMES, [outcome(1, 2, 0)])
 
     feedledger("adopt-export", "--export", export)
-    assert json.loads(feedledger("ingest-archives", "--folder", tmp_path / "landing"))["enqueued"] == 1
-    assert json.loads(feedledger("mark-running", "--ids", 1, 2, "--as-of", "2024-01-30T15:00-08:00"))["started"] == 1
-    stuck = feedledger("sql", "--statement", "SELECT running_minutes FROM stuck_report", "--as-of", NOW)
+    loaded = feedledger("ingest-archives", "--folder", tmp_path / "landing")
+    assert json.loads(loaded)["enqueued"] == 1
+    marked = feedledger("mark-running", "--ids", 1, 2, "--as-of", "2024-01-30T15:00-08:00")
+    assert json.loads(marked)["started"] == 1
+    stuck = feedledger(
+        "sql", "--statement", "SELECT running_minutes FROM stuck_report", "--as-of", NOW
+    )
     assert "|60.0 " in stuck
     feedledger("stream-apply-outcomes", "--outcomes", tmp_path / "results", "--every", "once")
     assert json.loads(feedledger("requeue-tasks", "--ids", 1, 7))["not_found"] == 1
-    feedledger("sql", "--statement", "SELECT queue_id, status FROM task_ledger", "--out", tmp_path / "out")
+    feedledger(
+        "sql", "--statement", "SELECT queue_id, status FROM task_ledger", "--out", tmp_path / "out"
+    )
     assert values(spark.read.parquet(str(tmp_path / "out"))) == [(1, "pending"), (2, "done")]
 
 
@@ -35,3 +57,8 @@ def test_a_named_query_runs_on_an_export(spark, exports, capsys):
     assert "pending" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "--name", "no_such_query", "--export", exports["ordinary"]])
+
+
+def test_the_list_of_queries_is_complete():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)

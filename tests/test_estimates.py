@@ -31,7 +31,9 @@ def test_distinct_publications_are_within_five_percent(spark, export):
     truth = exact(
         export,
         f"""SELECT market_run_id, coalesce(day, 'all'), count(*), count(DISTINCT publication_id)
-        FROM (SELECT *, posted_at::DATE::TEXT AS day FROM {sql.VALID_ROWS}) GROUP BY market_run_id, ROLLUP(day)""",
+        FROM (
+            SELECT *, posted_at::DATE::TEXT AS day FROM {sql.VALID_ROWS})
+            GROUP BY market_run_id, ROLLUP(day)""",
     )
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in truth]
     assert values(estimates.approx_distinct_publications(spark, export)) == expected
@@ -42,10 +44,14 @@ def test_distinct_commands_are_within_two_percent(spark, export):
         export,
         """SELECT coalesce(month, 'all'), count(*), count(DISTINCT sys_string),
             count(DISTINCT (sys_string, source_posted_at))
-        FROM (SELECT *, strftime(queued_at, '%Y-%m') AS month FROM task_ledger) GROUP BY ROLLUP(month)""",
+        FROM (
+            SELECT *, strftime(queued_at, '%Y-%m') AS month FROM task_ledger)
+            GROUP BY ROLLUP(month)""",
     )
     rows = values(estimates.approx_distinct_commands(spark, export))
-    assert rows == [(*row[:2], *[pytest.approx(n, rel=0.02, abs=2) for n in row[2:]]) for row in truth]
+    assert rows == [
+        (*row[:2], *[pytest.approx(n, rel=0.02, abs=2) for n in row[2:]]) for row in truth
+    ]
     assert all(max(row[2:]) <= row[1] for row in rows)
 
 
@@ -53,13 +59,17 @@ def test_runtime_quantiles_are_within_half_a_percent_of_their_rank(spark, export
     truth = exact(
         export,
         f"""SELECT report_name, market_run_id, list(secs ORDER BY secs)
-        FROM (SELECT *, {sql.KNOWN_RUNTIME} AS secs FROM task_ledger) WHERE secs IS NOT NULL GROUP BY ALL""",
+        FROM (
+            SELECT *, {sql.KNOWN_RUNTIME} AS secs FROM task_ledger)
+            WHERE secs IS NOT NULL GROUP BY ALL""",
     )
-    for row, (*feed, secs) in zip(values(estimates.approx_runtime_quantiles(spark, export)), truth, strict=True):
+    rows = values(estimates.approx_runtime_quantiles(spark, export))
+    for row, (*feed, secs) in zip(rows, truth, strict=True):
         n = len(secs)
         assert (*row[:3], row[-1]) == (*feed, n, secs[-1])
-        for share, estimate in zip((0.5, 0.95, 0.99), row[3:6]):
-            assert secs[max(floor((share - 0.005) * n), 1) - 1] <= estimate <= secs[ceil((share + 0.005) * n) - 1]
+        for share, estimate in zip((0.5, 0.95, 0.99), row[3:6], strict=True):
+            low, high = max(floor((share - 0.005) * n), 1), ceil((share + 0.005) * n)
+            assert secs[low - 1] <= estimate <= secs[high - 1]
 
 
 def test_failure_risk_beats_the_training_mean(spark, large):
@@ -69,13 +79,20 @@ def test_failure_risk_beats_the_training_mean(spark, large):
         WHERE status IN ('done', 'failed') AND queued_at < DATE '2023-12-01'""",
     )
     scored = values(estimates.predict_task_failure(spark, large).dropna(), "label", "risk")
-    assert mean((y - risk) ** 2 for y, risk in scored) <= 0.97 * mean((y - baseline) ** 2 for y, _ in scored)
+    error = mean((y - risk) ** 2 for y, risk in scored)
+    assert error <= 0.97 * mean((y - baseline) ** 2 for y, _ in scored)
 
 
 def test_predicted_runtime_beats_the_training_median(spark, large):
-    ((baseline,),) = exact(large, f"SELECT median({sql.KNOWN_RUNTIME}) FROM task_ledger WHERE queued_at < DATE '2023-12-01'")
-    scored = values(estimates.predict_task_runtime(spark, large).dropna(), "runtime_secs", "predicted_secs")
-    assert mean(abs(y - guess) for y, guess in scored) <= 0.9 * mean(abs(y - baseline) for y, _ in scored)
+    ((baseline,),) = exact(
+        large,
+        f"SELECT median({sql.KNOWN_RUNTIME}) FROM task_ledger WHERE queued_at < DATE '2023-12-01'",
+    )
+    scored = values(
+        estimates.predict_task_runtime(spark, large).dropna(), "runtime_secs", "predicted_secs"
+    )
+    error = mean(abs(y - guess) for y, guess in scored)
+    assert error <= 0.9 * mean(abs(y - baseline) for y, _ in scored)
 
 
 def test_the_forecast_keeps_up_with_the_mean_of_the_last_four_weeks(spark, large):
@@ -90,7 +107,8 @@ def test_the_forecast_keeps_up_with_the_mean_of_the_last_four_weeks(spark, large
     rows = values(estimates.forecast_publication_volume(spark, large))
     assert len(rows) == 28 * len({market for market, day, _ in daily if day < "2024"})
     assert all(n == actual.get((market, str(day)), 0) for market, day, n, _ in rows)
-    assert mean(abs(n - guess) for *_, n, guess in rows) <= 1.1 * mean(abs(n - baseline[m]) for m, _, n, _ in rows)
+    error = mean(abs(n - guess) for *_, n, guess in rows)
+    assert error <= 1.1 * mean(abs(n - baseline[market]) for market, _, n, _ in rows)
 
 
 @pytest.mark.parametrize(
@@ -101,7 +119,9 @@ def test_the_forecast_keeps_up_with_the_mean_of_the_last_four_weeks(spark, large
         (estimates.forecast_publication_volume, "forecast", float("inf")),
     ],
 )
-def test_predictions_are_sound_and_repeatable_on_awkward_rows(spark, exports, query, column, ceiling):
+def test_predictions_are_sound_and_repeatable_on_awkward_rows(
+    spark, exports, query, column, ceiling
+):
     first = query(spark, exports["awkward"])
     predictions = values(first, column)
     assert predictions and all(isfinite(value) and 0 <= value <= ceiling for value in predictions)
@@ -112,7 +132,12 @@ def test_predictions_are_sound_and_repeatable_on_awkward_rows(spark, exports, qu
 
 def test_errors_are_grouped_by_cause_and_not_by_wrapper(spark):
     # The error texts are made up for this test.
-    causes = ["connection to host-{} reset by peer", "disk quota exceeded: {} MB", "接続失敗 node {}", "bad column {} in header"]
+    causes = [
+        "connection to host-{} reset by peer",
+        "disk quota exceeded: {} MB",
+        "接続失敗 node {}",
+        "bad column {} in header",
+    ]
     wrappers = [
         *["exit=1 | stderr={}"] * 6,
         "OSError('{}')",

@@ -18,7 +18,7 @@ URL = "https://feed.example/log?queryname=LOG"
 
 
 def answering(body=None):
-    """An opener that fails for the hours 2 and 3, and otherwise sends `body` or echoes the request."""
+    """An opener that fails for the hours 2 and 3, and else sends `body` or echoes the request."""
 
     def opener(url, timeout):
         if "T02%3A" in url:
@@ -41,9 +41,24 @@ def fact(publication_id, published):
     [
         (datetime(2024, 1, 30, 12, 0, 59), NOW, "20240130T10:00-0800", "20240131T00:00-0800"),
         (None, NOW, "20240129T23:00-0800", "20240131T00:00-0800"),
-        (datetime(2024, 11, 3, 3, 30), datetime(2024, 11, 3, 8), "20241103T01:30-0800", "20241104T00:00-0800"),
-        (datetime(2024, 11, 3, 2, 59), datetime(2024, 11, 3, 6), "20241103T00:59-0700", "20241103T00:00-0700"),
-        (datetime(2024, 3, 10, 4, 30), datetime(2024, 3, 10, 9), "20240310T02:30-0800", "20240311T00:00-0700"),
+        (
+            datetime(2024, 11, 3, 3, 30),
+            datetime(2024, 11, 3, 8),
+            "20241103T01:30-0800",
+            "20241104T00:00-0800",
+        ),
+        (
+            datetime(2024, 11, 3, 2, 59),
+            datetime(2024, 11, 3, 6),
+            "20241103T00:59-0700",
+            "20241103T00:00-0700",
+        ),
+        (
+            datetime(2024, 3, 10, 4, 30),
+            datetime(2024, 3, 10, 9),
+            "20240310T02:30-0800",
+            "20240311T00:00-0700",
+        ),
     ],
 )
 def test_next_window(spark, newest, as_of, start, end):
@@ -55,7 +70,12 @@ def test_failed_windows_leave_no_file_and_a_rerun_no_second_copy(spark, warehous
     windows = frame(spark, FEED_ARCHIVES, *[archive(hour, None) for hour in (1, 1, 2, 3)])
     landing = tmp_path / "landing"
     for _ in range(2):
-        warehouse.run(download.fetch_windows, windows, fetch.http_source(URL, opener=answering()), str(landing))
+        warehouse.run(
+            download.fetch_windows,
+            windows,
+            fetch.http_source(URL, opener=answering()),
+            str(landing),
+        )
 
     (saved,) = landing.iterdir()
     assert dict(parse_qsl(urlsplit(saved.read_text()).query)) == {
@@ -74,8 +94,12 @@ def test_failed_windows_leave_no_file_and_a_rerun_no_second_copy(spark, warehous
 
 def test_a_poll_loads_its_window_and_logs_a_failed_download(spark, warehouse):
     store(warehouse, REPORT_XREF, member(1))
-    first = archive(1, zipped(("a.csv", csv_of(record(1, 10)))), startdatetime="20240129T23:00-0800")
-    source = fetch.recorded_source(frame(spark, FEED_ARCHIVES, first, archive(10, None, http_status=500)))
+    first = archive(
+        1, zipped(("a.csv", csv_of(record(1, 10)))), startdatetime="20240129T23:00-0800"
+    )
+    source = fetch.recorded_source(
+        frame(spark, FEED_ARCHIVES, first, archive(10, None, http_status=500))
+    )
     warehouse.run(download.poll, source, NOW)
     warehouse.run(download.poll, source, NOW + MINUTE)
     assert values(warehouse.read(TASK_LEDGER), "source_posted_at") == [NOW]
@@ -93,8 +117,14 @@ def test_the_polling_service_loads_what_the_source_sends(warehouse):
 
 def test_missing_days_are_fetched(warehouse, tmp_path):
     store(warehouse, REPORT_XREF, member(1))
-    store(warehouse, PUBLICATIONS, fact(1, datetime(2024, 3, 8, 5)), fact(2, datetime(2024, 3, 12, 5)))
-    warehouse.run(download.fetch_missing_days, fetch.http_source(URL, opener=answering()), str(tmp_path / "in"))
+    store(
+        warehouse, PUBLICATIONS, fact(1, datetime(2024, 3, 8, 5)), fact(2, datetime(2024, 3, 12, 5))
+    )
+    warehouse.run(
+        download.fetch_missing_days,
+        fetch.http_source(URL, opener=answering()),
+        str(tmp_path / "in"),
+    )
     assert values(warehouse.read(download.FETCH_LOG), *fetch.WINDOW, "outcome") == [
         ("20240309T00:00-0800", "20240312T00:00-0700", "saved")
     ]

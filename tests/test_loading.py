@@ -29,6 +29,7 @@ from tests.support import (
     store,
     task,
     values,
+    write_rows,
 )
 
 COMMAND = "job -m DAM -d 2024-01-05 -r 7 -i 0 -v 1"
@@ -45,11 +46,17 @@ def contents(warehouse, tables=ALL_TABLES):
 
 
 def test_an_id_under_two_keys_makes_two_members_and_one_fact(warehouse):
-    done = load_rows(warehouse, delivery(2, 10, status="Corrected", opr_hr=2), delivery(1, 10, opr_hr=1))
+    done = load_rows(
+        warehouse, delivery(2, 10, status="Corrected", opr_hr=2), delivery(1, 10, opr_hr=1)
+    )
     members = dict(values(warehouse.read(REPORT_XREF), "status", "xref_id"))
     assert sorted(members.values()) == [1, 2]
     assert values(warehouse.read(PUBLICATIONS), "xref_id", "opr_hr") == [(members["Published"], 1)]
-    assert (done.metrics["new_members"], done.metrics["new_facts"], done.metrics["enqueued"]) == (2, 1, 0)
+    assert (done.metrics["new_members"], done.metrics["new_facts"], done.metrics["enqueued"]) == (
+        2,
+        1,
+        0,
+    )
 
 
 def test_a_new_member_does_not_inherit_the_facts_of_a_deleted_one(warehouse):
@@ -76,15 +83,23 @@ def test_only_an_active_twin_blocks_a_task_and_bad_input_is_set_aside(warehouse)
         delivery(5, None, pubversion=None),
     )
     added = warehouse.read(TASK_LEDGER).where("queue_id > 2")
-    assert values(added, "sys_string", "queued_at", "status", "max_attempts") == [(COMMAND, NOW, "pending", 5)]
+    assert values(added, "sys_string", "queued_at", "status", "max_attempts") == [
+        (COMMAND, NOW, "pending", 5)
+    ]
     assert values(warehouse.read(PUBLICATIONS), "publication_id") == [10, 11, 12, 13]
-    assert values(warehouse.read(load.REFUSED_TASKS), "publication_id", "refusal") == [(13, "bad_priority")]
-    assert values(warehouse.read(load.INVALID_ROWS), "broken_rules") == [["null_pubversion", "null_publication_id"]]
+    assert values(warehouse.read(load.REFUSED_TASKS), "publication_id", "refusal") == [
+        (13, "bad_priority")
+    ]
+    assert values(warehouse.read(load.INVALID_ROWS), "broken_rules") == [
+        ["null_pubversion", "null_publication_id"]
+    ]
 
 
 def test_one_invalid_record_rejects_a_strict_batch(spark, warehouse):
     with pytest.raises(ingest.RejectedBatch, match="1 of 2"):
-        warehouse.run(ingest.ingest_batch, frame(spark, FEED_RECORDS, record(1, 10), record(2, "7.0")), NOW)
+        warehouse.run(
+            ingest.ingest_batch, frame(spark, FEED_RECORDS, record(1, 10), record(2, "7.0")), NOW
+        )
     assert not warehouse.snapshot().tables
     warehouse.run(ingest.ingest_batch, frame(spark, FEED_RECORDS, record(1, 10)), NOW)
     assert values(warehouse.read(PUBLICATIONS), "publication_id", "posted_at") == [(10, NOW)]
@@ -98,11 +113,16 @@ def test_the_quarantine_keeps_raw_cells_and_broken_rules_once(spark, warehouse):
     assert values(warehouse.read(ingest.QUARANTINED_RECORDS), "cells", "broken_rules") == [
         (bad["cells"], ["surplus_cells", "null_publication_id"])
     ]
-    assert values(warehouse.read(ingest.RECORD_RECEIPTS), "disposition") == ["already_stored", "quarantined"]
+    assert values(warehouse.read(ingest.RECORD_RECEIPTS), "disposition") == [
+        "already_stored",
+        "quarantined",
+    ]
 
 
 def test_an_empty_window_writes_nothing(spark, warehouse, tmp_path):
-    outside = frame(spark, FEED_ROWS, delivery(1, 10, publication_date=datetime(2024, 1, 29, 22, 59, 59)))
+    outside = frame(
+        spark, FEED_ROWS, delivery(1, 10, publication_date=datetime(2024, 1, 29, 22, 59, 59))
+    )
     assert set(warehouse.run(ingest.ingest_cycle, outside, NOW).metrics.values()) == {0}
     assert not list(tmp_path.rglob("*"))
 
@@ -138,16 +158,19 @@ def test_a_stopped_load_leaves_no_trace_and_a_repeated_one_adds_nothing(spark, e
 
 def test_a_template_set_later_is_backfilled_once(spark, warehouse):
     load_rows(warehouse, delivery(1, 10), delivery(2, 11, posted_at=NOW))
-    settings = frame(spark, upkeep.MEMBER_SETTINGS, {"xref_id": 1, "sys_string": "job", "priority": 1})
+    settings = frame(
+        spark, upkeep.MEMBER_SETTINGS, {"xref_id": 1, "sys_string": "job", "priority": 1}
+    )
     warehouse.run(upkeep.configure_members, settings)
-    assert [warehouse.run(load.backfill_missing_tasks, NOW).metrics["enqueued"] for _ in range(2)] == [1, 0]
-    assert values(warehouse.read(TASK_LEDGER), "sys_string", "source_posted_at", "max_attempts") == [
-        (COMMAND, STAMP, 10)
-    ]
+    runs = [warehouse.run(load.backfill_missing_tasks, NOW) for _ in range(2)]
+    assert [run.metrics["enqueued"] for run in runs] == [1, 0]
+    tasks = warehouse.read(TASK_LEDGER)
+    assert values(tasks, "sys_string", "source_posted_at", "max_attempts") == [(COMMAND, STAMP, 10)]
 
 
 @pytest.mark.parametrize(
-    "settings", [[{"xref_id": 2}], [{"xref_id": 1, "priority": 4}], [{"xref_id": 1}, {"xref_id": 1}]]
+    "settings",
+    [[{"xref_id": 2}], [{"xref_id": 1, "priority": 4}], [{"xref_id": 1}, {"xref_id": 1}]],
 )
 def test_unusable_member_settings_change_nothing(spark, warehouse, settings):
     store(warehouse, REPORT_XREF, member(1))
@@ -159,10 +182,36 @@ def test_unusable_member_settings_change_nothing(spark, warehouse, settings):
 def test_stored_loads_read_back_exactly_and_only_once(spark, warehouse, exports):
     facts = read(spark, exports["awkward"], PUBLICATIONS)
     loads = facts.withColumn("load_id", F.expr("string(pmod(publication_id, 3))"))
-    for delivered in (loads.where("load_id = '0'"), loads, loads.withColumn("load_id", F.lit("renamed"))):
+    renamed = loads.withColumn("load_id", F.lit("renamed"))
+    for delivered in (loads.where("load_id = '0'"), loads, renamed):
         warehouse.run(load.store_publications, delivered)
     assert warehouse.read(PUBLICATIONS).dtypes == facts.dtypes
     assert values(warehouse.read(PUBLICATIONS)) == values(facts)
     assert values(warehouse.read(load.STORED_LOADS), "load_id") == ["0", "1", "2", "renamed"]
     with pytest.raises(SchemaError, match="opr_hr"):
         warehouse.run(load.store_publications, loads.withColumn("opr_hr", F.lit("7")))
+
+
+def test_tables_are_adopted_from_their_own_locations_if_they_fit(warehouse, tmp_path):
+    dimension = write_rows(tmp_path / "members" / "a.parquet", REPORT_XREF, [member(1)])
+    facts = write_rows(tmp_path / "facts" / "a.parquet", PUBLICATIONS, [])
+    ledger = write_rows(tmp_path / "tasks" / "a.parquet", TASK_LEDGER, [task(7)])
+    with pytest.raises(SchemaError):
+        warehouse.run(upkeep.adopt_tables, dimension, ledger, facts)
+    warehouse.run(upkeep.adopt_tables, dimension, facts, ledger)
+    load_rows(warehouse, delivery(1, 10))
+    with pytest.raises(ValueError, match="already has"):
+        warehouse.run(upkeep.adopt_tables, dimension, facts, ledger)
+    assert values(warehouse.read(TASK_LEDGER), "queue_id") == [7, 8]
+
+
+def test_a_rejected_batch_leaves_its_publications_to_a_later_one(spark, warehouse):
+    records = frame(
+        spark, FEED_RECORDS, record(1, 10), record(2, "x"), record(3, 10, posted_at=NOW)
+    )
+    warehouse.run(ingest.ingest_whole_batches, records)
+    assert values(warehouse.read(PUBLICATIONS), "publication_id", "posted_at") == [(10, NOW)]
+    assert values(warehouse.read(ingest.BATCH_LOG), "posted_at", "outcome", "reason") == [
+        (STAMP, "rejected", "record 2: null_publication_id"),
+        (NOW, "loaded", None),
+    ]

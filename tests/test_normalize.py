@@ -14,20 +14,36 @@ EIGHT = datetime(2025, 1, 5, 8)
 PARSED = {
     "int": {
         **dict.fromkeys([" 7 ", "+7", "007", "\t7\r\n", "0" * 30 + "7"], 7),
-        **dict.fromkeys(["7.0", "1e3", "", "NULL", "1_000", "2147483648", "+ 7", "\N{NO-BREAK SPACE}7", "\x017"]),
+        **dict.fromkeys(
+            ["7.0", "1e3", "", "NULL", "1_000", "2147483648", "+ 7", "\N{NO-BREAK SPACE}7", "\x017"]
+        ),
         "-2147483648": -(2**31),
     },
     "bigint": {"9223372036854775807": 2**63 - 1, "9223372036854775808": None},
     "date": {
         **dict.fromkeys(["2025-1-5", "2025-01-05", "1/5/2025", "01/05/2025"], EIGHT.date()),
-        **dict.fromkeys(["2025", "25-1-5", "2025-02-29", "0000-01-01", " 2025-1-5", "2025-1-5\n", "2025-1-5T8:0:0"]),
+        **dict.fromkeys(
+            [
+                "2025",
+                "25-1-5",
+                "2025-02-29",
+                "0000-01-01",
+                " 2025-1-5",
+                "2025-1-5\n",
+                "2025-1-5T8:0:0",
+            ]
+        ),
         "0001-1-1": date(1, 1, 1),
         "10/10/1582": date(1582, 10, 10),
     },
     "timestamp_ntz": {
         **dict.fromkeys(["2025-1-5T8:0:0", "1/5/2025 8:00", "2025-01-05 08:00:00"], EIGHT),
-        **dict.fromkeys(["2025-01-15T08:00:00-00:00", "2025-01-15T08:00:00.5", "2025-01-15", "2025-1-5 8:00"]),
-        **dict.fromkeys(["2025-02-30 01:00:00", "2025-1-5 24:0:0", "2025-1-5 23:59:60", "1/5/2025 8:00:00"]),
+        **dict.fromkeys(
+            ["2025-01-15T08:00:00-00:00", "2025-01-15T08:00:00.5", "2025-01-15", "2025-1-5 8:00"]
+        ),
+        **dict.fromkeys(
+            ["2025-02-30 01:00:00", "2025-1-5 24:0:0", "2025-1-5 23:59:60", "1/5/2025 8:00:00"]
+        ),
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
     },
 }
@@ -38,7 +54,8 @@ PARSED = {
 def test_text_is_typed_only_if_all_of_it_fits(spark, sql_type, ansi):
     with setting(spark, "spark.sql.ansi.enabled", ansi):
         texts = spark.createDataFrame([(text,) for text in PARSED[sql_type]], "text string")
-        assert dict(values(texts.withColumn("value", parse(F.col("text"), sql_type)))) == PARSED[sql_type]
+        typed = texts.withColumn("value", parse(F.col("text"), sql_type))
+        assert dict(values(typed)) == PARSED[sql_type]
 
 
 def test_cells_are_picked_by_name(spark):
@@ -53,11 +70,23 @@ def test_cells_are_picked_by_name(spark):
         ([" status"], ["padded name", "surplus"], "status", None),
         ([], ["surplus"], "status", None),
     ]
-    records = [{"seq": n, "header": header, "cells": cells} for n, (header, cells, _, _) in enumerate(cases)]
+    records = [
+        {"seq": n, "header": header, "cells": cells}
+        for n, (header, cells, _, _) in enumerate(cases)
+    ]
     picked = rows_of(canonicalize_columns(frame(spark, FEED_RECORDS, *records)).orderBy("seq"))
-    assert [row[case[2]] for row, case in zip(picked, cases)] == [case[3] for case in cases]
+    for row, (_, _, column, expected) in zip(picked, cases, strict=True):
+        assert row[column] == expected
 
 
 def test_a_source_can_have_its_own_header_names(spark):
     records = frame(spark, FEED_RECORDS, {"header": ["LOG_VERSION"], "cells": ["2"]})
-    assert values(canonicalize_columns(records, {**ALIASES, "pubversion": "Log_Version"}), "pubversion") == ["2"]
+    aliases = {**ALIASES, "pubversion": "Log_Version"}
+    assert values(canonicalize_columns(records, aliases), "pubversion") == ["2"]
+
+
+def test_commas_and_quotes_in_names_are_ordinary_characters(spark):
+    header = ["status", "x,status", "it's, \\ v", "a,b,c"]
+    records = frame(spark, FEED_RECORDS, {"header": header, "cells": ["1", "2", "3", "4"]})
+    picked = canonicalize_columns(records, {**ALIASES, "pubversion": "It's, \\ V"})
+    assert values(picked, "status", "pubversion") == [("1", "3")]

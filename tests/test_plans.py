@@ -1,29 +1,40 @@
 """The skew-tolerant building blocks against plain Python, and the shape of key plans."""
 
+import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedledger.plans import ordered
 from feedledger.plans.components import connected_components
 from feedledger.plans.joins import lookup
-from feedledger.plans.keys import with_fresh_ids
+from feedledger.plans.keys import first_per_key, with_fresh_ids
 from feedledger.plans.scratch import materialize
+from feedledger.plans.skew import DEFAULT_MIN_ROWS_PER_TASK, MIN_ROWS_PER_TASK
 from feedledger.queries.catalog import QUERIES
 from tests.support import plan_of, setting, values
 
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Rows of (key, time, id, amount). One key and the null key each hold a third, with tied times."""
+    """Rows of (key, time, id, amount), with tied times. One key and null each hold a third."""
     random = Random(3)
     rows = [
-        (random.choice(["hot", None, f"k{n % 300}"]), random.choice([5, random.randrange(99)]), n, random.choice([None, n % 17]))
+        (
+            random.choice(["hot", None, f"k{n % 300}"]),
+            random.choice([5, random.randrange(99)]),
+            n,
+            random.choice([None, n % 17]),
+        )
         for n in range(6000)
     ]
-    return rows, materialize(spark.createDataFrame(rows, "key string, time int, id int, amount int"))
+    return rows, materialize(
+        spark.createDataFrame(rows, "key string, time int, id int, amount int")
+    )
 
 
 @pytest.mark.parametrize("by", [["key"], []])
@@ -43,10 +54,18 @@ def test_a_sliced_scan_equals_a_plain_one(skewed, by):
     for group in groups.values():
         ids, amounts = [row[2] for row in group], [row[3] or 0 for row in group]
         expected += [
-            (ids[n], n, sum(amounts[:n]), max(ids[:n], default=None), min(ids[n + 1 :], default=None), sum(ids))
+            (
+                ids[n],
+                n,
+                sum(amounts[:n]),
+                max(ids[:n], default=None),
+                min(ids[n + 1 :], default=None),
+                sum(ids),
+            )
             for n in range(len(group))
         ]
-    assert values(ordered.scan(table, by, ["time", "id"], **measures), "id", *measures) == sorted(expected)
+    scanned = ordered.scan(table, by, ["time", "id"], **measures)
+    assert values(scanned, "id", *measures) == sorted(expected)
 
 
 def test_no_slice_of_a_hot_group_is_large(skewed):
@@ -73,24 +92,69 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed):
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
-        joined = lookup(table, table.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
-        tasks = Counter(values(joined.where("key = 'hot'"), "task"))
+        joined = lookup(table, table.groupBy("key").count(), ["key"])
+        placed = joined.withColumn("task", F.spark_partition_id())
+        tasks = Counter(values(placed.where("key = 'hot'"), "task"))
     assert max(tasks.values()) < tasks.total() / 3
 
 
 def test_fresh_ids_are_dense_and_do_not_depend_on_partitioning(spark, skewed):
     _, table = skewed
-    used = spark.sql("SELECT 41L AS number")
-    one, many = (values(with_fresh_ids(table.repartition(n), ["id"], "number", used), "number", "id") for n in (1, 7))
+    used = spark.sql("SELECT 41L").scalar()
+    one, many = (
+        values(with_fresh_ids(table.repartition(n), ["id"], "number", used), "number", "id")
+        for n in (1, 7)
+    )
     assert one == many
     assert [number for number, _ in one] == list(range(42, 6042))
 
 
+def test_the_ids_of_a_large_load_are_unique_and_leave_few_gaps(spark):
+    numbered = with_fresh_ids(spark.range(200_000), ["id"], "number", F.lit(41))
+    summary = numbered.selectExpr("count(DISTINCT number)", "min(number)", "max(number)")
+    n_ids, least, greatest = summary.first()
+    assert (n_ids, least) == (200_000, 42) and greatest < 210_000
+
+
+@pytest.mark.parametrize("by", [["key"], []])
+def test_a_small_table_is_not_cut_and_gives_the_same_totals(spark, skewed, by):
+    _, table = skewed
+    totals = {"total": ordered.sum_before(F.col("amount")), "first": ordered.group_min(F.col("id"))}
+    expected = values(ordered.scan(table, by, ["time", "id"], **totals))
+    with setting(spark, MIN_ROWS_PER_TASK, str(DEFAULT_MIN_ROWS_PER_TASK)):
+        groups = ordered.OrderedGroups(table, by, ["time", "id"])
+    assert not groups.any_cut
+    assert values(groups.scan(table, **totals)) == expected
+
+
+def test_a_numbered_table_is_written_in_order_by_several_tasks(skewed, tmp_path):
+    rows, table = skewed
+    numbered = ordered.scan(table, [], ["time", "id"], place=ordered.count_before())
+    numbered.write.parquet(str(tmp_path / "out"))
+    files = [pq.read_table(path) for path in sorted(tmp_path.glob("out/*.parquet"))]
+    assert [place for file in files for place in file["place"].to_pylist()] == [*range(len(rows))]
+    assert max(map(len, files)) < len(rows) / 4
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = Random(5).sample(range(400), 400)
-    links = [*zip(chain, chain[1:]), *[(1999, n) for n in range(1000, 1300)], (-1, -2), (-2, -3), (-3, -1), (7000, 7000)]
-    expected = {**dict.fromkeys(chain, 0), **dict.fromkeys([1999, *range(1000, 1300)], 1000), -1: -3, -2: -3, -3: -3}
-    assert dict(values(connected_components(spark.createDataFrame(links, "a bigint, b bigint")))) == expected
+    links = [
+        *pairwise(chain),
+        *[(1999, n) for n in range(1000, 1300)],
+        (-1, -2),
+        (-2, -3),
+        (-3, -1),
+        (7000, 7000),
+    ]
+    expected = {
+        **dict.fromkeys(chain, 0),
+        **dict.fromkeys([1999, *range(1000, 1300)], 1000),
+        -1: -3,
+        -2: -3,
+        -3: -3,
+    }
+    components = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert dict(values(components)) == expected
 
 
 def test_the_head_of_the_backlog_needs_no_full_sort(spark, exports):
@@ -107,3 +171,17 @@ def test_row_wise_queries_neither_shuffle_nor_call_python(spark, exports, name):
 def test_filters_and_columns_reach_the_scan(spark, exports):
     plan = plan_of(QUERIES["status_counts"](spark, exports["ordinary"]))
     assert "PushedFilters: [In(status" in plan and "ReadSchema: struct<status:string>" in plan
+
+
+def test_repeats_of_a_key_are_dropped_before_the_shuffle(skewed):
+    _, table = skewed
+    before_shuffle = plan_of(first_per_key(table, ["key"], ["time", "id"])).split("Exchange")[1]
+    assert "WindowGroupLimit" in before_shuffle
+
+
+@pytest.mark.parametrize("name", ["normalize_publications", "coercion_profile"])
+def test_the_generated_code_for_typing_is_short_enough_for_the_jit(spark, exports, capsys, name):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        QUERIES[name](spark, exports["ordinary"]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

@@ -10,7 +10,18 @@ from feedledger.operators import backlog, ledger, reports
 from feedledger.operators.migration import upgrade_ledger
 from feedledger.operators.outcomes import classify_outcomes
 from feedledger.schemas import LEGACY_LEDGER, RUN_OUTCOMES, TASK_LEDGER, TASK_REQUESTS
-from tests.support import MINUTE, NOW, TICK, frame, outcome, rows_of, store, task, values, write_rows
+from tests.support import (
+    MINUTE,
+    NOW,
+    TICK,
+    frame,
+    outcome,
+    rows_of,
+    store,
+    task,
+    values,
+    write_rows,
+)
 
 LONG_AGO = NOW - 11 * MINUTE
 
@@ -35,15 +46,19 @@ def test_time_limits_are_strict(spark):
 
 
 def test_backoff_doubles_and_is_set_on_the_last_failure_too(spark):
-    tasks = frame(spark, TASK_LEDGER, *[task(n, attempt_count=n, status="running") for n in range(4)])
+    tasks = frame(
+        spark, TASK_LEDGER, *[task(n, attempt_count=n, status="running") for n in range(4)]
+    )
     failures = frame(spark, RUN_OUTCOMES, *[outcome(n, n, 1) for n in range(4)])
-    assert values(ledger.mark_failed_or_retry(tasks, failures), "rescrape_target_time", "status") == [
+    delayed = ledger.mark_failed_or_retry(tasks, failures)
+    assert values(delayed, "rescrape_target_time", "status") == [
         (NOW + 2 * MINUTE, "pending"),
         (NOW + 5 * MINUTE, "pending"),
         (NOW + 10 * MINUTE, "pending"),
         (NOW + 20 * MINUTE, "failed"),
     ]
-    assert set(values(ledger.mark_failed_or_retry(tasks, failures, backoff=False), "rescrape_target_time")) == {None}
+    at_once = ledger.mark_failed_or_retry(tasks, failures, backoff=False)
+    assert set(values(at_once, "rescrape_target_time")) == {None}
 
 
 def test_stderr_is_stripped_before_it_is_cut(spark):
@@ -55,8 +70,14 @@ def test_stderr_is_stripped_before_it_is_cut(spark):
 
 def test_the_sweep_writes_its_audit_text_once(warehouse):
     stuck = {"status": "running", "started_at": NOW - 6 * MINUTE - TICK}
-    store(warehouse, TASK_LEDGER, task(1, attempt_count=2, **stuck), task(2, attempt_count=3, last_error="", **stuck))
-    assert [warehouse.run(queue.recover_stuck, NOW, minutes).metrics["recovered"] for minutes in (10, 5, 5)] == [0, 2, 0]
+    store(
+        warehouse,
+        TASK_LEDGER,
+        task(1, attempt_count=2, **stuck),
+        task(2, attempt_count=3, last_error="", **stuck),
+    )
+    sweeps = [warehouse.run(queue.recover_stuck, NOW, minutes) for minutes in (10, 5, 5)]
+    assert [sweep.metrics["recovered"] for sweep in sweeps] == [0, 2, 0]
     note = (
         "Recovered by stuck-job sweep at 2024-01-31 00:00:00 after 5 min threshold "
         "(was running since 2024-01-30 23:53:59, attempt {}/3). Prior error: {}"
@@ -68,21 +89,45 @@ def test_the_sweep_writes_its_audit_text_once(warehouse):
 
 
 def test_a_drain_cycle_lists_its_work_and_spends_no_attempt_twice(spark, warehouse):
-    tasks = [task(1), task(2, priority=1), task(3, status="running", started_at=LONG_AGO, queued_at=NOW - 99 * MINUTE)]
+    tasks = [
+        task(1),
+        task(2, priority=1),
+        task(3, status="running", started_at=LONG_AGO, queued_at=NOW - 99 * MINUTE),
+    ]
     store(warehouse, TASK_LEDGER, *tasks)
     reported = frame(spark, RUN_OUTCOMES, outcome(1, 1, 7, finished_at=LONG_AGO), outcome(2, 2, 0))
     cycle = warehouse.run(queue.drain_cycle, reported, NOW)
-    assert cycle.metrics == {"recovered": 1, "started": 3, "processed": 2, "pending": 1, "running": 1, "failed": 0}
+    assert cycle.metrics == {
+        "recovered": 1,
+        "started": 3,
+        "processed": 2,
+        "pending": 1,
+        "running": 1,
+        "failed": 0,
+    }
     warehouse.run(queue.drain_cycle, reported, NOW)
-    assert values(warehouse.read(queue.WORK_LIST), "claim_order", "queue_id") == [(1, 2), (2, 3), (3, 1)]
+    assert values(warehouse.read(queue.WORK_LIST), "claim_order", "queue_id") == [
+        (1, 2),
+        (2, 3),
+        (3, 1),
+    ]
     assert values(warehouse.read(TASK_LEDGER), "attempt_count") == [1, 1, 1]
 
 
 def test_requeueing_never_makes_two_twins_active(spark, warehouse):
     failed = {"status": "failed", "attempt_count": 3, "rescrape_target_time": NOW + MINUTE}
     twins = [task(1, sys_string="a"), task(2, sys_string="a", **failed)]
-    store(warehouse, TASK_LEDGER, *twins, task(3, sys_string="b", **failed), task(4, sys_string="b", **failed))
-    done = warehouse.run(queue.requeue_tasks, frame(spark, TASK_REQUESTS, *[{"queue_id": n} for n in (2, 3, 4, 4, 9)]))
+    store(
+        warehouse,
+        TASK_LEDGER,
+        *twins,
+        task(3, sys_string="b", **failed),
+        task(4, sys_string="b", **failed),
+    )
+    done = warehouse.run(
+        queue.requeue_tasks,
+        frame(spark, TASK_REQUESTS, *[{"queue_id": n} for n in (2, 3, 4, 4, 9)]),
+    )
     assert values(done.read(queue.REQUEUE_RECEIPTS), "queue_id", "receipt", "message") == [
         (2, "conflict", None),
         (3, "ok", "OK: queue_id 3 reset from failed → pending"),
@@ -100,13 +145,23 @@ def test_a_demotion_can_strand_a_task_and_refusals_are_reported(spark, warehouse
         for number, (queue_id, priority) in enumerate([(1, None), (1, 4), (2, 1)])
     ]
     done = warehouse.run(queue.reprioritize_tasks, frame(spark, TASK_REQUESTS, *requests))
-    assert values(backlog.stranded_tasks(done.read(TASK_LEDGER)), "max_attempts", "freeing_priority") == [(3, 2)]
-    assert values(done.read(queue.REFUSED_REQUESTS), "request_id", "refusal") == [(1, "bad_priority"), (2, "not_found")]
+    stranded = backlog.stranded_tasks(done.read(TASK_LEDGER))
+    assert values(stranded, "max_attempts", "freeing_priority") == [(3, 2)]
+    assert values(done.read(queue.REFUSED_REQUESTS), "request_id", "refusal") == [
+        (1, "bad_priority"),
+        (2, "not_found"),
+    ]
 
 
 def test_migration_gives_reasons_and_can_be_repeated(warehouse, tmp_path):
     store(warehouse, TASK_LEDGER, task(1, sys_string="a", priority=1))
-    old = [task(1), task(2, sys_string="a"), task(3, status="Done"), task(3, max_attempts=None), task(4, queued_at=None)]
+    old = [
+        task(1),
+        task(2, sys_string="a"),
+        task(3, status="Done"),
+        task(3, max_attempts=None),
+        task(4, queued_at=None),
+    ]
     warehouse.run(queue.migrate_ledger, write_rows(tmp_path / "old.parquet", LEGACY_LEDGER, old))
     assert values(warehouse.read(queue.QUARANTINED_TASKS), "queue_id", "refusal") == [
         (1, "repeated_id"),
@@ -116,30 +171,52 @@ def test_migration_gives_reasons_and_can_be_repeated(warehouse, tmp_path):
     ]
     merged = warehouse.read(TASK_LEDGER)
     assert values(merged, "queue_id", "priority", "max_attempts") == [(1, 1, 10), (3, 3, 3)]
-    warehouse.run(queue.migrate_ledger, write_rows(tmp_path / "new.parquet", TASK_LEDGER, rows_of(merged)))
+    warehouse.run(
+        queue.migrate_ledger, write_rows(tmp_path / "new.parquet", TASK_LEDGER, rows_of(merged))
+    )
     assert values(warehouse.read(TASK_LEDGER)) == values(merged)
 
 
 def test_upgrading_takes_either_schema(spark):
     given = task(1, priority=2, max_attempts=7, rescrape_target_time=NOW)
-    old, new = (upgrade_ledger(frame(spark, table, given)) for table in (LEGACY_LEDGER, TASK_LEDGER))
+    old, new = (
+        upgrade_ledger(frame(spark, table, given)) for table in (LEGACY_LEDGER, TASK_LEDGER)
+    )
     assert old.dtypes == new.dtypes == list(TASK_LEDGER.types.items())
-    assert values(old.union(new), "priority", "max_attempts", "rescrape_target_time") == [(2, 5, NOW), (3, 3, None)]
+    assert values(old.union(new), "priority", "max_attempts", "rescrape_target_time") == [
+        (2, 5, NOW),
+        (3, 3, None),
+    ]
 
 
 def test_reports_are_ordered_and_offered_to_sql(spark):
     def done(queue_id, seconds):
-        return task(queue_id, status="done", started_at=NOW, completed_at=NOW + timedelta(seconds=seconds))
-
-    failed = [task(5, status="failed"), task(6, status="failed", queued_at=NOW), task(7, status="failed", priority=1)]
-    tasks = [done(1, 1.5), done(2, 3.5), task(3), task(4, status="running", started_at=NOW), *failed]
+        return task(
+            queue_id, status="done", started_at=NOW, completed_at=NOW + timedelta(seconds=seconds)
+        )
+
+    failed = [
+        task(5, status="failed"),
+        task(6, status="failed", queued_at=NOW),
+        task(7, status="failed", priority=1),
+    ]
+    tasks = [
+        done(1, 1.5),
+        done(2, 3.5),
+        task(3),
+        task(4, status="running", started_at=NOW),
+        *failed,
+    ]
     views.register_views(frame(spark, TASK_LEDGER, *tasks))
     views.register_functions(spark)
 
     health = spark.sql("SELECT * FROM queue_health")
     assert in_order(health, "status") == ["running", "pending", "failed", "done"]
-    assert values(health.where(F.col("status") == "done"), "avg_runtime_secs", "max_runtime_secs") == [(3, 3.5)]
+    finished = health.where(F.col("status") == "done")
+    assert values(finished, "avg_runtime_secs", "max_runtime_secs") == [(3, 3.5)]
     assert in_order(spark.sql("SELECT * FROM failed_report")) == [7, 6, 5]
     assert in_order(spark.sql("SELECT * FROM stuck_report")) == [4]
-    budgets = spark.sql("SELECT retry_budget(p) AS budget FROM VALUES (1), (2), (3), (9), (NULL) AS given(p)")
+    budgets = spark.sql(
+        "SELECT retry_budget(p) AS budget FROM VALUES (1), (2), (3), (9), (NULL) AS given(p)"
+    )
     assert in_order(budgets, "budget") == [10, 5, 3, 3, 3]

@@ -9,18 +9,34 @@ from feedledger.queries.catalog import sql_of
 from feedledger.queries.export import read
 from feedledger.schemas import TASK_EVENTS
 from tests.awkward import awkward_events
-from tests.support import MINUTE, NOW, assert_same_rows, event, frame, rows_of, run_sql, values, write_export
+from tests.support import (
+    MINUTE,
+    NOW,
+    assert_same_rows,
+    event,
+    frame,
+    rows_of,
+    run_sql,
+    values,
+    write_export,
+)
 
 
 def test_a_result_at_the_deadline_is_in_time_and_the_log_must_outlast_a_recovery(spark):
-    lives = {1: [(0, "start"), (10, "succeed")], 2: [(0, "start"), (11, "succeed")], 3: [(0, "start")], 4: [(1, "start")]}
+    lives = {
+        1: [(0, "start"), (10, "succeed")],
+        2: [(0, "start"), (11, "succeed")],
+        3: [(0, "start")],
+        4: [(1, "start")],
+    }
     events = [
         event(10 * queue_id + n, kind, minute, queue_id)
         for queue_id, life in lives.items()
         for n, (minute, kind) in enumerate([(0, "enqueue"), *life])
     ]
     history = replay.task_state_history(frame(spark, TASK_EVENTS, *events))
-    assert values(history.where("transition = 'recover'"), "queue_id", "valid_from", "valid_to") == [
+    recoveries = history.where("transition = 'recover'")
+    assert values(recoveries, "queue_id", "valid_from", "valid_to") == [
         (2, NOW + 10 * MINUTE, NOW + 11 * MINUTE),
         (3, NOW + 10 * MINUTE, None),
     ]
@@ -36,7 +52,13 @@ def test_a_result_at_the_deadline_is_in_time_and_the_log_must_outlast_a_recovery
     ids=["only starts", "rare resets", "long backoffs"],
 )
 def test_hot_tasks_whose_state_carries_far_are_replayed_exactly(spark, tmp_path, kinds):
-    export = write_export(tmp_path, {"task_events": awkward_events(Random(2), 400, [1, 1, 1, 2, 2, 3], kinds, 200)})
+    export = write_export(
+        tmp_path, {"task_events": awkward_events(Random(2), 400, [1, 1, 1, 2, 2, 3], kinds, 200)}
+    )
     events = read(spark, export, TASK_EVENTS)
-    assert_same_rows(rows_of(replay.task_state_history(events)), run_sql(export, sql_of("task_state_history")))
-    assert_same_rows(rows_of(replay.task_states(events)), run_sql(export, sql_of("stream_task_state")))
+    assert_same_rows(
+        rows_of(replay.task_state_history(events)), run_sql(export, sql_of("task_state_history"))
+    )
+    assert_same_rows(
+        rows_of(replay.task_states(events)), run_sql(export, sql_of("stream_task_state"))
+    )

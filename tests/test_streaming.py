@@ -56,13 +56,28 @@ def start_marks(rows, warehouse, every):
 
 
 SERVICES = {
-    "stream_first_deliveries": Service(feed.stream_first_deliveries, FEED_ROWS, reading(feed.FIRST_DELIVERIES), ARRIVAL_ORDER),
+    "stream_first_deliveries": Service(
+        feed.stream_first_deliveries, FEED_ROWS, reading(feed.FIRST_DELIVERIES), ARRIVAL_ORDER
+    ),
     "stream_high_water_marks": Service(start_marks, FEED_ROWS, reading(feed.FEED_MARKS), None),
-    "stream_apply_outcomes": Service(tasks.stream_apply_outcomes, RUN_OUTCOMES, reading(TASK_LEDGER), None),
-    "stream_task_state": Service(tasks.stream_task_state, TASK_EVENTS, reading(TASK_STATES), EVENT_ORDER),
-    "stream_stuck_alerts": Service(monitors.stream_stuck_alerts, TASK_EVENTS, monitors.standing_alerts, EVENT_ORDER),
-    "stream_queue_throughput": Service(monitors.stream_queue_throughput, TASK_EVENTS, reading(monitors.QUEUE_THROUGHPUT), EVENT_ORDER),
-    "stream_failure_bursts": Service(monitors.stream_failure_bursts, TASK_EVENTS, monitors.incidents, EVENT_ORDER),
+    "stream_apply_outcomes": Service(
+        tasks.stream_apply_outcomes, RUN_OUTCOMES, reading(TASK_LEDGER), None
+    ),
+    "stream_task_state": Service(
+        tasks.stream_task_state, TASK_EVENTS, reading(TASK_STATES), EVENT_ORDER
+    ),
+    "stream_stuck_alerts": Service(
+        monitors.stream_stuck_alerts, TASK_EVENTS, monitors.standing_alerts, EVENT_ORDER
+    ),
+    "stream_queue_throughput": Service(
+        monitors.stream_queue_throughput,
+        TASK_EVENTS,
+        reading(monitors.QUEUE_THROUGHPUT),
+        EVENT_ORDER,
+    ),
+    "stream_failure_bursts": Service(
+        monitors.stream_failure_bursts, TASK_EVENTS, monitors.incidents, EVENT_ORDER
+    ),
 }
 
 
@@ -83,7 +98,10 @@ def serve(start, source, pieces, warehouse, folder):
         write_rows(Path(folder) / f"{number}.parquet", source, piece)
         stream = stream_table(warehouse.spark, source, folder)
         if number == 1:
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+            with (
+                pytest.MonkeyPatch.context() as patch,
+                pytest.raises(StreamingQueryException, match="Stopped"),
+            ):
                 patch.setattr(Warehouse, "run", run_and_stop)
                 start(stream, warehouse, every=None).awaitTermination()
         start(stream, warehouse, every=None).awaitTermination()
@@ -104,11 +122,14 @@ def test_cuts_late_rows_and_restarts_do_not_matter(warehouse, exports, tmp_path,
     expected = run_sql(export, sql_of(name))
     result = service.output(warehouse)
     shared = [column for column in result.columns if column in expected[0]]
-    assert_same_rows(rows_of(result.select(*shared)), [{column: row[column] for column in shared} for row in expected])
+    assert_same_rows(
+        rows_of(result.select(*shared)),
+        [{column: row[column] for column in shared} for row in expected],
+    )
 
 
 def assert_deduplicated(emitted, delivered):
-    """A first row must come out unless it is late, and a repeat only once its first row would be."""
+    """A first row must come out unless it is late, and a repeat only once the first would be."""
     by_seq = {row["seq"]: row for row in emitted}
     assert len(by_seq) == len(emitted)
     firsts, newest = {}, None
@@ -138,7 +159,9 @@ def test_the_loader_completes_a_stopped_load_on_restart(spark, warehouse, export
     export, landing = exports["awkward"], str(tmp_path / "landing")
     stamp = itemgetter("posted_at")
     downloads = sorted(exported(export, FEED_ARCHIVES), key=stamp)
-    earlier, later = (sum(part, []) for part in cut([list(batch) for _, batch in groupby(downloads, stamp)], 2))
+    earlier, later = (
+        sum(part, []) for part in cut([list(batch) for _, batch in groupby(downloads, stamp)], 2)
+    )
     warehouse.run(adopt_export, export)
 
     land_archives(frame(spark, FEED_ARCHIVES, *earlier), landing)
@@ -150,4 +173,5 @@ def test_the_loader_completes_a_stopped_load_on_restart(spark, warehouse, export
 
     loaded = Load.made_by(*warehouse.history()).describe(warehouse.read(REPORT_XREF))
     assert_same_rows(rows_of(loaded), expected_stream_facts(export))
-    assert values(warehouse.read(ARCHIVE_LOG), "archive_id") == sorted(each["archive_id"] for each in downloads)
+    logged = values(warehouse.read(ARCHIVE_LOG), "archive_id")
+    assert logged == sorted(each["archive_id"] for each in downloads)

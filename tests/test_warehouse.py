@@ -7,13 +7,15 @@ from feedledger.jobs.upkeep import compact
 from feedledger.schemas import SchemaError, Table
 from feedledger.sources import warehouse as storage
 from feedledger.sources.files import Folder
-from tests.support import Stopped, frame, values
+from tests.support import Stopped, frame, store, values, write_rows
 
 NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
 
 
 def add(run, *ids):
-    run.append(NOTES, frame(run.spark, NOTES, *[{"id": n, "text": "new"} for n in ids]), added=F.count("*"))
+    run.append(
+        NOTES, frame(run.spark, NOTES, *[{"id": n, "text": "new"} for n in ids]), added=F.count("*")
+    )
 
 
 def test_a_named_run_takes_effect_once(warehouse):
@@ -61,7 +63,15 @@ def test_the_loser_of_a_race_runs_again_on_the_newer_tables(warehouse):
     assert values(warehouse.read(NOTES), "id") == [1, 2]
 
 
-@pytest.mark.parametrize("row", ["1 AS id", "1L AS id, 'a' AS text", "1 AS id, 'a' AS text, 2 AS more", "int(NULL) AS id, 'a' AS text"])
+@pytest.mark.parametrize(
+    "row",
+    [
+        "1 AS id",
+        "1L AS id, 'a' AS text",
+        "1 AS id, 'a' AS text, 2 AS more",
+        "int(NULL) AS id, 'a' AS text",
+    ],
+)
 def test_rows_that_do_not_fit_are_refused(spark, warehouse, row):
     with pytest.raises(SchemaError):
         warehouse.run(lambda run: run.append(NOTES, spark.sql(f"SELECT {row}")))
@@ -82,3 +92,26 @@ def test_many_small_writes_are_merged_and_the_latest_upsert_wins(spark, warehous
     compacted = warehouse.run(compact, "notes")
     assert values(compacted.read(NOTES)) == expected
     assert not compacted.commit.upserts
+
+
+def test_a_remembered_maximum_follows_the_table_up_and_down(spark, warehouse):
+    seen = []
+
+    def look_and_add(run, number):
+        seen.extend(values(spark.range(1).select(run.greatest(NOTES, "id").alias("id")), "id"))
+        add(run, number)
+
+    for number in (9, 10, 3):
+        warehouse.run(look_and_add, number)
+    store(warehouse, NOTES, {"id": 2})
+    warehouse.run(look_and_add, 1)
+    assert seen == [None, 9, 10, 2]
+
+
+def test_only_its_own_replaced_folders_count_as_superseded(warehouse, tmp_path):
+    adopted = write_rows(tmp_path / "given.parquet", NOTES, [{"id": 1}])
+    warehouse.run(lambda run: run.adopt(NOTES, adopted))
+    appended = warehouse.run(add, 2).commit.outputs["notes"]["path"]
+    assert warehouse.superseded_folders() == []
+    warehouse.run(compact, "notes")
+    assert warehouse.superseded_folders() == [appended]
