@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedledger import schemas, views
+from feedledger import schemas, tools
 from feedledger.functions.clock import without_zone
 from feedledger.jobs import download, ingest, load, queue, sync, upkeep
 from feedledger.operators.normalize import ALIASES
@@ -48,6 +48,7 @@ JOBS = (
     queue.drain_cycle,
     queue.legacy_drain_cycle,
     queue.recover_stuck,
+    queue.claim_next_tasks,
     queue.mark_running,
     queue.mark_done,
     queue.mark_failed_or_retry,
@@ -74,35 +75,7 @@ SERVICES = (
     monitors.stream_queue_throughput,
     monitors.stream_failure_bursts,
 )
-
-
-def sql(warehouse: Warehouse, statement: str, as_of: datetime, out: str | None = None) -> None:
-    """Run SQL on the warehouse's tables, the monitoring views and `retry_budget`."""
-    views.register_warehouse(warehouse, as_of)
-    _deliver(warehouse.spark.sql(statement), out)
-
-
-def query(name: str, export: str, as_of: datetime | None = None, out: str | None = None) -> None:
-    """Run a named query on an export of the tables."""
-    function = QUERIES[name]
-    timed = {"as_of": as_of} if as_of and "as_of" in inspect.signature(function).parameters else {}
-    _deliver(function(SparkSession.active(), export, **timed), out)
-
-
-def superseded_folders(warehouse: Warehouse) -> None:
-    """List the folders that only older versions of the tables need, and that may be deleted."""
-    for path in warehouse.superseded_folders():
-        print(path)
-
-
-TOOLS = (sql, query, superseded_folders)
-
-
-def _deliver(result: DataFrame, out: str | None) -> None:
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show(truncate=False)
+TOOLS = (tools.report, tools.sql, tools.query, tools.write_export, tools.superseded_folders)
 
 
 @dataclass(frozen=True)
@@ -121,7 +94,11 @@ def _time(_: SparkSession, text: str) -> datetime:
     return without_zone(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
 
 
-def _number(_: SparkSession, text: str) -> int | None:
+def _number(_: SparkSession, text: str) -> int:
+    return int(text)
+
+
+def _period(_: SparkSession, text: str) -> int | None:
     return None if text == "once" else int(text)
 
 
@@ -171,11 +148,13 @@ OPTIONS = {
         "the present as an ISO time, UTC unless it has an offset", _time, default="now"
     ),
     "posted_at": Option("the batch's stamp as an ISO time", _time, default="now"),
+    "count": Option("how many tasks to claim", _number),
     "minutes": Option("how long a task may run before it counts as stuck", _number),
     "delay_minutes": Option("how far behind the newest row another may be", _number),
-    "every": Option("seconds between batches, or 'once' to stop when caught up", _number),
+    "every": Option("seconds between batches, or 'once' to stop when caught up", _period),
     "files_per_batch": Option("the most files to take in one batch", _number),
     "table": Option("a table's name"),
+    "kind": Option("the report's name", choices=sorted(tools.REPORTS)),
     "name": Option("the query's name", choices=sorted(QUERIES)),
     "statement": Option("a Spark SQL statement"),
     "out": Option("write the whole result to this new folder instead of showing its first rows"),

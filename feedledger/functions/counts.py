@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def count_each(column: str, *values: str) -> dict[str, Column]:
     """For each of `values`, an aggregate that counts the rows that have it in `column`."""
-    return {value: F.count_if(F.col(column) == value) for value in values}
+    return {value: F.count(F.when(F.col(column) == value, 1)) for value in values}
 
 
 def tally(by: str, *parts: DataFrame) -> DataFrame:

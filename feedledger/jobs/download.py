@@ -27,10 +27,12 @@ FETCH_LOG = Table(
     },
     key=WINDOW,
 )
-ARCHIVE_RECORDS = Table(
-    "archive_records",
+# A scan of archives. `archives.csv_records` gives its records.
+ARCHIVE_CONTENTS = Table(
+    "archive_contents",
     {
         **FEED_ARCHIVES.pick("archive_id", "posted_at"),
+        "problem": "string",
         "entry_index": "int",
         "record_index": "bigint",
         "entry_name": "string",
@@ -75,11 +77,14 @@ def poll(
     """
     window = next_window(run, as_of)
     stamp = {"archive_id": F.xxhash64(moment(as_of)), "posted_at": moment(as_of)}
-    load_archives(run, download(window, source, parameters).withColumns(stamp), aliases)
+    # Stored first, because the source may answer differently if a lost task asks again.
+    response = run.stage(download(window, source, parameters))
+    load_archives(run, response.withColumns(stamp), aliases)
 
 
 def unpack_archives(run: Run, folder: str) -> None:
-    """Open a landing folder into a table of its records and one of its unreadable archives."""
-    scanned = run.stage(archives.scan_archives(archives.read_archives(run.spark, folder)))
-    run.replace(UNREADABLE_ARCHIVES, archives.unreadable_archives(scanned), unreadable=F.count("*"))
-    run.replace(ARCHIVE_RECORDS, archives.csv_records(scanned), records=F.count("*"))
+    """Open a landing folder into a table of its contents and one of its unreadable archives."""
+    scanned = archives.scan_archives(archives.read_archives(run.spark, folder))
+    contents = run.replace(ARCHIVE_CONTENTS, scanned, records=F.count("record_index"))
+    unreadable = archives.unreadable_archives(contents)
+    run.replace(UNREADABLE_ARCHIVES, unreadable, unreadable=F.count("*"))

@@ -12,7 +12,7 @@ from feedledger.functions.counts import count_each
 from feedledger.functions.lifecycle import is_stranded
 from feedledger.jobs.ingest import ingest_rows
 from feedledger.operators import backlog, ledger, migration, replay
-from feedledger.policy import STUCK_MINUTES
+from feedledger.policy import STUCK_MINUTES, WORKERS
 from feedledger.schemas import RUN_COLUMNS, TASK_LEDGER, TASK_REQUESTS, TWIN_KEY, Table
 from feedledger.sources.tables import read_table
 from feedledger.sources.warehouse import Run
@@ -53,6 +53,20 @@ def recover_stuck(run: Run, as_of: datetime, minutes: int = STUCK_MINUTES) -> Da
     return _write_ledger(run, swept, recovered=F.count_if("recovered"))
 
 
+def claim_next_tasks(run: Run, as_of: datetime, count: int = WORKERS) -> None:
+    """Start the `count` tasks that are next in claim order, and make them the work list.
+
+    Choosing and starting are one commit, so no two claims get the same task. Only the claimed
+    rows are written.
+    """
+    tasks = run.read(TASK_LEDGER)
+    head = backlog.head_of(backlog.ready_tasks(tasks, as_of), backlog.CLAIM_ORDER, count)
+    started = ledger.start_ready(head, as_of).drop("started")
+    claimed = run.upsert(TASK_LEDGER, started, ["claim_order"], claimed=F.count("*"))
+    work = claimed.withColumn("claim_order", F.col("claim_order").cast("bigint"))
+    run.replace(WORK_LIST, work.select(*WORK_LIST.columns))
+
+
 def mark_running(run: Run, ids: DataFrame, as_of: datetime) -> None:
     """Record a start for each listed task that is ready."""
     tasks = ledger.mark_running(run.read(TASK_LEDGER), ids, as_of)

@@ -17,6 +17,10 @@ from feedledger.schemas import FEED
 
 CLAIM_ORDER = ("priority", "queued_at", "queue_id")
 AGE_BAND_HOURS = {"under_1h": 1, "under_1d": 24, "under_7d": 7 * 24, "under_30d": 30 * 24}
+HEAD_SIZE = 100
+
+# What a worker needs to know about a task.
+_WORK = ("sys_string", "attempt_count", "max_attempts")
 
 
 def ready_tasks(ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -37,23 +41,26 @@ def eligible_tasks(ledger: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def next_tasks(ledger: DataFrame, as_of: datetime, k: int = 100) -> DataFrame:
+def next_tasks(ledger: DataFrame, as_of: datetime, k: int = HEAD_SIZE) -> DataFrame:
     """The first `k` ready tasks: most urgent first, then first in, first out."""
-    return _head(ready_tasks(ledger, as_of), CLAIM_ORDER, k, ["priority", "queued_at"])
+    head = head_of(ready_tasks(ledger, as_of).select(*CLAIM_ORDER, *_WORK), CLAIM_ORDER, k)
+    return head.select("claim_order", "queue_id", "priority", "queued_at", *_WORK)
 
 
-def next_tasks_market_first(ledger: DataFrame, k: int = 100, market: str = "DAM") -> DataFrame:
+def next_tasks_market_first(
+    ledger: DataFrame, k: int = HEAD_SIZE, market: str = policy.FIRST_MARKET
+) -> DataFrame:
     """The first `k` by the older ranking: one market ahead of the rest, then by source time."""
     waiting = ledger.where(lifecycle.has_attempts_waiting())
-    ranked = waiting.withColumn("other_market", F.col("market_run_id") != market)
-    order = ["other_market", "source_posted_at", "queue_id"]
-    return _head(ranked, order, k, ["market_run_id", "source_posted_at"])
+    other_market = (F.col("market_run_id") != market).alias("other_market")
+    ranked = waiting.select("queue_id", "market_run_id", "source_posted_at", *_WORK, other_market)
+    return head_of(ranked, ["other_market", "source_posted_at", "queue_id"], k).drop("other_market")
 
 
-def _head(tasks: DataFrame, order: Sequence[str], k: int, shown: Sequence[str]) -> DataFrame:
-    """Each partition keeps its own best `k`, and only the final `k` are numbered."""
-    task = F.struct("queue_id", *shown, "sys_string", "attempt_count", "max_attempts").alias("task")
-    head = tasks.orderBy(*order).limit(k).agg(F.collect_list(F.struct(*order, task)).alias("head"))
+def head_of(tasks: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The first `k` tasks with their `claim_order`. Each partition keeps only its own best `k`."""
+    entry = F.struct(*order, F.struct(*tasks.columns).alias("task"))
+    head = tasks.orderBy(*order).limit(k).agg(F.collect_list(entry).alias("head"))
     numbered = head.select(F.posexplode(F.sort_array("head")))
     return numbered.select((F.col("pos") + 1).alias("claim_order"), "col.task.*")
 

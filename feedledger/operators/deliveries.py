@@ -13,7 +13,7 @@ from feedledger.operators import staging
 from feedledger.operators.tasks import derive_tasks
 from feedledger.plans.joins import lookup, lookup_dimension
 from feedledger.plans.keys import first_per_key
-from feedledger.plans.ordered import max_before, scan
+from feedledger.plans.ordered import OrderedGroups, max_before
 from feedledger.plans.scratch import materialize
 from feedledger.policy import LOOKBACK_MINUTES
 from feedledger.schemas import (
@@ -94,7 +94,7 @@ def late_publications(rows: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES)
     firsts = materialize(staging.first_deliveries(staging.valid_rows(rows).select(*columns, "seq")))
     published, newest = F.col("publication_date"), F.col("newest_before")
     return (
-        lookup(firsts, _newest_before(firsts, published), ["posted_at"])
+        lookup(firsts, _newest_before(firsts), ["posted_at"])
         .where(published < newest - clock.minutes(lookback_minutes))
         .select(*columns, newest, clock.minutes_between(published, newest).alias("minutes_behind"))
     )
@@ -103,36 +103,36 @@ def late_publications(rows: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES)
 def lookback_tradeoff(rows: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
     """For each look-back in minutes: the publications caught and missed, and the repeats."""
     dated = staging.valid_rows(rows).where(F.isnotnull("publication_date"))
-    deliveries = dated.select("publication_id", "publication_date", *ARRIVAL_ORDER)
-    firsts = staging.first_deliveries(deliveries)
+    columns = ["publication_date", *ARRIVAL_ORDER]
+    firsts = materialize(staging.first_deliveries(dated).select(*columns))
     # Repeats are all deliveries less the first ones, so the two sets need no join.
-    sightings = materialize(
-        firsts.selectExpr("posted_at", "publication_date", "1 AS first", "-1 AS repeat")
-        .union(deliveries.selectExpr("posted_at", "publication_date", "0", "1"))
-        .groupBy("posted_at", "publication_date")
-        .agg(F.sum("first").alias("firsts"), F.sum("repeat").alias("repeats"))
+    sightings = firsts.selectExpr(*columns, "1 AS firsts", "-1 AS repeats").union(
+        dated.selectExpr(*columns, "0", "1")
     )
-    marks = _newest_before(sightings, F.expr("if(firsts > 0, publication_date, NULL)"))
-    behind = clock.seconds_between(F.col("publication_date"), F.col("newest_before"))
+    outside = {each: f"behind > INTERVAL {each} MINUTES" for each in choices}
     outcomes = ", ".join(
         f"""struct({minutes} AS lookback_minutes,
-            coalesce(sum(if(behind > {60 * minutes}, 0, firsts)), 0) AS caught,
-            coalesce(sum(if(behind > {60 * minutes}, firsts, 0)), 0) AS missed,
-            coalesce(sum(if(behind > {60 * minutes}, 0, repeats)), 0) AS repeats_fetched)"""
-        for minutes in choices
+            coalesce(sum(if({missed}, 0, firsts)), 0) AS caught,
+            coalesce(sum(if({missed}, firsts, 0)), 0) AS missed,
+            coalesce(sum(if({missed}, 0, repeats)), 0) AS repeats_fetched)"""
+        for minutes, missed in outside.items()
     )
     return (
-        lookup(sightings, marks, ["posted_at"])
-        .withColumn("behind", behind.cast("double"))
+        lookup(sightings, _newest_before(firsts, rows), ["posted_at"], like=rows)
+        .withColumn("behind", F.col("newest_before") - F.col("publication_date"))
         .selectExpr(f"array({outcomes}) AS outcomes")
         .select(F.inline("outcomes"))
     )
 
 
-def _newest_before(rows: DataFrame, published: Column) -> DataFrame:
-    """For each batch, the greatest `published` of the batches before it."""
-    batches = rows.groupBy("posted_at").agg(F.max(published).alias("newest"))
-    marks = scan(batches, [], ["posted_at"], newest_before=max_before(F.col("newest")))
+def _newest_before(firsts: DataFrame, other_rows: DataFrame | None = None) -> DataFrame:
+    """For each batch of either frame, the newest `publication_date` among earlier `firsts`."""
+    rows = firsts
+    if other_rows is not None:
+        rows = firsts.unionByName(other_rows.select("posted_at"), allowMissingColumns=True)
+    batches = rows.groupBy("posted_at").agg(F.max("publication_date").alias("newest"))
+    timeline = OrderedGroups(firsts, [], ["posted_at"])
+    marks = timeline.scan(batches, newest_before=max_before(F.col("newest")))
     return materialize(marks.drop("newest"))
 
 

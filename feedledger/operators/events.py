@@ -111,33 +111,31 @@ def logged_runs(events: DataFrame, minutes: int = STUCK_MINUTES) -> DataFrame:
     return (
         tasks.scan(relevant, next=min_after(began))
         .where(is_kind("start"))
-        .select(began.alias("began"), ended.alias("ended"))
+        .select("event_seq", began.alias("began"), ended.alias("ended"))
         .where("ended > began")
     )
 
 
 def peak_concurrency(events: DataFrame, minutes: int = STUCK_MINUTES) -> DataFrame:
-    """The most runs under way at once on each day, from a running sum of begins and ends."""
+    """The most runs under way at once on each day, from a running sum of begins and ends.
+
+    At one instant, runs end before others begin.
+    """
     length = clock.seconds_between(F.col("began"), F.col("ended"))
-    runs = materialize(logged_runs(events, minutes)).withColumn("secs", length)
-    edges = runs.unpivot("secs", ["began", "ended"], "edge", "at")
-    begins = F.col("edge") == "began"
-    instants = edges.groupBy("at").agg(
-        F.sum(F.when(begins, 1).otherwise(-1)).alias("change"),
-        F.count_if(begins).alias("n_runs"),
-        F.sum(F.when(begins, F.col("secs"))).alias("secs"),
+    edges = (
+        materialize(logged_runs(events, minutes).withColumn("secs", length))
+        .unpivot(["event_seq", "secs"], ["began", "ended"], "edge", "at")
+        .withColumn("change", F.expr("if(edge = 'began', 1, -1)"))
     )
-    running = F.col("before") + F.col("change")
     return (
-        OrderedGroups(edges, [], ["at"])
-        .scan(instants, before=sum_before(F.col("change")))
-        .where("n_runs > 0")
+        scan(edges, [], ["at", "change", "event_seq"], others=sum_before(F.col("change")))
+        .where("change = 1")
         .groupBy(F.col("at").cast("date").alias("run_day"))
         .agg(
-            F.sum("n_runs").alias("n_runs"),
+            F.count("*").alias("n_runs"),
             F.sum("secs").cast("double").alias("busy_secs"),
-            F.max(running).alias("peak_running"),
-            F.min_by("at", F.struct(-running, "at")).alias("peak_at"),
+            (F.max("others") + 1).alias("peak_running"),
+            F.min_by("at", F.struct(-F.col("others"), "at")).alias("peak_at"),
         )
     )
 

@@ -18,6 +18,7 @@ from feedledger.operators.outcomes import classify_outcomes, is_success, label_o
 from feedledger.plans.joins import lookup
 from feedledger.plans.keys import first_per_key, last_per_key
 from feedledger.plans.ordered import OrderedGroups, count_before
+from feedledger.plans.scratch import materialize
 from feedledger.policy import STUCK_MINUTES
 from feedledger.schemas import OUTCOME_ORDER, RUN_COLUMNS, TWIN_KEY
 
@@ -108,7 +109,7 @@ def retry_at_once(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     budgets = ledger.where(waiting).select("queue_id", attempts_left)
     # No task takes more outcomes than the largest budget, which bounds every key of the join.
     reachable = F.col("earlier_runs") < budgets.agg(F.max("attempts_left")).scalar()
-    consumed = (
+    consumed = materialize(
         ranked.where((F.col("earlier_successes") == 0) & reachable)
         .join(budgets, "queue_id")
         .where("earlier_runs < attempts_left")

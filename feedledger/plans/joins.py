@@ -37,8 +37,9 @@ def lookup(
     if planned_bytes(table) <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), list(on), how)
 
-    hashes = (rows if like is None else like).select(skew.key_hash(on))
-    hot = skew.hot_hashes(value for (value,) in skew.draw_sample(hashes))
+    min_rows = skew.min_skewed_rows(rows.sparkSession)
+    sample = skew.draw_sample(rows if like is None else like, skew.key_hash(on), min_rows=min_rows)
+    hot = skew.hot_hashes(value for (value,) in sample)
     if not hot:
         return rows.join(table, list(on), how)
     salts = F.when(skew.has_hash_in(on, hot), max(hot.values())).otherwise(1)

@@ -83,11 +83,13 @@ class OrderedGroups:
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]):
         self.by, self.order = list(by), list(order)
         position = F.struct(skew.key_hash(by).alias("_group"), *order)
-        positions = like.select(position.alias("at"))
-        ((_, position_type),) = positions.dtypes
+        ((_, position_type),) = like.select(position).dtypes
         self._position, self._cuts_type = position.cast(position_type), f"array<{position_type}>"
 
-        drawn = skew.draw_sample(positions, F.expr("at._group"), F.to_json("at", _JSON_OPTIONS))
+        min_rows = skew.min_skewed_rows(like.sparkSession) if by else 1
+        as_text = F.to_json(position, _JSON_OPTIONS)
+        positions = skew.draw_sample(like, position, as_text, min_rows=min_rows)
+        drawn = [(at["_group"], text) for at, text in positions]
         self.is_even = not skew.hot_hashes(group for group, _ in drawn)
         sample = list(dict.fromkeys(drawn))
         self._hot = skew.hot_hashes(group for group, _ in sample)
@@ -140,7 +142,10 @@ class OrderedGroups:
         return skew.has_hash_in(self.by, self._hot) if self.by else F.lit(True)
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """For each slice, what the other slices of its group add to each measure."""
+        """For each slice, what the other slices of its group add to each measure.
+
+        For a whole table Spark warns that this window has no partition. It has one row per slice.
+        """
         per_slice = (
             sliced.where(self.is_cut())
             .groupBy(*self.by, "_slice")

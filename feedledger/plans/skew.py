@@ -11,14 +11,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-# A session setting: fewer rows than this are not worth dividing between tasks.
-MIN_ROWS_PER_TASK = "spark.feedledger.minRowsPerTask"
-DEFAULT_MIN_ROWS_PER_TASK = 100_000
+# A session setting: an input with fewer rows than this is not searched for hot keys.
+MIN_SKEWED_ROWS = "spark.feedledger.minSkewedRows"
+DEFAULT_MIN_SKEWED_ROWS = 10_000
 
 SAMPLES_PER_TASK = 16
 MAX_SAMPLES = 100_000
-# A key that is sampled this often is about half a task's share, or more, by itself.
-HOT_SAMPLES = SAMPLES_PER_TASK // 2
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,19 +24,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def draw_sample(values: DataFrame, *shown: Column) -> list[Row]:
-    """A uniform sample in ascending order, or nothing if the rows are too few to divide.
+def min_skewed_rows(spark: SparkSession) -> int:
+    """The size below which no key of an input can be a burden to a task."""
+    return int(spark.conf.get(MIN_SKEWED_ROWS, str(DEFAULT_MIN_SKEWED_ROWS)))
 
-    Its size follows the number of tasks, not the number of rows.
+
+def draw_sample(rows: DataFrame, value: Column, *shown: Column, min_rows: int) -> list[Row]:
+    """A uniform sample of `value` in ascending order, with `shown` beside it.
+
+    Its size follows the number of tasks, not the number of rows. It is empty if there are fewer
+    than `min_rows`.
     """
-    spark, n_rows = values.sparkSession, values.count()
-    min_rows = int(spark.conf.get(MIN_ROWS_PER_TASK, str(DEFAULT_MIN_ROWS_PER_TASK)))
+    n_rows = rows.count()
     if n_rows < min_rows:
         return []
-    wanted = min(SAMPLES_PER_TASK * shuffle_partitions(spark), MAX_SAMPLES)
-    sample = values.sample(wanted / max(n_rows, wanted), seed=0)
-    ordered = sample.orderBy(*values.columns).limit(2 * wanted)
-    return ordered.select(*shown or values.columns).collect()
+    wanted = min(SAMPLES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SAMPLES)
+    sample = rows.sample(wanted / max(n_rows, wanted), seed=0)
+    return sample.select(value, *shown).orderBy(1).limit(2 * wanted).collect()
 
 
 def key_hash(key: Sequence[str]) -> Column:
@@ -47,8 +49,8 @@ def key_hash(key: Sequence[str]) -> Column:
 
 
 def hot_hashes(sampled: Iterable[int]) -> dict[int, int]:
-    """The hot ones among sampled `key_hash` values, with how often each was drawn."""
-    return {value: n for value, n in Counter(sampled).items() if n >= HOT_SAMPLES}
+    """The sampled `key_hash` values that fill a task by themselves, and how often each came."""
+    return {value: n for value, n in Counter(sampled).items() if n >= SAMPLES_PER_TASK}
 
 
 def has_hash_in(key: Sequence[str], hashes: Iterable[int]) -> Column:

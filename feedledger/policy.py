@@ -18,6 +18,9 @@ DEFAULT_PRIORITY = 3
 FIRST_BACKOFF_MINUTES = 5
 STUCK_MINUTES = 10
 
+# The day-ahead market, whose tasks the older ranking puts ahead of all others.
+FIRST_MARKET = "DAM"
+
 # Workers, and how much of their error output is kept.
 WORKERS = 3
 WORKER_POLL_SECONDS = 10

@@ -24,7 +24,7 @@ from feedledger.schemas import (
     TASK_LEDGER,
     TWIN_KEY,
 )
-from feedledger.sources.archives import scan_archives
+from feedledger.sources.archives import csv_records, scan_archives
 from feedledger.sources.fetch import recorded_source
 
 _NEW_TASK = (
@@ -62,7 +62,7 @@ def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records of all readable archives, with their headers and their order."""
     folder = new_landing_folder(spark, data_dir)
     unpacked = new_warehouse(spark, data_dir).run(download.unpack_archives, folder)
-    return unpacked.written(download.ARCHIVE_RECORDS).drop("posted_at")
+    return csv_records(unpacked.written(download.ARCHIVE_CONTENTS)).drop("posted_at")
 
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:

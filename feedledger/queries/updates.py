@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.jobs import queue
 from feedledger.operators import outcomes
-from feedledger.operators.ledger import RUN_COLUMNS, requests_of_kind
+from feedledger.operators.backlog import HEAD_SIZE
+from feedledger.operators.ledger import requests_of_kind
 from feedledger.queries import shared_sql as sql
 from feedledger.queries.export import EXPORT_TIME, new_warehouse, read
-from feedledger.schemas import LEGACY_LEDGER, RUN_OUTCOMES, TASK_LEDGER, TASK_REQUESTS
+from feedledger.schemas import LEGACY_LEDGER, RUN_COLUMNS, RUN_OUTCOMES, TASK_LEDGER, TASK_REQUESTS
 from feedledger.sources.tables import table_path
 from feedledger.views import register_functions
 
@@ -62,6 +63,22 @@ MARK_RUNNING_SQL = f"""
 """
 
 
+def claim_next_tasks(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Choose and start the next hundred tasks in one step. Returns the work list."""
+    warehouse = new_warehouse(spark, data_dir, TASK_LEDGER)
+    return warehouse.run(queue.claim_next_tasks, as_of, HEAD_SIZE).written(queue.WORK_LIST)
+
+
+CLAIM_NEXT_TASKS_SQL = f"""
+    SELECT row_number() OVER (ORDER BY priority, queued_at, queue_id) AS claim_order,
+        queue_id, sys_string, source_posted_at, priority, queued_at,
+        attempt_count + 1 AS attempt_count, max_attempts
+    FROM task_ledger WHERE {sql.IS_READY} QUALIFY claim_order <= 100
+"""
+
+
 def mark_done(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the reported successes."""
     tasks = _next_ledger(spark, data_dir, queue.mark_done, read(spark, data_dir, RUN_OUTCOMES))

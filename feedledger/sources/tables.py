@@ -30,5 +30,6 @@ def stream_table(
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes at most `files_per_batch` files at once, if that is given."""
-    reader = spark.readStream
+    # By default Spark ignores a new file that is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -19,6 +19,7 @@ from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
+from threading import RLock
 from typing import Any
 from urllib.parse import quote
 
@@ -189,6 +190,16 @@ class Run(Snapshot):
         self.commit.rows[table.name] = [(path, None)]
         self.commit.upserts.pop(table.name, None)
 
+    def perform(self, job: Callable[[Run], Any], publish: Callable[[Commit], bool]) -> bool:
+        """Do the job and commit it. Unless it may have been committed, leave nothing behind."""
+        with self._stages, self._uncommitted:
+            job(self)
+            written = self._uncommitted.pop_all()
+        if self._changed and not publish(self.commit):
+            written.close()
+            return False
+        return True
+
     def _declare(self, table: Table) -> None:
         self.commit.tables[table.name] = asdict(table)
         self._changed = True
@@ -202,13 +213,13 @@ class Run(Snapshot):
         self, table: Table, rows: DataFrame, notes: Sequence[str], metrics: dict[str, Column]
     ) -> DataFrame:
         required = [*table.key, *table.required]
-        incomplete = " OR ".join(["false", *[f"{name} IS NULL" for name in required]])
-        checks = {"_rows": F.count("*"), "_incomplete": F.count_if(F.expr(incomplete))}
+        complete = F.expr(f"count({', '.join(required) or '*'})")
+        checks = {"_rows": F.count("*"), "_complete": complete}
         path = self._new_folder(table)
         scan, measured = write_measured(table.conform(rows, notes), path, {**checks, **metrics})
-        if n := measured.pop("_incomplete"):
-            raise SchemaError(f"{n} rows for {table.name} have a null in one of {required}")
         n_rows = measured.pop("_rows")
+        if n := n_rows - measured.pop("_complete"):
+            raise SchemaError(f"{n} rows for {table.name} have a null in one of {required}")
         self._declare(table)
         self.metrics.update(measured)
         self.commit.outputs[table.name] = {
@@ -230,16 +241,6 @@ class Run(Snapshot):
             generation += 1
             folders[-MERGE_FOLDERS:] = [(path, generation)]
 
-    def _perform(self, job: Callable[[Run], Any], publish: Callable[[Commit], bool]) -> bool:
-        """Do the job and commit it. Unless it may have been committed, leave nothing behind."""
-        with self._stages, self._uncommitted:
-            job(self)
-            written = self._uncommitted.pop_all()
-        if self._changed and not publish(self.commit):
-            written.close()
-            return False
-        return True
-
 
 class Warehouse:
     """The tables under `root`. A table that no run has written yet is empty."""
@@ -248,6 +249,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.url
+        self._turn = RLock()
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared schema."""
@@ -268,19 +270,15 @@ class Warehouse:
     def run(self, job: Callable, *args: Any, run_id: str | None = None, **kwargs: Any) -> Snapshot:
         """Call `job(run, *args, **kwargs)` and commit all its writes at once.
 
-        A `run_id` takes effect once: repeating it returns the first result. If another writer
-        commits in the meantime, the job is done again on the newer tables.
+        A `run_id` takes effect once: repeating it returns the first result. Services that share
+        this object take turns. If another process commits in the meantime, the job is done again
+        on the newer tables.
         """
-        for _ in range(COMMIT_TRIES):
-            base = self.snapshot().commit
-            if run_id and (earlier := self.find(run_id)):
-                log.info("%s: run %s was already committed", job.__name__, run_id)
-                return earlier
-            commit = replace(base, version=base.version + 1, run_id=run_id, outputs={}, metrics={})
-            run = Run(self.spark, commit, self.root)
-            if run._perform(lambda run: job(run, *args, **kwargs), self._publish):
-                log.info("%s: %s", job.__name__, commit.metrics)
-                return Snapshot(self.spark, commit)
+        with self._turn:
+            for _ in range(COMMIT_TRIES):
+                if done := self._attempt(lambda run: job(run, *args, **kwargs), run_id):
+                    log.info("%s: %s", job.__name__, done.metrics)
+                    return done
         raise CommitConflict(f"{job.__name__} lost {COMMIT_TRIES} races to commit in {self.root}")
 
     def superseded_folders(self) -> list[str]:
@@ -298,6 +296,15 @@ class Warehouse:
                     return snapshot
         return None
 
+    def _attempt(self, job: Callable[[Run], Any], run_id: str | None) -> Snapshot | None:
+        base = self.snapshot().commit
+        if run_id and (earlier := self.find(run_id)):
+            log.info("run %s was already committed", run_id)
+            return earlier
+        commit = replace(base, version=base.version + 1, run_id=run_id, outputs={}, metrics={})
+        won = Run(self.spark, commit, self.root).perform(job, self._publish)
+        return Snapshot(self.spark, commit) if won else None
+
     def _publish(self, commit: Commit) -> bool:
         if commit.run_id:
             self._folder.make(f"{_run_folder(commit.run_id)}/{commit.version}")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedledger import schemas
-from feedledger.plans.skew import MIN_ROWS_PER_TASK
+from feedledger.plans.skew import MIN_SKEWED_ROWS
 from feedledger.session import build_session, overridden
 from feedledger.sources.warehouse import Run
 
@@ -54,7 +54,7 @@ def start_spark():
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
             # Hot keys are split however small a table is, as they would be in a large one.
-            MIN_ROWS_PER_TASK: "1",
+            MIN_SKEWED_ROWS: "1",
         }
     )
     spark.sparkContext.setLogLevel("OFF")

@@ -281,7 +281,7 @@ def test_damage_anywhere_makes_the_whole_archive_unreadable(spark, warehouse, tm
         "HTTP status 503",
         "BadZipFile",
     ]
-    assert values(warehouse.read(download.ARCHIVE_RECORDS), "archive_id") == [5]
+    assert values(csv_records(warehouse.read(download.ARCHIVE_CONTENTS)), "archive_id") == [5]
 
 
 def test_a_landing_folder_returns_what_was_landed(spark, tmp_path):

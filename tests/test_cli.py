@@ -1,20 +1,25 @@
 """A working day on the command line."""
 
+import inspect
 import json
 import re
 from pathlib import Path
 
 import pytest
 
+from feedledger import tools
 from feedledger.cli import main
 from feedledger.queries.catalog import QUERIES
-from feedledger.schemas import RUN_OUTCOMES
+from feedledger.schemas import RUN_OUTCOMES, TASK_LEDGER
 from tests.support import (
     NOW,
     csv_of,
+    exported,
     member,
     outcome,
     record,
+    rows_of,
+    store,
     task,
     values,
     write_export,
@@ -59,6 +64,21 @@ def test_a_named_query_runs_on_an_export(spark, exports, capsys):
         main(["query", "--name", "no_such_query", "--export", exports["ordinary"]])
 
 
+def test_reports_run_on_a_warehouse_and_its_tables_can_be_exported(warehouse, tmp_path, capsys):
+    store(warehouse, TASK_LEDGER, task(1))
+    main(["report", "--warehouse", warehouse.root, "--kind", "backlog_aging", "--as-of", str(NOW)])
+    assert "under_1d" in capsys.readouterr().out
+    main(["write-export", "--warehouse", warehouse.root, "--export", str(tmp_path / "copy")])
+    assert exported(tmp_path / "copy", TASK_LEDGER) == rows_of(warehouse.read(TASK_LEDGER))
+
+
+@pytest.mark.parametrize("kind", tools.REPORTS)
+def test_a_report_needs_only_the_stored_tables_and_the_time(kind):
+    parameters = inspect.signature(tools.REPORTS[kind]).parameters.values()
+    needed = {each.name for each in parameters if each.default is each.empty}
+    assert needed <= {"dimension", "facts", "ledger", "as_of"}
+
+
 def test_the_list_of_queries_is_complete():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)

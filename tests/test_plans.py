@@ -14,7 +14,7 @@ from feedledger.plans.components import connected_components
 from feedledger.plans.joins import lookup
 from feedledger.plans.keys import first_per_key, with_fresh_ids
 from feedledger.plans.scratch import materialize
-from feedledger.plans.skew import DEFAULT_MIN_ROWS_PER_TASK, MIN_ROWS_PER_TASK
+from feedledger.plans.skew import DEFAULT_MIN_SKEWED_ROWS, MIN_SKEWED_ROWS
 from feedledger.queries.catalog import QUERIES
 from tests.support import plan_of, setting, values
 
@@ -117,13 +117,13 @@ def test_the_ids_of_a_large_load_are_unique_and_leave_few_gaps(spark):
 
 
 @pytest.mark.parametrize("by", [["key"], []])
-def test_a_small_table_is_not_cut_and_gives_the_same_totals(spark, skewed, by):
+def test_small_groups_stay_whole_but_a_whole_table_never_does(spark, skewed, by):
     _, table = skewed
     totals = {"total": ordered.sum_before(F.col("amount")), "first": ordered.group_min(F.col("id"))}
     expected = values(ordered.scan(table, by, ["time", "id"], **totals))
-    with setting(spark, MIN_ROWS_PER_TASK, str(DEFAULT_MIN_ROWS_PER_TASK)):
+    with setting(spark, MIN_SKEWED_ROWS, str(DEFAULT_MIN_SKEWED_ROWS)):
         groups = ordered.OrderedGroups(table, by, ["time", "id"])
-    assert not groups.any_cut
+    assert groups.any_cut == (not by)
     assert values(groups.scan(table, **totals)) == expected
 
 

@@ -220,3 +220,11 @@ def test_reports_are_ordered_and_offered_to_sql(spark):
         "SELECT retry_budget(p) AS budget FROM VALUES (1), (2), (3), (9), (NULL) AS given(p)"
     )
     assert in_order(budgets, "budget") == [10, 5, 3, 3, 3]
+
+
+def test_successive_claims_never_get_the_same_task(warehouse):
+    store(warehouse, TASK_LEDGER, task(1), task(2), task(3, priority=1), task(4, status="done"))
+    claims = [warehouse.run(queue.claim_next_tasks, NOW, count=2) for _ in range(3)]
+    lists = [values(claim.read(queue.WORK_LIST), "claim_order", "queue_id") for claim in claims]
+    assert lists == [[(1, 3), (2, 1)], [(1, 2)], []]
+    assert values(warehouse.read(TASK_LEDGER), "attempt_count") == [0, 1, 1, 1]

@@ -1,5 +1,7 @@
 """All-or-nothing runs."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,13 @@ def test_many_small_writes_are_merged_and_the_latest_upsert_wins(spark, warehous
     assert not compacted.commit.upserts
 
 
+def test_threads_that_share_a_warehouse_take_turns(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "COMMIT_TRIES", 1)
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda number: warehouse.run(add, number), range(3)))
+    assert values(warehouse.read(NOTES), "id") == [0, 1, 2]
+
+
 def test_a_remembered_maximum_follows_the_table_up_and_down(spark, warehouse):
     seen = []
 
