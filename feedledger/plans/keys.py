@@ -60,8 +60,8 @@ def with_fresh_ids(
 
     Rows are numbered by key within n hash buckets, each of which takes every n-th id. So retried
     tasks and repeated runs hand out the same ids, without a global order. A small load gets
-    consecutive ids; a large one leaves a few gaps at the end. `max_rows` is any upper bound on
-    the number of rows, and saves counting them.
+    consecutive ids; a large one leaves gaps. `max_rows` is any upper bound on the number of rows,
+    and saves counting them.
     """
     n_buckets = (rows.count() if max_rows is None else max_rows) // ROWS_PER_ID_BUCKET + 1
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))

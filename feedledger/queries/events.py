@@ -22,8 +22,7 @@ REPLAY_STEPS_SQL = f"""
             NULL::TIMESTAMP AS valid_from, 'before the log' AS reason, 0 AS version,
             NULL::TEXT AS status, 0 AS attempt_count, 0 AS priority, NULL::TIMESTAMP AS queued_at,
             NULL::TIMESTAMP AS started_at, NULL::TIMESTAMP AS completed_at,
-            NULL::TEXT AS last_error,
-            NULL::TIMESTAMP AS rescrape_target_time
+            NULL::TEXT AS last_error, NULL::TIMESTAMP AS rescrape_target_time
         FROM task_events
         UNION ALL
         SELECT queue_id, n + (NOT stuck)::INT, seq, coalesce(move, kind), time, refusal,
@@ -51,8 +50,8 @@ REPLAY_STEPS_SQL = f"""
                 if(stuck, started_at + INTERVAL 10 MINUTE, event_time) AS time,
                 CASE WHEN stuck THEN NULL
                     WHEN kind IS NULL THEN 'after the log'
-                    WHEN kind NOT IN ('enqueue', 'start', 'succeed', 'fail', 'requeue',
-                    'reprioritize')
+                    WHEN kind NOT IN (
+                        'enqueue', 'start', 'succeed', 'fail', 'requeue', 'reprioritize')
                         THEN 'unknown_kind'
                     WHEN kind IN ('enqueue', 'reprioritize') AND asked NOT IN (1, 2, 3)
                         THEN 'bad_priority'

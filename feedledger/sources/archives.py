@@ -12,8 +12,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +43,7 @@ _CHUNKS = pa.schema(
         "records": pa.list_(pa.list_(pa.string())),
     }
 )
-_RECORDS_PER_BATCH = 10_000
-_READ_SIZE = 1024 * 1024
+_CHUNK_CHARS = 1024 * 1024
 _MIN_ZIPPED_BYTES_PER_TASK = 128 * 1024
 _MAX_INT = 2**31 - 1
 # How reading a ZIP from memory fails if it is broken, cut short, encrypted or wrongly encoded.
@@ -165,16 +163,14 @@ def unreadable_archives(scanned: DataFrame) -> DataFrame:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(_MAX_INT)
     for batch in batches:
-        chunks, n_records = [], 0
-        archives = batch.drop_columns("content").to_pylist()
-        for archive, content in zip(archives, batch["content"], strict=True):
-            for chunk in [{}] if archive["problem"] else _chunks(content.as_py()):
-                chunks.append({**archive, **chunk})
-                n_records += len(chunk.get("records", ()))
-                if n_records >= _RECORDS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
-                    chunks, n_records = [], 0
-        yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
+        archives = zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True)
+        chunks = (
+            {**archive, **chunk}
+            for archive, content in archives
+            for chunk in ([{}] if archive["problem"] else _chunks(content.as_py()))
+        )
+        for bundle, _ in _bundled(chunks, lambda chunk: chunk.get("n_chars", 0)):
+            yield pa.RecordBatch.from_pylist(bundle, _CHUNKS)
 
 
 def _chunks(content: bytes) -> Iterator[dict]:
@@ -195,7 +191,7 @@ def _open_verified(content: bytes) -> zipfile.ZipFile:
     archive = zipfile.ZipFile(io.BytesIO(content))
     for entry in archive.infolist():
         with _open_entry(archive, entry) as stream:
-            while stream.read(_READ_SIZE):
+            while stream.read(_CHUNK_CHARS):
                 pass
     return archive
 
@@ -205,17 +201,31 @@ def _csv_chunks(archive: zipfile.ZipFile) -> Iterator[dict]:
         with _open_entry(archive, entry) as text:
             lines = filter(None, csv.reader(text))
             header, first_index = next(lines, None), 0
-            while records := list(islice(lines, _RECORDS_PER_BATCH)):
+            for records, n_chars in _bundled(lines, lambda cells: len(",".join(cells)) + 1):
                 yield {
                     "entry_index": index,
                     "entry_name": entry.filename,
                     "header": header,
                     "first_index": first_index,
                     "records": records,
+                    "n_chars": n_chars,
                 }
                 first_index += len(records)
 
 
+def _bundled(items: Iterable, size_of: Callable[..., int]) -> Iterator[tuple[list, int]]:
+    """Lists of consecutive items with their total size, each closed once it fills a chunk."""
+    bundle, size = [], 0
+    for item in items:
+        bundle.append(item)
+        size += size_of(item)
+        if size >= _CHUNK_CHARS:
+            yield bundle, size
+            bundle, size = [], 0
+    if bundle:
+        yield bundle, size
+
+
 def _is_csv(entry: zipfile.ZipInfo) -> bool:
     return entry.filename.lower().endswith(".csv")
 

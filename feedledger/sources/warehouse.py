@@ -35,9 +35,9 @@ from feedledger.sources.files import Folder, WorkFolder
 
 log = logging.getLogger(__name__)
 
-# This many folders of one generation are merged into one of the next. A table that gains a
-# folder every minute thus stays at a few dozen, and each row is rewritten only a few times.
+# A service adds a small folder on every trigger. This many in a row are rewritten as one.
 MERGE_FOLDERS = 16
+SMALL_FOLDER_ROWS = 5_000_000
 COMMIT_TRIES = 5
 
 
@@ -47,7 +47,11 @@ class CommitConflict(RuntimeError):
 
 @dataclass
 class Commit:
-    """The content of a commit file. `rows` and `upserts` list (folder, generation) per table."""
+    """The content of a commit file.
+
+    `rows` and `upserts` list each table's folders, oldest first, with their number of rows. That
+    is None for a folder that holds a whole version of the table.
+    """
 
     version: int = 0
     run_id: str | None = None
@@ -234,12 +238,12 @@ class Run(Snapshot):
         if not output["n_rows"]:
             return
         folders = listing.setdefault(table.name, [])
-        folders.append((output["path"], generation := 0))
-        while [each for _, each in folders].count(generation) >= MERGE_FOLDERS:
-            path = self._new_folder(table)
-            read(table, folders[-MERGE_FOLDERS:]).hint("rebalance").write.parquet(path)
-            generation += 1
-            folders[-MERGE_FOLDERS:] = [(path, generation)]
+        folders.append((output["path"], output["n_rows"]))
+        newest = folders[-MERGE_FOLDERS:]
+        if sum(n is not None and n < SMALL_FOLDER_ROWS for _, n in newest) == MERGE_FOLDERS:
+            path, merged = self._new_folder(table), read(table, newest).hint("rebalance")
+            _, measured = write_measured(merged, path, {"n_rows": F.count("*")})
+            folders[-MERGE_FOLDERS:] = [(path, measured["n_rows"])]
 
 
 class Warehouse:

@@ -254,12 +254,12 @@ def test_quoting_padding_and_long_cells(spark):
     ]
 
 
-def test_an_entry_larger_than_a_batch_keeps_its_order(spark):
-    text = "\n".join(["n", *map(str, range(25_000))])
+def test_an_entry_larger_than_a_chunk_keeps_its_order(spark):
+    text = "\n".join(["n", *map(str, range(350_000))])
     records = csv_records(
         scan_archives(frame(spark, FEED_ARCHIVES, archive(1, zipped(("big.csv", text)))))
     )
-    assert values(records, "record_index", "cells") == [(n, [str(n)]) for n in range(25_000)]
+    assert values(records, "record_index", "cells") == [(n, [str(n)]) for n in range(350_000)]
 
 
 def test_damage_anywhere_makes_the_whole_archive_unreadable(spark, warehouse, tmp_path):

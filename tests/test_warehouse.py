@@ -89,13 +89,21 @@ def test_many_small_writes_are_merged_and_the_latest_upsert_wins(spark, warehous
         warehouse.run(add_and_edit, n)
     expected = [(0, "edit 2"), (1, "edit 4"), (2, "new"), (3, "new"), (4, "new")]
     assert values(warehouse.read(NOTES)) == expected
-    assert len(warehouse.snapshot().commit.rows["notes"]) == 2
+    assert len(warehouse.snapshot().commit.rows["notes"]) == 1
 
     compacted = warehouse.run(compact, "notes")
     assert values(compacted.read(NOTES)) == expected
     assert not compacted.commit.upserts
 
 
+def test_a_large_folder_is_never_rewritten_by_a_merge(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_FOLDERS", 2)
+    monkeypatch.setattr(storage, "SMALL_FOLDER_ROWS", 3)
+    for ids in [(1, 2, 3), (4,), (5,)]:
+        warehouse.run(add, *ids)
+    assert [n_rows for _, n_rows in warehouse.snapshot().commit.rows["notes"]] == [3, 2]
+
+
 def test_threads_that_share_a_warehouse_take_turns(warehouse, monkeypatch):
     monkeypatch.setattr(storage, "COMMIT_TRIES", 1)
     with ThreadPoolExecutor(3) as pool:
