@@ -80,30 +80,36 @@ TOOLS = (tools.report, tools.sql, tools.query, tools.write_export, tools.superse
 
 @dataclass(frozen=True)
 class Option:
-    """How a parameter is given. `convert` gets the session and the text; `table` reads a path."""
+    """How a parameter is given.
+
+    `parse` checks the text before Spark starts. Then `convert` gets the session and the parsed
+    value, or, if there is a `table`, the value is read as the path of one.
+    """
 
     help: str
-    convert: Callable[[SparkSession, Any], Any] = lambda _, text: text
+    convert: Callable[[SparkSession, Any], Any] = lambda _, value: value
+    parse: Callable[[str], Any] = str
     table: schemas.Table | None = None
     nargs: str | None = None
     choices: Sequence[str] | None = None
     default: str | None = None
 
 
-def _time(_: SparkSession, text: str) -> datetime:
+def _time(text: str) -> datetime:
     return without_zone(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
 
 
-def _number(_: SparkSession, text: str) -> int:
-    return int(text)
+def _seconds(text: str) -> int | None:
+    return None if text == "once" else int(text)
 
 
-def _period(_: SparkSession, text: str) -> int | None:
-    return None if text == "once" else int(text)
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
-def _pairs_over(defaults: dict[str, str]) -> Callable:
-    return lambda _, pairs: {**defaults, **dict(pair.split("=", 1) for pair in pairs)}
+def _pairs_over(defaults: dict[str, str], description: str) -> Option:
+    return Option(description, lambda _, pairs: {**defaults, **dict(pairs)}, _pair, nargs="+")
 
 
 def _parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -139,20 +145,16 @@ OPTIONS = {
     "settings": Option("Parquet path with xref_id, sys_string and priority", _parquet),
     "ids": Option("task ids, or a Parquet path with queue_id", _ids, nargs="+"),
     "source": Option("URL of the publication log", lambda _, url: http_source(url)),
-    "parameters": Option(
-        "request parameters as NAME=VALUE", _pairs_over(FIXED_PARAMETERS), nargs="+"
-    ),
-    "aliases": Option("second header names as COLUMN=NAME", _pairs_over(ALIASES), nargs="+"),
+    "parameters": _pairs_over(FIXED_PARAMETERS, "request parameters as NAME=VALUE"),
+    "aliases": _pairs_over(ALIASES, "second header names as COLUMN=NAME"),
     "database": Option("a JSON file with url and, optionally, properties and names", _database),
-    "as_of": Option(
-        "the present as an ISO time, UTC unless it has an offset", _time, default="now"
-    ),
-    "posted_at": Option("the batch's stamp as an ISO time", _time, default="now"),
-    "count": Option("how many tasks to claim", _number),
-    "minutes": Option("how long a task may run before it counts as stuck", _number),
-    "delay_minutes": Option("how far behind the newest row another may be", _number),
-    "every": Option("seconds between batches, or 'once' to stop when caught up", _period),
-    "files_per_batch": Option("the most files to take in one batch", _number),
+    "as_of": Option("the present as an ISO time, in UTC by default", parse=_time, default="now"),
+    "posted_at": Option("the batch's stamp as an ISO time", parse=_time, default="now"),
+    "count": Option("how many tasks to claim", parse=int),
+    "minutes": Option("how long a task may run before it counts as stuck", parse=int),
+    "delay_minutes": Option("how far behind the newest row another may be", parse=int),
+    "every": Option("seconds between batches, or 'once' to stop when caught up", parse=_seconds),
+    "files_per_batch": Option("the most files to take in one batch", parse=int),
     "table": Option("a table's name"),
     "kind": Option("the report's name", choices=sorted(tools.REPORTS)),
     "name": Option("the query's name", choices=sorted(QUERIES)),
@@ -185,7 +187,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=needed and option.default is None,
-            default=option.default if needed else None,
+            default=option.default if needed else argparse.SUPPRESS,
+            type=option.parse,
             nargs=option.nargs,
             choices=option.choices,
             help=option.help,
@@ -195,14 +198,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 def _arguments(spark: SparkSession, given: argparse.Namespace) -> dict[str, Any]:
     """The command's arguments from its options. A service gets its table as a stream."""
     read = stream_table if given.command in SERVICES else read_table
-    arguments = {}
-    for parameter in _parameters(given.command):
-        option, text = OPTIONS[parameter.name], getattr(given, parameter.name)
-        if text is None:
-            continue
-        value = read(spark, option.table, text) if option.table else option.convert(spark, text)
-        arguments[parameter.name] = value
-    return arguments
+
+    def argument(name: str) -> Any:
+        option, value = OPTIONS[name], getattr(given, name)
+        return read(spark, option.table, value) if option.table else option.convert(spark, value)
+
+    names = [parameter.name for parameter in _parameters(given.command)]
+    return {name: argument(name) for name in names if name in given}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -217,5 +219,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(warehouse.run(given.command, run_id=given.run_id, **arguments).metrics))
     elif given.command in SERVICES:
         given.command(**arguments).awaitTermination()
+    elif "warehouse" in arguments and not arguments["warehouse"].snapshot().tables:
+        raise SystemExit(f"there is no warehouse at {given.warehouse}")
     else:
         given.command(**arguments)

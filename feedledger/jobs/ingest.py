@@ -145,7 +145,7 @@ def ingest_with_quarantine(
         fetched=F.count("*"),
     )
     quarantined = checked.where("invalid").select(*QUARANTINED_RECORDS.columns)
-    run.upsert(QUARANTINED_RECORDS, quarantined, quarantined=F.count("*"))
+    run.set_aside(QUARANTINED_RECORDS, quarantined, quarantined=F.count("*"))
     added = load.load_rows(run, checked.where("NOT invalid").select(*FEED_ROWS.columns))
     receipts = _receipts(checked.select("seq", "publication_id", "invalid"), added)
     run.replace(RECORD_RECEIPTS, receipts)
@@ -215,7 +215,7 @@ def legacy_ingest(run: Run, rows: DataFrame) -> None:
     candidates = tasks.candidate_tasks(facts, unranked, "publication_date", keep=twin_order)
     sound = load.screen_tasks(run, candidates)
     unqueued = tasks.unqueued_tasks(sound, run.read(LEGACY_LEDGER), twin_order)
-    load.append_pending(run, unqueued, facts, F.col("posted_at"), LEGACY_LEDGER)
+    load.append_pending(run, unqueued, facts.count(), F.col("posted_at"), LEGACY_LEDGER)
 
 
 def audit_batches(run: Run, rows: DataFrame) -> None:

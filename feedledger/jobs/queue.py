@@ -96,7 +96,7 @@ def reprioritize_tasks(run: Run, requests: DataFrame) -> None:
     """Change priorities and budgets as requested, and log the requests that are refused."""
     tasks = run.read(TASK_LEDGER)
     refused = ledger.refused_priority_requests(tasks, requests)
-    run.upsert(REFUSED_REQUESTS, refused, refused=F.count("*"))
+    run.set_aside(REFUSED_REQUESTS, refused, refused=F.count("*"))
     changed = ledger.reprioritize(tasks, requests).withColumn("stranded", is_stranded())
     _write_ledger(run, changed, updated=F.count_if("updated"), stranded=F.count_if("stranded"))
 

@@ -39,17 +39,16 @@ def verdicts(screened: DataFrame, unit: str, arrival: Sequence[str]) -> DataFram
 
     The outcome is `unreadable`, `empty`, `rejected` or `loaded`.
     """
-    sizes = screened.groupBy(*dict.fromkeys([unit, "posted_at"])).agg(
-        F.count(arrival[-1]).alias("fetched")
-    )
-    faults = (
-        screened.where(F.isnotnull("reason"))
-        .groupBy(unit)
-        .agg(F.min_by("reason", F.struct(*arrival)).alias("reason"))
-    )
     faulty, empty = F.isnotnull("reason"), F.col("fetched") == 0
     outcome = F.when(faulty & empty, "unreadable").when(empty, "empty").when(faulty, "rejected")
-    return sizes.join(faults, unit, "left").withColumn("outcome", outcome.otherwise("loaded"))
+    return (
+        screened.groupBy(*dict.fromkeys([unit, "posted_at"]))
+        .agg(
+            F.count(arrival[-1]).alias("fetched"),
+            F.min_by("reason", F.when(faulty, F.struct(*arrival))).alias("reason"),
+        )
+        .withColumn("outcome", outcome.otherwise("loaded"))
+    )
 
 
 def skipped_downloads(downloads: DataFrame, log: DataFrame) -> DataFrame:

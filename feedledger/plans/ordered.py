@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -142,21 +143,19 @@ class OrderedGroups:
         return skew.has_hash_in(self.by, self._hot) if self.by else F.lit(True)
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """For each slice, what the other slices of its group add to each measure.
+        """For each slice, what the other slices of its group add to each measure."""
+        # A whole table is one group too. Saying so spares Spark's warning about a window without
+        # partitions, which here has only one row per slice.
+        group = F.min(skew.key_hash(self.by)).alias("_group")
+        totals = [each.aggregate(each.value).alias(name) for name, each in measures.items()]
+        per_slice = sliced.where(self.is_cut()).groupBy(*self.by, "_slice").agg(group, *totals)
+
+        def from_others(name: str, measure: Measure) -> Column:
+            frame = measure.frame([*self.by, "_group"], ["_slice"])
+            return measure.aggregate(F.col(name)).over(frame).alias(f"_carried_{name}")
 
-        For a whole table Spark warns that this window has no partition. It has one row per slice.
-        """
-        per_slice = (
-            sliced.where(self.is_cut())
-            .groupBy(*self.by, "_slice")
-            .agg(*[each.aggregate(each.value).alias(name) for name, each in measures.items()])
-        )
-        from_others = {
-            f"_carried_{name}": each.aggregate(F.col(name)).over(each.frame(self.by, ["_slice"]))
-            for name, each in measures.items()
-        }
         slice_key = F.struct(*self.by, "_slice").alias("_carried_to")
-        return per_slice.withColumns(from_others).select(slice_key, *from_others)
+        return per_slice.select(slice_key, *starmap(from_others, measures.items()))
 
 
 def scan(

@@ -17,11 +17,9 @@ DEFAULT_MIN_SKEWED_ROWS = 10_000
 
 SAMPLES_PER_TASK = 16
 MAX_SAMPLES = 100_000
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that share a shuffle's rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Beyond a few tasks, work is only divided further while each task keeps this many rows.
+FEW_TASKS = 8
+MIN_ROWS_PER_TASK = 50_000
 
 
 def min_skewed_rows(spark: SparkSession) -> int:
@@ -38,7 +36,9 @@ def draw_sample(rows: DataFrame, value: Column, *shown: Column, min_rows: int) -
     n_rows = rows.count()
     if n_rows < min_rows:
         return []
-    wanted = min(SAMPLES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SAMPLES)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_partitions, max(FEW_TASKS, n_rows // MIN_ROWS_PER_TASK))
+    wanted = min(SAMPLES_PER_TASK * n_tasks, MAX_SAMPLES)
     sample = rows.sample(wanted / max(n_rows, wanted), seed=0)
     return sample.select(value, *shown).orderBy(1).limit(2 * wanted).collect()
 

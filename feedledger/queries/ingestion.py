@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedledger.jobs import download, ingest, load, queue
 from feedledger.operators import screening, tasks
-from feedledger.plans.scratch import materialize, scratch_path
+from feedledger.plans.scratch import scratch_path
 from feedledger.queries import shared_sql as sql
 from feedledger.queries.export import EXPORT_TIME, new_landing_folder, new_warehouse, read, read_all
 from feedledger.schemas import (
@@ -75,8 +75,8 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that a load skips, why, and how much of their window no other one covers."""
     downloads = read(spark, data_dir, FEED_ARCHIVES)
-    screened = screening.screen_archives(scan_archives(downloads)).select(*RECORD_ORDER, "reason")
-    log = screening.verdicts(materialize(screened), "archive_id", RECORD_ORDER)
+    screened = screening.screen_archives(scan_archives(downloads))
+    log = screening.verdicts(screened, "archive_id", RECORD_ORDER)
     return screening.skipped_downloads(downloads, log)
 
 

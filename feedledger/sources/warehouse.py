@@ -15,6 +15,7 @@ import json
 import logging
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -23,6 +24,7 @@ from threading import RLock
 from typing import Any
 from urllib.parse import quote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -128,6 +130,8 @@ class Run(Snapshot):
         self._changed = False
         self._stages = ExitStack()
         self._uncommitted = ExitStack()
+        self._side_writer = ThreadPoolExecutor(max_workers=1)
+        self._side_writes: list[Future] = []
 
     def mark(self, name: str) -> datetime | None:
         """How far an earlier run has got, if one has said so with `advance`."""
@@ -180,6 +184,11 @@ class Run(Snapshot):
         self._add_output(table, self.commit.upserts, self._scan_latest)
         return scan
 
+    def set_aside(self, table: Table, rows: DataFrame, **metrics: Column) -> None:
+        """Upsert into a table that this job does not read, while the job goes on."""
+        write = inheritable_thread_target(self.spark)(self.upsert)
+        self._side_writes.append(self._side_writer.submit(write, table, rows, **metrics))
+
     def replace(
         self, table: Table, rows: DataFrame, notes: Sequence[str] = (), **metrics: Column
     ) -> DataFrame:
@@ -196,8 +205,10 @@ class Run(Snapshot):
 
     def perform(self, job: Callable[[Run], Any], publish: Callable[[Commit], bool]) -> bool:
         """Do the job and commit it. Unless it may have been committed, leave nothing behind."""
-        with self._stages, self._uncommitted:
+        with self._stages, self._uncommitted, self._side_writer:
             job(self)
+            for write in self._side_writes:
+                write.result()
             written = self._uncommitted.pop_all()
         if self._changed and not publish(self.commit):
             written.close()

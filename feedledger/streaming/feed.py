@@ -17,6 +17,7 @@ from feedledger.operators.normalize import ALIASES
 from feedledger.operators.windows import mark_behind, newest_per_feed
 from feedledger.policy import LOOKBACK_MINUTES, POLL_SECONDS
 from feedledger.schemas import FEED, FEED_ROWS, PUBLICATIONS, REPORT_XREF, Table
+from feedledger.session import overridden
 from feedledger.sources.archives import stream_archives
 from feedledger.sources.fetch import FIXED_PARAMETERS, Source
 from feedledger.sources.warehouse import Run, Warehouse
@@ -43,6 +44,9 @@ FEED_MARKS = Table(
     key=FEED,
 )
 
+# Every partition of a stream's state is saved on every trigger, however little it holds.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def keep_polling(
     source: Source,
@@ -155,4 +159,5 @@ def stream_high_water_marks(
             F.max("posted_at").alias("last_posted_at"),
         )
     )
-    return start_service(streamed, warehouse, "high_water_marks", merge_marks, every, "update")
+    with overridden(rows.sparkSession, _SMALL_STATE):
+        return start_service(streamed, warehouse, "high_water_marks", merge_marks, every, "update")

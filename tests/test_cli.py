@@ -79,6 +79,14 @@ def test_a_report_needs_only_the_stored_tables_and_the_time(kind):
     assert needed <= {"dimension", "facts", "ledger", "as_of"}
 
 
+def test_mistyped_options_are_explained(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["recover-stuck", "--warehouse", str(tmp_path), "--minutes", "ten"])
+    assert "--minutes: invalid" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["report", "--warehouse", str(tmp_path), "--kind", "queue_health"])
+
+
 def test_the_list_of_queries_is_complete():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)

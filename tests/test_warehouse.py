@@ -96,6 +96,21 @@ def test_many_small_writes_are_merged_and_the_latest_upsert_wins(spark, warehous
     assert not compacted.commit.upserts
 
 
+def test_rows_set_aside_stand_and_fall_with_their_run(spark, warehouse, tmp_path):
+    rejects = Table("rejects", NOTES.types, NOTES.key)
+
+    def add_and_reject(run, kept, rejected):
+        run.set_aside(rejects, frame(spark, rejects, {"id": rejected}), rejected=F.count("*"))
+        add(run, kept)
+
+    for ids in [(1, None), (None, 2)]:
+        with pytest.raises(SchemaError):
+            warehouse.run(add_and_reject, *ids)
+    assert not list(tmp_path.rglob("*.parquet"))
+    assert warehouse.run(add_and_reject, 1, 2).metrics == {"added": 1, "rejected": 1}
+    assert values(warehouse.read(rejects), "id") == [2]
+
+
 def test_a_large_folder_is_never_rewritten_by_a_merge(warehouse, monkeypatch):
     monkeypatch.setattr(storage, "MERGE_FOLDERS", 2)
     monkeypatch.setattr(storage, "SMALL_FOLDER_ROWS", 3)
