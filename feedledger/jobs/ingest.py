@@ -197,8 +197,9 @@ def ingest_cycle(run: Run, rows: DataFrame, as_of: datetime) -> None:
 
 def ingest_rows(run: Run, rows: DataFrame) -> load.Load:
     """Load typed rows under their own stamps, and set the invalid ones aside."""
-    load.set_aside_invalid(run, rows)
-    return load.load_rows(run, rows)
+    members = load.admit_rows(run, rows)
+    facts = load.add_facts(run, rows)
+    return load.Load(members, facts, load.add_tasks(run, facts, F.col("source_posted_at")))
 
 
 def legacy_ingest(run: Run, rows: DataFrame) -> None:
@@ -207,8 +208,7 @@ def legacy_ingest(run: Run, rows: DataFrame) -> None:
     It knows no priorities, and keys a task by its publication time instead of the batch stamp, so
     twins are dropped across batches too.
     """
-    load.set_aside_invalid(run, rows)
-    load.add_members(run, rows)
+    load.admit_rows(run, rows)
     facts = load.add_facts(run, rows)
     twin_order = ("posted_at", "publication_id")
     unranked = run.read(REPORT_XREF).withColumn("priority", F.lit(DEFAULT_PRIORITY))

@@ -71,6 +71,18 @@ def unknown_keys(
     return first_per_key(sightings, NATURAL_KEY, arrival)
 
 
+def unusual_rows(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every invalid row, and the first valid row of each natural key that the dimension lacks."""
+    members = dimension.select(*NATURAL_KEY, "xref_id")
+    unusual = (
+        lookup_dimension(rows, members, NATURAL_KEY, "left")
+        .where(F.isnull("xref_id") | ~is_valid())
+        .withColumn("_kept_apart", F.when(~is_valid(), F.struct(*ARRIVAL_ORDER)))
+    )
+    firsts = first_per_key(unusual, [*NATURAL_KEY, "_kept_apart"], ARRIVAL_ORDER)
+    return firsts.selectExpr(*rows.columns)
+
+
 def as_members(keys: DataFrame, used_ids: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Turn distinct natural keys into members that nobody has configured yet."""
     settings = REPORT_XREF.pick("sys_string", "priority")

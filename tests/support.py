@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -65,6 +66,21 @@ def setting(spark, name, value):
     return overridden(spark, {name: value})
 
 
+def overlapped(request, run, *parameters):
+    """The body of a fixture that starts `run` for each selected test, and gives the futures.
+
+    Small Spark jobs leave most cores idle, so several cases are worked on at once.
+    """
+    cases = [
+        tuple(item.callspec.params[name] for name in parameters)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def to_arrow(table, rows):
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.types.items()})
     return pa.Table.from_pylist(list(rows), schema)

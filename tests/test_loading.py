@@ -215,3 +215,11 @@ def test_a_rejected_batch_leaves_its_publications_to_a_later_one(spark, warehous
         (STAMP, "rejected", "record 2: null_publication_id"),
         (NOW, "loaded", None),
     ]
+
+
+def test_all_invalid_rows_of_a_key_are_set_aside_and_found_no_member(warehouse):
+    store(warehouse, REPORT_XREF, member(1))
+    rows = [delivery(1, None), delivery(2, None), delivery(3, None, status="Lost")]
+    load_rows(warehouse, *rows, delivery(4, None, status="New"), delivery(5, 10, status="New"))
+    assert values(warehouse.read(load.INVALID_ROWS), "seq") == [1, 2, 3, 4]
+    assert values(warehouse.read(REPORT_XREF), "status") == ["New", "Published"]

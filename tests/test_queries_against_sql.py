@@ -1,12 +1,10 @@
 """Every query that SQL can state gives the same rows as that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from feedledger.queries.catalog import QUERIES, sql_of
 from feedledger.schemas import LEGACY_LEDGER, REPORT_XREF, TASK_LEDGER
-from tests.support import assert_same_rows, exported, rows_of, run_sql
+from tests.support import assert_same_rows, exported, overlapped, rows_of, run_sql
 
 # Results with a generated id that the SQL leaves open, and the table that the id extends.
 GENERATED_IDS = {
@@ -18,19 +16,10 @@ GENERATED_IDS = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, exports):
-    """The future rows of each selected case. Small queries leave cores idle, so they overlap."""
-
     def run(kind, name):
         return rows_of(QUERIES[name](spark, exports[kind]))
 
-    cases = [
-        (item.callspec.params["kind"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from overlapped(request, run, "kind", "name")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])

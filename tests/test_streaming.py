@@ -34,8 +34,10 @@ from tests.support import (
     NOW,
     Stopped,
     assert_same_rows,
+    event,
     exported,
     frame,
+    overlapped,
     rows_of,
     run_sql,
     stopping_before,
@@ -87,10 +89,10 @@ def cut(rows, count):
 
 def serve(start, source, pieces, warehouse, folder):
     """Restart the service for each piece. Once, it dies after its commit but before Spark's."""
-    run = Warehouse.run
+    run = warehouse.run
 
-    def run_and_stop(self, *args, run_id=None, **kwargs):
-        run(self, *args, run_id=run_id, **kwargs)
+    def run_and_stop(*args, run_id=None, **kwargs):
+        run(*args, run_id=run_id, **kwargs)
         if run_id:
             raise Stopped
 
@@ -102,25 +104,35 @@ def serve(start, source, pieces, warehouse, folder):
                 pytest.MonkeyPatch.context() as patch,
                 pytest.raises(StreamingQueryException, match="Stopped"),
             ):
-                patch.setattr(Warehouse, "run", run_and_stop)
+                patch.setattr(warehouse, "run", run_and_stop)
                 start(stream, warehouse, every=None).awaitTermination()
         start(stream, warehouse, every=None).awaitTermination()
 
 
-@pytest.mark.parametrize("name", SERVICES)
-def test_cuts_late_rows_and_restarts_do_not_matter(warehouse, exports, tmp_path, name):
-    service, export = SERVICES[name], exports["awkward"]
-    rows, late = exported(export, service.source), []
-    if service.source == TASK_EVENTS:
-        rows, late = rows[200:], [rows[:200]]
-    if service.order:
-        rows.sort(key=itemgetter(*service.order))
-    early, middle, recent = cut(rows, 3)
-    warehouse.run(adopt_export, export)
-    serve(service.start, service.source, [early, middle, *late, recent], warehouse, tmp_path / "in")
+@pytest.fixture(scope="module")
+def outputs(request, spark, exports, tmp_path_factory):
+    """Each service's table after the awkward export came in pieces, one of them late."""
+    root, export = tmp_path_factory.mktemp("services"), exports["awkward"]
+
+    def run(name):
+        service, warehouse = SERVICES[name], Warehouse(spark, str(root / name / "ware house"))
+        rows, late = exported(export, service.source), []
+        if service.source == TASK_EVENTS:
+            rows, late = rows[200:], [rows[:200]]
+        if service.order:
+            rows.sort(key=itemgetter(*service.order))
+        early, middle, recent = cut(rows, 3)
+        warehouse.run(adopt_export, export)
+        pieces = [early, middle, *late, recent]
+        serve(service.start, service.source, pieces, warehouse, root / name / "in")
+        return service.output(warehouse)
+
+    yield from overlapped(request, run, "name")
 
-    expected = run_sql(export, sql_of(name))
-    result = service.output(warehouse)
+
+@pytest.mark.parametrize("name", SERVICES)
+def test_cuts_late_rows_and_restarts_do_not_matter(outputs, exports, name):
+    result, expected = outputs[(name,)].result(), run_sql(exports["awkward"], sql_of(name))
     shared = [column for column in result.columns if column in expected[0]]
     assert_same_rows(
         rows_of(result.select(*shared)),
@@ -128,6 +140,19 @@ def test_cuts_late_rows_and_restarts_do_not_matter(warehouse, exports, tmp_path,
     )
 
 
+def test_a_task_without_news_is_recovered_once_the_log_passes_its_deadline(spark, warehouse):
+    batches = [
+        [event(1, "enqueue", 0), event(2, "start", 0)],
+        [event(3, "enqueue", 10, queue_id=2)],
+        [event(4, "enqueue", 11, queue_id=3)],
+    ]
+    seen = []
+    for batch in batches:
+        done = warehouse.run(tasks.update_task_states, frame(spark, TASK_EVENTS, *batch))
+        seen += values(done.read(TASK_STATES).where("queue_id = 1"), "status")
+    assert seen == ["running", "running", "pending"]
+
+
 def assert_deduplicated(emitted, delivered):
     """A first row must come out unless it is late, and a repeat only once the first would be."""
     by_seq = {row["seq"]: row for row in emitted}
