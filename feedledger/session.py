@@ -16,8 +16,6 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column costs more than planning a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Room for the generated code of a whole load, so that a service compiles it only once.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     **BULK_LISTING,
 }
 
