@@ -7,6 +7,7 @@ the probabilities of all ids still add up to 1; untrained, the model is the unig
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,8 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from feedledger.llm import batches
 
-_BATCH_TOKENS = 4096
-_MAX_AFFINITY = 30.0
+_BATCH_TOKENS = 8192
+_MAX_LOGIT = 50.0
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,9 @@ class Architecture:
     """
 
     width: int = 16
-    context: int = 32
-    stride: int = 24
-    classes: int = 64
+    context: int = 16
+    stride: int = 12
+    classes: int = 32
     embeddings: int = 2048
 
     def __post_init__(self) -> None:
@@ -43,17 +44,16 @@ class Architecture:
     @property
     def shapes(self) -> list[tuple[int, int]]:
         """The shape of each of the `Layers`."""
-        rows = (self.embeddings, self.context, self.width, self.width, self.width)
+        rows = (self.embeddings, self.context, self.width, self.width)
         return [*[(n, self.width) for n in rows], (self.width, self.classes)]
 
 
 class Layers(NamedTuple):
-    """Views of one flat vector of weights."""
+    """Views of one flat vector of weights. With one head, queries and keys need one matrix."""
 
     embedding: np.ndarray
     position: np.ndarray
-    query: np.ndarray
-    key: np.ndarray
+    query_key: np.ndarray
     value: np.ndarray
     output: np.ndarray
 
@@ -74,7 +74,7 @@ class Windows(NamedTuple):
 
 @dataclass
 class AttentionModel:
-    """The `weights`, and for each id its embedding row, class and unigram log probability."""
+    """The `weights`, and for each id its embedding row, class and unigram log2 probability."""
 
     size: Architecture
     weights: np.ndarray
@@ -103,10 +103,10 @@ class AttentionModel:
         weights = np.random.default_rng(seed).normal(0, 0.2, n_weights).astype(np.float32)
         Layers.of(weights, size).output[:] = 0
         mass = np.bincount(class_of, unigram, size.classes).astype(np.float32)
-        return cls(size, weights, row_of, class_of, np.log(unigram), mass)
+        return cls(size, weights, row_of, class_of, np.log2(unigram), mass)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each id, given those before it in its text.
+        """The log2 probability of each id, given those before it in its text.
 
         Every text must close with the same end id, which also stands before its first id.
         """
@@ -143,69 +143,72 @@ class AttentionModel:
             yield Windows(inputs[starts[batch]], targets[starts[batch]], counted)
 
     def gradient(self, windows: Windows) -> np.ndarray:
-        """The gradient of the negative log likelihood of the counted places."""
+        """The gradient of the bits that the counted places cost."""
         layers = Layers.of(self.weights, self.size)
-        _, (x, query, key, value, attention, hidden, odds, total) = self._forward(layers, windows)
+        x, keys, queries, attention, read, hidden, odds, total = self._forward(layers, windows)[1]
         width, targets = self.size.width, windows.targets.ravel()
 
         # The error of a logit is odds * class_mass / total, less 1 at the target. Both factors are
         # applied to the narrow side of each product.
         odds.ravel()[self._at_targets(targets)] -= total / self.class_mass[targets]
-        share = (windows.counted.ravel() / total)[:, None]
-        d_output = ((hidden * share).T @ odds) * self.class_mass
-        d_x = odds @ (layers.output * self.class_mass).T
-        d_x *= share
-        d_x *= 1 - hidden * hidden
-
-        d_read = d_x.reshape(value.shape)
-        d_value = (attention.mT @ d_read).reshape(-1, width)
-        d_affinity = d_read @ _transposed(value)
+        share = np.repeat(windows.counted.ravel() / total, width).reshape(-1, width)
+        hidden *= share
+        d_output = (odds.T @ hidden).T * self.class_mass
+        d_hidden = odds @ np.ascontiguousarray((layers.output * self.class_mass).T)
+        d_hidden *= share
+
+        d_read = (d_hidden @ layers.value.T.copy()).reshape(x.shape)
+        d_x = attention.mT @ d_read
+        d_affinity = d_read @ keys
         d_affinity *= attention
         attention *= _row_sums(d_affinity)
         d_affinity -= attention
-        d_query = (d_affinity @ key).reshape(-1, width)
-        d_key = (d_affinity.mT @ query).reshape(-1, width)
-        d_x += d_query @ layers.query.T + d_key @ layers.key.T + d_value @ layers.value.T
+        d_affinity *= math.log(2)
+        d_queries = (d_affinity @ x).reshape(-1, width)
+        d_x += d_affinity.mT @ queries
+        d_flat = d_x.reshape(-1, width)
+        d_flat += d_hidden
+        d_flat += d_queries @ (layers.query_key / width).T.copy()
 
         rows = windows.inputs.ravel().astype(np.intp)
-        columns = d_x.T.astype(np.float64, order="C")
+        columns = d_flat.T.astype(np.float64, order="C")
         d_embedding = np.stack([np.bincount(rows, d, self.size.embeddings) for d in columns], 1)
-        d_position = d_x.reshape(value.shape).sum(axis=0)
-        parts = (d_embedding, d_position, x.T @ d_query, x.T @ d_key, x.T @ d_value, d_output)
+        d_query_key = x.reshape(-1, width).T @ d_queries / width
+        parts = (d_embedding, d_x.sum(axis=0), d_query_key, read.T @ d_hidden, d_output)
         return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
 
     def _forward(self, layers: Layers, windows: Windows) -> tuple[np.ndarray, tuple]:
-        """How much the context adds to each target's log probability, and the steps to that."""
-        stacked = layers.embedding.take(windows.inputs, axis=0)
-        stacked += layers.position
-        x = stacked.reshape(-1, self.size.width)
-        query, key, value = (
-            (x @ each).reshape(stacked.shape) for each in (layers.query, layers.key, layers.value)
-        )
-        attention = query @ _transposed(key)
-        np.clip(attention, -_MAX_AFFINITY, _MAX_AFFINITY, out=attention)
-        np.exp(attention, out=attention)
+        """How many bits the context saves on each target, and the steps to that."""
+        x = layers.embedding.take(windows.inputs, axis=0)
+        x += layers.position
+        flat, keys = x.reshape(-1, self.size.width), np.ascontiguousarray(x.mT)
+        queries = (flat @ (layers.query_key / self.size.width)).reshape(x.shape)
+        attention = _bounded(queries @ keys)
+        np.exp2(attention, out=attention)
         attention *= np.tri(self.size.context, dtype=np.float32)
         attention /= _row_sums(attention)
 
-        hidden = np.tanh(x + (attention @ value).reshape(x.shape))
-        odds = hidden @ layers.output
+        read = (attention @ x).reshape(flat.shape)
+        hidden = read @ layers.value
+        hidden += flat
+        odds = _bounded(hidden @ layers.output)
         logits = odds.ravel()[self._at_targets(windows.targets.ravel())]
-        total = np.exp(odds, out=odds) @ self.class_mass
-        return logits - np.log(total), (x, query, key, value, attention, hidden, odds, total)
+        total = np.exp2(odds, out=odds) @ self.class_mass
+        return logits - np.log2(total), (x, keys, queries, attention, read, hidden, odds, total)
 
     def _at_targets(self, targets: np.ndarray) -> np.ndarray:
         return np.arange(0, len(targets) * self.size.classes, self.size.classes) + targets
 
 
 class Trainer:
-    """RMSprop on one task's own copy of a model."""
+    """Adam on one task's own copy of a model."""
 
     def __init__(self, model: AttentionModel, learning_rate: float, seed: int):
-        self.model = AttentionModel(**{**vars(model), "weights": model.weights.copy()})
-        self.n_ids = 0
+        self.model = copy.copy(model)
+        self.model.weights = model.weights.copy()
+        self.n_ids = self._n_steps = 0
         self._rate, self._random = learning_rate, np.random.default_rng(seed)
-        self._squares, self._n_steps = np.zeros_like(model.weights), 0
+        self._mean, self._square = np.zeros_like(model.weights), np.zeros_like(model.weights)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray) -> None:
         """Take one step per batch of windows, predicting every id of these texts once."""
@@ -213,15 +216,21 @@ class Trainer:
         for windows in self.model.windows(ids, offsets, self.model.size.context, self._random):
             gradient = self.model.gradient(windows)
             self._n_steps += 1
-            self._squares += (gradient**2 + 1e-4 - self._squares) / min(self._n_steps, 100)
-            self.model.weights -= self._rate * gradient / np.sqrt(self._squares)
+            self._mean += (gradient - self._mean) * max(1 / self._n_steps, 0.1)
+            self._square += (gradient**2 + 1e-4 - self._square) * max(1 / self._n_steps, 0.01)
+            self.model.weights -= self._rate * self._mean / np.sqrt(self._square)
+            # An idle weight's mean would decay into the subnormal numbers, which are very slow.
+            self._mean += 1e-20
 
 
-def _transposed(stack: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(stack.mT)
+def _bounded(logits: np.ndarray) -> np.ndarray:
+    """Keep the powers of `logits` finite. Looking first is quicker than clipping every time."""
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        return logits.clip(-_MAX_LOGIT, _MAX_LOGIT)
+    return logits
 
 
 def _row_sums(stack: np.ndarray) -> np.ndarray:
-    """Far quicker than `sum` along a short axis."""
-    flat = stack.reshape(-1, stack.shape[-1])
-    return (flat @ np.ones(flat.shape[1], flat.dtype)).reshape(*stack.shape[:-1], 1)
+    """Each row's sum in all its places. Far quicker than `sum` along a short axis."""
+    size = stack.shape[-1]
+    return (stack.reshape(-1, size) @ np.ones((size, size), stack.dtype)).reshape(stack.shape)

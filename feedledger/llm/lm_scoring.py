@@ -141,7 +141,7 @@ def _log10_probability(model: AttentionModel) -> Column:
     def log10_probability(texts: pa.Array) -> pa.Array:
         runs = (_unpack_ids(texts[rows]) for rows in batches.slices(texts, _MODELLED_BYTES))
         totals = [batches.sums(model.log_probabilities(*run), run[1]) for run in runs]
-        return pa.array(np.concatenate(totals) / math.log(10))
+        return pa.array(np.concatenate(totals) * math.log10(2))
 
     return log10_probability("ids")
 

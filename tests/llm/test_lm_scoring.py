@@ -71,7 +71,7 @@ def test_nothing_to_learn_from(spark):
 @pytest.mark.parametrize("length", [0, 3, 5, 6, 9, 10, 23])
 def test_the_probabilities_of_the_next_id_add_up_to_one(length):
     model, before = random_model(), [n * n % 9 for n in range(length)]
-    total = sum(math.exp(scored(model, [*before, last])[length]) for last in range(10))
+    total = sum(math.exp2(scored(model, [*before, last])[length]) for last in range(10))
     assert total == pytest.approx(1)
 
 
@@ -98,11 +98,11 @@ def test_the_gradient_matches_finite_differences():
 
 def test_attention_learns_what_the_previous_id_cannot_tell():
     def texts(n):
-        return [[first, 0, first] for first in np.random.default_rng(n).integers(1, 5, n)]
+        return [[a, b, a] for a, b in np.random.default_rng(n).integers(0, 8, (n, 2)).tolist()]
 
-    ids = np.concatenate([[*text, END] for text in texts(60_000)])
+    ids = np.ravel([[*text, END] for text in texts(300_000)])
     size = Architecture(width=8, context=4, stride=4, classes=32, embeddings=16)
     model = AttentionModel.from_counts(np.bincount(ids), [bytes([n]) for n in range(10)], size)
     trainer = Trainer(model, learning_rate=0.03, seed=0)
     trainer.learn(ids, np.arange(0, len(ids) + 1, 4))
-    assert mean(math.exp(scored(trainer.model, text)[2]) for text in texts(20)) > 0.8
+    assert mean(math.exp2(scored(trainer.model, text)[2]) for text in texts(20)) > 0.8
