@@ -1,11 +1,14 @@
 """The life cycle of a task, as expressions over the columns of the task table.
 
 A transition is a mapping from the columns it changes to their new values. All values are computed
-from the row as it was before, and `only_if` limits a transition to some of the rows.
+from the row as it was before, and `only_if` limits a transition to some of the rows. Where a task
+is not a row but a struct, `field` says how to get at its values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from feedledger import policy
 from feedledger.functions import clock
 
 Transition = dict[str, Column]
+Field = Callable[[str], Column]
 
 
 def effective_priority() -> Column:
@@ -41,9 +45,9 @@ def is_active() -> Column:
     return has_status(*policy.ACTIVE_STATUSES)
 
 
-def is_exhausted() -> Column:
+def is_exhausted(field: Field = F.col) -> Column:
     """All attempts of the budget are spent."""
-    return F.col("attempt_count") >= F.col("max_attempts")
+    return field("attempt_count") >= field("max_attempts")
 
 
 def has_attempts_waiting() -> Column:
@@ -62,11 +66,11 @@ def is_ready(at: Column) -> Column:
     return has_attempts_waiting() & (retry_time.isNull() | (retry_time < at))
 
 
-def is_stuck(at: Column, minutes: int = policy.STUCK_MINUTES) -> Column:
+def is_stuck(at: Column, minutes: int = policy.STUCK_MINUTES, field: Field = F.col) -> Column:
     """Running for strictly more than `minutes`. A task without a start time never is."""
-    started_at = F.col("started_at")
+    started_at = field("started_at")
     overdue = started_at.isNotNull() & (started_at < at - clock.minutes(minutes))
-    return has_status("running") & overdue
+    return (field("status") == "running") & overdue
 
 
 def runtime() -> Column:
@@ -94,11 +98,11 @@ def enqueue(at: Column) -> Transition:
     }
 
 
-def start(at: Column) -> Transition:
+def start(at: Column, field: Field = F.col) -> Transition:
     """A worker claims the task, which spends one attempt."""
     return {
         "status": F.lit("running"),
-        "attempt_count": F.col("attempt_count") + 1,
+        "attempt_count": field("attempt_count") + 1,
         "started_at": at,
     }
 
@@ -108,27 +112,27 @@ def succeed(at: Column) -> Transition:
     return {"status": F.lit("done"), "completed_at": at}
 
 
-def fail(at: Column, error: Column, backoff: bool = True) -> Transition:
+def fail(at: Column, error: Column, backoff: bool = True, field: Field = F.col) -> Transition:
     """The delay doubles with each attempt spent, in whole minutes, and has no cap."""
-    changes = _give_back(error.substr(1, policy.ERROR_CHARS))
+    changes = _give_back(error.substr(1, policy.ERROR_CHARS), field)
     if backoff:
-        delay = F.floor(F.pow(2, F.col("attempt_count") - 1) * policy.FIRST_BACKOFF_MINUTES)
+        delay = F.floor(F.pow(2, field("attempt_count") - 1) * policy.FIRST_BACKOFF_MINUTES)
         changes["rescrape_target_time"] = at + clock.minutes(delay)
     return changes
 
 
-def recover(at: Column, minutes: int = policy.STUCK_MINUTES) -> Transition:
+def recover(at: Column, minutes: int = policy.STUCK_MINUTES, field: Field = F.col) -> Transition:
     """The sweep takes the task back at once, with a note of what it found."""
     note = F.format_string(
         policy.RECOVERY_NOTE,
         clock.second_text(at),
         F.lit(minutes),
-        clock.second_text(F.col("started_at")),
-        "attempt_count",
-        "max_attempts",
-        F.coalesce("last_error", F.lit("none")),
+        clock.second_text(field("started_at")),
+        field("attempt_count"),
+        field("max_attempts"),
+        F.coalesce(field("last_error"), F.lit("none")),
     )
-    return _give_back(note)
+    return _give_back(note, field)
 
 
 def requeue() -> Transition:
@@ -147,9 +151,9 @@ def reprioritize(priority: Column) -> Transition:
     return {"priority": priority, "max_attempts": retry_budget(priority)}
 
 
-def _give_back(error: Column) -> Transition:
+def _give_back(error: Column, field: Field) -> Transition:
     return {
-        "status": F.when(is_exhausted(), "failed").otherwise("pending"),
+        "status": F.when(is_exhausted(field), "failed").otherwise("pending"),
         "started_at": clock.moment(None),
         "last_error": error,
     }

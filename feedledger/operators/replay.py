@@ -1,35 +1,30 @@
 """Rebuilding tasks from their event log, under the queue's rules.
 
 Whether a start is accepted depends on everything that happened before it, which no window can
-express. So Spark shuffles and sorts the events, and a small fold walks each task's events as
-Arrow batches stream past, holding nothing but the task's current values.
+express. So each task's sorted events are folded with `aggregate`.
 
-The log of a hot task is cut into slices that are folded in parallel, each from a guess of the
-state in which it finds the task. The guesses are then corrected from what the earlier slices did,
-until none changes. The result is exact. A few passes are enough, because most transitions
-overwrite the values that they depend on.
+The log of a hot task is cut into slices that are folded in parallel, each from the states in which
+it may find the task, and the results are then chained. Slices are also cut after a requeue. That
+wipes out all of the past but the length of a pending backoff, so a dozen states cover every
+possibility there, and no doubt is carried from one slice to the next.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime, timedelta
-from itertools import chain, groupby, islice
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from feedledger.functions import clock, lifecycle
-from feedledger.operators.task_rules import Step, walk
+from feedledger.operators import task_rules
+from feedledger.plans.joins import lookup
 from feedledger.plans.ordered import OrderedGroups, scan, sum_before
 from feedledger.plans.scratch import materialize
-from feedledger.policy import ERROR_CHARS
-from feedledger.schemas import EVENT_ORDER, RUN_COLUMNS, TASK_EVENTS, TASK_LEDGER, Table
+from feedledger.policy import ERROR_CHARS, FIRST_BACKOFF_MINUTES, RETRY_BUDGETS
+from feedledger.schemas import EVENT_ORDER, RUN_COLUMNS, TASK_LEDGER, Table
 
 TASK_HISTORY = Table(
     "task_history",
@@ -47,63 +42,46 @@ TASK_STATES = Table(
     "task_states",
     TASK_LEDGER.pick("queue_id", "priority", "max_attempts", "queued_at", *RUN_COLUMNS),
     key=("queue_id",),
-)
-_REFUSALS = Table(
-    "illegal_events",
-    {**TASK_EVENTS.pick("event_seq", "queue_id", "event_time", "kind"), "reason": "string"},
-)
-_SLICE_EFFECTS = Table(
-    "slice_effects",
-    {"queue_id": "bigint", "slice": "int", "n_applied": "bigint", "changes": "string"},
+    partitions=TASK_LEDGER.partitions,
 )
 
-_NO_TASK = {**dict.fromkeys(TASK_STATES.columns), "version": 0, "last_slice": True}
-_ROWS_PER_BATCH = 10_000
+_STORED = TASK_STATES.columns[1:]
+_WIPED = {"transition", *RUN_COLUMNS} - {"rescrape_target_time"}
+_TASK_TYPE = f"struct<{Table('task', task_rules.TASK).ddl}>"
 
-# The state in which each (queue_id, slice) of a hot task begins.
-Entries = dict[tuple[int, int], dict]
-# Turns a task and the steps that change it into output rows.
-View = Callable[[dict, Iterator[Step]], Iterator[tuple]]
+# A task's id, one of its slices, and the task as that slice finds it.
+Entry = tuple[int, int, dict]
 
 
 def task_state_history(events: DataFrame) -> DataFrame:
     """Every version of every task, with the transition that made it and when it was valid."""
-    identity = itemgetter("queue_id", "version", "transition", "valid_from")
-    values = itemgetter("status", "attempt_count", "priority", "max_attempts")
-
-    def versions(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
-        for at, _, _, refusal, _ in steps:
-            if not refusal and task["version"]:
-                yield *identity(task), at, *values(task)
-        if task["last_slice"] and task["version"]:
-            yield *identity(task), None, *values(task)
-
-    return _replay(_without_errors(events), versions, TASK_HISTORY)
+    ended = """inline(array(
+        if(swept.version > task.version, struct(task old, swept.valid_from valid_to), NULL),
+        if(event IS NULL OR reason IS NULL, struct(swept old, event.event_time valid_to), NULL)
+    ))"""
+    versions = _steps(events).selectExpr("queue_id", ended).where("old.version > 0")
+    return versions.select("queue_id", "valid_to", "old.*").select(*TASK_HISTORY.columns)
 
 
 def illegal_task_events(events: DataFrame) -> DataFrame:
     """The events that the rules refuse, each with the first `reason` that fits."""
-
-    def refusals(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
-        for at, seq, kind, refusal, _ in steps:
-            if refusal:
-                yield seq, task["queue_id"], at, kind, refusal
-
-    return _replay(_without_errors(events), refusals, _REFUSALS)
+    refused = _steps(events).where("event IS NOT NULL AND reason IS NOT NULL")
+    return refused.select("event.event_seq", "queue_id", "event.event_time", "event.kind", "reason")
 
 
-def task_states(events: DataFrame, log_end: datetime | None = None) -> DataFrame:
-    """Each task's values at `log_end`, by default the time of the last of `events`."""
-    values = itemgetter(*TASK_STATES.columns)
-
-    def final_state(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
-        for _ in steps:
-            pass
-        if task["last_slice"] and task["version"]:
-            yield values(task)
+def task_states(
+    events: DataFrame, log_end: datetime | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The values at `log_end`, by default the time of the last event, of each task with an event.
 
+    A task that has a row in `earlier`, a result from before all its `events`, goes on from there.
+    """
     kept_error = F.when(F.col("kind") == "fail", F.col("error").substr(1, ERROR_CHARS))
-    return _replay(events.withColumn("error", kept_error), final_state, TASK_STATES, log_end)
+    slices = _slices(events.withColumn("error", kept_error), earlier).where("is_last")
+    end = clock.moment(log_end) if log_end else _log_end(events)
+    final = F.aggregate("events", "entry", task_rules.after, lambda t: task_rules.swept(t, end))
+    states = slices.select("queue_id", F.inline(F.array(final)))
+    return states.where("status IS NOT NULL").select(*TASK_STATES.columns)
 
 
 def queue_depth_timeline(history: DataFrame) -> DataFrame:
@@ -123,96 +101,157 @@ def queue_depth_timeline(history: DataFrame) -> DataFrame:
     )
 
 
-def _without_errors(events: DataFrame) -> DataFrame:
-    return events.withColumn("error", F.lit(None).cast("string"))
+def _log_end(events: DataFrame) -> Column:
+    return clock.moment(events.agg(F.max("event_time")).first()[0])
 
 
-def _replay(
-    events: DataFrame, view: View, output: Table, log_end: datetime | None = None
-) -> DataFrame:
-    log_end = log_end or events.agg(F.max("event_time")).first()[0] or clock.EPOCH
-    end = (log_end - clock.EPOCH) // timedelta(microseconds=1)
-    details = [*EVENT_ORDER, "kind", lifecycle.effective_priority().alias("priority"), "error"]
-    tasks = OrderedGroups(events, ["queue_id"], EVENT_ORDER)
-    narrow = events.select("queue_id", *details)
-    # The fold skips resent rows, but masses of them must be dropped before they meet in one task.
-    sliced = tasks.with_slice(narrow if tasks.is_even else narrow.distinct(), "slice")
-    sliced = sliced.fillna({"slice": 0})
-    entries = {}
-    if tasks.any_cut:
-        entries = _entry_states(materialize(sliced.where(tasks.is_cut())), end)
-    return _fold(sliced, entries, end, view, output)
-
-
-def _entry_states(hot: DataFrame, log_end: int) -> Entries:
-    """Fold slices again until their guesses hold. The sample size bounds the number of slices."""
-
-    def effect(task: dict, steps: Iterator[Step]) -> Iterator[tuple]:
-        first_version, net = task["version"], {}
-        for *_, changes in steps:
-            net.update(changes or {})
-        yield task["queue_id"], task["slice"], task["version"] - first_version, json.dumps(net)
-
-    stale, entries, effects = hot, {}, {}
-    while True:
-        for row in _fold(stale, entries, log_end, effect, _SLICE_EFFECTS).collect():
-            effects[row.queue_id, row.slice] = row.n_applied, json.loads(row.changes)
-        guesses, entries = entries, _chain_effects(effects)
-        # The version only numbers the rows; it has no say in what a slice does.
-        wrong = {
-            key[1]
-            for key, entry in entries.items()
-            if {**guesses.get(key, _NO_TASK), "version": entry["version"]} != entry
-        }
-        if not wrong:
-            return entries
-        stale = hot.where(f"slice IN ({', '.join(map(str, wrong))})")
-
-
-def _chain_effects(effects: dict[tuple[int, int], tuple[int, dict]]) -> Entries:
-    """Begin each slice with the values that the slices before it wrote last."""
-    entries = {}
-    for _, slices in groupby(sorted(effects), itemgetter(0)):
-        task = {**_NO_TASK, "last_slice": False}
-        for key in slices:
-            entries[key] = task
-            n_applied, changes = effects[key]
-            task = {**task, **changes, "version": task["version"] + n_applied}
-        entries[key]["last_slice"] = True
-    return entries
-
-
-def _fold(
-    sliced: DataFrame, entries: Entries, log_end: int, view: View, output: Table
-) -> DataFrame:
-    schema = StructType.fromDDL(output.ddl)
-    arrow_schema = to_arrow_schema(schema)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, pairs in groupby(chain.from_iterable(map(_keyed_events, batches)), itemgetter(0)):
-            task = {**entries.get(key, _NO_TASK), "queue_id": key[0], "slice": key[1]}
-            distinct = (event for event, _ in groupby(pairs, itemgetter(1)))
-            yield from view(task, walk(task, distinct, log_end if task["last_slice"] else None))
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = rows(batches)
-        while chunk := list(islice(remaining, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
+def _steps(events: DataFrame) -> DataFrame:
+    """Each `event` with the `task` before it, that task once `swept`, and any `reason` to refuse.
 
+    A task's last step has a null event, and stands for the end of the log.
+    """
+    slices = _slices(events.withColumn("error", F.lit(None).cast("string")))
+    states = _states(F.col("entry"), F.col("events"))
+    steps = slices.select(
+        "queue_id", "is_last", F.inline(F.arrays_zip(states, "events")).alias("task", "event")
+    )
+    at = F.coalesce("event.event_time", _log_end(events))
     return (
-        sliced.repartition("queue_id", "slice")
-        .sortWithinPartitions("queue_id", "slice", *EVENT_ORDER)
-        .mapInArrow(fold, schema)
+        steps.where("is_last OR event IS NOT NULL")
+        .withColumn("swept", task_rules.swept(F.col("task"), at))
+        .withColumn("reason", task_rules.refusal(F.col("swept"), F.col("event")))
     )
 
 
-def _keyed_events(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Pairs of (queue_id, slice) and event. Going through NumPy is much faster than `to_pylist`."""
+def _states(entry: Column, events: Column) -> Column:
+    """The task before each event, and after the last.
+
+    Appending copies an array, so the states are gathered in blocks of about the square root of
+    their number.
+    """
+    width = F.ceil(F.sqrt(F.size(events))).cast("int") + 16
+
+    def add_state(states: Column, event: Column) -> Column:
+        last = F.slice(states, -1, 1)
+        return F.concat(states, F.transform(last, lambda task: task_rules.after(task, event)))
 
-    def values(name: str) -> list:
-        column = batch[name].cast(pa.int64()) if name == "event_time" else batch[name]
-        return column.to_numpy(zero_copy_only=False).tolist()
+    def add_block(blocks: Column, first: Column) -> Column:
+        last = F.slice(F.element_at(blocks, -1), -1, 1)
+        block = F.aggregate(F.slice(events, first, width), last, add_state)
+        return F.concat(blocks, F.array(F.slice(block, 2, width)))
 
-    keys = zip(values("queue_id"), values("slice"), strict=True)
-    events = zip(*map(values, [*EVENT_ORDER, "kind", "priority", "error"]), strict=True)
-    return zip(keys, events, strict=True)
+    firsts = F.sequence(F.lit(1), F.size(events), width)
+    start = F.array(F.array(entry)).cast(f"array<array<{_TASK_TYPE}>>")
+    return F.flatten(F.aggregate(firsts, start, add_block))
+
+
+def _slices(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per task and `slice`: its sorted `events`, its `entry` state, and whether it `is_last`."""
+    details = [*EVENT_ORDER, "kind", "priority", "error"]
+    tasks = OrderedGroups(events, ["queue_id"], EVENT_ORDER)
+    narrow = events.withColumn("priority", lifecycle.effective_priority())
+    sliced = tasks.with_slice(tasks.distinct(narrow.select("queue_id", *details)), "part")
+    before = Window.partitionBy("queue_id", "part").orderBy(*EVENT_ORDER)
+    requeued = F.expr("any(kind = 'requeue' AND part IS NOT NULL)").over(
+        before.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    slices = (
+        sliced.withColumn("half", requeued.eqNullSafe(True) if tasks.any_cut else F.lit(False))
+        .groupBy("queue_id", "part", "half")
+        .agg(F.sort_array(F.collect_list(F.struct(*details))).alias("events"))
+        .withColumn("slice", F.expr("2 * part + int(half)"))
+    )
+    stored = []
+    if earlier is not None:
+        slices, stored = lookup(slices, earlier, ["queue_id"], "left", like=events), _STORED
+    entry = task_rules.task_from(*stored).cast(_TASK_TYPE).alias("entry")
+    slices = slices.select("queue_id", "slice", "events", entry)
+    if not tasks.any_cut:
+        return slices.withColumn("is_last", F.lit(True))
+
+    hot = slices.where(tasks.is_cut()).persist()
+    try:
+        entries = _true_entries(hot)
+    finally:
+        hot.unpersist()
+    last = {task: number for task, number, _ in entries}
+    tagged = [(task, number, entry, number == last[task]) for task, number, entry in entries]
+    return _entered(slices, tagged, "left").withColumn("is_last", F.expr("tag IS NULL OR tag = 1"))
+
+
+def _entered(slices: DataFrame, tagged: Iterable[tuple], how: str) -> DataFrame:
+    """Give slices other entry states. The size of the sample that cut them bounds their number."""
+    rows = [(task, number, entry, int(tag)) for task, number, entry, tag in tagged]
+    schema = f"queue_id bigint, slice int, given {_TASK_TYPE}, tag int"
+    given = F.broadcast(slices.sparkSession.createDataFrame(rows, schema))
+    joined = slices.join(given, ["queue_id", "slice"], how)
+    return joined.withColumn("entry", F.coalesce("given", "entry"))
+
+
+def _true_entries(hot: DataFrame) -> list[Entry]:
+    """Fold the slices of hot tasks from likely states, until no task's chain holds a guess."""
+    chains: dict[int, _Chain] = {}
+    for task, number, entry in hot.drop("events").collect():
+        chains.setdefault(task, _Chain(entry.asDict())).numbers.append(number)
+    outcome = F.aggregate("events", "entry", task_rules.after)
+    while untried := [(task, *each) for task, chain in chains.items() for each in chain.follow()]:
+        tried = _entered(hot, [(*each, tag) for tag, each in enumerate(untried)], "inner")
+        for tag, left in sorted(tried.select("tag", outcome).collect(), reverse=True):
+            task, number, entry = untried[tag]
+            chains[task].learn(number, entry, left.asDict())
+    return [(task, *each) for task, chain in chains.items() for each in chain.entries.items()]
+
+
+class _Chain:
+    """What is known of how each slice of one task changes the state that it finds."""
+
+    def __init__(self, first: dict):
+        self.first = first
+        self.numbers: list[int] = []
+        self.entries: dict[int, dict] = {}
+        self._exits: dict[tuple, dict] = {}
+        self._usual_changes: dict[int, dict] = defaultdict(dict)
+
+    def learn(self, number: int, entry: dict, left: dict) -> None:
+        """Note a fold from version 0, and take what it changed as the guess for other entries.
+
+        Between two requeues only a budget's worth of starts is accepted. Most slices there accept
+        none, so the guesses settle after about that many passes, however many slices there are.
+        """
+        self._exits[number, _identity(entry)] = left
+        changed = {name for name in left if left[name] != entry[name]}
+        if left["version"] and left["transition"] == "requeue":
+            changed |= _WIPED
+        self._usual_changes[number] = {name: left[name] for name in changed}
+
+    def follow(self) -> list[tuple[int, dict]]:
+        """Set the likeliest `entries`, and return the folds to try; none if they are certain."""
+        states, untried, is_certain = [self.first], [], True
+        for number in sorted(self.numbers):
+            self.entries[number] = states[0]
+            is_certain &= (number, _identity(states[0])) in self._exits
+            following = {}
+            for entry in states:
+                if left := self._exits.get((number, _identity(entry))):
+                    left = {**left, "version": entry["version"] + left["version"]}
+                else:
+                    untried.append((number, {**entry, "version": 0}))
+                    left = {**entry, **self._usual_changes[number]}
+                following.setdefault(_identity(left), left)
+            states = list(following.values())
+            if states[0]["transition"] == "requeue":
+                states = [states[0], *_other_backoffs(states[0])]
+        return [] if is_certain else untried
+
+
+def _identity(task: dict) -> tuple:
+    """The version only numbers the rows; it has no say in what a slice does."""
+    return tuple(task[name] for name in task_rules.TASK if name != "version")
+
+
+def _other_backoffs(task: dict) -> list[dict]:
+    """The task if it had spent any other number of attempts when it last failed."""
+    spent = range(max(RETRY_BUDGETS.values()) + 1) if task["failed_at"] else []
+    ends = [task["failed_at"] + timedelta(minutes=FIRST_BACKOFF_MINUTES * 2**n // 2) for n in spent]
+    others = [end for end in ends if end != task["rescrape_target_time"]]
+    return [{**task, "rescrape_target_time": end} for end in others]

@@ -1,113 +1,87 @@
-"""The queue's rules for a single task, as the replay of its events applies them.
+"""What one logged event does to one task, as expressions over two structs.
 
-These are the transitions of `functions.lifecycle`. Here a task is a dict of its columns, and times
-are microseconds since the epoch.
+A task has the fields of `TASK`, and a null status until it is enqueued. An event has `event_time`,
+`kind`, `priority` and `error`. The transitions themselves are those of `functions.lifecycle`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from datetime import timedelta
-
-from feedledger import policy
-from feedledger.functions.clock import EPOCH
-
-# An event's time, sequence number, kind, priority and error.
-Event = tuple[int, int, str, int, str | None]
-# An event's time, sequence number and kind, with why it is refused or else what it changes.
-Step = tuple[int, int | None, str, str | None, dict | None]
-
-_KINDS = frozenset({"enqueue", "start", "succeed", "fail", "requeue", "reprioritize"})
-_MINUTE = 60_000_000
-_FRESH = {
-    "status": "pending",
-    "attempt_count": 0,
-    "started_at": None,
-    "completed_at": None,
-    "last_error": None,
-}
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from feedledger.functions import clock, lifecycle
+from feedledger.functions.binding import let
+from feedledger.policy import STUCK_MINUTES
+from feedledger.schemas import RUN_COLUMNS, TASK_LEDGER
 
-def walk(task: dict, events: Iterable[Event], log_end: int | None) -> Iterator[Step]:
-    """Apply sorted events to `task` in place. Each step is yielded before it takes effect.
-
-    Recoveries are steps without a sequence number. `log_end` is None if more events follow.
-    """
-    for step in _steps(task, events, log_end):
-        at, _, kind, _, changes = step
-        if changes:
-            changes.update(transition=kind, valid_from=at)
-        yield step
-        if changes:
-            task.update(changes, version=task["version"] + 1)
-
-
-def _steps(task: dict, events: Iterable[Event], log_end: int | None) -> Iterator[Step]:
-    for at, seq, kind, priority, error in events:
-        if task["status"] == "running" and _deadline(task) < at:
-            yield _recovery(task)
-        refusal = _refusal(task, at, kind, priority)
-        changes = None if refusal else _changes(task, at, kind, priority, error)
-        yield at, seq, kind, refusal, changes
-    if log_end is not None and task["status"] == "running" and _deadline(task) < log_end:
-        yield _recovery(task)
-
-
-def _refusal(task: dict, at: int, kind: str, priority: int) -> str | None:
-    if kind not in _KINDS:
-        return "unknown_kind"
-    if priority not in policy.RETRY_BUDGETS and kind in ("enqueue", "reprioritize"):
-        return "bad_priority"
-    if kind == "enqueue":
-        return "already_enqueued" if task["status"] else None
-    if not task["status"]:
-        return "no_task"
-    return _why_not_ready(task, at) if kind == "start" else None
-
-
-def _why_not_ready(task: dict, at: int) -> str | None:
-    if task["status"] != "pending":
-        return "not_pending"
-    if task["attempt_count"] >= task["max_attempts"]:
-        return "exhausted"
-    retry_time = task["rescrape_target_time"]
-    return "in_backoff" if retry_time is not None and at <= retry_time else None
-
-
-def _changes(task: dict, at: int, kind: str, priority: int, error: str | None) -> dict:
-    if kind == "start":
-        return {"status": "running", "attempt_count": task["attempt_count"] + 1, "started_at": at}
-    if kind == "succeed":
-        return {"status": "done", "completed_at": at}
-    if kind == "fail":
-        delay = policy.FIRST_BACKOFF_MINUTES * 2 ** task["attempt_count"] // 2
-        return {**_give_back(task, error), "rescrape_target_time": at + delay * _MINUTE}
-    if kind == "requeue":
-        return dict(_FRESH)
-    budget = {"priority": priority, "max_attempts": policy.RETRY_BUDGETS[priority]}
-    return {**_FRESH, **budget, "queued_at": at} if kind == "enqueue" else budget
-
-
-def _recovery(task: dict) -> Step:
-    note = policy.RECOVERY_NOTE % (
-        _second_text(_deadline(task)),
-        policy.STUCK_MINUTES,
-        _second_text(task["started_at"]),
-        task["attempt_count"],
-        task["max_attempts"],
-        "none" if task["last_error"] is None else task["last_error"],
+TASK = {
+    **TASK_LEDGER.pick("priority", "max_attempts", "queued_at", *RUN_COLUMNS),
+    "failed_at": "timestamp_ntz",
+    "transition": "string",
+    "valid_from": "timestamp_ntz",
+    "version": "int",
+}
+KINDS = ("enqueue", "start", "succeed", "fail", "requeue", "reprioritize")
+
+
+def task_from(*columns: str) -> Column:
+    """A task at version 0 whose fields are null, but for those taken from these columns."""
+    given = {**{name: name for name in columns}, "version": "0"}
+    fields = [f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in TASK.items()]
+    return F.expr(f"struct({', '.join(fields)})")
+
+
+def after(task: Column, event: Column) -> Column:
+    """The task after any recovery that is due before the event, and then after the event."""
+    at, kind = event["event_time"], event["kind"]
+
+    def apply(current: Column) -> Column:
+        field, budget = current.getField, lifecycle.reprioritize(event["priority"])
+        transitions = {
+            "enqueue": {**lifecycle.requeue(), **budget, "queued_at": at},
+            "start": lifecycle.start(at, field),
+            "succeed": lifecycle.succeed(at),
+            "fail": {**lifecycle.fail(at, event["error"], field=field), "failed_at": at},
+            "requeue": lifecycle.requeue(),
+            "reprioritize": budget,
+        }
+        unchanged = _next_version(current, kind, at)
+        result = F.when(refusal(current, event).isNotNull(), current)
+        for name in KINDS:
+            result = result.when(kind == name, _with(unchanged, transitions[name]))
+        return result
+
+    return let(swept(task, at), apply)
+
+
+def swept(task: Column, at: Column) -> Column:
+    """The task just before `at`: recovered at its deadline, if it was still running then."""
+    deadline = task["started_at"] + clock.minutes(STUCK_MINUTES)
+    unchanged = _next_version(task, F.lit("recover"), deadline)
+    recovered = _with(unchanged, lifecycle.recover(deadline, field=task.getField))
+    return F.when(lifecycle.is_stuck(at, field=task.getField), recovered).otherwise(task)
+
+
+def refusal(task: Column, event: Column) -> Column:
+    """The first reason why the event cannot happen to the task, or null if it can."""
+    kind, status = event["kind"], task["status"]
+    sets_priority = kind.isin("enqueue", "reprioritize")
+    return (
+        F.when(~kind.isin(*KINDS), "unknown_kind")
+        .when(sets_priority & ~lifecycle.is_known_priority(event["priority"]), "bad_priority")
+        .when(kind == "enqueue", F.when(status.isNotNull(), "already_enqueued"))
+        .when(status.isNull(), "no_task")
+        .when(kind != "start", None)
+        .when(status != "pending", "not_pending")
+        .when(lifecycle.is_exhausted(task.getField), "exhausted")
+        .when(event["event_time"] <= task["rescrape_target_time"], "in_backoff")
     )
-    return _deadline(task), None, "recover", None, _give_back(task, note)
-
-
-def _give_back(task: dict, error: str | None) -> dict:
-    exhausted = task["attempt_count"] >= task["max_attempts"]
-    return {"status": "failed" if exhausted else "pending", "started_at": None, "last_error": error}
 
 
-def _deadline(task: dict) -> int:
-    return task["started_at"] + policy.STUCK_MINUTES * _MINUTE
+def _next_version(task: Column, transition: Column, at: Column) -> dict[str, Column]:
+    stamp = {"transition": transition, "valid_from": at, "version": task["version"] + 1}
+    return {name: stamp.get(name, task[name]).alias(name) for name in TASK}
 
 
-def _second_text(at: int) -> str:
-    return (EPOCH + timedelta(microseconds=at)).isoformat(" ", "seconds")
+def _with(fields: dict[str, Column], changes: lifecycle.Transition) -> Column:
+    return F.struct(*(fields | {name: new.alias(name) for name, new in changes.items()}).values())

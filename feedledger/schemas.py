@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NATURAL_KEY = ("report_name", "status", "feed_section", "market_run_id", "pubversion")
 STAGING_KEY = (*NATURAL_KEY, "publication_id")
@@ -37,12 +38,18 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, its key and its other non-null columns."""
+    """A table's name, its columns with their SQL types, its key and its other non-null columns.
+
+    It is stored in one level of subfolders for each SQL expression in `partitions`. The maximum of
+    each `tracked` column is remembered from run to run.
+    """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    partitions: dict[str, str] = field(default_factory=dict)
+    tracked: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +70,11 @@ class Table:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together, so that it is written as few files."""
+        values = map(F.expr, self.partitions.values())
+        return rows.repartition(*values) if self.partitions else rows
+
     def conform(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Put `rows` in declared order. They must have exactly these columns, plus `notes`."""
         given = {(name, kind) for name, kind in rows.dtypes if name not in notes}
@@ -87,6 +99,7 @@ FEED_ARCHIVES = Table(
     },
     key=("archive_id",),
 )
+BACKFILL_ARCHIVES = replace(FEED_ARCHIVES, name="backfill_archives")
 
 FEED_RECORDS = Table(
     "feed_records",
@@ -124,6 +137,7 @@ REPORT_XREF = Table(
     },
     key=("xref_id",),
     required=NATURAL_KEY,
+    tracked=("xref_id",),
 )
 
 PUBLICATIONS = Table(
@@ -135,6 +149,7 @@ PUBLICATIONS = Table(
     },
     key=("publication_id",),
     required=("xref_id",),
+    tracked=("xref_id", "publication_date"),
 )
 
 # The older task table: no priority, no retry time, and no rule enforced.
@@ -154,8 +169,12 @@ LEGACY_LEDGER = Table(
         "last_error": "string",
     },
     required=("queue_id",),
+    tracked=("queue_id",),
 )
 
+# Active tasks are read without the finished ones, and a change rewrites at most this many others.
+TASKS_PER_PARTITION = 1_000_000
+
 TASK_LEDGER = Table(
     "task_ledger",
     {**LEGACY_LEDGER.types, "priority": "int", "rescrape_target_time": "timestamp_ntz"},
@@ -169,6 +188,8 @@ TASK_LEDGER = Table(
         "max_attempts",
         "queued_at",
     ),
+    partitions={"status": "status", "id_range": f"queue_id div {TASKS_PER_PARTITION}"},
+    tracked=("queue_id",),
 )
 
 STORED_TABLES = (REPORT_XREF, PUBLICATIONS, TASK_LEDGER)

@@ -62,3 +62,19 @@ def test_hot_tasks_whose_state_carries_far_are_replayed_exactly(spark, tmp_path,
     assert_same_rows(
         rows_of(replay.task_states(events)), run_sql(export, sql_of("stream_task_state"))
     )
+
+
+def test_the_passes_over_a_hot_task_do_not_grow_with_its_slices(spark, monkeypatch):
+    # Every other start falls into the backoff that the one before it caused, all the way through.
+    kinds = ["enqueue", *["requeue", "start", "fail"] * 1000]
+    events = frame(spark, TASK_EVENTS, *[event(n, kind, n * 2) for n, kind in enumerate(kinds)])
+    follow, n_slices = replay._Chain.follow, []
+
+    def counted(chain):
+        n_slices.append(len(chain.numbers))
+        return follow(chain)
+
+    monkeypatch.setattr(replay._Chain, "follow", counted)
+    refused = values(replay.illegal_task_events(events), "event_seq", "reason")
+    assert refused == [(n, "in_backoff") for n in range(5, 3000, 6)]
+    assert n_slices[0] > 50 and len(n_slices) <= 6
