@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,11 +21,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even where a lambda uses it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def uniform(*keys: Column | str, seed: int) -> Column:
     """A repeatable random number strictly between 0 and 1, drawn from `keys`."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / 2.0**52

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedledger.llm.columns import WORD, let, text_or_empty
+from feedledger.functions.binding import let
+from feedledger.llm.columns import WORD, text_or_empty
 from feedledger.llm.frames import unpack
 
 

@@ -19,7 +19,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedledger.llm.columns import ascii_lower, let
+from feedledger.functions.binding import let
+from feedledger.llm.columns import ascii_lower
 from feedledger.llm.frames import stage, stage_measured
 from feedledger.plans.joins import lookup
 
