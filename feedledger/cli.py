@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedledger import schemas, tools
 from feedledger.functions.clock import without_zone
 from feedledger.jobs import download, ingest, load, queue, sync, upkeep
-from feedledger.operators.normalize import ALIASES
 from feedledger.queries.catalog import QUERIES
 from feedledger.session import build_session
 from feedledger.sources.database import Database
@@ -32,6 +31,7 @@ JOBS = (
     download.poll,
     download.fetch_windows,
     download.fetch_missing_days,
+    download.backfill_from_source,
     download.unpack_archives,
     ingest.ingest_archives,
     ingest.ingest_batch,
@@ -62,6 +62,7 @@ JOBS = (
     sync.import_tables,
     sync.export_tables,
     sync.sync_database_tables,
+    sync.sync_archives,
 )
 SERVICES = (
     feed.keep_polling,
@@ -108,8 +109,13 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _pairs_over(defaults: dict[str, str], description: str) -> Option:
-    return Option(description, lambda _, pairs: {**defaults, **dict(pairs)}, _pair, nargs="+")
+def _sent(_: SparkSession, changes: list[str]) -> dict[str, str]:
+    merged = FIXED_PARAMETERS | dict(_pair(text) for text in changes if "=" in text)
+    return {name: value for name, value in merged.items() if name not in changes}
+
+
+def _aliases(_: SparkSession, pairs: list[tuple[str, str]]) -> dict[str, list[str]]:
+    return {column: [name for each, name in pairs if each == column] for column, _ in pairs}
 
 
 def _parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -145,8 +151,8 @@ OPTIONS = {
     "settings": Option("Parquet path with xref_id, sys_string and priority", _parquet),
     "ids": Option("task ids, or a Parquet path with queue_id", _ids, nargs="+"),
     "source": Option("URL of the publication log", lambda _, url: http_source(url)),
-    "parameters": _pairs_over(FIXED_PARAMETERS, "request parameters as NAME=VALUE"),
-    "aliases": _pairs_over(ALIASES, "second header names as COLUMN=NAME"),
+    "parameters": Option("NAME=VALUE to send, or a default's NAME to drop", _sent, nargs="+"),
+    "aliases": Option("further header names, each as COLUMN=NAME", _aliases, _pair, nargs="+"),
     "database": Option("a JSON file with url and, optionally, properties and names", _database),
     "as_of": Option("the present as an ISO time, in UTC by default", parse=_time, default="now"),
     "posted_at": Option("the batch's stamp as an ISO time", parse=_time, default="now"),
@@ -154,7 +160,7 @@ OPTIONS = {
     "minutes": Option("how long a task may run before it counts as stuck", parse=int),
     "delay_minutes": Option("how far behind the newest row another may be", parse=int),
     "every": Option("seconds between batches, or 'once' to stop when caught up", parse=_seconds),
-    "files_per_batch": Option("the most files to take in one batch", parse=int),
+    "attempts": Option("how often to ask for a window at most", parse=int),
     "table": Option("a table's name"),
     "kind": Option("the report's name", choices=sorted(tools.REPORTS)),
     "name": Option("the query's name", choices=sorted(QUERIES)),

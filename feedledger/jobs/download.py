@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions.clock import moment
-from feedledger.jobs.ingest import load_archives, next_window
-from feedledger.operators.normalize import ALIASES
+from feedledger.functions.counts import count_each
+from feedledger.jobs.ingest import ARCHIVE_BY_ARCHIVE, ARCHIVE_LOG, load_archives, next_window
+from feedledger.operators.normalize import NO_ALIASES, Aliases
 from feedledger.operators.windows import backfill_windows
 from feedledger.schemas import FEED_ARCHIVES, FEED_RECORDS, PUBLICATIONS, REPORT_XREF, WINDOW, Table
 from feedledger.sources import archives
-from feedledger.sources.fetch import FIXED_PARAMETERS, Source, download, save_responses
+from feedledger.sources.fetch import FIXED_PARAMETERS, Source, as_archives, download, save_responses
 from feedledger.sources.warehouse import Run
 
 FETCH_LOG = Table(
@@ -27,6 +28,12 @@ FETCH_LOG = Table(
     },
     key=WINDOW,
 )
+# Each window's number of `requests` in its latest backfill, and what came of the last answer.
+BACKFILL_LOG = Table(
+    "backfill_log",
+    {**FEED_ARCHIVES.pick(*WINDOW), "requests": "int", **ARCHIVE_LOG.types},
+    key=WINDOW,
+)
 # A scan of archives. `archives.csv_records` gives its records.
 ARCHIVE_CONTENTS = Table(
     "archive_contents",
@@ -50,9 +57,14 @@ def fetch_windows(
     source: Source,
     landing: str,
     parameters: Mapping[str, str] = FIXED_PARAMETERS,
+    as_of: datetime | None = None,
 ) -> None:
-    """Download many windows at once into a landing folder, and log how each request ended."""
-    receipts = save_responses(download(windows, source, parameters), landing)
+    """Download many windows at once into a landing folder, and log how each request ended.
+
+    The files are stamped `as_of`, by default with the present time.
+    """
+    responses = download(windows, source, parameters)
+    receipts = save_responses(responses, landing, as_of or datetime.now(UTC))
     run.upsert(FETCH_LOG, receipts, requested=F.count("*"), saved=F.count("sha256"))
 
 
@@ -64,12 +76,53 @@ def fetch_missing_days(
     fetch_windows(run, holes, source, landing, parameters)
 
 
+def backfill_from_source(
+    run: Run,
+    windows: DataFrame,
+    source: Source,
+    landing: str,
+    as_of: datetime,
+    attempts: int = 3,
+    parameters: Mapping[str, str] = FIXED_PARAMETERS,
+    aliases: Aliases = NO_ALIASES,
+) -> None:
+    """Download and load many windows, and ask again for those that are unreadable or rejected.
+
+    The answers to each attempt are landed and loaded before the next. `backfill_log` then tells
+    which windows still fail, and why. Windows that an earlier backfill loaded are not asked for.
+    """
+    is_failing = F.col("outcome").isin("unreadable", "rejected")
+    settled = run.read(BACKFILL_LOG).where(~is_failing)
+    wanted = windows.select(*WINDOW).distinct().join(settled, list(WINDOW), "left_anti")
+    results, key = BACKFILL_LOG.empty(run.spark), list(ARCHIVE_LOG.key)
+    for attempt in range(1, attempts + 1):
+        # Stored first, because the source may answer differently if a lost task asks again.
+        answers = run.stage(
+            as_archives(download(wanted, source, parameters, attempt=attempt), as_of),
+            _earliest=F.min("posted_at").cast("string"),
+        )
+        if not (earliest := run.observed["_earliest"]):
+            break
+        archives.land_archives(answers, landing)
+        landed = archives.read_archives(run.spark, landing)
+        recent = landed.where(F.col("posted_at") >= F.lit(earliest).cast("timestamp_ntz"))
+        answered = recent.join(answers, key, "left_semi")
+        log = load_archives(run, answered, aliases, ARCHIVE_BY_ARCHIVE)
+        latest = answers.select(*WINDOW, *key, F.lit(attempt).alias("requests")).join(log, key)
+        results, wanted = results.where(~is_failing).unionByName(latest), latest.where(is_failing)
+
+    gains = ("fetched", "new_members", "new_facts", "enqueued")
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in gains}
+    outcomes = count_each("outcome", "loaded", "empty", "unreadable", "rejected")
+    run.upsert(BACKFILL_LOG, results, **totals, **outcomes)
+
+
 def poll(
     run: Run,
     source: Source,
     as_of: datetime,
     parameters: Mapping[str, str] = FIXED_PARAMETERS,
-    aliases: Mapping[str, str] = ALIASES,
+    aliases: Aliases = NO_ALIASES,
 ) -> None:
     """Download the window that follows the stored high-water mark, and load it stamped `as_of`.
 

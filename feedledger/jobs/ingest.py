@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from feedledger.functions.clock import moment
 from feedledger.functions.counts import count_each, each_as, tally
 from feedledger.jobs import load
 from feedledger.operators import deliveries, screening, staging, tasks, windows
-from feedledger.operators.normalize import ALIASES, validate_records
+from feedledger.operators.normalize import NO_ALIASES, Aliases, validate_records
 from feedledger.plans.joins import lookup, lookup_dimension
 from feedledger.policy import DEFAULT_PRIORITY
 from feedledger.schemas import (
@@ -39,7 +39,11 @@ BATCH_LOG = Table(
         **dict.fromkeys(("fetched", "staged", "new_members", "new_facts", "enqueued"), "bigint"),
     },
 )
-ARCHIVE_LOG = Table("archive_log", {"archive_id": "bigint", **BATCH_LOG.types})
+ARCHIVE_LOG = Table(
+    "archive_log", {"archive_id": "bigint", **BATCH_LOG.types}, key=("posted_at", "archive_id")
+)
+# Of several publications with the same command, that of the earliest archive stands for the task.
+ARCHIVE_BY_ARCHIVE = ("archive_id", "publication_id")
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
     {**FEED_RECORDS.types, "broken_rules": "array<string>"},
@@ -72,43 +76,62 @@ class RejectedBatch(ValueError):
     """A batch that must load whole holds an invalid record."""
 
 
-def ingest_archives(run: Run, folder: str, aliases: Mapping[str, str] = ALIASES) -> None:
-    """Load the ZIP files of a landing folder, as if one by one in the order of their download."""
-    archives = read_archives(run.spark, folder)
-    load_archives(run, archives, aliases, twin_order=("archive_id", "publication_id"))
+def ingest_archives(run: Run, folder: str, aliases: Aliases = NO_ALIASES) -> None:
+    """Load the new ZIP files of a landing folder, as if one by one in the order of download."""
+    load_archives(run, unlogged_archives(run, folder), aliases, ARCHIVE_BY_ARCHIVE)
+
+
+def unlogged_archives(run: Run, folder: str, log: Table = ARCHIVE_LOG) -> DataFrame:
+    """The archives of a landing folder that `log` does not list.
+
+    They are found by the names of the files, and no file before the earliest of them is read.
+    """
+    archives, key = read_archives(run.spark, folder), list(log.key)
+    if log.name not in run.tables:
+        return archives
+    unlogged = archives.select(*key).join(run.read(log), key, "left_anti")
+    is_recent = F.col("posted_at") >= moment(unlogged.agg(F.min("posted_at")).first()[0])
+    return archives.where(is_recent).join(run.read(log).where(is_recent), key, "left_anti")
 
 
 def load_archives(
     run: Run,
     archives: DataFrame,
-    aliases: Mapping[str, str] = ALIASES,
+    aliases: Aliases = NO_ALIASES,
     twin_order: Sequence[str] = ("publication_id",),
-) -> None:
-    """Load each archive whole or not at all, and log what it added or why it was skipped."""
+) -> DataFrame:
+    """Load each archive whole or not at all. Logs and returns what it added, or why nothing."""
     screened = screening.screen_archives(scan_archives(archives), aliases)
     log = _load_sound_units(run, screened, "archive_id", RECORD_ORDER, twin_order)
-    run.append(ARCHIVE_LOG, log)
+    return run.upsert(ARCHIVE_LOG, log)
 
 
-def ingest_whole_batches(
-    run: Run, records: DataFrame, aliases: Mapping[str, str] = ALIASES
-) -> None:
+def ingest_whole_batches(run: Run, records: DataFrame, aliases: Aliases = NO_ALIASES) -> None:
     """Load text records under their own stamps, each batch whole or not at all, and log each."""
     screened = screening.screen_records(records, aliases)
     log = _load_sound_units(run, screened, "posted_at", ARRIVAL_ORDER, ["publication_id"])
     run.append(BATCH_LOG, log)
 
 
-def _load_sound_units(
-    run: Run, screened: DataFrame, unit: str, arrival: Sequence[str], twin_order: Sequence[str]
-) -> DataFrame:
-    """Load the units that no record spoils. Returns every unit's verdict and what it added."""
+def sound_units(
+    run: Run, screened: DataFrame, unit: str, arrival: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the units that no record spoils, and the verdict on every unit."""
     records = run.stage(screened, fetched=F.count(arrival[-1]))
     skipped = count_each("outcome", "unreadable", "empty", "rejected")
     verdicts = run.stage(screening.verdicts(records, unit, arrival), **skipped)
     rejected = verdicts.where("outcome = 'rejected'").select(unit)
-    accepted = staging.valid_rows(lookup(records.drop("reason"), rejected, [unit], "left_anti"))
-    added = load.load_rows(run, accepted, arrival, list(dict.fromkeys([*twin_order, unit])))
+    unspoiled = lookup(records.drop("reason"), rejected, [unit], "left_anti")
+    return staging.valid_rows(unspoiled), verdicts
+
+
+def _load_sound_units(
+    run: Run, screened: DataFrame, unit: str, arrival: Sequence[str], twin_order: Sequence[str]
+) -> DataFrame:
+    """Load the units that no record spoils. Returns every unit's verdict and what it added."""
+    accepted, verdicts = sound_units(run, screened, unit, arrival)
+    twin_order = list(dict.fromkeys([*twin_order, unit]))
+    added = load.load_rows(run, accepted, arrival, twin_order, run.metrics["fetched"])
     counts = tally(
         unit,
         each_as(accepted.select(unit, *STAGING_KEY).distinct(), unit, "staged"),
@@ -120,7 +143,7 @@ def _load_sound_units(
 
 
 def ingest_batch(
-    run: Run, records: DataFrame, posted_at: datetime, aliases: Mapping[str, str] = ALIASES
+    run: Run, records: DataFrame, posted_at: datetime, aliases: Aliases = NO_ALIASES
 ) -> None:
     """Load text records as one batch. A single invalid record rejects it before any write."""
     checked = validate_records(records, aliases).withColumn("posted_at", moment(posted_at))
@@ -131,11 +154,11 @@ def ingest_batch(
     )
     if run.metrics["invalid"]:
         raise RejectedBatch("{invalid} of {fetched} records are invalid".format_map(run.metrics))
-    load.load_rows(run, rows.drop("broken_rules"))
+    load.load_rows(run, rows.drop("broken_rules"), max_rows=run.metrics["fetched"])
 
 
 def ingest_with_quarantine(
-    run: Run, records: DataFrame, aliases: Mapping[str, str] = ALIASES
+    run: Run, records: DataFrame, aliases: Aliases = NO_ALIASES
 ) -> None:
     """Load text records, set the invalid ones aside, and write a receipt for every record."""
     invalid = F.size("broken_rules") > 0
@@ -146,7 +169,8 @@ def ingest_with_quarantine(
     )
     quarantined = checked.where("invalid").select(*QUARANTINED_RECORDS.columns)
     run.set_aside(QUARANTINED_RECORDS, quarantined, quarantined=F.count("*"))
-    added = load.load_rows(run, checked.where("NOT invalid").select(*FEED_ROWS.columns))
+    valid = checked.where("NOT invalid").select(*FEED_ROWS.columns)
+    added = load.load_rows(run, valid, max_rows=run.metrics["fetched"])
     receipts = _receipts(checked.select("seq", "publication_id", "invalid"), added)
     run.replace(RECORD_RECEIPTS, receipts)
 
@@ -176,7 +200,7 @@ def _receipts(records: DataFrame, added: load.Load) -> DataFrame:
 def next_window(run: Run, as_of: datetime) -> DataFrame:
     """The window that follows the fact table's high-water mark, as one row."""
     mark = windows.mark_behind(run.greatest(PUBLICATIONS, "publication_date"), as_of)
-    marks = run.spark.range(0, 1, numPartitions=1).select(mark.alias("mark"))
+    marks = run.spark.sql("VALUES (1)").select(mark.alias("mark"))
     return windows.with_next_window(marks, as_of)
 
 
@@ -184,22 +208,22 @@ def ingest_cycle(run: Run, rows: DataFrame, as_of: datetime) -> None:
     """Poll a table of typed rows: load those in the next window as one batch stamped `as_of`."""
     start, end = map(moment, next_window(run, as_of).select("window_start", "window_end").first())
     published = F.col("publication_date")
-    in_window = rows.where((published >= start) & (published < end))
-    if in_window.isEmpty():
-        run.metrics.update(fetched=0, staged=0)
+    fetched = run.stage(rows.where((published >= start) & (published < end)), fetched=F.count("*"))
+    run.metrics["staged"] = 0
+    if not run.metrics["fetched"]:
         return
-    fetched = run.stage(in_window, fetched=F.count("*"))
-    run.metrics["staged"] = staging.valid_rows(fetched).select(*STAGING_KEY).distinct().count()
+    staged = staging.valid_rows(fetched).select(*STAGING_KEY).distinct()
+    run.meanwhile(lambda: run.metrics.update(staged=staged.count()))
     load.set_aside_invalid(run, fetched)
     stamped = fetched.withColumns({"delivered_at": F.col("posted_at"), "posted_at": moment(as_of)})
-    load.load_rows(run, stamped, arrival=("delivered_at", "seq"))
+    load.load_rows(run, stamped, ("delivered_at", "seq"), max_rows=run.metrics["fetched"])
 
 
 def ingest_rows(run: Run, rows: DataFrame) -> load.Load:
     """Load typed rows under their own stamps, and set the invalid ones aside."""
     members = load.admit_rows(run, rows)
     facts = load.add_facts(run, rows)
-    return load.Load(members, facts, load.add_tasks(run, facts, F.col("source_posted_at")))
+    return load.Load(members, facts, load.add_tasks(run, facts))
 
 
 def legacy_ingest(run: Run, rows: DataFrame) -> None:
@@ -215,7 +239,7 @@ def legacy_ingest(run: Run, rows: DataFrame) -> None:
     candidates = tasks.candidate_tasks(facts, unranked, "publication_date", keep=twin_order)
     sound = load.screen_tasks(run, candidates)
     unqueued = tasks.unqueued_tasks(sound, run.read(LEGACY_LEDGER), twin_order)
-    load.append_pending(run, unqueued, facts.count(), F.col("posted_at"), LEGACY_LEDGER)
+    load.append_pending(run, unqueued, F.col("posted_at"), LEGACY_LEDGER, run.metrics["new_facts"])
 
 
 def audit_batches(run: Run, rows: DataFrame) -> None:

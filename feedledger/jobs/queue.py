@@ -1,4 +1,8 @@
-"""Jobs that move tasks through their life cycle. Each writes the next version of the task table."""
+"""Jobs that move tasks through their life cycle.
+
+Each writes the tasks that it changes, with notes on what happened to them, and rewrites only the
+partitions of the task table that those came from.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,10 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.clock import without_zone
 from feedledger.functions.counts import count_each
-from feedledger.functions.lifecycle import is_stranded
+from feedledger.functions.lifecycle import has_status, is_active, is_stranded
 from feedledger.jobs.ingest import ingest_rows
-from feedledger.operators import backlog, ledger, migration, replay
+from feedledger.operators import backlog, ledger, migration, replay, reports
+from feedledger.plans.joins import within_range_of
 from feedledger.policy import STUCK_MINUTES, WORKERS
 from feedledger.schemas import RUN_COLUMNS, TASK_LEDGER, TASK_REQUESTS, TWIN_KEY, Table
 from feedledger.sources.tables import read_table
@@ -26,6 +31,7 @@ WORK_LIST = Table(
     },
     key=("claim_order",),
 )
+CLAIMS = Table("claims", {"claim_id": "bigint", **WORK_LIST.types}, key=("claim_id", "claim_order"))
 REQUEUE_RECEIPTS = Table(
     "requeue_receipts",
     {
@@ -40,71 +46,84 @@ REFUSED_REQUESTS = Table(
 QUARANTINED_TASKS = Table("quarantined_tasks", {**TASK_LEDGER.types, "refusal": "string"})
 
 
-def _write_ledger(run: Run, tasks: DataFrame, **metrics: Column) -> DataFrame:
+def _save(run: Run, tasks: DataFrame, **metrics: Column) -> DataFrame:
     """Columns beyond the table's are kept as notes on what this run did to each task."""
     notes = [name for name in tasks.columns if name not in TASK_LEDGER.columns]
-    depths = count_each("status", "pending", "running", "failed")
-    return run.replace(TASK_LEDGER, tasks, notes, **metrics, **depths)
+    return run.upsert(TASK_LEDGER, tasks, notes, **metrics)
+
+
+def _near(run: Run, ids: DataFrame) -> DataFrame:
+    return within_range_of(run.read(TASK_LEDGER), ids, "queue_id")
+
+
+def _report_depths(run: Run) -> None:
+    run.metrics.update(dict.fromkeys(("pending", "running", "failed"), 0))
+    run.metrics.update(reports.status_counts(run.read(TASK_LEDGER)).collect())
 
 
 def recover_stuck(run: Run, as_of: datetime, minutes: int = STUCK_MINUTES) -> DataFrame:
     """Take back the tasks that have been running for more than `minutes`."""
     swept = ledger.recover_stuck(run.read(TASK_LEDGER), as_of, minutes)
-    return _write_ledger(run, swept, recovered=F.count_if("recovered"))
+    return _save(run, swept.where("recovered"), recovered=F.count("*"))
 
 
 def claim_next_tasks(run: Run, as_of: datetime, count: int = WORKERS) -> None:
-    """Start the `count` tasks that are next in claim order, and make them the work list.
+    """Start the `count` tasks that are next in claim order, and list them in `claims`.
 
-    Choosing and starting are one commit, so no two claims get the same task. Only the claimed
-    rows are written.
+    The list stays there under the `claim_id` that this job reports. Choosing and starting are one
+    run, so no two claims get the same task as long as the warehouse has one writer.
     """
-    tasks = run.read(TASK_LEDGER)
-    head = backlog.head_of(backlog.ready_tasks(tasks, as_of), backlog.CLAIM_ORDER, count)
-    started = ledger.start_ready(head, as_of).drop("started")
-    claimed = run.upsert(TASK_LEDGER, started, ["claim_order"], claimed=F.count("*"))
-    work = claimed.withColumn("claim_order", F.col("claim_order").cast("bigint"))
-    run.replace(WORK_LIST, work.select(*WORK_LIST.columns))
+    ready = backlog.ready_tasks(run.read(TASK_LEDGER), as_of)
+    started = ledger.start_ready(backlog.head_of(ready, backlog.CLAIM_ORDER, count), as_of)
+    claimed = _save(run, started, claimed=F.count("*"))
+    run.metrics["claim_id"] = run.commit.version
+    numbers = [f"{run.commit.version}L AS claim_id", "bigint(claim_order) AS claim_order"]
+    run.append(CLAIMS, claimed.selectExpr(*numbers, *WORK_LIST.columns[1:]))
 
 
 def mark_running(run: Run, ids: DataFrame, as_of: datetime) -> None:
     """Record a start for each listed task that is ready."""
     tasks = ledger.mark_running(run.read(TASK_LEDGER), ids, as_of)
-    _write_ledger(run, tasks, started=F.count_if("started"))
+    _save(run, tasks.where("started"), started=F.count("*"))
 
 
 def mark_done(run: Run, outcomes: DataFrame) -> None:
     """Record the reported successes."""
-    tasks = ledger.mark_done(run.read(TASK_LEDGER), outcomes)
-    _write_ledger(run, tasks, updated=F.count_if("updated"))
+    tasks = ledger.mark_done(_near(run, outcomes), outcomes)
+    _save(run, tasks.where("updated"), updated=F.count("*"))
 
 
 def mark_failed_or_retry(run: Run, outcomes: DataFrame) -> None:
     """Record the reported failures, with backoff for the tasks that have attempts left."""
-    updated = ledger.mark_failed_or_retry(run.read(TASK_LEDGER), outcomes)
-    _write_ledger(run, updated, updated=F.count_if("updated"))
+    tasks = ledger.mark_failed_or_retry(_near(run, outcomes), outcomes)
+    _save(run, tasks.where("updated"), updated=F.count("*"))
 
 
 def requeue_tasks(run: Run, ids: DataFrame) -> None:
     """Give the listed tasks a fresh start, and log a receipt for each id."""
-    requeued = _write_ledger(run, ledger.requeue(run.read(TASK_LEDGER), ids))
+    # Any active task may be a twin that stands in the way; of the others only the listed matter.
+    tasks = run.read(TASK_LEDGER).where(is_active()).union(_near(run, ids).where(~is_active()))
+    listed = run.stage(ledger.requeue(tasks, ids).where("receipt IS NOT NULL"))
     counts = count_each("receipt", "ok", "conflict", "not_found")
-    run.append(REQUEUE_RECEIPTS, ledger.requeue_receipts(requeued, ids), **counts)
+    receipts = ledger.requeue_receipts(listed, ids)
+    run.meanwhile(lambda: run.append(REQUEUE_RECEIPTS, receipts, **counts))
+    _save(run, listed.where("receipt = 'ok'"))
 
 
 def reprioritize_tasks(run: Run, requests: DataFrame) -> None:
     """Change priorities and budgets as requested, and log the requests that are refused."""
-    tasks = run.read(TASK_LEDGER)
+    tasks = _near(run, requests)
     refused = ledger.refused_priority_requests(tasks, requests)
     run.set_aside(REFUSED_REQUESTS, refused, refused=F.count("*"))
-    changed = ledger.reprioritize(tasks, requests).withColumn("stranded", is_stranded())
-    _write_ledger(run, changed, updated=F.count_if("updated"), stranded=F.count_if("stranded"))
+    changed = ledger.reprioritize(tasks, requests).where("updated")
+    _save(run, changed, updated=F.count("*"), stranded=F.count_if(is_stranded()))
 
 
 def apply_retry_budget(run: Run) -> None:
     """Bring every budget back in line with its priority."""
-    effects = count_each("effect", "freed", "stranded", "changed")
-    _write_ledger(run, ledger.apply_retry_budget(run.read(TASK_LEDGER)), **effects)
+    tasks = run.read(TASK_LEDGER).withColumn("was_unranked", F.isnull("priority"))
+    changed = ledger.apply_retry_budget(tasks).where("was_unranked OR effect <> 'same'")
+    _save(run, changed, **count_each("effect", "freed", "stranded", "changed"))
 
 
 def drain_cycle(
@@ -112,16 +131,19 @@ def drain_cycle(
 ) -> None:
     """One worker cycle: sweep, start everything that is ready, then record the reported results.
 
-    The started tasks become the work list. A cycle takes effect once per `as_of`, so repeating it
-    spends no attempt twice, even without a run id.
+    The started tasks become the work list. A cycle does nothing unless `as_of` is later than that
+    of all earlier ones, so repeating one spends no attempt twice, even without a run id.
     """
-    if run.mark("last_drain") == without_zone(as_of):
+    if (last := run.mark("last_drain")) and without_zone(as_of) <= last:
         return
     run.advance("last_drain", as_of)
-    started = ledger.start_ready(ledger.recover_stuck(run.read(TASK_LEDGER), as_of, minutes), as_of)
+    swept = ledger.recover_stuck(run.read(TASK_LEDGER).where(is_active()), as_of, minutes)
+    cycled = ledger.record_first_outcomes(ledger.start_ready(swept, as_of), outcomes)
     counts = {flag: F.count_if(flag) for flag in ("recovered", "started", "processed")}
-    cycled = _write_ledger(run, ledger.record_first_outcomes(started, outcomes), **counts)
-    work = backlog.with_claim_order(cycled.where("started"))
+    # Active tasks are few, and saving them all gathers those that many small loads have added.
+    saved = _save(run, cycled, **counts)
+    run.meanwhile(lambda: _report_depths(run))
+    work = backlog.with_claim_order(backlog.with_priorities(saved.where("started")))
     run.replace(WORK_LIST, work.select(*WORK_LIST.columns))
 
 
@@ -129,20 +151,23 @@ def legacy_drain_cycle(
     run: Run, outcomes: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES
 ) -> None:
     """The older worker's cycle: sweep, then retry each task at once until it ends."""
-    swept = ledger.recover_stuck(run.read(TASK_LEDGER), as_of, minutes)
+    swept = ledger.recover_stuck(run.read(TASK_LEDGER).where(is_active()), as_of, minutes)
     drained = ledger.retry_at_once(swept, outcomes)
     processed = F.coalesce(F.sum("runs"), F.lit(0))
-    _write_ledger(run, drained, recovered=F.count_if("recovered"), processed=processed)
+    _save(run, drained, recovered=F.count_if("recovered"), processed=processed)
+    _report_depths(run)
 
 
 def ingest_to_work_list(
     run: Run, rows: DataFrame, as_of: datetime, minutes: int = STUCK_MINUTES
 ) -> None:
     """Load `rows`, sweep, and hand workers everything that is then ready, in claim order."""
-    last_old_id = run.read(TASK_LEDGER).agg(F.max("queue_id")).first()[0] or 0
+    last_old_id = F.coalesce(run.greatest(TASK_LEDGER, "queue_id"), F.lit(0))
     ingest_rows(run, rows)
-    ready = backlog.ready_tasks(recover_stuck(run, as_of, minutes), as_of)
-    work = backlog.work_list(ready, is_new=F.col("queue_id") > last_old_id)
+    waiting = run.read(TASK_LEDGER).where(has_status("pending"))
+    recovered = recover_stuck(run, as_of, minutes)
+    tasks = recovered.unionByName(waiting.withColumn("recovered", F.lit(False)))
+    work = backlog.work_list(backlog.ready_tasks(tasks, as_of), F.col("queue_id") > last_old_id)
     run.replace(WORK_LIST, work.select(*WORK_LIST.columns, "origin"), ["origin"])
 
 
@@ -154,12 +179,15 @@ def rebuild_history(run: Run, events: DataFrame) -> None:
 def migrate_ledger(run: Run, dump: str) -> None:
     """Merge the stored task table at `dump`, of either schema, into the current one.
 
-    Rows that would break a rule of the current table go to a quarantine with the reason.
+    Rows that would break a rule of the current table go to a quarantine with the reason. Rows that
+    the table or the quarantine already holds are passed over, so migrating again changes nothing.
     """
     current = run.read(TASK_LEDGER)
-    dumped = read_table(run.spark, TASK_LEDGER, dump)
+    dumped = run.stage(migration.unmigrated(read_table(run.spark, TASK_LEDGER, dump), current))
     sound = run.stage(migration.screen_rows_and_ids(dumped, current))
     screened = run.stage(migration.screen_active_twins(sound, current))
-    run.replace(QUARANTINED_TASKS, screened.where(F.isnotnull("refusal")), set_aside=F.count("*"))
+    refused, known = screened.where(F.isnotnull("refusal")), run.read(QUARANTINED_TASKS)
+    run.append(QUARANTINED_TASKS, migration.unlisted(refused, known), set_aside=F.count("*"))
     kept = screened.where(F.isnull("refusal")).drop("refusal")
-    _write_ledger(run, migration.upgrade_ledger(current.unionByName(kept)))
+    merged = migration.upgrade_ledger(current.unionByName(kept))
+    run.replace(TASK_LEDGER, merged, tasks=F.count("*"))

@@ -57,7 +57,9 @@ def configure_members(run: Run, settings: DataFrame) -> None:
 
 
 def compact(run: Run, table: str) -> None:
-    """Rewrite a table as one folder in key order, with its upserts folded in."""
+    """Rewrite a table in few files, in place of the folders that many runs have added."""
     declared = run.tables[table]
     rows = run.read(declared)
-    run.replace(declared, rows.orderBy(*declared.key) if declared.key else rows.hint("rebalance"))
+    if not declared.partitions:
+        rows = rows.orderBy(*declared.key) if declared.key else rows.hint("rebalance")
+    run.replace(declared, rows)

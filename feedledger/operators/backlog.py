@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedledger import policy
 from feedledger.functions import clock, lifecycle
 from feedledger.plans.joins import lookup_dimension
+from feedledger.plans.keys import is_small
 from feedledger.plans.ordered import OrderedGroups, count_before, scan, sum_before
 from feedledger.plans.scratch import materialize
 from feedledger.schemas import FEED
@@ -25,7 +26,12 @@ _WORK = ("sys_string", "attempt_count", "max_attempts")
 
 def ready_tasks(ledger: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of the ledger that a worker may claim at `as_of`."""
-    return ledger.where(lifecycle.is_ready(clock.moment(as_of)))
+    return with_priorities(ledger.where(lifecycle.is_ready(clock.moment(as_of))))
+
+
+def with_priorities(tasks: DataFrame) -> DataFrame:
+    """Give the default priority to tasks that have none, as those from the older table."""
+    return tasks.withColumn("priority", lifecycle.effective_priority())
 
 
 def eligible_tasks(ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -59,6 +65,9 @@ def next_tasks_market_first(
 
 def head_of(tasks: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """The first `k` tasks with their `claim_order`. Each partition keeps only its own best `k`."""
+    if not is_small(k):
+        head = with_claim_order(tasks, order).where(F.col("claim_order") <= k)
+        return head.select(F.col("claim_order").cast("int"), *tasks.columns)
     entry = F.struct(*order, F.struct(*tasks.columns).alias("task"))
     head = tasks.orderBy(*order).limit(k).agg(F.collect_list(entry).alias("head"))
     numbered = head.select(F.posexplode(F.sort_array("head")))

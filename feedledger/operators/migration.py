@@ -1,6 +1,6 @@
 """Bringing a dump of the older task table into the current one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions import lifecycle
@@ -16,6 +16,24 @@ def upgrade_ledger(ledger: DataFrame) -> DataFrame:
     return widened.withColumns(lifecycle.reprioritize(lifecycle.effective_priority()))
 
 
+def unmigrated(legacy: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The distinct legacy rows, but for those that the ledger holds in their upgraded form."""
+    priority = lifecycle.effective_priority().alias("priority")
+    kept = [name for name in TASK_LEDGER.columns if name not in ("priority", "max_attempts")]
+    return _without(legacy.distinct(), ledger, F.struct(*kept, priority))
+
+
+def unlisted(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that differ from each of `listed` in some column of the task table."""
+    return _without(rows, listed, F.struct(*TASK_LEDGER.columns))
+
+
+def _without(rows: DataFrame, others: DataFrame, identity: Column) -> DataFrame:
+    """Inside a struct, nulls are equal."""
+    known = others.select(identity.alias("identity"))
+    return rows.withColumn("identity", identity).join(known, "identity", "anti").drop("identity")
+
+
 def screen_rows_and_ids(legacy: DataFrame, ledger: DataFrame) -> DataFrame:
     """The distinct legacy rows, with a `refusal` if a row is broken or its id is contested.
 

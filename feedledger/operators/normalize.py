@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,19 @@ FEED_COLUMNS = (*STAGING_KEY, *PUBLISHED_VALUES)
 TYPED_COLUMNS = FEED_ROWS.pick("publication_id", *PUBLISHED_VALUES)
 
 # The second header name under which a column is looked for: its own, without underscores.
-ALIASES = {name: name.replace("_", "") for name in FEED_COLUMNS if "_" in name}
+PLAIN_NAMES = {name: name.replace("_", "") for name in FEED_COLUMNS if "_" in name}
 
+# A source's own header names for some of the columns.
+Aliases = Mapping[str, Sequence[str]]
+NO_ALIASES: Aliases = MappingProxyType({})
 
-def canonicalize_columns(records: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
+
+def canonicalize_columns(records: DataFrame, aliases: Aliases = NO_ALIASES) -> DataFrame:
     """Add the ten feed columns, as text, from each record's `header` and `cells`.
 
-    Names match in any case, and the last of equal names counts. A column that has an alias falls
-    back to it when its own cell is missing or empty.
+    Names match in any case, and the last of equal names counts. A column whose own cell is missing
+    or empty falls back to its name without underscores. If it is null after that, it takes the
+    first of its `aliases` that has a cell.
     """
     # One comma-separated text is much faster to search than an array. Reversed, its first match
     # is the last name, and a miss indexes just past the named cells.
@@ -38,20 +44,22 @@ def canonicalize_columns(records: DataFrame, aliases: Mapping[str, str] = ALIASE
         return f"get(_named_cells, _width - find_in_set({_sql_text(wanted)}, _names))"
 
     def pick(name: str) -> str:
-        if name not in aliases:
-            return f"{cell(name)} AS {name}"
-        return f"coalesce(nullif({cell(name)}, ''), {cell(aliases[name])}) AS {name}"
+        own = cell(name)
+        usual = [f"nullif({own}, '')", cell(PLAIN_NAMES[name])] if name in PLAIN_NAMES else [own]
+        further = aliases.get(name, [])
+        further = [further] if isinstance(further, str) else further
+        return f"coalesce({', '.join([*usual, *map(cell, further)])}) AS {name}"
 
     return searchable.selectExpr(*records.columns, *map(pick, FEED_COLUMNS))
 
 
-def normalize_publications(records: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
+def normalize_publications(records: DataFrame, aliases: Aliases = NO_ALIASES) -> DataFrame:
     """Add the ten feed columns with their types. Text that does not fit becomes null."""
     typed = {name: parse(F.col(name), kind) for name, kind in TYPED_COLUMNS.items()}
     return canonicalize_columns(records, aliases).withColumns(typed)
 
 
-def validate_records(records: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
+def validate_records(records: DataFrame, aliases: Aliases = NO_ALIASES) -> DataFrame:
     """Normalize, and add `broken_rules`, which is empty if the record can be loaded."""
     rules = {"surplus_cells": F.size("cells") > F.size("header"), **null_rules(STAGING_KEY)}
     return normalize_publications(records, aliases).withColumn("broken_rules", broken_rules(rules))

@@ -9,8 +9,8 @@ from feedledger.functions import lifecycle
 from feedledger.functions.parsing import parse
 from feedledger.functions.rules import all_present, broken_rules, null_rules
 from feedledger.operators.normalize import (
-    ALIASES,
     FEED_COLUMNS,
+    PLAIN_NAMES,
     TYPED_COLUMNS,
     canonicalize_columns,
 )
@@ -105,7 +105,8 @@ def check_member_settings(dimension: DataFrame, facts: DataFrame) -> DataFrame:
 def header_drift(records: DataFrame) -> DataFrame:
     """Every header spelling seen, the column it maps to, and how often it collides with another."""
     lowered = F.lower("name")
-    spellings = [(text, name) for name in FEED_COLUMNS for text in {name, ALIASES.get(name, name)}]
+    spellings = [(name, name) for name in FEED_COLUMNS]
+    spellings += [(plain, name) for name, plain in PLAIN_NAMES.items()]
     column_of = F.create_map(*[F.lit(text) for pair in sorted(spellings) for text in pair])
     collides = F.size("all_lowered") - F.size(F.array_remove("all_lowered", lowered)) > 1
     return (

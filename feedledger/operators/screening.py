@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions import clock
-from feedledger.operators.normalize import ALIASES, FEED_COLUMNS, validate_records
+from feedledger.operators.normalize import FEED_COLUMNS, NO_ALIASES, Aliases, validate_records
 from feedledger.plans.ordered import OrderedGroups, max_before, sum_before
 from feedledger.plans.scratch import materialize
 from feedledger.schemas import ARRIVAL_ORDER, RECORD_ORDER, WINDOW
 
 
-def screen_archives(scanned: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
+def screen_archives(scanned: DataFrame, aliases: Aliases = NO_ALIASES) -> DataFrame:
     """A scan of archives as typed rows, with a `reason` on each row that spoils its archive."""
     place = F.format_string("record %d of %s", "record_index", "entry_name")
     reason = F.when(F.isnull("record_index"), F.col("problem")).otherwise(_fault(place))
@@ -22,7 +22,7 @@ def screen_archives(scanned: DataFrame, aliases: Mapping[str, str] = ALIASES) ->
     return checked.select(*RECORD_ORDER, *FEED_COLUMNS, reason.alias("reason"))
 
 
-def screen_records(records: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
+def screen_records(records: DataFrame, aliases: Aliases = NO_ALIASES) -> DataFrame:
     """Text records as typed rows, with a `reason` on each row that spoils its batch."""
     reason = _fault(F.format_string("record %d", "seq"))
     checked = validate_records(records, aliases)

@@ -83,12 +83,10 @@ def unusual_rows(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     return firsts.selectExpr(*rows.columns)
 
 
-def as_members(keys: DataFrame, used_ids: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Turn distinct natural keys into members that nobody has configured yet."""
+def as_members(keys: DataFrame, last_id: Column, max_rows: int | None = None) -> DataFrame:
+    """Turn distinct keys into members that nobody has configured, with ids above `last_id`."""
     settings = REPORT_XREF.pick("sys_string", "priority")
     unset = {name: F.lit(None).cast(kind) for name, kind in settings.items()}
-    # A subquery is only run if there are new keys, which few loads bring.
-    last_id = used_ids.agg(F.max("xref_id")).scalar()
     return with_fresh_ids(keys, NATURAL_KEY, "xref_id", last_id, max_rows).withColumns(unset)
 
 

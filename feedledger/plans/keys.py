@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_ID_BUCKET = 20_000
+from feedledger.plans.ordered import count_before, scan
+from feedledger.plans.skew import MIN_ROWS_PER_TASK
 
 
 def first_per_key(
@@ -56,19 +57,21 @@ def _aggregate_with_row(
 def with_fresh_ids(
     rows: DataFrame, key: Sequence[str], column: str, above: Column, max_rows: int | None = None
 ) -> DataFrame:
-    """Add `column`: unique, positive ids greater than `above`, which may be null.
+    """Add `column`: consecutive ids in key order, from just over `above`, and at least from 1.
 
-    Rows are numbered by key within n hash buckets, each of which takes every n-th id. So retried
-    tasks and repeated runs hand out the same ids, without a global order. A small load gets
-    consecutive ids; a large one leaves gaps. `max_rows` is any upper bound on the number of rows,
-    and saves counting them.
+    The same keys get the same ids, however many there are and however they are partitioned.
+    `max_rows` is any upper bound on their number; if it is small, `rows` is read only once.
     """
-    n_buckets = (rows.count() if max_rows is None else max_rows) // ROWS_PER_ID_BUCKET + 1
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
-    highest = F.greatest(above, F.lit(0))
-    return (
-        rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)))
-        .withColumn("_place", place)
-        .withColumn(column, highest + F.expr(f"(_place - 1L) * {n_buckets} + _bucket + 1"))
-        .drop("_bucket", "_place")
-    )
+    if is_small(max_rows):
+        together = rows.coalesce(1).withColumn("_task", F.spark_partition_id())
+        place = F.row_number().over(Window.partitionBy("_task").orderBy(*key))
+        ranked = together.withColumn("_earlier", place - 1).drop("_task")
+    else:
+        ranked = scan(rows, [], key, _earlier=count_before())
+    fresh = F.greatest(above, F.lit(0)).cast("bigint") + F.col("_earlier") + 1
+    return ranked.withColumn(column, fresh).drop("_earlier")
+
+
+def is_small(max_rows: int | None) -> bool:
+    """Whether there are known to be too few rows to be worth dividing among tasks."""
+    return max_rows is not None and max_rows <= MIN_ROWS_PER_TASK

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -22,14 +24,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def write_measured(
-    rows: DataFrame, path: str, metrics: dict[str, Column] | None = None
+    rows: DataFrame,
+    path: str,
+    metrics: Mapping[str, Column] | None = None,
+    partitions: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Write `rows` to a new folder. Returns a scan of it, and `metrics` taken in the same pass."""
+    """Write `rows` to a new folder. Returns a scan of it, and `metrics` taken in the same pass.
+
+    `partitions` names the levels of subfolders, each with the SQL expression of its value.
+    """
+    schema = rows.schema
     observation = Observation() if metrics else None
     if observation:
         rows = rows.observe(observation, *[value.alias(name) for name, value in metrics.items()])
-    rows.write.parquet(path)
-    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if partitions:
+        placed = rows.withColumns({name: F.expr(value) for name, value in partitions.items()})
+        placed.write.partitionBy(*partitions).parquet(path)
+        scan = rows.sparkSession.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    else:
+        rows.write.parquet(path)
+        scan = rows.sparkSession.read.schema(schema).parquet(path)
     return scan, observation.get if observation else {}
 
 

@@ -11,6 +11,7 @@ from feedledger.plans.scratch import scratch_path
 from feedledger.queries import shared_sql as sql
 from feedledger.queries.export import EXPORT_TIME, new_landing_folder, new_warehouse, read, read_all
 from feedledger.schemas import (
+    BACKFILL_ARCHIVES,
     FEED,
     FEED_ARCHIVES,
     FEED_RECORDS,
@@ -25,7 +26,10 @@ from feedledger.schemas import (
     TWIN_KEY,
 )
 from feedledger.sources.archives import csv_records, scan_archives
-from feedledger.sources.fetch import recorded_source
+from feedledger.sources.fetch import recorded_source, replayed_source
+
+# The header names that only the source of the older history uses.
+HISTORY_ALIASES = {"opr_hr": [" opr_hr"], "pubversion": ["pub_version"]}
 
 _NEW_TASK = (
     "queue_id",
@@ -58,6 +62,18 @@ FETCH_WINDOWS_SQL = """
 """
 
 
+def backfill_from_source(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Fetch and load the recorded history, asking up to three times for each window."""
+    recording = read(spark, data_dir, BACKFILL_ARCHIVES)
+    source, landing = replayed_source(recording), scratch_path(spark, "landing")
+    filled = new_warehouse(spark, data_dir, *STORED_TABLES).run(
+        download.backfill_from_source, recording, source, landing, as_of, aliases=HISTORY_ALIASES
+    )
+    return filled.written(download.BACKFILL_LOG).drop("posted_at", "reason", "staged")
+
+
 def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records of all readable archives, with their headers and their order."""
     folder = new_landing_folder(spark, data_dir)

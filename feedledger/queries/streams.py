@@ -40,10 +40,10 @@ def _serve(
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader as a service over the downloaded archives. Returns the new facts."""
     warehouse = new_warehouse(spark, data_dir, *STORED_TABLES)
-    folder = new_landing_folder(spark, data_dir)
+    before, folder = warehouse.snapshot(), new_landing_folder(spark, data_dir)
     with overridden(spark, BULK_LISTING):
         feed.stream_ingest(folder, warehouse, every=None).awaitTermination()
-    return Load.made_by(*warehouse.history()).describe(warehouse.read(REPORT_XREF))
+    return Load.between(before, warehouse.snapshot()).describe(warehouse.read(REPORT_XREF))
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

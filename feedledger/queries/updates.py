@@ -1,24 +1,30 @@
 """Jobs that change the task table. Each returns the tasks as the job left them."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedledger.jobs import queue
+from feedledger.functions.lifecycle import is_stranded
+from feedledger.jobs import queue, upkeep
 from feedledger.operators import outcomes
 from feedledger.operators.backlog import HEAD_SIZE
 from feedledger.operators.ledger import requests_of_kind
 from feedledger.queries import shared_sql as sql
 from feedledger.queries.export import EXPORT_TIME, new_warehouse, read
+from feedledger.queries.monitoring import QUEUE_HEALTH_SQL
 from feedledger.schemas import LEGACY_LEDGER, RUN_COLUMNS, RUN_OUTCOMES, TASK_LEDGER, TASK_REQUESTS
 from feedledger.sources.tables import table_path
-from feedledger.views import register_functions
+from feedledger.views import register_functions, register_warehouse
 
 
 def _next_ledger(spark: SparkSession, data_dir: str, job: Callable, *args: Any) -> DataFrame:
-    return new_warehouse(spark, data_dir, TASK_LEDGER).run(job, *args).written(TASK_LEDGER)
+    """Every stored task after the job, with its notes. The flags of untouched tasks are false."""
+    done = new_warehouse(spark, data_dir, TASK_LEDGER).run(job, *args)
+    notes = done.written(TASK_LEDGER).dtypes
+    return done.read(replace(TASK_LEDGER, types=dict(notes))).fillna(False)
 
 
 def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -68,7 +74,8 @@ def claim_next_tasks(
 ) -> DataFrame:
     """Choose and start the next hundred tasks in one step. Returns the work list."""
     warehouse = new_warehouse(spark, data_dir, TASK_LEDGER)
-    return warehouse.run(queue.claim_next_tasks, as_of, HEAD_SIZE).written(queue.WORK_LIST)
+    claimed = warehouse.run(queue.claim_next_tasks, as_of, HEAD_SIZE)
+    return claimed.written(queue.CLAIMS).drop("claim_id")
 
 
 CLAIM_NEXT_TASKS_SQL = f"""
@@ -151,11 +158,52 @@ REQUEUE_TASKS_SQL = f"""
 """
 
 
+def monitor_and_repair(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Read the monitoring views before a sweep, after it, and after the requested requeues."""
+    warehouse = new_warehouse(spark, data_dir, TASK_LEDGER)
+    warehouse.run(upkeep.compact, TASK_LEDGER.name)
+    register_warehouse(warehouse, as_of)
+
+    def look(stage: str) -> DataFrame:
+        statement = """
+            SELECT :stage AS stage, *,
+                (SELECT count(*) FROM stuck_report) AS stuck_rows,
+                (SELECT count(*) FROM failed_report) AS failed_rows
+            FROM queue_health"""
+        return spark.sql(statement, {"stage": stage})
+
+    before = look("before")
+    warehouse.run(queue.recover_stuck, as_of)
+    swept = look("swept")
+    warehouse.run(queue.requeue_tasks, _requests(spark, data_dir, "requeue"))
+    return before.union(swept).union(look("requeued"))
+
+
+_VIEWS_SQL = f"""
+    SELECT *, (SELECT count(*) FROM task_ledger WHERE {sql.IS_STUCK}) AS stuck_rows,
+        (SELECT count(*) FROM task_ledger WHERE status = 'failed') AS failed_rows
+    FROM ({QUEUE_HEALTH_SQL})"""
+
+MONITOR_AND_REPAIR_SQL = f"""
+    WITH swept AS (FROM {sql.SWEPT_LEDGER}),
+    receipts AS (WITH task_ledger AS (FROM swept) FROM ({REQUEUE_TASKS_SQL}) WHERE receipt = 'ok'),
+    requeued AS (
+        FROM swept ANTI JOIN receipts USING (queue_id)
+        UNION ALL BY NAME SELECT receipts.*, queued_at FROM receipts JOIN swept USING (queue_id))
+    SELECT 'before' AS stage, * FROM ({_VIEWS_SQL})
+    UNION ALL SELECT 'swept', * FROM (WITH task_ledger AS (FROM swept) {_VIEWS_SQL})
+    UNION ALL SELECT 'requeued', * FROM (WITH task_ledger AS (FROM requeued) {_VIEWS_SQL})
+"""
+
+
 def reprioritize_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change priorities and budgets as requested, and show which tasks can no longer run."""
     requests = _requests(spark, data_dir, "reprioritize")
+    stranded = is_stranded().alias("stranded")
     return _next_ledger(spark, data_dir, queue.reprioritize_tasks, requests).select(
-        "queue_id", "updated", "priority", "max_attempts", "status", "attempt_count", "stranded"
+        "queue_id", "updated", "priority", "max_attempts", "status", "attempt_count", stranded
     )
 
 
@@ -175,8 +223,13 @@ REPRIORITIZE_TASKS_SQL = f"""
 def apply_retry_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every budget in line with its priority. SQL users get the rule as `retry_budget`."""
     register_functions(spark)
-    tasks = _next_ledger(spark, data_dir, queue.apply_retry_budget)
-    return tasks.select("queue_id", "priority", "old_max_attempts", "max_attempts", "effect")
+    return _next_ledger(spark, data_dir, queue.apply_retry_budget).selectExpr(
+        "queue_id",
+        "priority",
+        "coalesce(old_max_attempts, max_attempts) AS old_max_attempts",
+        "max_attempts",
+        "coalesce(effect, 'same') AS effect",
+    )
 
 
 APPLY_RETRY_BUDGET_SQL = f"""

@@ -1,7 +1,7 @@
 """Zipped CSV downloads: the landing folder they wait in, and the scan that opens them.
 
 A frame of archives has `archive_id`, `posted_at`, `http_status` and `content`. In a landing folder
-the first three are kept in the file name, as in `2024-01-15T220005.25_17_200.zip`.
+the first three are kept in the file name, as in `20240115/2024-01-15T220005.25_17_200.zip`.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ import csv
 import io
 import lzma
 import struct
+import warnings
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -44,11 +46,15 @@ _CHUNKS = pa.schema(
     }
 )
 _CHUNK_CHARS = 1024 * 1024
+_HELD_CHUNKS = 8
+_ENCRYPTED = 0x1
+_KNOWN_METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
 _MIN_ZIPPED_BYTES_PER_TASK = 128 * 1024
 _MAX_INT = 2**31 - 1
 # How reading a ZIP from memory fails if it is broken, cut short, encrypted or wrongly encoded.
 _DAMAGE = (
     zipfile.BadZipFile,
+    csv.Error,
     zlib.error,
     lzma.LZMAError,
     struct.error,
@@ -60,60 +66,67 @@ _DAMAGE = (
 )
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Store each `content` under its `file_name`, unless that is null, and pass on the rest.
+def write_files(archives: DataFrame, folder: str, day: Column) -> DataFrame:
+    """Store each `content` that is not null in the subfolder `day`, and pass on the other columns.
 
-    The files are written when the result is computed. Doing so again leaves the same files.
+    The files are written when the result is computed. An archive is left alone if its subfolder
+    holds one with the same id and status, so doing this again leaves no second copy.
     """
-    target = Folder(files.sparkSession, folder)
+    target = Folder(archives.sparkSession, folder)
     target.make()
-    url, rest = target.url, files.drop("file_name", "content").schema
+    is_local = archives.sparkSession.sparkContext.master.startswith("local")
+    if target.url.startswith("file:") and not is_local:
+        warnings.warn(f"every executor must have {target.url} on a shared mount", stacklevel=2)
+    url, rest = target.url, archives.drop("content").schema
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        destination = TaskFolder(url)
+        destination, landed = TaskFolder(url), {}
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                if name is not None:
-                    destination.put(name, content.as_py())
+            filled = batch.filter(batch["content"].is_valid())
+            files = zip(filled["file_name"].to_pylist(), filled["content"], strict=True)
+            for (subfolder, stamp, identity), content in files:
+                if subfolder not in landed:
+                    names = destination.children(subfolder)
+                    landed[subfolder] = {name.partition("_")[2] for name in names}
+                if identity not in landed[subfolder]:
+                    destination.put(f"{subfolder}/{stamp}_{identity}", content.as_py())
             yield batch.select(rest.names)
 
-    return files.mapInArrow(store, rest)
+    stamp = F.translate(F.col("posted_at").cast("string"), " :", "T")
+    identity = F.expr("format_string('%d_%s.zip', archive_id, ifnull(string(http_status), 'none'))")
+    return archives.withColumn("file_name", F.array(day, stamp, identity)).mapInArrow(store, rest)
 
 
 def land_archives(archives: DataFrame, folder: str) -> None:
-    """Put downloads, failed ones included, into a landing folder."""
-    name = F.format_string(
-        "%s_%d_%s.zip",
-        F.translate(F.col("posted_at").cast("string"), " :", "T"),
-        "archive_id",
-        F.coalesce(F.col("http_status").cast("string"), F.lit("none")),
-    )
+    """Put downloads, failed ones included, into a landing folder, with a subfolder for each day."""
     body = F.when(F.length("content") > 0, F.col("content")).otherwise(F.lit(_NO_BODY))
-    files = archives.select("archive_id", name.alias("file_name"), body.alias("content"))
-    write_files(files, folder).write.format("noop").mode("append").save()
+    files = archives.select("archive_id", "posted_at", "http_status", body.alias("content"))
+    day = F.translate(F.col("posted_at").cast("date").cast("string"), "-", "")
+    write_files(files, folder, day).write.format("noop").mode("append").save()
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives in a landing folder and its subfolders."""
+    """The archives in a landing folder and its subfolders.
+
+    A filter on anything but `content` is decided from a file's name, without opening it.
+    """
     return _as_archives(spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True))
 
 
-def stream_archives(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The archives of a landing folder as they appear, oldest first."""
-    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives of a landing folder as they appear."""
+    reader = file_stream(spark).format("binaryFile").schema(_FILE_SCHEMA)
     return _as_archives(reader.load(str(folder), recursiveFileLookup=True))
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
     """A file that is named in another way counts as a good download made when it was written."""
-    stamp, number, status = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2, 3))
+    path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    stamp, number, status = (F.regexp_extract(path, _FILE_NAME, group) for group in (1, 2, 3))
     posted_at = F.regexp_replace(stamp, r"T(\d\d)(\d\d)", " $1:$2:").try_cast("timestamp_ntz")
-    stand_in_id = F.xxhash64("path", "modificationTime")
     return files.select(
-        F.coalesce(number.try_cast("bigint"), stand_in_id).alias("archive_id"),
-        F.coalesce(posted_at, clock.as_utc(F.col("modificationTime"))).alias("posted_at"),
+        F.coalesce(number.try_cast("bigint"), F.xxhash64(path, written_at)).alias("archive_id"),
+        F.coalesce(posted_at, clock.as_utc(written_at)).alias("posted_at"),
         F.when(status == "", 200).otherwise(status.try_cast("int")).alias("http_status"),
         "content",
     )
@@ -174,26 +187,35 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chunks(content: bytes) -> Iterator[dict]:
-    """An archive's records in bounded pieces, or one piece without records if it has none."""
+    """An archive's records in bounded pieces, or one piece without records if it has none.
+
+    A bad archive must yield no record at all. So the pieces are held back until its end has been
+    read, and only an archive that is too large for that is checked in a pass of its own.
+    """
     try:
-        archive = _open_verified(content)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        chunks = _csv_chunks(archive)
+        held = list(islice(chunks, _HELD_CHUNKS))
+        for entry in archive.infolist():
+            is_unchecked = len(held) == _HELD_CHUNKS if _is_csv(entry) else _can_be_opened(entry)
+            if is_unchecked:
+                _verify(archive, entry)
     except _DAMAGE as error:
         yield {"problem": f"{type(error).__name__}: {error}"}
         return
-    with archive:
-        chunks = _csv_chunks(archive)
-        yield next(chunks, {})
-        yield from chunks
-
-
-def _open_verified(content: bytes) -> zipfile.ZipFile:
-    """Check every checksum and encoding first, so that a bad archive yields no record at all."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for entry in archive.infolist():
-        with _open_entry(archive, entry) as stream:
-            while stream.read(_CHUNK_CHARS):
-                pass
-    return archive
+    yield from held or [{}]
+    yield from chunks
+
+
+def _can_be_opened(entry: zipfile.ZipInfo) -> bool:
+    """An entry that nobody needs is no damage for being encrypted or packed in a rare way."""
+    return not entry.flag_bits & _ENCRYPTED and entry.compress_type in _KNOWN_METHODS
+
+
+def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    with _open_entry(archive, entry) as stream:
+        while stream.read(_CHUNK_CHARS):
+            pass
 
 
 def _csv_chunks(archive: zipfile.ZipFile) -> Iterator[dict]:

@@ -1,22 +1,25 @@
 """Downloading one archive per time window.
 
-A source turns a frame of requests (`startdatetime`, `enddatetime`, `parameters`, `timeout_secs`)
-into one response per request (the two bounds, `http_status`, `content`).
+A source turns a frame of requests (`startdatetime`, `enddatetime`, `parameters`, `timeout_secs`,
+`attempt`) into one response per request (the two bounds, `http_status`, `content`). A source that
+knows when its responses were made also gives their `archive_id` and `posted_at`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from feedledger.functions.clock import moment
 from feedledger.plans.keys import last_per_key
 from feedledger.policy import REQUEST_TIMEOUT_SECONDS
 from feedledger.schemas import WINDOW
@@ -38,11 +41,17 @@ _RESPONSES = pa.schema(
 )
 
 
-def http_source(url: str, connections: int = 4, opener: Callable = urlopen) -> Source:
-    """GET `url` once per window, from at most `connections` tasks at a time."""
+def http_source(
+    url: str, connections: int = 4, opener: Callable = urlopen, bounds: Sequence[str] = WINDOW
+) -> Source:
+    """GET `url` once per window, from at most `connections` tasks at a time.
+
+    `bounds` are the source's names for the two ends of a window.
+    """
 
     def get(request: dict) -> tuple[int | None, bytes | None]:
-        query = urlencode([*request["parameters"], *[(bound, request[bound]) for bound in WINDOW]])
+        window = zip(bounds, map(request.get, WINDOW), strict=True)
+        query = urlencode([*request["parameters"], *window])
         separator = "&" if "?" in url else "?"
         try:
             with opener(f"{url}{separator}{query}", timeout=request["timeout_secs"]) as response:
@@ -68,25 +77,48 @@ def recorded_source(archives: DataFrame) -> Source:
     return lambda requests: requests.join(latest, list(WINDOW), "left").select(*_RESPONSES.names)
 
 
+def replayed_source(archives: DataFrame, max_attempts: int = 10) -> Source:
+    """Answer the n-th request for a window with its n-th logged download, or else its last."""
+    place = F.row_number().over(Window.partitionBy(*WINDOW).orderBy("posted_at", "archive_id"))
+    numbered = archives.withColumn("place", place).where(F.col("place") <= max_attempts)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        offered = requests.join(numbered, list(WINDOW), "left").where("ifnull(place, 0) <= attempt")
+        return last_per_key(offered, WINDOW, ["place"]).select(*archives.columns)
+
+    return answer
+
+
 def download(
     windows: DataFrame,
     source: Source,
     parameters: Mapping[str, str] = FIXED_PARAMETERS,
     timeout_secs: int = REQUEST_TIMEOUT_SECONDS,
+    attempt: int = 1,
 ) -> DataFrame:
     """Ask for each distinct window once. A failure is a response like any other."""
     pairs = [F.lit(text) for pair in parameters.items() for text in pair]
     settings = {
         "parameters": F.create_map(*pairs).cast("map<string,string>"),
         "timeout_secs": F.lit(timeout_secs),
+        "attempt": F.lit(attempt),
     }
     return source(windows.select(*WINDOW).distinct().withColumns(settings))
 
 
-def save_responses(responses: DataFrame, folder: str) -> DataFrame:
+def as_archives(responses: DataFrame, as_of: datetime) -> DataFrame:
+    """Stamp responses `as_of`, and derive their ids from window and body, unless they have both."""
+    made = {"archive_id": F.xxhash64(*WINDOW, "content"), "posted_at": moment(as_of)}
+    for name in made.keys() & set(responses.columns):
+        made[name] = F.coalesce(name, made[name])
+    return responses.withColumns(made)
+
+
+def save_responses(responses: DataFrame, folder: str, as_of: datetime) -> DataFrame:
     """Store each good body unchanged, and say how every request ended.
 
-    A file is named after its window alone, so fetching a window again leaves no second copy.
+    Fetching a window again leaves no second copy. If its body has changed, it lands under a new
+    name, so that a loader which has seen the old file takes the new one too.
     """
     status = F.col("http_status")
     outcome = (
@@ -95,19 +127,12 @@ def save_responses(responses: DataFrame, folder: str) -> DataFrame:
         .otherwise("saved")
     )
     body = F.when(outcome == "saved", F.col("content"))
-    # The bounds are arbitrary text, so the name holds their digest and only the leading date.
-    name = F.format_string(
-        "window-%s-%s.zip",
-        F.regexp_extract("startdatetime", r"\A\d{0,8}", 0),
-        F.sha2(F.to_json(F.array(*WINDOW)), 256),
-    )
-    files = responses.select(
-        *WINDOW,
-        status,
-        outcome.alias("outcome"),
-        F.length(body).cast("bigint").alias("n_bytes"),
-        F.sha2(body, 256).alias("sha256"),
-        F.when(body.isNotNull(), name).alias("file_name"),
-        body.alias("content"),
-    )
-    return write_files(files, folder)
+    # The bounds are arbitrary text, so only a leading date may name the subfolder.
+    day = F.lpad(F.regexp_extract("startdatetime", r"\A\d{0,8}", 0), 8, "0")
+    receipt = {
+        "outcome": outcome,
+        "n_bytes": F.length(body).cast("bigint"),
+        "sha256": F.sha2(body, 256),
+    }
+    files = as_archives(responses, as_of).withColumns({**receipt, "content": body})
+    return write_files(files, folder, day).select(*WINDOW, "http_status", *receipt)

@@ -61,8 +61,8 @@ class Folder:
 class WorkFolder(Folder):
     """A new, uniquely named folder under `parent`, which its maker removes when done with it."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         """Remove the folder and what was written to it."""
@@ -81,6 +81,12 @@ class TaskFolder:
             location = parts._replace(scheme=scheme).geturl()
             self._fs, self._root = arrow_fs.FileSystem.from_uri(location)
 
+    def children(self, name: str) -> list[str]:
+        """The names in a subfolder, which is made if it does not exist."""
+        self._fs.create_dir(f"{self._root}/{name}")
+        entries = self._fs.get_file_info(arrow_fs.FileSelector(f"{self._root}/{name}"))
+        return [entry.base_name for entry in entries]
+
     def put(self, name: str, content: bytes) -> None:
         """Make a file appear whole. Spark's readers skip the draft, which is a dot file."""
         draft = f"{self._root}/.{uuid.uuid4().hex}"

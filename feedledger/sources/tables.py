@@ -18,18 +18,18 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(str(path))
 
 
-def stream_table(
-    spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder, oldest file first, or read one file as a stream."""
+def stream_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """Follow a folder, or read one file as a stream."""
     # The file source takes folders and patterns but no single file. This pattern matches either.
     parent, _, name = str(path).rstrip("/").rpartition("/")
     pattern = f"{parent or '.'}/{{{name}}}"
-    return file_stream(spark, files_per_batch).schema(table.ddl).parquet(pattern)
+    return file_stream(spark).schema(table.ddl).parquet(pattern)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes at most `files_per_batch` files at once, if that is given."""
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader whose every trigger takes all new files.
+
+    Spark would cut a longer list by modification time, which is not the order of arrival.
+    """
     # By default Spark ignores a new file that is dated a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.option("maxFileAge", "36500d")

@@ -1,28 +1,28 @@
-"""Parquet tables that a job changes together or not at all.
+"""Parquet tables that a job can change and then repeat safely.
 
-A load touches three tables, and Parquet has no transactions. So a run only ever writes new
-folders, and ends by publishing one numbered commit file that lists the folders of every table.
-Readers follow the newest commit, and never see what a stopped run left behind.
+A run only ever writes new folders, and ends by publishing one numbered marker that lists the
+current folders of every table. Readers follow the newest marker, and never see what a stopped run
+left behind. There is one writer at a time.
 
-    <root>/<table>/<unique name>/   rows written by one run
-    <root>/_commits/<n>.json        the tables after the n-th run, and that run's counts
-    <root>/_runs/<run id>/<n>       where to look for the commit of a named run
+    <root>/<table>/run=<unique name>/[<partitions>/]   rows written by one run
+    <root>/_commits/<n>.json                           the marker of the n-th run
+    <root>/_runs/<run id>/<n>                          where to look for the marker of a named run
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from functools import reduce
 from threading import RLock
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,54 +30,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedledger.functions.clock import without_zone
-from feedledger.plans.keys import last_per_key
 from feedledger.plans.scratch import write_measured
 from feedledger.schemas import SchemaError, Table
 from feedledger.sources.files import Folder, WorkFolder
 
 log = logging.getLogger(__name__)
 
-# A service adds a small folder on every trigger. This many in a row are rewritten as one.
-MERGE_FOLDERS = 16
-SMALL_FOLDER_ROWS = 5_000_000
-COMMIT_TRIES = 5
+_OWN_FOLDER = r".*/(run=[0-9a-f]{32}.*)/[^/]+$"
+# For each session, the root of the warehouse that it follows and what to call after a run there.
+_followers: dict[SparkSession, tuple[str, Callable[[], None]]] = {}
 
 
 class CommitConflict(RuntimeError):
-    """Other writers kept committing first."""
+    """Another writer finished a run while this one was under way."""
 
 
 @dataclass
 class Commit:
-    """The content of a commit file.
-
-    `rows` and `upserts` list each table's folders, oldest first, with their number of rows. That
-    is None for a folder that holds a whole version of the table.
-    """
+    """The content of a marker. A table is its `adopted` path, if any, and its own `folders`."""
 
     version: int = 0
     run_id: str | None = None
     tables: dict[str, dict] = field(default_factory=dict)
-    rows: dict[str, list] = field(default_factory=dict)
-    upserts: dict[str, list] = field(default_factory=dict)
-    marks: dict[str, str | None] = field(default_factory=dict)
+    adopted: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    maxima: dict[str, dict] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
     outputs: dict[str, dict] = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def folders(self) -> set[str]:
-        """Every folder that a reader of this commit may open."""
-        listings = [*self.rows.values(), *self.upserts.values()]
-        listed = {path for listing in listings for path, _ in listing}
-        return listed | {output["path"] for output in self.outputs.values()}
-
 
 class Snapshot:
     """The tables as one run left them, with that run's `metrics` and outputs."""
 
-    def __init__(self, spark: SparkSession, commit: Commit):
-        self.spark = spark
-        self.commit = commit
+    def __init__(self, spark: SparkSession, root: str, commit: Commit):
+        self.spark, self.root, self.commit = spark, root, commit
         self.metrics = commit.metrics
 
     @property
@@ -87,33 +74,28 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared schema."""
-        rows = self._scan(table, self.commit.rows.get(table.name))
-        if folders := self.commit.upserts.get(table.name):
-            changed = self._scan_latest(table, folders)
-            rows = changed.unionByName(rows.join(changed, list(table.key), "left_anti"))
-        return rows
+        return self._scan(table, *self._sources(table))
 
     def written(self, table: Table) -> DataFrame:
         """What this run last wrote to `table`, with any note columns."""
         if not (output := self.commit.outputs.get(table.name)):
             return table.empty(self.spark)
-        return self.spark.read.schema(StructType.fromJson(output["schema"])).parquet(output["path"])
+        schema = StructType.fromJson(output["schema"])
+        return self.spark.read.schema(schema).parquet(output["path"]).selectExpr(*schema.names)
 
-    def _scan(self, table: Table, folders: list | None) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
-        scan = self.spark.read.schema(table.ddl).parquet(*[path for path, _ in folders])
-        return scan.selectExpr(*table.columns)
+    def _sources(self, table: Table) -> tuple[str | None, list[str]]:
+        return self.commit.adopted.get(table.name), self.commit.folders.get(table.name, [])
 
-    def _scan_latest(self, table: Table, folders: list) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(table, folders)
-        versions = [
-            self._scan(table, [folder]).withColumn("_version", F.lit(version))
-            for version, folder in enumerate(folders)
-        ]
-        changes = reduce(DataFrame.union, versions)
-        return last_per_key(changes, table.key, ["_version"]).drop("_version")
+    def _scan(self, table: Table, adopted: str | None, folders: list[str], *more: str) -> DataFrame:
+        def scan(*paths: str, **options: str) -> DataFrame:
+            files = self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
+            return files.selectExpr(*table.columns, *more)
+
+        if not folders:
+            return scan(adopted) if adopted else table.empty(self.spark)
+        base = f"{self.root}/{table.name}"
+        own = scan(*[f"{base}/{folder}" for folder in folders], basePath=base)
+        return scan(adopted).union(own) if adopted else own
 
 
 class Run(Snapshot):
@@ -121,17 +103,17 @@ class Run(Snapshot):
 
     The write methods check rows against the table, and return a scan of what they wrote. `notes`
     names extra columns that are kept in the files for `written` but are not part of the table.
-    Further keywords are aggregates, which are taken while writing and added to `metrics`.
+    Further keywords are aggregates, which are taken while writing. Their values go to `observed`,
+    and also to `metrics` unless the name begins with an underscore.
     """
 
-    def __init__(self, spark: SparkSession, commit: Commit, root: str):
-        super().__init__(spark, commit)
-        self._root = root
+    def __init__(self, spark: SparkSession, root: str, commit: Commit):
+        super().__init__(spark, root, commit)
+        self.observed: dict[str, Any] = {}
         self._changed = False
-        self._stages = ExitStack()
-        self._uncommitted = ExitStack()
-        self._side_writer = ThreadPoolExecutor(max_workers=1)
-        self._side_writes: list[Future] = []
+        self._stages, self._uncommitted = ExitStack(), ExitStack()
+        self._helper = ThreadPoolExecutor(max_workers=1)
+        self._side_work: list[Future] = []
 
     def mark(self, name: str) -> datetime | None:
         """How far an earlier run has got, if one has said so with `advance`."""
@@ -146,115 +128,116 @@ class Run(Snapshot):
         return self.mark(name)
 
     def greatest(self, table: Table, column: str) -> Column:
-        """The greatest value of a column, as a literal.
-
-        It is kept as a mark, so that next time Parquet's statistics rule out the older files.
-        """
-        name, kind, rows = f"{table.name}.{column}", table.types[column], self.read(table)
-
-        def search(part: DataFrame) -> str | None:
-            return part.selectExpr(f"string(max({column}))").first()[0]
-
-        known = self.commit.marks.get(name)
-        recent = known and search(rows.where(F.col(column) >= F.lit(known).cast(kind)))
-        self.commit.marks[name] = recent or search(rows)
-        return F.lit(self.commit.marks[name]).cast(kind)
+        """The maximum of a tracked column, as a literal. After one scan, writes keep it current."""
+        if table.name not in self.commit.maxima:
+            maxima = [f"string(max({name})) AS {name}" for name in table.tracked]
+            self.commit.maxima[table.name] = self.read(table).selectExpr(*maxima).first().asDict()
+        return F.lit(self.commit.maxima[table.name][column]).cast(table.types[column])
 
     def stage(self, rows: DataFrame, **metrics: Column) -> DataFrame:
         """Compute `rows` once, for use until the run ends."""
-        folder = WorkFolder(self.spark, f"{self._root}/_stages")
+        folder = WorkFolder(self.spark, f"{self.root}/_stages")
         self._stages.callback(folder.discard)
         scan, measured = write_measured(rows, folder.url, metrics)
-        self.metrics.update(measured)
+        self._note(measured)
         return scan
 
     def append(
         self, table: Table, rows: DataFrame, notes: Sequence[str] = (), **metrics: Column
     ) -> DataFrame:
         """Add rows whose keys the table does not have."""
-        scan = self._write(table, rows, notes, metrics)
-        self._add_output(table, self.commit.rows, self._scan)
+        scan, path = self._write(table, rows, notes, metrics)
+        self.commit.outputs[table.name] = {"path": path, "schema": scan.schema.jsonValue()}
         return scan
 
     def upsert(
         self, table: Table, rows: DataFrame, notes: Sequence[str] = (), **metrics: Column
     ) -> DataFrame:
-        """Add or overwrite rows, one per key, without rewriting the others."""
-        scan = self._write(table, rows, notes, metrics)
-        self._add_output(table, self.commit.upserts, self._scan_latest)
-        return scan
-
-    def set_aside(self, table: Table, rows: DataFrame, **metrics: Column) -> None:
-        """Upsert into a table that this job does not read, while the job goes on."""
-        write = inheritable_thread_target(self.spark)(self.upsert)
-        self._side_writes.append(self._side_writer.submit(write, table, rows, **metrics))
+        """Add or overwrite rows, one per key. Only folders that held such keys are rewritten."""
+        adopted, folders = self._sources(table)
+        key, span = list(table.key), f"_span_of_{table.name}"
+        bounds = F.expr(f"array(string(min({key[0]})), string(max({key[0]})))")
+        changed = self.append(table, table.clustered(rows), notes, **metrics, **{span: bounds})
+        if None in self.observed[span] or not (adopted or folders):
+            return changed
+
+        least, most = (F.lit(bound).cast(table.types[key[0]]) for bound in self.observed[span])
+        located = f"regexp_extract(_metadata.file_path, '{_OWN_FOLDER}') AS _folder"
+        old = self._scan(table, adopted, folders, located)
+        nearby = old.where(F.col(key[0]).between(least, most))
+        holders = nearby.join(changed, key, "left_semi").select("_folder").distinct().collect()
+        stale = {unquote(folder) for (folder,) in holders}
+        if stale:
+            own = [folder for folder in folders if folder in stale]
+            outside = self.commit.adopted.pop(table.name) if stale.difference(own) else None
+            current = self.commit.folders[table.name]
+            self.commit.folders[table.name] = [folder for folder in current if folder not in stale]
+            rest = self._scan(table, outside, own).join(changed, key, "left_anti")
+            self._write(table, rest, (), {})
+        return changed
 
     def replace(
         self, table: Table, rows: DataFrame, notes: Sequence[str] = (), **metrics: Column
     ) -> DataFrame:
         """Write the next version of the whole table."""
-        scan = self._write(table, rows, notes, metrics)
-        self.adopt(table, self.commit.outputs[table.name]["path"])
-        return scan
+        self._start_over(table)
+        return self.append(table, table.clustered(rows), notes, **metrics)
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet data the table's content. It is read in place and never changed."""
-        self._declare(table)
-        self.commit.rows[table.name] = [(path, None)]
-        self.commit.upserts.pop(table.name, None)
+        self._start_over(table)
+        self.commit.adopted[table.name] = path
 
-    def perform(self, job: Callable[[Run], Any], publish: Callable[[Commit], bool]) -> bool:
-        """Do the job and commit it. Unless it may have been committed, leave nothing behind."""
-        with self._stages, self._uncommitted, self._side_writer:
+    def set_aside(self, table: Table, rows: DataFrame, **metrics: Column) -> None:
+        """Upsert into a table that this job does not read, while the job goes on."""
+        self.meanwhile(lambda: self.upsert(table, rows, **metrics))
+
+    def meanwhile(self, work: Callable[[], Any]) -> None:
+        """Do `work` beside the job. The run ends only when it is done, and fails if it fails."""
+        self._side_work.append(self._helper.submit(inheritable_thread_target(self.spark)(work)))
+
+    def perform(self, job: Callable[[Run], Any], publish: Callable[[Commit], None]) -> None:
+        """Do the job and commit it. If the job fails, leave nothing behind."""
+        with self._stages, self._uncommitted, self._helper:
             job(self)
-            for write in self._side_writes:
-                write.result()
-            written = self._uncommitted.pop_all()
-        if self._changed and not publish(self.commit):
-            written.close()
-            return False
-        return True
-
-    def _declare(self, table: Table) -> None:
-        self.commit.tables[table.name] = asdict(table)
-        self._changed = True
-
-    def _new_folder(self, table: Table) -> str:
-        folder = WorkFolder(self.spark, f"{self._root}/{table.name}")
-        self._uncommitted.callback(folder.discard)
-        return folder.url
+            for work in self._side_work:
+                work.result()
+            self._uncommitted.pop_all()
+        if self._changed:
+            publish(self.commit)
+
+    def _start_over(self, table: Table) -> None:
+        for listing in (self.commit.adopted, self.commit.folders, self.commit.maxima):
+            listing.pop(table.name, None)
+        self.commit.tables[table.name], self._changed = asdict(table), True
+
+    def _note(self, measured: dict[str, Any]) -> None:
+        self.observed.update(measured)
+        self.metrics.update({name: n for name, n in measured.items() if not name.startswith("_")})
 
     def _write(
         self, table: Table, rows: DataFrame, notes: Sequence[str], metrics: dict[str, Column]
-    ) -> DataFrame:
-        required = [*table.key, *table.required]
-        complete = F.expr(f"count({', '.join(required) or '*'})")
-        checks = {"_rows": F.count("*"), "_complete": complete}
-        path = self._new_folder(table)
-        scan, measured = write_measured(table.conform(rows, notes), path, {**checks, **metrics})
+    ) -> tuple[DataFrame, str]:
+        required, maxima = [*table.key, *table.required], self.commit.maxima.get(table.name, {})
+        checks = {"_rows": F.count("*"), "_complete": F.expr(f"count({', '.join(required) or 1})")}
+        for name in maxima:
+            checks[name] = F.greatest(F.max(name), self.greatest(table, name)).cast("string")
+        folder = WorkFolder(self.spark, f"{self.root}/{table.name}", prefix="run=")
+        self._uncommitted.callback(folder.discard)
+        scan, measured = write_measured(
+            table.conform(rows, notes), folder.url, {**checks, **metrics}, table.partitions
+        )
         n_rows = measured.pop("_rows")
         if n := n_rows - measured.pop("_complete"):
             raise SchemaError(f"{n} rows for {table.name} have a null in one of {required}")
-        self._declare(table)
-        self.metrics.update(measured)
-        self.commit.outputs[table.name] = {
-            "path": path,
-            "schema": scan.schema.jsonValue(),
-            "n_rows": n_rows,
-        }
-        return scan if n_rows else scan.limit(0)
-
-    def _add_output(self, table: Table, listing: dict[str, list], read: Callable) -> None:
-        output = self.commit.outputs[table.name]
-        if not output["n_rows"]:
-            return
-        folders = listing.setdefault(table.name, [])
-        folders.append((output["path"], output["n_rows"]))
-        newest = folders[-MERGE_FOLDERS:]
-        if sum(n is not None and n < SMALL_FOLDER_ROWS for _, n in newest) == MERGE_FOLDERS:
-            path, merged = self._new_folder(table), read(table, newest).hint("rebalance")
-            _, measured = write_measured(merged, path, {"n_rows": F.count("*")})
-            folders[-MERGE_FOLDERS:] = [(path, measured["n_rows"])]
+        maxima.update({name: measured.pop(name) for name in maxima})
+        self._note(measured)
+        self.commit.tables[table.name], self._changed = asdict(table), True
+        if not n_rows:
+            return scan.limit(0), folder.url
+        added = {unquote(re.match(_OWN_FOLDER, file)[1]) for file in scan.inputFiles()}
+        self.commit.folders[table.name] = [*self._sources(table)[1], *sorted(added)]
+        return scan, folder.url
 
 
 class Warehouse:
@@ -270,63 +253,64 @@ class Warehouse:
         """The table's rows, with its declared schema."""
         return self.snapshot().read(table)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables after the given commit, by default the newest."""
-        version = self._newest_version() if version is None else version
-        if version == 0:
-            return Snapshot(self.spark, Commit())
-        content = self._folder.read_text(_commit_file(version))
-        return Snapshot(self.spark, Commit(**json.loads(content)))
-
-    def history(self) -> list[Snapshot]:
-        """The state before the first run, and after each run since."""
-        return [self.snapshot(version) for version in range(self._newest_version() + 1)]
+    def snapshot(self) -> Snapshot:
+        """The tables as the newest run left them."""
+        version = self._newest_version()
+        return self._marked(version) if version else Snapshot(self.spark, self.root, Commit())
 
     def run(self, job: Callable, *args: Any, run_id: str | None = None, **kwargs: Any) -> Snapshot:
         """Call `job(run, *args, **kwargs)` and commit all its writes at once.
 
         A `run_id` takes effect once: repeating it returns the first result. Services that share
-        this object take turns. If another process commits in the meantime, the job is done again
-        on the newer tables.
+        this object take turns.
         """
         with self._turn:
-            for _ in range(COMMIT_TRIES):
-                if done := self._attempt(lambda run: job(run, *args, **kwargs), run_id):
-                    log.info("%s: %s", job.__name__, done.metrics)
-                    return done
-        raise CommitConflict(f"{job.__name__} lost {COMMIT_TRIES} races to commit in {self.root}")
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that runs wrote and only older commits list. Nothing here removes them."""
-        *older, newest = (snapshot.commit.folders for snapshot in self.history())
-        unlisted = set().union(*older) - newest
-        return sorted(path for path in unlisted if path.startswith(f"{self.root}/"))
+            if run_id and (earlier := self.find(run_id)):
+                log.info("run %s was already committed", run_id)
+                return earlier
+            base = self.snapshot().commit
+            commit = replace(base, version=base.version + 1, run_id=run_id, outputs={}, metrics={})
+            run = Run(self.spark, self.root, commit)
+            run.perform(lambda run: job(run, *args, **kwargs), self._publish)
+        log.info("%s: %s", job.__name__, commit.metrics)
+        return Snapshot(self.spark, self.root, commit)
+
+    def follow(self, refresh: Callable[[], None]) -> None:
+        """Call `refresh` now, and after each run that this process commits here.
+
+        A session follows one warehouse at a time.
+        """
+        _followers[self.spark] = self.root, refresh
+        refresh()
 
     def find(self, run_id: str) -> Snapshot | None:
         """The tables after the run of this name, if it was committed."""
-        for version in map(int, self._folder.children(_run_folder(run_id))):
-            if self._folder.exists(_commit_file(version)):
-                snapshot = self.snapshot(version)
-                if snapshot.commit.run_id == run_id:
-                    return snapshot
-        return None
-
-    def _attempt(self, job: Callable[[Run], Any], run_id: str | None) -> Snapshot | None:
-        base = self.snapshot().commit
-        if run_id and (earlier := self.find(run_id)):
-            log.info("run %s was already committed", run_id)
-            return earlier
-        commit = replace(base, version=base.version + 1, run_id=run_id, outputs={}, metrics={})
-        won = Run(self.spark, commit, self.root).perform(job, self._publish)
-        return Snapshot(self.spark, commit) if won else None
-
-    def _publish(self, commit: Commit) -> bool:
+        versions = map(int, self._folder.children(_run_folder(run_id)))
+        marked = (self._marked(n) for n in versions if self._folder.exists(_commit_file(n)))
+        return next((each for each in marked if each.commit.run_id == run_id), None)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of runs that no table needs any more. Ask only while no job is running."""
+        commit = self.snapshot().commit
+        needed = {path.split("/")[0] for paths in commit.folders.values() for path in paths}
+        held = [(table, name) for table in commit.tables for name in self._folder.children(table)]
+        return sorted(f"{self.root}/{table}/{name}" for table, name in held if name not in needed)
+
+    def _marked(self, version: int) -> Snapshot:
+        content = json.loads(self._folder.read_text(_commit_file(version)))
+        return Snapshot(self.spark, self.root, Commit(**content))
+
+    def _publish(self, commit: Commit) -> None:
         if commit.run_id:
             self._folder.make(f"{_run_folder(commit.run_id)}/{commit.version}")
-        return self._folder.publish(_commit_file(commit.version), json.dumps(asdict(commit)))
+        if not self._folder.publish(_commit_file(commit.version), json.dumps(asdict(commit))):
+            raise CommitConflict(f"another writer has changed {self.root}; run the job again")
+        for root, refresh in list(_followers.values()):
+            if root == self.root:
+                refresh()
 
     def _newest_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes replace a long listing."""
+        """Markers are numbered without gaps, so a few probes replace a long listing."""
 
         def is_free(version: int) -> bool:
             return not self._folder.exists(_commit_file(version))

@@ -13,7 +13,7 @@ from feedledger.functions import clock
 from feedledger.jobs.download import poll
 from feedledger.jobs.ingest import load_archives
 from feedledger.operators import staging
-from feedledger.operators.normalize import ALIASES
+from feedledger.operators.normalize import NO_ALIASES, Aliases
 from feedledger.operators.windows import mark_behind, newest_per_feed
 from feedledger.policy import LOOKBACK_MINUTES, POLL_SECONDS
 from feedledger.schemas import FEED, FEED_ROWS, PUBLICATIONS, REPORT_XREF, Table
@@ -53,7 +53,7 @@ def keep_polling(
     warehouse: Warehouse,
     every: int | None = POLL_SECONDS,
     parameters: Mapping[str, str] = FIXED_PARAMETERS,
-    aliases: Mapping[str, str] = ALIASES,
+    aliases: Aliases = NO_ALIASES,
 ) -> StreamingQuery:
     """Download and load the next window on every trigger. A failed download does not stop it."""
 
@@ -68,15 +68,18 @@ def stream_ingest(
     folder: str,
     warehouse: Warehouse,
     every: int | None = POLL_SECONDS,
-    files_per_batch: int | None = None,
-    aliases: Mapping[str, str] = ALIASES,
+    aliases: Aliases = NO_ALIASES,
 ) -> StreamingQuery:
-    """Watch a landing folder and load each archive once. Bad archives are logged and skipped."""
+    """Watch a landing folder and load each archive once. Bad archives are logged and skipped.
+
+    A trigger takes all new files and orders them by stamp and id, so it does not matter in which
+    order they were written.
+    """
 
     def load_new_archives(run: Run, archives: DataFrame) -> None:
         load_archives(run, archives, aliases)
 
-    archives = stream_archives(warehouse.spark, folder, files_per_batch)
+    archives = stream_archives(warehouse.spark, folder)
     return start_service(archives, warehouse, "ingest", load_new_archives, every)
 
 

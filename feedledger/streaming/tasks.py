@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedledger.functions import lifecycle
 from feedledger.functions.clock import minutes, moment
-from feedledger.operators.events import is_kind
 from feedledger.operators.ledger import merge_outcomes
 from feedledger.operators.replay import TASK_STATES, task_states
 from feedledger.plans.joins import lookup, within_range_of
@@ -32,18 +32,32 @@ def stream_task_state(
 
 
 def update_task_states(run: Run, events: DataFrame) -> None:
-    """Replay the tasks that have new events, and those with a start whose deadline just passed.
+    """Apply new events to the stored states, and recover the tasks whose deadline has passed.
 
-    A late event can change everything after it, so such a task is replayed from its first event.
+    A late event can change everything after it, so only its task is replayed from the beginning.
     """
-    earlier, earlier_end = run.read(EVENT_JOURNAL), run.mark(_LOG_END)
-    fresh = take_in(run, EVENT_JOURNAL, events, "event_time", new_events=F.count("*"))
+    journal, stored = run.read(EVENT_JOURNAL), run.read(TASK_STATES)
+    earlier_end = run.mark(_LOG_END)
+    is_late = F.col("event_time") <= moment(earlier_end)
+    counts = {"new_events": F.count("*"), "late_events": F.count_if(is_late)}
+    fresh = take_in(run, EVENT_JOURNAL, events, "event_time", **counts)
     log_end = run.advance(_LOG_END, fresh.agg(F.max("event_time")).first()[0])
-    if earlier_end:
-        since, until = (moment(end) - minutes(STUCK_MINUTES) for end in (earlier_end, log_end))
-        due = earlier.where(is_kind("start") & F.col("event_time").between(since, until))
-        fresh = fresh.union(_of_tasks(earlier, fresh.union(due)))
-    run.upsert(TASK_STATES, task_states(fresh, log_end), replayed=F.count("*"))
+    if not earlier_end:
+        run.upsert(TASK_STATES, task_states(fresh, log_end), updated=F.count("*"))
+        return
+
+    history, continued = fresh, within_range_of(stored, fresh, "queue_id")
+    if run.metrics["late_events"]:
+        late = fresh.where(is_late).select("queue_id").distinct()
+        history = fresh.union(_of_tasks(journal, late))
+        continued = continued.join(late, "queue_id", "left_anti")
+    silent = (
+        stored.where(lifecycle.is_stuck(moment(log_end)))
+        .join(fresh.select("queue_id").distinct(), "queue_id", "left_anti")
+        .withColumns(lifecycle.recover(F.col("started_at") + minutes(STUCK_MINUTES)))
+    )
+    updated = task_states(history, log_end, continued).unionByName(silent)
+    run.upsert(TASK_STATES, updated, updated=F.count("*"))
 
 
 def stream_apply_outcomes(

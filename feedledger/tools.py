@@ -77,7 +77,7 @@ def sql(warehouse: Warehouse, statement: str, as_of: datetime, out: str | None =
     _deliver(warehouse.spark.sql(statement), out)
 
 
-def query(name: str, export: str, as_of: datetime | None = None, out: str | None = None) -> None:
+def query(name: str, export: str, as_of: datetime, out: str | None = None) -> None:
     """Run a named query on an export of the tables."""
     inputs = {"spark": SparkSession.active(), "data_dir": export, "as_of": as_of}
     _deliver(_call_with_those_it_takes(QUERIES[name], inputs), out)
@@ -91,7 +91,7 @@ def write_export(warehouse: Warehouse, export: str) -> None:
 
 
 def superseded_folders(warehouse: Warehouse) -> None:
-    """List the folders that only older versions of the tables need, and that may be deleted."""
+    """List the folders that no table needs any more. Ask only while no job is running."""
     for path in warehouse.superseded_folders():
         print(path)
 

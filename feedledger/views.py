@@ -21,11 +21,18 @@ def as_view(report: DataFrame, name: str) -> DataFrame:
 
 
 def register_warehouse(warehouse: Warehouse, as_of: datetime | None = None) -> None:
-    """Offer every table as of the newest commit, with the reports and the budget function."""
-    snapshot = warehouse.snapshot()
-    for name, table in snapshot.tables.items():
-        as_view(snapshot.read(table), name)
-    register_views(snapshot.read(TASK_LEDGER), as_of)
+    """Offer every table, with the reports and the budget function.
+
+    The views stay current: they show each run as soon as this process has committed it.
+    """
+
+    def refresh() -> None:
+        snapshot = warehouse.snapshot()
+        for name, table in snapshot.tables.items():
+            as_view(snapshot.read(table), name)
+        register_views(snapshot.read(TASK_LEDGER), as_of)
+
+    warehouse.follow(refresh)
     register_functions(warehouse.spark)
 
 

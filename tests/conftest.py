@@ -16,14 +16,18 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def exports(data_dir, tmp_path_factory):
+    awkward = awkward_tables(seed=1)
+    awkward["backfill_archives"] = awkward["feed_archives"]
     return {
         "ordinary": str(data_dir / "sf0.01"),
-        "awkward": write_export(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "awkward": write_export(tmp_path_factory.mktemp("awkward"), awkward),
         "empty": write_export(tmp_path_factory.mktemp("empty"), {}),
     }
 

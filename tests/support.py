@@ -24,6 +24,7 @@ TICK = timedelta(microseconds=1)
 EXPORTED = (
     *schemas.STORED_TABLES,
     schemas.FEED_ARCHIVES,
+    schemas.BACKFILL_ARCHIVES,
     schemas.FEED_RECORDS,
     schemas.FEED_ROWS,
     schemas.LEGACY_LEDGER,

@@ -13,6 +13,7 @@ import pytest
 from feedledger.jobs import download, ingest
 from feedledger.queries import ingestion, streams
 from feedledger.schemas import (
+    BACKFILL_ARCHIVES,
     FEED_ARCHIVES,
     NATURAL_KEY,
     PUBLICATIONS,
@@ -39,6 +40,8 @@ from tests.support import (
     zipped,
 )
 
+ARRIVAL = itemgetter("posted_at", "archive_id")
+
 
 def plain_records(download_row):
     """An archive's (entry index, name, record index, header, cells), or None if unreadable."""
@@ -78,13 +81,12 @@ def plain_value(name, text):
     return None
 
 
-def plain_row(header, cells):
+def plain_row(header, cells, aliases):
     """The typed row, or None if the record is invalid."""
     by_name = dict(zip_longest([name.lower() for name in header], cells))
-    row = {
-        name: plain_value(name, by_name.get(name) or by_name.get(name.replace("_", "")))
-        for name in HEADER
-    }
+    texts = {name: by_name.get(name) or by_name.get(name.replace("_", "")) for name in HEADER}
+    texts |= {name: by_name.get(alias) for name, (alias,) in aliases if texts[name] is None}
+    row = {name: plain_value(name, text) for name, text in texts.items()}
     complete = all(row[name] is not None for name in STAGING_KEY)
     return row if complete and len(cells) <= len(header) else None
 
@@ -99,7 +101,14 @@ def key_of(row):
     return tuple(row[name] for name in NATURAL_KEY)
 
 
-def load_one_by_one(export):
+def judged(download_row, aliases=()):
+    """An archive's outcome and its typed rows."""
+    records = plain_records(download_row)
+    rows = [plain_row(header, cells, aliases) for *_, header, cells in records or []]
+    return "unreadable" if records is None else outcome_of(rows), rows
+
+
+def load_one_by_one(export, downloads=None, aliases=()):
     """The log of a load, and its new facts with the task that each would yield."""
     configured = {key_of(each): each for each in exported(export, REPORT_XREF)}
     keys, ids = set(configured), {each["publication_id"] for each in exported(export, PUBLICATIONS)}
@@ -108,10 +117,8 @@ def load_one_by_one(export):
     ]
     active = {(each["sys_string"], each["source_posted_at"]) for each in unfinished}
     log, facts, queued = [], [], set()
-    for each in sorted(exported(export, FEED_ARCHIVES), key=itemgetter("posted_at", "archive_id")):
-        records = plain_records(each)
-        rows = [plain_row(header, cells) for *_, header, cells in records or []]
-        outcome = "unreadable" if records is None else outcome_of(rows)
+    for each in downloads or sorted(exported(export, FEED_ARCHIVES), key=ARRIVAL):
+        outcome, rows = judged(each, aliases)
         accepted = rows if outcome == "loaded" else []
         before = len(keys), len(ids), len(queued)
         for row in accepted:
@@ -180,6 +187,21 @@ def test_service_equals_loading_one_by_one(spark, exports, kind):
     )
 
 
+@pytest.mark.parametrize("kind", ["ordinary", "awkward"])
+def test_a_backfill_equals_asking_and_loading_one_by_one(spark, exports, kind):
+    aliases, window_of = ingestion.HISTORY_ALIASES.items(), itemgetter(*WINDOW)
+    recorded = sorted(exported(exports[kind], BACKFILL_ARCHIVES), key=ARRIVAL)
+    wanted, last, loaded = set(map(window_of, recorded)), {}, []
+    for attempt in (1, 2, 3):
+        answers = [[a for a in recorded if window_of(a) == each][:attempt][-1] for each in wanted]
+        loaded += sorted(answers, key=ARRIVAL)
+        last |= {window_of(each): (attempt, each["archive_id"]) for each in answers}
+        wanted = {window_of(a) for a in answers if judged(a, aliases)[0] not in ("loaded", "empty")}
+    log = {line[0]: line for line in load_one_by_one(exports[kind], loaded, aliases)[0]}
+    expected = [(*window, n, *log[id_][:3], *log[id_][4:]) for window, (n, id_) in last.items()]
+    assert values(ingestion.backfill_from_source(spark, exports[kind])) == sorted(expected)
+
+
 def plain_span(download_row):
     """The UTC times between which a download can hold publications, or None."""
     try:
@@ -284,6 +306,35 @@ def test_damage_anywhere_makes_the_whole_archive_unreadable(spark, warehouse, tm
     assert values(csv_records(warehouse.read(download.ARCHIVE_CONTENTS)), "archive_id") == [5]
 
 
+def test_an_encrypted_entry_is_damage_only_if_it_is_a_csv(spark):
+    def with_encrypted(name):
+        # The flag is set by hand for this test; nothing is really encrypted.
+        content = bytearray(zipped(("good.csv", "a\n1"), (name, "secret")))
+        content[content.rindex(b"PK\x01\x02") + 8] |= 1
+        return bytes(content)
+
+    downloads = [archive(1, with_encrypted("note.txt")), archive(2, with_encrypted("more.csv"))]
+    scanned = scan_archives(frame(spark, FEED_ARCHIVES, *downloads))
+    assert values(csv_records(scanned), "archive_id") == [1]
+
+
+def test_late_damage_in_a_huge_archive_still_leaves_no_record(spark):
+    # The last byte is deliberately not UTF-8.
+    content = zipped(("big.csv", (b"x" * 99_999 + b"\n") * 120 + b"\xe9"))
+    scanned = scan_archives(frame(spark, FEED_ARCHIVES, archive(1, content)))
+    assert values(scanned, "record_index") == [None]
+
+
+def test_a_second_load_of_a_folder_takes_only_its_new_files(spark, warehouse, tmp_path):
+    fetched = []
+    for number in (2, 1, 1):
+        download_row = archive(number, zipped(("a.csv", csv_of(record(1, number)))))
+        land_archives(frame(spark, FEED_ARCHIVES, download_row), str(tmp_path / "in"))
+        fetched.append(warehouse.run(ingest.ingest_archives, tmp_path / "in").metrics["fetched"])
+    assert fetched == [1, 1, 0]
+    assert values(warehouse.read(ingest.ARCHIVE_LOG), "archive_id", "new_facts") == [(1, 1), (2, 1)]
+
+
 def test_a_landing_folder_returns_what_was_landed(spark, tmp_path):
     downloads = [
         archive(-3, b"one", posted_at=datetime(2024, 3, 10, 2, 30, 0, 120), http_status=None),

@@ -11,7 +11,7 @@ from feedledger.jobs import download, ingest
 from feedledger.operators.windows import high_water_mark, with_next_window
 from feedledger.schemas import FEED_ARCHIVES, PUBLICATIONS, REPORT_XREF, TASK_LEDGER
 from feedledger.sources import fetch
-from feedledger.streaming.feed import keep_polling
+from feedledger.streaming.feed import keep_polling, stream_ingest
 from tests.support import MINUTE, NOW, archive, csv_of, frame, member, record, store, values, zipped
 
 URL = "https://feed.example/log?queryname=LOG"
@@ -77,7 +77,7 @@ def test_failed_windows_leave_no_file_and_a_rerun_no_second_copy(spark, warehous
             str(landing),
         )
 
-    (saved,) = landing.iterdir()
+    (saved,) = landing.rglob("*.zip")
     assert dict(parse_qsl(urlsplit(saved.read_text()).query)) == {
         **fetch.FIXED_PARAMETERS,
         "queryname": "LOG",
@@ -92,6 +92,43 @@ def test_failed_windows_leave_no_file_and_a_rerun_no_second_copy(spark, warehous
     ]
 
 
+def test_a_broken_window_that_is_fetched_again_is_loaded_once(spark, warehouse, tmp_path):
+    windows, landing = frame(spark, FEED_ARCHIVES, archive(1, None)), str(tmp_path / "landing")
+    good = zipped(("a.csv", csv_of(record(1, 10))))
+    # The first body is cut short on purpose for this test.
+    for minute, body in enumerate([good[:-30], good, good]):
+        source = fetch.http_source(URL, opener=answering(body))
+        warehouse.run(download.fetch_windows, windows, source, landing, as_of=NOW + minute * MINUTE)
+        stream_ingest(landing, warehouse, every=None).awaitTermination()
+    assert values(warehouse.read(PUBLICATIONS), "posted_at") == [NOW + MINUTE]
+    assert values(warehouse.read(ingest.ARCHIVE_LOG), "outcome") == ["loaded", "unreadable"]
+
+
+def test_a_source_can_have_parameters_of_its_own(spark):
+    source = fetch.http_source(URL, opener=answering(), bounds=["from", "to"])
+    response = fetch.download(frame(spark, FEED_ARCHIVES, archive(1, None)), source, {"zip": "1"})
+    (echo,) = values(response, "content")
+    sent = dict(parse_qsl(urlsplit(echo.decode()).query))
+    assert list(sent) == ["queryname", "zip", "from", "to", "timeout"]
+
+
+def test_a_backfill_asks_again_reports_what_still_fails_and_can_be_repeated(
+    spark, warehouse, tmp_path
+):
+    good, bad = (zipped(("a.csv", csv_of(record(1, number)))) for number in (10, "x"))
+    again = {**archive(1, good, posted_at=NOW + MINUTE), "archive_id": 5}
+    answers = [archive(1, None, http_status=503), again, archive(2, bad)]
+    recording = frame(spark, FEED_ARCHIVES, *answers)
+    arguments = recording, fetch.replayed_source(recording), str(tmp_path / "in"), NOW, 2
+    runs = [warehouse.run(download.backfill_from_source, *arguments) for _ in range(2)]
+    assert [(run.metrics["new_facts"], run.metrics["rejected"]) for run in runs] == [(1, 1), (0, 1)]
+    assert values(warehouse.read(download.BACKFILL_LOG), "archive_id", "requests", "reason") == [
+        (2, 2, "record 0 of a.csv: null_publication_id"),
+        (5, 2, None),
+    ]
+    assert values(warehouse.read(ingest.ARCHIVE_LOG), "archive_id") == [1, 2, 5]
+
+
 def test_a_poll_loads_its_window_and_logs_a_failed_download(spark, warehouse):
     store(warehouse, REPORT_XREF, member(1))
     first = archive(

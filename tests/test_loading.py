@@ -59,6 +59,14 @@ def test_an_id_under_two_keys_makes_two_members_and_one_fact(warehouse):
     )
 
 
+@pytest.mark.parametrize("repeats", [1, 120_000])
+def test_new_keys_get_the_same_ids_however_often_their_rows_repeat(spark, warehouse, repeats):
+    rows = frame(spark, FEED_ROWS, delivery(1, 10, status="B"), delivery(2, 11, status="A"))
+    repeated = rows.withColumn("seq", F.expr(f"explode(sequence(1, {repeats}))"))
+    warehouse.run(load.add_members, repeated)
+    assert values(warehouse.read(REPORT_XREF), "status", "xref_id") == [("A", 1), ("B", 2)]
+
+
 def test_a_new_member_does_not_inherit_the_facts_of_a_deleted_one(warehouse):
     store(warehouse, REPORT_XREF, member(1))
     store(warehouse, PUBLICATIONS, {"publication_id": 1, "xref_id": 2})
@@ -124,7 +132,7 @@ def test_an_empty_window_writes_nothing(spark, warehouse, tmp_path):
         spark, FEED_ROWS, delivery(1, 10, publication_date=datetime(2024, 1, 29, 22, 59, 59))
     )
     assert set(warehouse.run(ingest.ingest_cycle, outside, NOW).metrics.values()) == {0}
-    assert not list(tmp_path.rglob("*"))
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
 def test_the_older_loader_sets_undated_tasks_aside(spark, warehouse):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedledger.functions.parsing import parse
-from feedledger.operators.normalize import ALIASES, canonicalize_columns
+from feedledger.operators.normalize import canonicalize_columns
 from feedledger.schemas import FEED_RECORDS
 from tests.support import frame, rows_of, setting, values
 
@@ -80,13 +80,19 @@ def test_cells_are_picked_by_name(spark):
 
 
 def test_a_source_can_have_its_own_header_names(spark):
-    records = frame(spark, FEED_RECORDS, {"header": ["LOG_VERSION"], "cells": ["2"]})
-    aliases = {**ALIASES, "pubversion": "Log_Version"}
-    assert values(canonicalize_columns(records, aliases), "pubversion") == ["2"]
+    records = frame(
+        spark,
+        FEED_RECORDS,
+        {"header": ["pubversion", "v"], "cells": ["", "1"]},
+        {"header": ["LOG_VERSION", "v"], "cells": ["2", "9"]},
+        {"header": ["v"], "cells": ["3"]},
+    )
+    aliases = {"pubversion": ["Log_Version", "v"]}
+    assert values(canonicalize_columns(records, aliases), "pubversion") == ["", "2", "3"]
 
 
 def test_commas_and_quotes_in_names_are_ordinary_characters(spark):
     header = ["status", "x,status", "it's, \\ v", "a,b,c"]
     records = frame(spark, FEED_RECORDS, {"header": header, "cells": ["1", "2", "3", "4"]})
-    picked = canonicalize_columns(records, {**ALIASES, "pubversion": "It's, \\ V"})
+    picked = canonicalize_columns(records, {"pubversion": ["It's, \\ V"]})
     assert values(picked, "status", "pubversion") == [("1", "3")]

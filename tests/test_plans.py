@@ -109,11 +109,10 @@ def test_fresh_ids_are_dense_and_do_not_depend_on_partitioning(spark, skewed):
     assert [number for number, _ in one] == list(range(42, 6042))
 
 
-def test_the_ids_of_a_large_load_are_unique_and_leave_few_gaps(spark):
-    numbered = with_fresh_ids(spark.range(200_000), ["id"], "number", F.lit(41))
-    summary = numbered.selectExpr("count(DISTINCT number)", "min(number)", "max(number)")
-    n_ids, least, greatest = summary.first()
-    assert (n_ids, least) == (200_000, 42) and greatest < 210_000
+@pytest.mark.parametrize("n_rows, max_rows", [(50, 50), (50, 10**9), (200_000, None)])
+def test_ids_follow_the_key_order_at_every_size(spark, n_rows, max_rows):
+    numbered = with_fresh_ids(spark.range(n_rows), ["id"], "number", F.lit(41), max_rows)
+    assert numbered.where("number = id + 42").count() == n_rows
 
 
 @pytest.mark.parametrize("by", [["key"], []])

@@ -1,5 +1,6 @@
 """The life cycle of tasks, at its boundaries, and what the queue's jobs write."""
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from feedledger.operators import backlog, ledger, reports
 from feedledger.operators.migration import upgrade_ledger
 from feedledger.operators.outcomes import classify_outcomes
 from feedledger.schemas import LEGACY_LEDGER, RUN_OUTCOMES, TASK_LEDGER, TASK_REQUESTS
+from feedledger.sources.warehouse import Warehouse
 from tests.support import (
     MINUTE,
     NOW,
     TICK,
     frame,
     outcome,
+    plan_of,
     rows_of,
     store,
     task,
@@ -105,7 +108,8 @@ def test_a_drain_cycle_lists_its_work_and_spends_no_attempt_twice(spark, warehou
         "running": 1,
         "failed": 0,
     }
-    warehouse.run(queue.drain_cycle, reported, NOW)
+    for as_of in (NOW, NOW - MINUTE):
+        warehouse.run(queue.drain_cycle, reported, as_of)
     assert values(warehouse.read(queue.WORK_LIST), "claim_order", "queue_id") == [
         (1, 2),
         (2, 3),
@@ -171,10 +175,12 @@ def test_migration_gives_reasons_and_can_be_repeated(warehouse, tmp_path):
     ]
     merged = warehouse.read(TASK_LEDGER)
     assert values(merged, "queue_id", "priority", "max_attempts") == [(1, 1, 10), (3, 3, 3)]
-    warehouse.run(
-        queue.migrate_ledger, write_rows(tmp_path / "new.parquet", TASK_LEDGER, rows_of(merged))
-    )
-    assert values(warehouse.read(TASK_LEDGER)) == values(merged)
+    quarantine = values(warehouse.read(queue.QUARANTINED_TASKS))
+    write_rows(tmp_path / "new.parquet", TASK_LEDGER, rows_of(merged))
+    for dump in ("old.parquet", "new.parquet"):
+        warehouse.run(queue.migrate_ledger, str(tmp_path / dump))
+        assert values(warehouse.read(TASK_LEDGER)) == values(merged)
+        assert values(warehouse.read(queue.QUARANTINED_TASKS)) == quarantine
 
 
 def test_upgrading_takes_either_schema(spark):
@@ -225,6 +231,37 @@ def test_reports_are_ordered_and_offered_to_sql(spark):
 def test_successive_claims_never_get_the_same_task(warehouse):
     store(warehouse, TASK_LEDGER, task(1), task(2), task(3, priority=1), task(4, status="done"))
     claims = [warehouse.run(queue.claim_next_tasks, NOW, count=2) for _ in range(3)]
-    lists = [values(claim.read(queue.WORK_LIST), "claim_order", "queue_id") for claim in claims]
-    assert lists == [[(1, 3), (2, 1)], [(1, 2)], []]
+    first, second, _ = (claim.metrics["claim_id"] for claim in claims)
+    listed = values(warehouse.read(queue.CLAIMS), "claim_id", "claim_order", "queue_id")
+    assert listed == [(first, 1, 3), (first, 2, 1), (second, 1, 2)]
     assert values(warehouse.read(TASK_LEDGER), "attempt_count") == [0, 1, 1, 1]
+
+
+def test_a_task_without_a_priority_ranks_last_in_a_head_of_any_length(spark):
+    tasks = frame(spark, TASK_LEDGER, task(1, priority=None), task(2, priority=1), task(3))
+    for k in (3, 10**6):
+        head = backlog.next_tasks(tasks, NOW, k)
+        assert values(head, "claim_order", "queue_id") == [(1, 2), (2, 1), (3, 3)]
+
+
+def test_a_repair_rewrites_only_its_partition_and_active_tasks_are_read_alone(spark, warehouse):
+    failed = [task(n, status="failed") for n in (1, 2, 10**9)]
+    store(warehouse, TASK_LEDGER, *failed, task(3, status="done"), task(4))
+    before = warehouse.read(TASK_LEDGER).inputFiles()
+    warehouse.run(queue.requeue_tasks, frame(spark, TASK_REQUESTS, {"queue_id": 1}))
+    tasks = warehouse.read(TASK_LEDGER)
+    rewritten = tasks.withColumn("file", F.input_file_name()).where(~F.col("file").isin(before))
+    assert values(rewritten, "queue_id", "status") == [(1, "pending"), (2, "failed")]
+    assert tasks.dtypes == list(TASK_LEDGER.types.items()) and tasks.count() == 5
+    assert re.search(r"PartitionFilters: [^]]*= pending", plan_of(backlog.next_tasks(tasks, NOW)))
+    assert re.search(r"PartitionFilters: [^]]*= running", plan_of(reports.stuck_report(tasks, NOW)))
+
+
+def test_the_views_of_an_open_session_show_later_runs(spark, warehouse):
+    store(warehouse, TASK_LEDGER, task(1, status="running", started_at=LONG_AGO, attempt_count=3))
+    session = spark.newSession()
+    views.register_warehouse(Warehouse(session, warehouse.root), NOW)
+    assert in_order(session.table("stuck_report")) == [1]
+    warehouse.run(queue.recover_stuck, NOW)
+    assert in_order(session.table("stuck_report")) == []
+    assert in_order(session.table("failed_report")) == [1]

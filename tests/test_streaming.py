@@ -41,6 +41,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stopping_before,
+    store,
     values,
     write_rows,
 )
@@ -153,6 +154,19 @@ def test_a_task_without_news_is_recovered_once_the_log_passes_its_deadline(spark
     assert seen == ["running", "running", "pending"]
 
 
+def test_only_a_late_event_makes_a_task_start_over(spark, warehouse):
+    def feed_in(*events):
+        done = warehouse.run(tasks.update_task_states, frame(spark, TASK_EVENTS, *events))
+        return values(done.read(TASK_STATES), "status", "attempt_count", "last_error")
+
+    feed_in(event(1, "enqueue", 0), event(3, "start", 2))
+    # No replay would give this error, so it shows which state the next batch goes on from.
+    (state,) = rows_of(warehouse.read(TASK_STATES))
+    store(warehouse, TASK_STATES, {**state, "last_error": "stored"})
+    assert feed_in(event(4, "succeed", 3)) == [("done", 1, "stored")]
+    assert feed_in(event(2, "fail", 1, error="late")) == [("done", 0, "late")]
+
+
 def assert_deduplicated(emitted, delivered):
     """A first row must come out unless it is late, and a repeat only once the first would be."""
     by_seq = {row["seq"]: row for row in emitted}
@@ -187,16 +201,17 @@ def test_the_loader_completes_a_stopped_load_on_restart(spark, warehouse, export
     earlier, later = (
         sum(part, []) for part in cut([list(batch) for _, batch in groupby(downloads, stamp)], 2)
     )
-    warehouse.run(adopt_export, export)
+    before = warehouse.run(adopt_export, export)
 
-    land_archives(frame(spark, FEED_ARCHIVES, *earlier), landing)
+    # The files are written in the reverse of the order in which they have to be loaded.
+    land_archives(frame(spark, FEED_ARCHIVES, *reversed(earlier)), landing)
     feed.stream_ingest(landing, warehouse, every=None).awaitTermination()
     land_archives(frame(spark, FEED_ARCHIVES, *later), landing)
     with stopping_before(TASK_LEDGER), pytest.raises(StreamingQueryException, match="Stopped"):
         feed.stream_ingest(landing, warehouse, every=None).awaitTermination()
     feed.stream_ingest(landing, warehouse, every=None).awaitTermination()
 
-    loaded = Load.made_by(*warehouse.history()).describe(warehouse.read(REPORT_XREF))
+    loaded = Load.between(before, warehouse.snapshot()).describe(warehouse.read(REPORT_XREF))
     assert_same_rows(rows_of(loaded), expected_stream_facts(export))
     logged = values(warehouse.read(ARCHIVE_LOG), "archive_id")
     assert logged == sorted(each["archive_id"] for each in downloads)

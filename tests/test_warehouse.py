@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from feedledger.jobs.upkeep import compact
 from feedledger.schemas import SchemaError, Table
-from feedledger.sources import warehouse as storage
 from feedledger.sources.files import Folder
+from feedledger.sources.warehouse import CommitConflict
 from tests.support import Stopped, frame, store, values, write_rows
 
-NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
+NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",), tracked=("id",))
 
 
 def add(run, *ids):
@@ -27,7 +27,6 @@ def test_a_named_run_takes_effect_once(warehouse):
     assert again.metrics == first.metrics == {"added": 1}
     assert values(again.written(NOTES), "id") == [1]
     assert values(warehouse.read(NOTES), "id") == [1, 2]
-    assert [values(each.read(NOTES), "id") for each in warehouse.history()] == [[], [1], [1, 2]]
 
 
 def test_a_failed_run_leaves_no_rows_and_no_files(warehouse, tmp_path):
@@ -54,15 +53,14 @@ def test_a_run_that_stops_while_committing_is_redone(warehouse, monkeypatch):
     assert values(warehouse.read(NOTES), "id") == [1, 2]
 
 
-def test_the_loser_of_a_race_runs_again_on_the_newer_tables(warehouse):
-    def add_next(run):
-        highest = max(values(run.read(NOTES), "id"), default=0)
-        if not highest:
-            warehouse.run(add, 1)
-        add(run, highest + 1)
+def test_the_loser_of_a_race_changes_nothing(warehouse):
+    def add_too_slowly(run):
+        warehouse.run(add, 1)
+        add(run, 2)
 
-    warehouse.run(add_next)
-    assert values(warehouse.read(NOTES), "id") == [1, 2]
+    with pytest.raises(CommitConflict):
+        warehouse.run(add_too_slowly)
+    assert values(warehouse.read(NOTES), "id") == [1]
 
 
 @pytest.mark.parametrize(
@@ -79,21 +77,22 @@ def test_rows_that_do_not_fit_are_refused(spark, warehouse, row):
         warehouse.run(lambda run: run.append(NOTES, spark.sql(f"SELECT {row}")))
 
 
-def test_many_small_writes_are_merged_and_the_latest_upsert_wins(spark, warehouse, monkeypatch):
-    def add_and_edit(run, n):
-        add(run, n)
-        run.upsert(NOTES, frame(spark, NOTES, {"id": n // 3, "text": f"edit {n}"}))
+def test_an_upsert_rewrites_only_the_folders_that_held_its_keys(spark, warehouse, tmp_path):
+    def edit(run, *ids):
+        run.upsert(NOTES, frame(spark, NOTES, *[{"id": n, "text": "edit"} for n in ids]))
 
-    monkeypatch.setattr(storage, "MERGE_FOLDERS", 2)
-    for n in range(5):
-        warehouse.run(add_and_edit, n)
-    expected = [(0, "edit 2"), (1, "edit 4"), (2, "new"), (3, "new"), (4, "new")]
-    assert values(warehouse.read(NOTES)) == expected
-    assert len(warehouse.snapshot().commit.rows["notes"]) == 1
+    adopted = write_rows(tmp_path / "given.parquet", NOTES, [{"id": 1}, {"id": 2}])
+    warehouse.run(lambda run: run.adopt(NOTES, adopted))
+    untouched = warehouse.run(add, 3).written(NOTES).inputFiles()
+    warehouse.run(add, 4, 5)
+    edited = warehouse.run(edit, 2, 4, 6).read(NOTES)
+    expected = [(1, None), (2, "edit"), (3, "new"), (4, "edit"), (5, "new"), (6, "edit")]
+    assert values(edited) == expected
+    assert set(untouched) <= set(edited.inputFiles())
 
     compacted = warehouse.run(compact, "notes")
     assert values(compacted.read(NOTES)) == expected
-    assert not compacted.commit.upserts
+    assert len(compacted.commit.folders["notes"]) == 1
 
 
 def test_rows_set_aside_stand_and_fall_with_their_run(spark, warehouse, tmp_path):
@@ -111,16 +110,7 @@ def test_rows_set_aside_stand_and_fall_with_their_run(spark, warehouse, tmp_path
     assert values(warehouse.read(rejects), "id") == [2]
 
 
-def test_a_large_folder_is_never_rewritten_by_a_merge(warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MERGE_FOLDERS", 2)
-    monkeypatch.setattr(storage, "SMALL_FOLDER_ROWS", 3)
-    for ids in [(1, 2, 3), (4,), (5,)]:
-        warehouse.run(add, *ids)
-    assert [n_rows for _, n_rows in warehouse.snapshot().commit.rows["notes"]] == [3, 2]
-
-
-def test_threads_that_share_a_warehouse_take_turns(warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "COMMIT_TRIES", 1)
+def test_threads_that_share_a_warehouse_take_turns(warehouse):
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(lambda number: warehouse.run(add, number), range(3)))
     assert values(warehouse.read(NOTES), "id") == [0, 1, 2]
