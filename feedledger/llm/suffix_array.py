@@ -18,7 +18,7 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """The start of each suffix of a non-empty text, in ascending order.
 
     A suffix is *rising* if it is smaller than its successor, and *falling* otherwise. In the bucket
-    of each first byte the rising ones come last. They are sorted directly, and a scan of the buckets
+    of each first byte the rising ones come last. They are sorted directly. A scan of the buckets
     from left to right then puts every falling suffix in the order of its successor.
     """
     is_rising = _rising(text)
