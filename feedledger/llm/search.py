@@ -32,7 +32,7 @@ def top_inner_products(
     queries: DataFrame,
     k: int,
     shard_rows: int = 16_384,
-    block_rows: int = 16_384,
+    block_rows: int = 8192,
     leaf_rows: int = 256,
 ) -> DataFrame:
     """Each query's `k` best matches: `query_id`, `rank` (from 1), `vec_id` and `score`.
@@ -132,14 +132,15 @@ class BranchAndBound:
         scores = self.points[queries] @ leaf.points.T
         self.n_scored += scores.size
         row, column = np.nonzero(scores >= self.floors[queries, None])
-        is_other = self.ids[queries[row]] != leaf.ids[column]
-        row, column = row[is_other], column[is_other]
-        if not len(row):
+        query, score, match = queries[row], scores[row, column], leaf.ids[column]
+        enters = (score > self.scores[query, -1]) | (match < self.matches[query, -1])
+        enters &= match != self.ids[query]
+        if not enters.any():
             return
-        changed, k = np.unique(queries[row]), self.scores.shape[1]
-        query = np.concatenate([np.repeat(changed, k), queries[row]])
-        score = np.concatenate([self.scores[changed].ravel(), scores[row, column]])
-        match = np.concatenate([self.matches[changed].ravel(), leaf.ids[column]])
+        changed, k = np.unique(query[enters]), self.scores.shape[1]
+        query = np.concatenate([np.repeat(changed, k), query[enters]])
+        score = np.concatenate([self.scores[changed].ravel(), score[enters]])
+        match = np.concatenate([self.matches[changed].ravel(), match[enters]])
         order = np.lexsort((match, -score, query))
         best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.matches[changed] = score[best], match[best]
