@@ -23,6 +23,7 @@ from feedledger.llm import (
     urls,
 )
 from feedledger.llm.columns import in_fold, text_or_empty
+from feedledger.llm.frames import spread
 
 SIMHASH = simhash.SimHash(shingle_words=3, seed=42, max_distance=2)
 MIX = mixing.Mix(share=1.0, max_copies=3)
@@ -96,7 +97,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it fails a base rule, and whether all rules keep it."""
     base = F.lit([rule.name for rule in quality.BASE_RULES])
-    return quality.judge_quality(_read(spark, data_dir)).select(
+    return quality.judge_quality(spread(_read(spark, data_dir).select("doc_id", "text"))).select(
         "doc_id",
         "n_words",
         "word_chars",
