@@ -161,15 +161,10 @@ class Run(Snapshot):
         if None in self.observed[span] or not (adopted or folders):
             return changed
 
-        least, most = (F.lit(bound).cast(table.types[key[0]]) for bound in self.observed[span])
-        located = f"regexp_extract(_metadata.file_path, '{_OWN_FOLDER}') AS _folder"
-        old = self._scan(table, adopted, folders, located)
-        nearby = old.where(F.col(key[0]).between(least, most))
-        holders = nearby.join(changed, key, "left_semi").select("_folder").distinct().collect()
-        stale = {unquote(folder) for (folder,) in holders}
+        stale = self._holders(table, adopted, folders, changed, self.observed[span])
         if stale:
             own = [folder for folder in folders if folder in stale]
-            outside = self.commit.adopted.pop(table.name) if stale.difference(own) else None
+            outside = self.commit.adopted.pop(table.name) if stale != set(own) else None
             current = self.commit.folders[table.name]
             self.commit.folders[table.name] = [folder for folder in current if folder not in stale]
             rest = self._scan(table, outside, own).join(changed, key, "left_anti")
@@ -206,6 +201,19 @@ class Run(Snapshot):
         if self._changed:
             publish(self.commit)
 
+    def _holders(
+        self, table: Table, adopted: str | None, folders: list[str], keys: DataFrame, span: list
+    ) -> set[str]:
+        """Which `folders` hold one of the `keys`. Any other name stands for the adopted path."""
+        if not folders:
+            return {adopted}
+        leading = table.key[0]
+        bounds = [F.lit(bound).cast(table.types[leading]) for bound in span]
+        located = f"regexp_extract(_metadata.file_path, '{_OWN_FOLDER}') AS _folder"
+        nearby = self._scan(table, adopted, folders, located).where(F.col(leading).between(*bounds))
+        holders = nearby.join(keys, list(table.key), "left_semi").select("_folder").distinct()
+        return {unquote(folder) for (folder,) in holders.collect()}
+
     def _start_over(self, table: Table) -> None:
         for listing in (self.commit.adopted, self.commit.folders, self.commit.maxima):
             listing.pop(table.name, None)
