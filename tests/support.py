@@ -120,8 +120,8 @@ def values(result, *columns):
 
 def run_sql(export, statement):
     with duckdb.connect() as connection:
-        for table in EXPORTED:
-            connection.sql(f"CREATE VIEW {table.name} AS FROM '{export}/{table.name}.parquet'")
+        for path in Path(export).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
