@@ -3,6 +3,8 @@
 Each stage is a function of `(spark, docs, sf_dir)` and works on all that the stage before it kept.
 All but the last return the columns of the documents. Results are stored as Parquet in the shared
 checkpoint folder, so a lost executor never sends the work back to an earlier stage.
+
+Every stage reads whole texts, turns no rows into no rows, and takes extra columns of any name.
 """
 
 from __future__ import annotations
@@ -16,29 +18,47 @@ from feedledger.llm.queries import COMMON_LINE, END_ID, MIX, SEQUENCE, SIMHASH,
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no learned language prevails."""
+    """Drop the texts without a letter, and those in which no learned language has half the words.
+
+    Null and empty texts go, and so does everything if no row has a `lang` to learn from. Otherwise
+    a row's own id and `lang` may be null, and repeated rows stay or go together.
+    """
     return language.keep_languages(docs, language.train_language_model(docs))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each widely shared line in one document only, and count the characters anew."""
+    """Leave each widely shared line in one document only, and count the characters anew.
+
+    That is the one with the greatest id. No row goes, and a null text becomes empty. A repeated id
+    counts as one document, and a null id as none.
+    """
     cleaned = line_dedup.dedup_lines(docs, **COMMON_LINE, report=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Texts without words are one group. One of some repeated rows stays, and a null id loses to any.
+    """
     return simhash.drop_near_duplicates(docs, SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Copies keep their id. Null is a source too, texts without words go, and repeated rows share
+    their luck.
+    """
     sizes = mixing.measure_sizes(docs)
     return mixing.mix_documents(docs, mixing.cycling_weights(sizes, SOURCE_WEIGHTS), MIX, sizes)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, so each copy has pieces of its own. A null or empty text is one end token.
+    """
     placed = packing.place_pieces(packing.cut_pieces(docs, END_ID, SEQUENCE.tokens), SEQUENCE)
     return placed.withColumn("ids_crc32", F.crc32("token_ids"))
 

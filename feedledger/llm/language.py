@@ -70,7 +70,7 @@ def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageCrf, wanted: Sequence[str] | None = None, min_score: float = 0.4
+    docs: DataFrame, model: LanguageCrf, wanted: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The documents in a `wanted` language, by default any learned one, with that `min_score`."""
     judged = _judged(docs, model)
