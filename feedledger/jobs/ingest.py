@@ -78,20 +78,20 @@ class RejectedBatch(ValueError):
 
 def ingest_archives(run: Run, folder: str, aliases: Aliases = NO_ALIASES) -> None:
     """Load the new ZIP files of a landing folder, as if one by one in the order of download."""
-    load_archives(run, unlogged_archives(run, folder), aliases, ARCHIVE_BY_ARCHIVE)
+    load_archives(run, unlogged(run, read_archives(run.spark, folder)), aliases, ARCHIVE_BY_ARCHIVE)
 
 
-def unlogged_archives(run: Run, folder: str, log: Table = ARCHIVE_LOG) -> DataFrame:
-    """The archives of a landing folder that `log` does not list.
+def unlogged(run: Run, archives: DataFrame, log: Table = ARCHIVE_LOG) -> DataFrame:
+    """The archives that `log` does not list.
 
-    They are found by the names of the files, and no file before the earliest of them is read.
+    In a landing folder they are found by name, and no file before the earliest of them is read.
     """
-    archives, key = read_archives(run.spark, folder), list(log.key)
     if log.name not in run.tables:
         return archives
-    unlogged = archives.select(*key).join(run.read(log), key, "left_anti")
-    is_recent = F.col("posted_at") >= moment(unlogged.agg(F.min("posted_at")).first()[0])
-    return archives.where(is_recent).join(run.read(log).where(is_recent), key, "left_anti")
+    logged, key = run.read(log), list(log.key)
+    new = archives.select(*key).join(logged, key, "left_anti")
+    is_recent = F.col("posted_at") >= moment(new.agg(F.min("posted_at")).first()[0])
+    return archives.where(is_recent).join(logged.where(is_recent), key, "left_anti")
 
 
 def load_archives(

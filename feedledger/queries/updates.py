@@ -16,6 +16,7 @@ from feedledger.queries import shared_sql as sql
 from feedledger.queries.export import EXPORT_TIME, new_warehouse, read
 from feedledger.queries.monitoring import QUEUE_HEALTH_SQL
 from feedledger.schemas import LEGACY_LEDGER, RUN_COLUMNS, RUN_OUTCOMES, TASK_LEDGER, TASK_REQUESTS
+from feedledger.session import separate_session
 from feedledger.sources.tables import table_path
 from feedledger.views import register_functions, register_warehouse
 
@@ -162,6 +163,7 @@ def monitor_and_repair(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Read the monitoring views before a sweep, after it, and after the requested requeues."""
+    spark = separate_session(spark)
     warehouse = new_warehouse(spark, data_dir, TASK_LEDGER)
     warehouse.run(upkeep.compact, TASK_LEDGER.name)
     register_warehouse(warehouse, as_of)

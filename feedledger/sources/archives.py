@@ -66,35 +66,40 @@ _DAMAGE = (
 )
 
 
-def write_files(archives: DataFrame, folder: str, day: Column) -> DataFrame:
+def write_files(archives: DataFrame, folder: str, day: Column, restamp: bool = True) -> DataFrame:
     """Store each `content` that is not null in the subfolder `day`, and pass on the other columns.
 
-    The files are written when the result is computed. An archive is left alone if its subfolder
-    holds one with the same id and status, so doing this again leaves no second copy.
+    The files are written when the result is computed, and any that is there already is left alone.
+    Without `restamp`, one that differs only in its stamp counts as being there.
     """
     target = Folder(archives.sparkSession, folder)
     target.make()
-    is_local = archives.sparkSession.sparkContext.master.startswith("local")
-    if target.url.startswith("file:") and not is_local:
-        warnings.warn(f"every executor must have {target.url} on a shared mount", stacklevel=2)
     url, rest = target.url, archives.drop("content").schema
+    master = archives.sparkSession.sparkContext.master
+    if url.startswith("file:") and not master.startswith("local"):
+        warnings.warn(f"every executor must have {url} on a shared mount", stacklevel=2)
+
+    def identity(name: str) -> str:
+        return name if restamp else name.partition("_")[2]
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         destination, landed = TaskFolder(url), {}
         for batch in batches:
             filled = batch.filter(batch["content"].is_valid())
-            files = zip(filled["file_name"].to_pylist(), filled["content"], strict=True)
-            for (subfolder, stamp, identity), content in files:
+            for (subfolder, name), content in zip(filled["place"].to_pylist(), filled["content"]):
                 if subfolder not in landed:
-                    names = destination.children(subfolder)
-                    landed[subfolder] = {name.partition("_")[2] for name in names}
-                if identity not in landed[subfolder]:
-                    destination.put(f"{subfolder}/{stamp}_{identity}", content.as_py())
+                    landed[subfolder] = set(map(identity, destination.children(subfolder)))
+                if identity(name) not in landed[subfolder]:
+                    destination.put(f"{subfolder}/{name}", content.as_py())
             yield batch.select(rest.names)
 
-    stamp = F.translate(F.col("posted_at").cast("string"), " :", "T")
-    identity = F.expr("format_string('%d_%s.zip', archive_id, ifnull(string(http_status), 'none'))")
-    return archives.withColumn("file_name", F.array(day, stamp, identity)).mapInArrow(store, rest)
+    name = F.format_string(
+        "%s_%d_%s.zip",
+        F.translate(F.col("posted_at").cast("string"), " :", "T"),
+        "archive_id",
+        F.coalesce(F.col("http_status").cast("string"), F.lit("none")),
+    )
+    return archives.withColumn("place", F.array(day, name)).mapInArrow(store, rest)
 
 
 def land_archives(archives: DataFrame, folder: str) -> None:

@@ -135,4 +135,4 @@ def save_responses(responses: DataFrame, folder: str, as_of: datetime) -> DataFr
         "sha256": F.sha2(body, 256),
     }
     files = as_archives(responses, as_of).withColumns({**receipt, "content": body})
-    return write_files(files, folder, day).select(*WINDOW, "http_status", *receipt)
+    return write_files(files, folder, day, restamp=False).select(*WINDOW, "http_status", *receipt)

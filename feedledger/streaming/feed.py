@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedledger.functions import clock
 from feedledger.jobs.download import poll
-from feedledger.jobs.ingest import load_archives
+from feedledger.jobs.ingest import load_archives, unlogged
 from feedledger.operators import staging
 from feedledger.operators.normalize import NO_ALIASES, Aliases
 from feedledger.operators.windows import mark_behind, newest_per_feed
@@ -77,7 +77,7 @@ def stream_ingest(
     """
 
     def load_new_archives(run: Run, archives: DataFrame) -> None:
-        load_archives(run, archives, aliases)
+        load_archives(run, unlogged(run, archives), aliases)
 
     archives = stream_archives(warehouse.spark, folder)
     return start_service(archives, warehouse, "ingest", load_new_archives, every)

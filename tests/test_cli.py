@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from feedledger import tools
-from feedledger.cli import main
+from feedledger.cli import OPTIONS, main
 from feedledger.queries.catalog import QUERIES
 from feedledger.schemas import RUN_OUTCOMES, TASK_LEDGER
 from tests.support import (
@@ -87,6 +87,14 @@ def test_mistyped_options_are_explained(spark, tmp_path, capsys):
         main(["report", "--warehouse", str(tmp_path), "--kind", "queue_health"])
 
 
+def test_default_parameters_can_be_dropped_and_a_column_can_have_several_names():
+    changes = ["version=2", "section=ALL", "feed_section", "status"]
+    sent = OPTIONS["parameters"].convert(None, changes)
+    assert sent == {"resultformat": "6", "version": "2", "pubversion": "ALL", "section": "ALL"}
+    pairs = [OPTIONS["aliases"].parse(text) for text in ("opr_hr=hour", "opr_hr=he")]
+    assert OPTIONS["aliases"].convert(None, pairs) == {"opr_hr": ["hour", "he"]}
+
+
 def test_the_list_of_queries_is_complete():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)

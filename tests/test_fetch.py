@@ -129,6 +129,15 @@ def test_a_backfill_asks_again_reports_what_still_fails_and_can_be_repeated(
     assert values(warehouse.read(ingest.ARCHIVE_LOG), "archive_id") == [1, 2, 5]
 
 
+def test_a_rejected_window_loads_once_its_header_names_are_given(spark, warehouse, tmp_path):
+    text = csv_of(record(1, 10)).replace("pubversion", "edition")
+    source = fetch.http_source(URL, opener=answering(zipped(("a.csv", text))))
+    arguments = frame(spark, FEED_ARCHIVES, archive(1, None)), source, str(tmp_path / "in")
+    for as_of, aliases, n_facts in [(NOW, {}, 0), (NOW + MINUTE, {"pubversion": ["edition"]}, 1)]:
+        done = warehouse.run(download.backfill_from_source, *arguments, as_of, 1, aliases=aliases)
+        assert done.metrics["new_facts"] == n_facts
+
+
 def test_a_poll_loads_its_window_and_logs_a_failed_download(spark, warehouse):
     store(warehouse, REPORT_XREF, member(1))
     first = archive(
