@@ -56,6 +56,7 @@ def chunks(
     for batch in batches:
         for part in slices(batch[column], max_bytes):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

@@ -13,9 +13,12 @@ from feedledger.session import overridden
 
 ROW_KEY = ["id_hash", "text_hash"]
 
-# Once a result is stored nothing reads its shuffles again, so their files need not wait for a
-# garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    # Nothing reads the shuffles of a stored result again, so they need not wait for a collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, and outside the heap, on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def row_key() -> list[Column]:
@@ -47,7 +50,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def stage_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store `rows` in the shared checkpoint folder. Returns a scan, and aggregates of the rows."""
-    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+    with overridden(rows.sparkSession, _WHILE_STAGING):
         return write_measured(rows, scratch_path(rows.sparkSession, "corpus"), metrics)
 
 

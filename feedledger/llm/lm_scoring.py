@@ -30,7 +30,7 @@ from feedledger.llm.frames import spread, stage
 PHASES = ((1 / 16, 0.02), (3 / 16, 0.01), (12 / 16, 0.004))
 
 _ID = np.dtype("<u2")
-_MODELLED_BYTES = 2 << 20
+_MODELLED_BYTES = 1 << 20
 # Averaging weights as whole multiples of this gives the same sum in any order.
 _WEIGHT_UNIT = 2.0**-16
 
@@ -99,23 +99,23 @@ def _encode(texts: DataFrame, words: unigrams.WordModel, definition: str) -> Dat
         encoder = None
         for batch in batches.chunks(rows, "text", unigrams.COUNTED_BYTES):
             encoder = encoder or subwords.Encoder(shared.value)
-            split = Words.of(batch["text"])
-            by_word = encoder.encode_chunks(pc.binary_join_element_wise("", split.distinct, " "))
-            ids, offsets = subwords.expand(by_word, split.codes, split.offsets, end_id)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "held_out": batch["held_out"],
-                    "ids": batches.to_binary(ids.astype(_ID), offsets),
-                    **unigrams.look_up(split, common.value),
-                }
-            )
+            yield _encoded(batch, encoder, common.value)
 
     schema = f"doc_id long, held_out boolean, ids binary, {unigrams.PARTIAL}"
     encoded = texts.mapInArrow(encode, schema)
     return stage(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _encoded(batch: pa.RecordBatch, encoder: subwords.Encoder, common: pa.Table) -> pa.RecordBatch:
+    words = Words.of(batch["text"])
+    counted = unigrams.look_up(words, common)
+    by_word = encoder.encode_chunks(pc.binary_join_element_wise("", words.distinct, " "))
+    runs = subwords.expand(batch["text"], by_word, words.codes, words.offsets, encoder.n_ids)
+    ids = pa.concat_arrays([batches.to_binary(ids.astype(_ID), ends) for _, ids, ends in runs])
+    given = {name: batch[name] for name in ("doc_id", "held_out")}
+    return pa.record_batch({**given, "ids": ids, **counted})
+
+
 def _averaged_phase(
     encoded: DataFrame, model: AttentionModel, rate: float, seed: int
 ) -> AttentionModel:

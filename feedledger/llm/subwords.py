@@ -61,6 +61,7 @@ class Encoder:
         self._general = Tokenizer.from_str(definition)
         self._general.encode_special_tokens = True
         tokens = token_bytes(definition)
+        self.n_ids = len(tokens)
         self._token_sizes = np.array([len(token) for token in tokens])
         ranks = {token: rank for rank, token in enumerate(tokens)}
         self._simple = tiktoken.Encoding(
@@ -79,10 +80,7 @@ class Encoder:
         chunks = pc.dictionary_encode(batches.to_binary(data, cuts))
         codes, bounds = chunks.indices.to_numpy(), np.searchsorted(cuts, offsets)
         del is_cut, cuts
-        encoded = self.encode_chunks(chunks.dictionary)
-        for rows in batches.slices(texts, _EXPANDED_BYTES):
-            own = bounds[rows.start : rows.stop + 1]
-            yield rows, *expand(encoded, codes[own[0] : own[-1]], own - own[0], end_id)
+        return expand(texts, self.encode_chunks(chunks.dictionary), codes, bounds, end_id)
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The list of ids of each non-empty chunk, encoded on its own."""
@@ -112,13 +110,15 @@ class Encoder:
 
 
 def expand(
-    encoded: pa.Array, codes: np.ndarray, offsets: np.ndarray, end_id: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Flat ids and offsets of texts given as `codes` into `encoded`. `end_id` closes each."""
-    lists = encoded.take(codes)
-    bounds = lists.offsets.to_numpy()[offsets]
-    ids = np.insert(lists.flatten().to_numpy(), bounds[1:], end_id)
-    return ids, bounds + np.arange(len(bounds))
+    texts: pa.Array, encoded: pa.Array, codes: np.ndarray, offsets: np.ndarray, end_id: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Like `Encoder.encode_texts`, for texts that are given as `codes` into `encoded` chunks."""
+    for rows in batches.slices(texts, _EXPANDED_BYTES):
+        own = offsets[rows.start : rows.stop + 1]
+        lists = encoded.take(codes[own[0] : own[-1]])
+        bounds = lists.offsets.to_numpy()[own - own[0]]
+        ids = np.insert(lists.flatten().to_numpy(), bounds[1:], end_id)
+        yield rows, ids, bounds + np.arange(len(bounds))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

@@ -95,7 +95,7 @@ def look_up(words: Words, common: pa.Table) -> dict[str, pa.Array]:
 
 def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts within each chunk of texts. The empty word stands for the end token."""
-    for batch in batches.chunks(rows, "text", 2 * COUNTED_BYTES):
+    for batch in batches.chunks(rows, "text", COUNTED_BYTES):
         seen = pc.value_counts(batches.split_words(batch["text"])[0])
         yield pa.record_batch({"word": seen.field("values"), "n": seen.field("counts")})
         yield pa.record_batch({"word": [""], "n": [len(batch)]})
