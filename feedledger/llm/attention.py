@@ -19,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from feedledger.llm import batches
 
 _BATCH_TOKENS = 8192
+_BLOCK_ROWS = 512
 _MAX_LOGIT = 50.0
 
 
@@ -40,6 +41,8 @@ class Architecture:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context:
             raise ValueError("the stride must be 1 to the length of the context")
+        if self.width % 2:
+            raise ValueError("the width must be even")
 
     @property
     def shapes(self) -> list[tuple[int, int]]:
@@ -137,8 +140,8 @@ class AttentionModel:
 
         inputs, targets = framed(self.row_of.take(np.roll(ids, 1))), framed(self.class_of.take(ids))
         order = random.permutation(len(starts)) if random else np.arange(len(starts))
-        places = np.arange(context)
-        for batch in np.array_split(order, math.ceil(len(order) * context / _BATCH_TOKENS)):
+        places, per_batch = np.arange(context), math.ceil(_BATCH_TOKENS / context)
+        for batch in np.split(order, range(per_batch, len(order), per_batch)):
             counted = (places >= first[batch, None]) & (places < end[batch, None])
             yield Windows(inputs[starts[batch]], targets[starts[batch]], counted)
 
@@ -153,11 +156,11 @@ class AttentionModel:
         odds.ravel()[self._at_targets(targets)] -= total / self.class_mass[targets]
         share = np.repeat(windows.counted.ravel() / total, width).reshape(-1, width)
         hidden *= share
-        d_output = (odds.T @ hidden).T * self.class_mass
-        d_hidden = odds @ np.ascontiguousarray((layers.output * self.class_mass).T)
+        d_output = _crossed(hidden, odds) * self.class_mass
+        d_hidden = _times(odds, (layers.output * self.class_mass).T)
         d_hidden *= share
 
-        d_read = (d_hidden @ layers.value.T.copy()).reshape(x.shape)
+        d_read = _times(d_hidden, layers.value.T).reshape(x.shape)
         d_x = attention.mT @ d_read
         d_affinity = d_read @ keys
         d_affinity *= attention
@@ -168,13 +171,11 @@ class AttentionModel:
         d_x += d_affinity.mT @ queries
         d_flat = d_x.reshape(-1, width)
         d_flat += d_hidden
-        d_flat += d_queries @ (layers.query_key / width).T.copy()
+        d_flat += _times(d_queries, layers.query_key.T / width)
 
-        rows = windows.inputs.ravel().astype(np.intp)
-        columns = d_flat.T.astype(np.float64, order="C")
-        d_embedding = np.stack([np.bincount(rows, d, self.size.embeddings) for d in columns], 1)
-        d_query_key = x.reshape(-1, width).T @ d_queries / width
-        parts = (d_embedding, d_x.sum(axis=0), d_query_key, read.T @ d_hidden, d_output)
+        d_embedding = _summed_by(windows.inputs.ravel(), d_flat, self.size.embeddings)
+        d_query_key = _crossed(x, d_queries) / width
+        parts = (d_embedding, d_x.sum(axis=0), d_query_key, _crossed(read, d_hidden), d_output)
         return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
 
     def _forward(self, layers: Layers, windows: Windows) -> tuple[np.ndarray, tuple]:
@@ -182,16 +183,16 @@ class AttentionModel:
         x = layers.embedding.take(windows.inputs, axis=0)
         x += layers.position
         flat, keys = x.reshape(-1, self.size.width), np.ascontiguousarray(x.mT)
-        queries = (flat @ (layers.query_key / self.size.width)).reshape(x.shape)
+        queries = _times(x, layers.query_key / self.size.width)
         attention = _bounded(queries @ keys)
         np.exp2(attention, out=attention)
         attention *= np.tri(self.size.context, dtype=np.float32)
         attention /= _row_sums(attention)
 
         read = (attention @ x).reshape(flat.shape)
-        hidden = read @ layers.value
+        hidden = _times(read, layers.value)
         hidden += flat
-        odds = _bounded(hidden @ layers.output)
+        odds = _bounded(_times(hidden, layers.output))
         logits = odds.ravel()[self._at_targets(windows.targets.ravel())]
         total = np.exp2(odds, out=odds) @ self.class_mass
         return logits - np.log2(total), (x, keys, queries, attention, read, hidden, odds, total)
@@ -230,7 +231,30 @@ def _bounded(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _row_sums(stack: np.ndarray) -> np.ndarray:
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    """Products of narrow matrices run about twice as fast in blocks as in one piece."""
+    width = rows.shape[-1]
+    return rows.reshape(-1, math.gcd(rows.size // width, _BLOCK_ROWS), width)
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
+
+
+def _crossed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of matching rows."""
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
     """Each row's sum in all its places. Far quicker than `sum` along a short axis."""
-    size = stack.shape[-1]
-    return (stack.reshape(-1, size) @ np.ones((size, size), stack.dtype)).reshape(stack.shape)
+    return _times(rows, np.ones((rows.shape[-1],) * 2, rows.dtype))
+
+
+def _summed_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of each group's rows. Read as complex numbers, two columns are added at once."""
+    pairs, groups = rows.astype(np.float32, copy=False).view(np.complex64), groups.astype(np.intp)
+    totals = np.zeros((n_groups, pairs.shape[1]), np.complex64)
+    for total, column in zip(totals.T, pairs.T, strict=True):
+        np.add.at(total, groups, column)
+    return totals.view(np.float32)

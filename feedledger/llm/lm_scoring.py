@@ -90,10 +90,13 @@ def train_model(
 
 def _encode(texts: DataFrame, words: unigrams.WordModel, definition: str) -> DataFrame:
     """Store each text's subword `ids` and what the common words tell of it, under a `row` key."""
-    end_id = len(subwords.token_bytes(definition))
-    if end_id > np.iinfo(_ID).max:
+    tokenizer = subwords.Encoder(definition)
+    if tokenizer.n_ids > np.iinfo(_ID).max:
         raise ValueError("the tokenizer's ids must fit 16 bits")
-    shared, common = texts.sparkSession.sparkContext.broadcast(definition), words.common
+    # The common words are encoded once, and not again in every batch that holds them.
+    spelled = _subwords(words.common["word"].combine_chunks(), tokenizer)
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    shared, common = broadcast(definition), broadcast(words.common.append_column("ids", spelled))
 
     def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -108,14 +111,21 @@ def _encode(texts: DataFrame, words: unigrams.WordModel, definition: str) -> Dat
 
 def _encoded(batch: pa.RecordBatch, encoder: subwords.Encoder, common: pa.Table) -> pa.RecordBatch:
     words = Words.of(batch["text"])
-    counted = unigrams.look_up(words, common)
-    by_word = encoder.encode_chunks(pc.binary_join_element_wise("", words.distinct, " "))
+    places = unigrams.places_in(common, words)
+    counted, is_rare = unigrams.look_up(words, common, places), places < 0
+    rare = _subwords(words.distinct.filter(is_rare), encoder)
+    places = np.where(is_rare, len(common) + np.cumsum(is_rare) - 1, places)
+    by_word = pa.concat_arrays([*common["ids"].chunks, rare]).take(places)
     runs = subwords.expand(batch["text"], by_word, words.codes, words.offsets, encoder.n_ids)
     ids = pa.concat_arrays([batches.to_binary(ids.astype(_ID), ends) for _, ids, ends in runs])
     given = {name: batch[name] for name in ("doc_id", "held_out")}
     return pa.record_batch({**given, "ids": ids, **counted})
 
 
+def _subwords(words: pa.Array, encoder: subwords.Encoder) -> pa.Array:
+    return encoder.encode_chunks(pc.binary_join_element_wise("", words, " "))
+
+
 def _averaged_phase(
     encoded: DataFrame, model: AttentionModel, rate: float, seed: int
 ) -> AttentionModel:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ _MAX_COMMON_BYTES = 32
 class WordModel:
     """The counts of a training set. Each of its texts also counts one end token."""
 
-    common: Broadcast
+    common: pa.Table
     rare: DataFrame
     n_texts: int
     n_tokens: int
@@ -40,7 +39,7 @@ class WordModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, max_common: int = 400_000) -> WordModel:
-        """Count the words of every `text`, with A-Z lower-cased, and broadcast `max_common`."""
+        """Count the words of every `text`, with A-Z lower-cased, and fetch `max_common` at most."""
         partial = texts.select("text").mapInArrow(_count_words, "word string, n long")
         counts, found = stage_measured(
             partial.groupBy("word").agg(F.sum("n").alias("n")),
@@ -57,8 +56,7 @@ class WordModel:
             least_tier = each if n_common <= max_common else least_tier
         is_common = is_short & (tier >= least_tier)
         common = counts.where(is_common).toArrow().combine_chunks()
-        shared = texts.sparkSession.sparkContext.broadcast(common)
-        return cls(shared, counts.where(~is_common), **{k: v or 0 for k, v in found.items()})
+        return cls(common, counts.where(~is_common), **{k: v or 0 for k, v in found.items()})
 
     def complete(self, partial: DataFrame, key: str) -> DataFrame:
         """Turn the `PARTIAL` columns into `n_tokens`, `n_known`, `train_tokens` and `base_score`.
@@ -79,10 +77,14 @@ class WordModel:
         return completed.drop("log_counts", "rare_words", "n_rare", "log_rare")
 
 
-def look_up(words: Words, common: pa.Table) -> dict[str, pa.Array]:
+def places_in(common: pa.Table, words: Words) -> np.ndarray:
+    """In a task: the row of `common` for each distinct word, or -1."""
+    return pc.index_in(words.distinct, value_set=common["word"]).fill_null(-1).to_numpy()
+
+
+def look_up(words: Words, common: pa.Table, places: np.ndarray) -> dict[str, pa.Array]:
     """In a task: the `PARTIAL` columns, which account for the common words of each text."""
-    place = pc.index_in(words.distinct, value_set=common["word"].combine_chunks())
-    counts = np.append(common["n"].to_numpy(), 0)[place.fill_null(-1).to_numpy()]
+    counts = np.append(common["n"].to_numpy(), 0)[places]
     rare = words.only(counts == 0)
     n_words = np.diff(words.offsets)
     return {
