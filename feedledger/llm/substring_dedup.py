@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from feedledger.functions.binding import let
 from feedledger.llm import batches
 from feedledger.llm.columns import text_or_empty
-from feedledger.llm.frames import ROW_KEY, join_back, row_key, spread, stage, stage_measured, unpack
+from feedledger.llm.frames import ROW_KEY, join_back, row_key, spread, stage, stage_counted, unpack
 from feedledger.llm.suffix_array import adjacent_prefixes, sort_suffixes
 from feedledger.plans.joins import lookup
 
@@ -76,28 +76,18 @@ def _repeated_windows(texts: DataFrame, length: int, slack: int, max_variants: i
     variants to need another cut.
     """
     passages = stage(_with_shared_anchor(_cut_passages(texts, length, slack)))
-    place = F.struct(*ROW_KEY, "start", "n_windows")
-    variants = passages.groupBy(*_PASSAGE_KEY).agg(
-        F.count("*").alias("copies"), F.min(place).alias("place")
-    )
-    crowds = variants.groupBy("anchor").agg(F.count("copies").alias("n_variants"))
-    is_crowded = (F.col("n_variants") > max_variants) & F.lit(slack > 0)
-    variants, found = stage_measured(
-        _with_bytes(variants.join(crowds, "anchor"), texts, length),
-        n_crowded=F.count_if(is_crowded),
-    )
-    repeats = _sort_shards(variants.where(~is_crowded), length)
-    if found["n_crowded"]:
-        as_texts = dict(zip(_PASSAGE_KEY, ROW_KEY, strict=True))
+    place = F.min(F.struct(*ROW_KEY, "start", "n_windows")).alias("place")
+    counted = passages.groupBy(*_PASSAGE_KEY).agg(F.count("*").alias("copies"), place)
+    variants = stage(_with_bytes(counted, texts, length))
+    is_crowded = (F.col("count") > max_variants) & F.lit(slack > 0)
+    crowds, n_crowds = stage_counted(variants.groupBy("anchor").count().where(is_crowded))
+    repeats = _sort_shards(lookup(variants, crowds, ["anchor"], "left_anti"), length)
+    if n_crowds:
+        crowded = lookup(variants, crowds, ["anchor"], "left_semi").dropDuplicates(_PASSAGE_KEY)
         # Two copies of a passage repeat each other as well as a million do.
         twice = F.explode(F.array_repeat("bytes", F.least("copies", F.lit(2)).cast("int")))
-        crowded = variants.where(is_crowded).withColumnsRenamed(as_texts)
-        deeper = _repeated_windows(
-            crowded.select(*ROW_KEY, twice.alias("bytes")),
-            length,
-            slack // _SLACK_DIVISOR,
-            max_variants,
-        )
+        as_texts = stage(crowded.select(*_PASSAGE_KEY, twice).toDF(*texts.columns))
+        deeper = _repeated_windows(as_texts, length, slack // _SLACK_DIVISOR, max_variants)
         repeats = repeats.union(deeper)
 
     runs = F.collect_set(F.struct("first", "n_windows")).alias("runs")
