@@ -101,8 +101,10 @@ def place_pieces(
         return pa.table({"doc": shard["doc"], "length": shard["length"], **placed})
 
     n_shards = max(1, math.ceil(found["short"] / shard_pieces))
-    shard = F.pmod(F.xxhash64("sequence_id"), F.lit(n_shards))
-    short = alone.where(~is_full).withColumn("shard", shard)
+    n_tasks = min(n_shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shard = F.pmod(F.xxhash64("sequence_id"), F.lit(n_shards)).cast("int")
+    # Shards go to tasks in turn. By their hash, a few tasks would get several times their share.
+    short = alone.where(~is_full).withColumn("shard", shard).repartitionById(n_tasks, "shard")
     placed = short.groupBy("shard").applyInArrow(pack, alone.schema).union(alone.where(is_full))
     return unpack(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
