@@ -16,6 +16,8 @@ from feedledger.plans.scratch import materialize
 
 # The share of a core message, with rare words weighing more, that a wording must contain.
 MIN_CONTAINMENT = 0.8
+# Weights are whole multiples of this, so that they add up to the same total in any order.
+_WEIGHT_UNIT = 1e-9
 
 # What says how an error was reported, not what went wrong: the sweep's note, the exit code, the
 # class name of an exception with a message, escaped line breaks, and hexadecimal ids.
@@ -69,35 +71,34 @@ def _links(wordings: DataFrame) -> DataFrame:
     """Link each wording to the core message that it contains most fully, if any.
 
     Every word nominates the most common wording that has it. That makes as many comparisons as
-    there are words in wordings, and never one per pair of wordings.
+    there are words in wordings, and never one per pair of wordings. A comparison looks up the
+    core's words, so a long text is not copied for each of the many cores that it nominates.
     """
     uses = wordings.select("node", "standing", F.explode("words").alias("word"))
-    all_tasks = wordings.agg(F.sum("n_tasks")).scalar()
+    rarity = F.log1p(wordings.agg(F.sum("n_tasks")).scalar() / F.col("n_tasks"))
     vocabulary = materialize(
         uses.groupBy("word")
         .agg(F.max_by("node", "standing").alias("core"), F.sum("standing.n_tasks").alias("n_tasks"))
-        .select("word", "core", F.log1p(all_tasks / F.col("n_tasks")).alias("weight"))
+        .select("word", "core", F.ceil(rarity / _WEIGHT_UNIT).alias("weight"))
     )
-    # These lists hold the words of a single error text.
-    profiles = materialize(
-        lookup(uses, vocabulary, ["word"])
-        .groupBy("node", "standing")
+    weighted = materialize(lookup(uses, vocabulary, ["word"]))
+    # Each list holds the words of a single error text.
+    cores = materialize(
+        weighted.selectExpr("node AS core", "standing", "word", "weight")
+        .groupBy("core", "standing")
         .agg(
-            F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("words"),
-            F.collect_set("core").alias("cores"),
+            F.collect_list(F.struct("word", "weight")).alias("core_words"),
+            F.sum("weight").alias("core_weight"),
         )
     )
-    nominated = "explode(array_remove(cores, node)) AS core"
-    nominations = profiles.selectExpr("node", "words", nominated)
-    cores = profiles.selectExpr("node AS core", "words AS core_words", "standing")
-
-    def weight(words: Column) -> Column:
-        return F.aggregate(words, F.lit(0.0), lambda total, word: total + word["weight"])
-
-    contained = weight(F.array_intersect("core_words", "words")) / weight(F.col("core_words"))
+    nominations = weighted.where("core <> node").select("node", "core").distinct()
+    comparison = ["node", "core", "standing", "core_weight"]
     return (
         lookup(nominations, cores, ["core"])
-        .withColumn("contained", contained)
+        .select(*comparison, F.inline("core_words"))
+        .join(weighted.select("node", "word"), ["node", "word"], "left_semi")
+        .groupBy(*comparison)
+        .agg((F.sum("weight") / F.col("core_weight")).alias("contained"))
         .where(F.col("contained") >= MIN_CONTAINMENT)
         .groupBy("node")
         .agg(F.max_by("core", F.struct("contained", "standing")).alias("core"))

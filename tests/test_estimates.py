@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against data that they have not seen."""
 
 from collections import defaultdict
+from itertools import product
 from math import ceil, floor, isfinite
 from statistics import mean
 
@@ -156,3 +157,17 @@ def test_errors_are_grouped_by_cause_and_not_by_wrapper(spark):
     assert len(clustered) == len(tasks) + 2
     assert all(row["cause_id"] == row["queue_id"] // 100 * 100 for row in clustered)
     assert {row["cause_size"] for row in clustered} == {len(wrappers), 2}
+
+
+def test_a_long_error_that_quotes_many_causes_joins_only_the_commonest(spark):
+    # The error texts are made up for this test.
+    causes = ["".join(letters) for letters in product("ghijklmnop", repeat=3)]
+    tasks = [
+        task(2 * number + n, last_error=cause)
+        for number, cause in enumerate(causes)
+        for n in range(2)
+    ]
+    others = [task(5000, last_error=causes[7]), task(5001, last_error=" ".join(causes))]
+    clustered = cluster_task_errors(frame(spark, TASK_LEDGER, *tasks, *others))
+    expected = {**{n: n // 2 * 2 for n in range(len(tasks))}, 5000: 14, 5001: 14}
+    assert dict(values(clustered, "queue_id", "cause_id")) == expected
