@@ -200,7 +200,7 @@ def priority_inversions(ledger: DataFrame) -> DataFrame:
     overtaken = {level: F.expr(f"if(priority > {level}, waiting_{level}, 0)") for level in urgent}
     most_urgent = F.coalesce(*[F.when(n > 0, level) for level, n in overtaken.items()])
     return (
-        scan(timeline, [], ["at", "change", "queue_id"], **waiting)
+        scan(materialize(timeline), [], ["at", "change", "queue_id"], **waiting)
         .where("change = 0")
         .select(
             "queue_id",

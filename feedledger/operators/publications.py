@@ -31,7 +31,7 @@ def ingest_lag(facts: DataFrame, dimension: DataFrame) -> DataFrame:
         clock.seconds_between(published, F.col("posted_at")).alias("lag"),
     )
     return (
-        with_ranks(lags, by, "lag", "publication_id")
+        with_ranks(materialize(lags), by, "lag", "publication_id")
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),
@@ -46,9 +46,10 @@ def overdue_feeds(facts: DataFrame, dimension: DataFrame, as_of: datetime) -> Da
     """Each feed's usual time between publications, and whether it has been silent for longer."""
     published, previous = F.col("publication_date"), F.col("previous")
     order = ["publication_date", "publication_id"]
-    times = with_members(facts.where(published.isNotNull()), dimension, *FEED)
+    dated = with_members(facts.where(published.isNotNull()), dimension, *FEED)
+    times = materialize(dated.select(*FEED, *order))
     gaps = materialize(
-        scan(times.select(*FEED, *order), FEED, order, previous=max_before(published))
+        scan(times, FEED, order, previous=max_before(published))
         .where(~previous.eqNullSafe(published))
         .select(*FEED, published, clock.seconds_between(previous, published).alias("gap"))
     )
