@@ -7,7 +7,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
-from feedledger.llm import queries
+from feedledger.llm import queries, substring_dedup
 from feedledger.llm.substring_dedup import remove_repeats
 from feedledger.llm.suffix_array import adjacent_prefixes, sort_suffixes
 from tests.llm.corpus import bag, documents, numbered, prose, read_table
@@ -66,6 +66,39 @@ def test_crowded_anchors_are_cut_again_without_changing_the_result(spark):
     assert removed(spark, texts, 64, 3) == list(brute_force(texts, 64))
 
 
+def test_a_common_refrain_is_not_carried_window_by_window(spark, monkeypatch):
+    n_rows = Counter()
+
+    def count_rows_of(name):
+        step = getattr(substring_dedup, name)
+
+        def counted(*arguments):
+            rows = step(*arguments)
+            n_rows[name] += rows.count()
+            return rows
+
+        monkeypatch.setattr(substring_dedup, name, counted)
+
+    count_rows_of("_cut_passages")
+    count_rows_of("_repeated_windows")
+    # Made up for the test: different texts around one long refrain of two words.
+    texts = [f"{prose(20, n)} {n}{' tra lala' * 300}{n} {prose(20, -n - 1)}" for n in range(60)]
+    assert removed(spark, texts, 400, 8) == list(brute_force(texts, 400))
+    assert max(n_rows.values()) < sum(map(len, texts)) / 10
+
+
+def test_a_passage_goes_by_its_bytes_and_not_by_its_words(spark):
+    # Made up for the test: two passages of over 50 words, one a byte short of the minimum.
+    short, long = prose(200, 1)[:399], prose(200, 2)[:400]
+    assert min(len(short.split()), len(long.split())) > 50
+    assert removed(spark, [f"({short})", f"[{short}]", f"({long})", f"[{long}]"]) == [
+        ([], f"({short})".encode()),
+        ([], f"[{short}]".encode()),
+        ([(1, 401)], b"()"),
+        ([(1, 401)], b"[]"),
+    ]
+
+
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", b"\x00\x01\xfe", bytes(range(255))], ids=len)
 @pytest.mark.parametrize("depth", [3, 500])
 def test_suffixes_are_sorted_and_their_prefixes_measured(alphabet, depth):
