@@ -19,22 +19,24 @@ def aggregate_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column)
 
     Spark would first aggregate each input partition, in a hash table as large as all its unpacked
     rows. Only hot keys gain from that. The others are dealt to as many tasks as their rows need.
+    The call counts and samples `rows` for that, unless they are a stream.
     """
+    if rows.isStreaming or (n_rows := rows.count()) <= KEYS_PER_TASK:
+        return rows.groupBy(*key).agg(*aggregates)
+    n_tasks = max(-(-n_rows // KEYS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
-    def aggregated(part: DataFrame) -> DataFrame:
-        return part.groupBy(*key).agg(*aggregates)
+    def dealt(part: DataFrame) -> DataFrame:
+        # Rows dealt by the key itself would be shuffled again if a part of it is a constant.
+        placed = part.withColumn("_task", F.pmod(key_hash(key), n_tasks).cast("int"))
+        groups = placed.repartitionById(n_tasks, "_task").groupBy("_task", *key)
+        return groups.agg(*aggregates).drop("_task")
 
-    n_rows = rows.count()
-    if n_rows <= KEYS_PER_TASK:
-        return aggregated(rows)
-    n_tasks = max(-(-n_rows // KEYS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     sample = draw_sample(rows, key_hash(key), min_rows=KEYS_PER_TASK, n_rows=n_rows)
     hot = hot_hashes(value for (value,) in sample)
     if not hot:
-        return aggregated(rows.repartition(n_tasks, *key))
+        return dealt(rows)
     is_hot = has_hash_in(key, hot)
-    others = rows.where(~is_hot).repartition(n_tasks, *key)
-    return aggregated(others).union(aggregated(rows.where(is_hot)))
+    return dealt(rows.where(~is_hot)).union(rows.where(is_hot).groupBy(*key).agg(*aggregates))
 
 
 def first_per_key(

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedledger.operators import staging
 from feedledger.plans import ordered
 from feedledger.plans.components import connected_components
 from feedledger.plans.joins import lookup
@@ -16,7 +17,8 @@ from feedledger.plans.keys import first_per_key, with_fresh_ids
 from feedledger.plans.scratch import materialize
 from feedledger.plans.skew import DEFAULT_MIN_SKEWED_ROWS, MIN_SKEWED_ROWS
 from feedledger.queries.catalog import QUERIES
-from tests.support import plan_of, setting, values
+from feedledger.schemas import FEED_ROWS, REPORT_XREF
+from tests.support import KEY, NOW, frame, member, plan_of, setting, values
 
 
 @pytest.fixture(scope="module")
@@ -178,6 +180,45 @@ def test_repeats_of_a_key_are_dropped_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def large_batch(spark, n_firsts, n_repeats, repeated_id):
+    """One partition of deliveries. Only the repeats, which arrive last, have an `opr_hr`."""
+    seq = F.col("id")
+    return spark.range(n_firsts + n_repeats - 1, -1, -1, 1).select(
+        seq.alias("seq"),
+        *[F.lit(value).alias(name) for name, value in {**KEY, "posted_at": NOW}.items()],
+        F.when(seq < n_firsts, seq).otherwise(repeated_id).alias("publication_id"),
+        F.when(seq >= n_firsts, 1).alias("opr_hr"),
+    )
+
+
+def summary_of(staged):
+    return values(staged.selectExpr("count(*)", "max(seq)", "count(opr_hr)"))
+
+
+@pytest.mark.parametrize("resolved", [False, True])
+def test_no_task_holds_the_keys_of_a_whole_large_batch(spark, resolved):
+    rows = large_batch(spark, 600_000, 100_000, F.col("id") % 600_000)
+    dimension = frame(spark, REPORT_XREF, member(1))
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        staged = staging.staged_facts(rows, dimension) if resolved else staging.dedup_staging(rows)
+        assert max(values(staged.groupBy(F.spark_partition_id()).count(), "count")) <= 250_000
+        _, before_shuffle = plan_of(staged).split(" Exchange ")
+        assert "Aggregate" not in before_shuffle
+        assert summary_of(staged) == [(600_000, 599_999, 0)]
+
+
+def test_a_hot_key_of_a_large_batch_shrinks_before_the_shuffle(spark):
+    staged = staging.dedup_staging(large_batch(spark, 100_000, 200_000, F.lit(7)))
+    *_, hot_before_shuffle = plan_of(staged).split(" Exchange ")
+    assert "partial_min_by" in hot_before_shuffle
+    assert summary_of(staged) == [(100_000, 99_999, 0)]
+
+
+def test_a_stream_is_staged_without_being_counted(spark, tmp_path):
+    rows = spark.readStream.schema(FEED_ROWS.ddl).parquet(str(tmp_path))
+    assert staging.dedup_staging(rows).isStreaming
+
+
 @pytest.mark.parametrize("name", ["normalize_publications", "coercion_profile"])
 def test_the_generated_code_for_typing_is_short_enough_for_the_jit(spark, exports, capsys, name):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
