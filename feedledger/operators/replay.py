@@ -239,7 +239,8 @@ class _Chain:
                     left = {**entry, **self._usual_changes[number]}
                 following.setdefault(_identity(left), left)
             states = list(following.values())
-            if states[0]["transition"] == "requeue":
+            # The likeliest state may have refused a start that the others accepted.
+            if all(state["transition"] == "requeue" for state in states):
                 states = [states[0], *_other_backoffs(states[0])]
         return [] if is_certain else untried
 

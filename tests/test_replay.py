@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from feedledger.operators import replay
+from feedledger.plans import skew
 from feedledger.queries.catalog import sql_of
 from feedledger.queries.export import read
 from feedledger.schemas import TASK_EVENTS
@@ -78,3 +79,22 @@ def test_the_passes_over_a_hot_task_do_not_grow_with_its_slices(spark, monkeypat
     refused = values(replay.illegal_task_events(events), "event_seq", "reason")
     assert refused == [(n, "in_backoff") for n in range(5, 3000, 6)]
     assert n_slices[0] > 50 and len(n_slices) <= 6
+
+
+def test_slices_that_end_on_a_start_after_a_requeue_add_no_passes(spark, monkeypatch):
+    kinds = ["enqueue", *["requeue", "start", "fail"] * 200]
+    events = frame(spark, TASK_EVENTS, *[event(n, kind, n * 2) for n, kind in enumerate(kinds)])
+    follow, n_slices = replay._Chain.follow, []
+
+    def after_accepted_starts(rows, *columns, min_rows):
+        return rows.where("event_seq % 15 = 3").select(*columns).orderBy(1).collect()
+
+    def counted(chain):
+        n_slices.append(len(chain.numbers))
+        return follow(chain)
+
+    monkeypatch.setattr(skew, "draw_sample", after_accepted_starts)
+    monkeypatch.setattr(replay._Chain, "follow", counted)
+    refused = values(replay.illegal_task_events(events), "event_seq", "reason")
+    assert refused == [(n, "in_backoff") for n in range(5, 600, 6)]
+    assert n_slices[0] == 40 and len(n_slices) <= 5
